@@ -1,0 +1,103 @@
+"""Numpy helpers for tasks that receive a block of histories as Arrow data."""
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from basinscope.functions.statistics import NOISE
+
+# One-pass variances that lose more than this share of their digits are computed again.
+_CANCELLATION = 1e-4
+
+
+class History(NamedTuple):
+    """One series' monthly values from month number `start` on, NaN where it has none."""
+
+    start: int
+    values: np.ndarray
+
+    def months(self) -> np.ndarray:
+        """The numbers of the months that have a value."""
+        return self.start + np.flatnonzero(~np.isnan(self.values))
+
+    def at(self, months: np.ndarray) -> np.ndarray:
+        """The values in an array of month numbers, NaN outside the history."""
+        position = months - self.start
+        inside = (position >= 0) & (position < len(self.values))
+        return np.where(inside, self.values.take(position, mode="clip"), np.nan)
+
+
+def to_arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    """The rows of an array column as numpy views, with NaN for null elements."""
+    flat, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    return [flat[begin:end] for begin, end in zip(offsets, offsets[1:])]
+
+
+def to_histories(column: pa.StructArray) -> list[History]:
+    """The rows of a history column."""
+    return list(map(History, column.field("start").to_pylist(), to_arrays(column.field("values"))))
+
+
+def map_series(rows: DataFrame, analyse: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Call `analyse` on each row's columns after the first, `series_id`, and collect what it yields.
+
+    Array columns arrive as numpy arrays and history columns as `History`. The result has
+    `series_id` and the columns of `schema`.
+    """
+    result = StructType.fromDDL(f"series_id string, {schema}")
+    arrow_schema = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, *columns = batch.columns
+            inputs = [to_histories(column) if pa.types.is_struct(column.type) else to_arrays(column) for column in columns]
+            found = [(series_id, *row) for series_id, *data in zip(ids.to_pylist(), *inputs) for row in analyse(*data)]
+            if found:
+                yield pa.record_batch(list(map(list, zip(*found))), schema=arrow_schema)
+
+    return rows.mapInArrow(run, result)
+
+
+def _centre(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's deviations from its mean, with 0 for NaN, and the column of those means."""
+    present = ~np.isnan(rows)
+    mean = np.where(present, rows, 0.0).sum(axis=1) / np.maximum(present.sum(axis=1), 1)
+    # Clipping makes the mean of equal values exact, and so their deviations exactly zero.
+    mean = np.fmin(np.fmax(mean, np.fmin.reduce(rows, axis=1)), np.fmax.reduce(rows, axis=1))[:, None]
+    return np.where(present, rows - mean, 0.0), mean
+
+
+def correlate_rows(left: np.ndarray, right: np.ndarray, min_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pair counts and Pearson's r between the rows of two matrices, over the columns both have.
+
+    r is NaN under `min_pairs` common columns or where a side is constant on them.
+    """
+    in_left, in_right = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
+    pairs = in_left @ in_right.T
+    enough = pairs >= max(min_pairs, 2)
+    if not enough.any():
+        return pairs.astype(np.int64), np.full(pairs.shape, np.nan)
+
+    (x, x_mean), (y, y_mean) = _centre(left), _centre(right)
+    count = np.maximum(pairs, 1)
+    x_shift, y_shift = x @ in_right.T / count, in_left @ y.T / count
+    x_squares, y_squares = (x * x) @ in_right.T, in_left @ (y * y).T
+    sxx, syy = x_squares - count * x_shift**2, y_squares - count * y_shift**2
+    sxy = x @ y.T - count * x_shift * y_shift
+
+    # Where the common months lie far from a row's overall mean, centre on those months alone.
+    inexact = enough & ((sxx < _CANCELLATION * x_squares) | (syy < _CANCELLATION * y_squares))
+    for row in np.flatnonzero(inexact.any(axis=1)):
+        others = np.flatnonzero(inexact[row])
+        common = np.where(in_left[row] * in_right[others] > 0, 1.0, np.nan)
+        (dx, _), (dy, _) = _centre(left[row] * common), _centre(right[others] * common)
+        sxx[row, others], syy[row, others], sxy[row, others] = (dx * dx).sum(1), (dy * dy).sum(1), (dx * dy).sum(1)
+
+    both_vary = (sxx > count * (NOISE * (x_mean + x_shift)) ** 2) & (syy > count * (NOISE * (y_mean.T + y_shift)) ** 2)
+    spread = np.sqrt(np.where(enough & both_vary, sxx * syy, np.nan))
+    return pairs.astype(np.int64), np.clip(sxy / spread, -1.0, 1.0)
