@@ -1,11 +1,32 @@
 """The production trend chart of each market: its points, and the chart itself as SVG."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.operators.panel import CURVES, each_market, market_curves
 from basinscope.operators.skew import spread_join
 
+# The edges of the plot area, in pixels. The legend lies below it, one row per curve.
+LEFT, RIGHT, TOP, BOTTOM = 70, 970, 50, 500
+LEGEND_ROW = 20
+# Blue, vermilion and green from the Okabe-Ito palette, which colour-blind readers can tell apart.
+COLOURS = ["#0072B2", "#D55E00", "#009E73"]
+
+_CHART = (
+    '<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1000 600" font-family="sans-serif" font-size="13" '
+    'fill="#333"><rect width="1000" height="600" fill="#fff"/>'
+    f'<text x="{LEFT}" y="{TOP - 20}" font-size="17">%s</text>'
+    f'<path d="M{LEFT},{TOP}H{RIGHT}M{LEFT},{BOTTOM}H{RIGHT}" stroke="#ddd"/>'
+    f'<text x="{LEFT}" y="{BOTTOM + 18}">%s</text>'
+    f'<g text-anchor="end"><text x="{RIGHT}" y="{BOTTOM + 18}">%s</text>'
+    f'<text x="{LEFT - 8}" y="{BOTTOM + 4}">%.4g</text><text x="{LEFT - 8}" y="{TOP + 4}">%.4g</text></g>%s</svg>'
+)
+_LINE = (
+    '<g class="curve" stroke="%1$s" stroke-width="2" stroke-linecap="round" stroke-linejoin="round">'
+    f'<title>%4$s</title><path d="%2$s" fill="none"/><path d="M{LEFT},%3$dh20"/>'
+    f'<text x="{LEFT + 28}" y="%3$d" dy="4" stroke="none">%4$s</text></g>'
+)
+
 
 def curve_labels(markets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The readable `label` of each market's curves: the catalogue's alias, or else the code."""
@@ -26,3 +47,48 @@ def trend_points(panel: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, "market_id")
         .select("market_id", "curve", "period", "ordinal", "label", value.alias("value"))
     )
+
+
+def _escaped(text: Column) -> Column:
+    """Text that is safe inside an XML element."""
+    for plain, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(plain), F.lit(entity))
+    return F.regexp_replace(text, r"\p{Cntrl}", " ")
+
+
+def _scaled(value: Column, start: int, end: int) -> Column:
+    """The whole coordinate of a value on an axis that spans its market's values."""
+    low, high = F.min(value).over(each_market()), F.max(value).over(each_market())
+    return F.rint(F.coalesce(F.try_divide(value - low, high - low), F.lit(0.5)) * (end - start) + start).cast("int")
+
+
+def _joined(text: str, order: str) -> Column:
+    """Aggregate: a group's texts strung together in order."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+
+
+def trend_charts(points: DataFrame, title: str = "Crude oil production") -> DataFrame:
+    """Draw each market's `trend_points` as a line chart, one SVG document per row."""
+    value = F.col("value")
+    # After a gap the pen moves without drawing; the closing "h0" leaves a dot for a lone point.
+    after_gap = F.lag(value).over(each_market().orderBy("curve", "period")).isNull() | (F.col("ordinal") == 0)
+    spot = F.concat_ws(",", _scaled(F.unix_date("period"), LEFT, RIGHT), _scaled(value, BOTTOM, TOP))
+    stroke = F.when(after_gap, F.concat(F.lit("M"), spot, F.lit("h0"))).otherwise(F.concat(F.lit("L"), spot))
+
+    place = F.array_position(F.lit(list(CURVES)), F.col("curve")).cast("int")
+    colour, legend_y = F.element_at(F.lit(COLOURS), place), (place + 1) * LEGEND_ROW + BOTTOM
+    line = F.format_string(_LINE, colour, _joined("stroke", "period"), legend_y, _escaped(F.col("label")))
+    lines = (
+        points.withColumn("stroke", F.when(value.isNotNull(), stroke))
+        .groupBy("market_id", "curve", "label")
+        .agg(
+            line.alias("line"),
+            F.min("period").alias("first"),
+            F.max("period").alias("last"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+    )
+    first, last = F.date_format(F.min("first"), "yyyy-MM"), F.date_format(F.max("last"), "yyyy-MM")
+    frame = (_escaped(F.lit(title)), first, last, F.min("low"), F.max("high"))
+    return lines.groupBy("market_id").agg(F.format_string(_CHART, *frame, _joined("line", "curve")).alias("svg"))

@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinscope.plans import audits, intake, models, prices, reports, revisions, scorecards, shares, streams, swings
+from basinscope.plans import (
+    audits,
+    intake,
+    models,
+    prices,
+    reports,
+    revisions,
+    scorecards,
+    shares,
+    steps,
+    streams,
+    swings,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (reports, intake, scorecards, prices, swings, shares, revisions, audits, streams, models)
+TOPICS = (reports, intake, scorecards, prices, swings, shares, revisions, audits, streams, models, steps)
 
 
 def named_queries() -> dict[str, Query]:

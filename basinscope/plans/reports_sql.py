@@ -13,7 +13,7 @@ from basinscope.plans.shared_sql import (
     statement,
 )
 
-_FETCHED = {
+FETCHED_STEPS = {
     "fetched": f"""
         SELECT market_id, request_kind, series_id, period, {mean("value")} AS value
         FROM response_values WHERE recency = 1 GROUP BY ALL""",
@@ -26,7 +26,7 @@ PRODUCTION_REPORT = statement(
     f"""
     SELECT market_id, row_number() OVER (PARTITION BY market_id ORDER BY year) - 1 AS ordinal, * EXCLUDE (market_id)
     FROM ({scorecard_of("fetched_years")})""",
-    **_FETCHED,
+    **FETCHED_STEPS,
     fetched_years=f"""
         SELECT market_id, year(period)::INT AS year, {each_curve(mean("@_vol") + " AS @_vol")}
         FROM fetched_panel GROUP BY ALL""",
@@ -34,7 +34,7 @@ PRODUCTION_REPORT = statement(
 
 PRICE_CORRELATION_REPORT = statement(
     lag_summary_of("kept"),
-    **_FETCHED,
+    **FETCHED_STEPS,
     kept="""
         SELECT v.*, p.value AS price
         FROM fetched_panel v JOIN fetched p USING (market_id, period) JOIN markets USING (market_id)

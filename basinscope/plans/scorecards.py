@@ -34,6 +34,11 @@ def trend_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.trend_points(monthly_panel(spark, data_dir), trend.curve_labels(tables.markets, tables.series_catalog))
 
 
+def trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's production trend chart, drawn as an SVG document."""
+    return trend.trend_charts(trend_dataset(spark, data_dir))
+
+
 def yearly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's yearly volumes, shares of the total, growth, threshold flags and z-scores."""
     return scorecard.scorecard(_yearly_panel(spark, data_dir))
