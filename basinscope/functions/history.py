@@ -8,8 +8,6 @@ month up is array indexing, so calendar lags need neither a join nor a sort.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basinscope.functions.numeric import percent_change
-
 
 def month_number(year: int, month: int) -> int:
     """The number of a calendar month, `month` being 1 for January."""
@@ -29,10 +27,3 @@ def first_day(month: Column) -> Column:
 def value_at(history: Column, month: Column) -> Column:
     """The history's value in a numbered month; null in a gap or outside the history."""
     return F.get(history["values"], month - history["start"])
-
-
-def changes(history: Column, months_back: int) -> Column:
-    """The history of percent changes against the calendar month `months_back` earlier."""
-    values = history["values"]
-    changed = F.transform(values, lambda value, index: percent_change(value, F.get(values, index - months_back)))
-    return F.struct(history["start"].alias("start"), changed.alias("values"))

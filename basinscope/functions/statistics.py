@@ -41,13 +41,13 @@ def beyond(zscore: Column | str, cutoff: float) -> Column:
     return F.coalesce(F.abs(zscore) > cutoff, F.lit(False))
 
 
-def pearson(x: Column | str, y: Column | str, window: WindowSpec | None = None) -> Column:
-    """Pearson's r over the rows that have both sides, as an aggregate or over a `window`.
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: Pearson's r over the rows that have both sides.
 
     Null under two such rows or with a constant side, where the built-in `corr` raises an error.
     """
-    moments = (moment(y, x) for moment in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_syy, F.regr_sxy))
-    pairs, mean_x, mean_y, sxx, syy, sxy = (moment if window is None else moment.over(window) for moment in moments)
+    pairs, mean_x, mean_y = F.regr_count(y, x), F.regr_avgx(y, x), F.regr_avgy(y, x)
+    sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
     floor = pairs * NOISE**2
     both_vary = (sxx > floor * mean_x * mean_x) & (syy > floor * mean_y * mean_y)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))

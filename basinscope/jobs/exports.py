@@ -31,13 +31,14 @@ def export_monthly_table(observations: DataFrame, output_dir: str) -> str:
 
     `repeated` tells whether the month has more than one row, with or without a value.
     """
-    months = (
-        unfold_months(by_month(observations, value=MONTH_MEAN, row_count=MONTH_ROWS), "value", "row_count")
-        .where("row_count > 0")
-        .select("series_id", "period", "value", (F.col("row_count") > 1).alias("repeated"))
-    )
+
+    def months_of(years: DataFrame) -> DataFrame:
+        months = unfold_months(years, "value", "row_count").where("row_count > 0")
+        return months.select("series_id", "period", "value", (F.col("row_count") > 1).alias("repeated"))
+
+    years = by_month(observations, value=MONTH_MEAN, row_count=MONTH_ROWS)
     with VersionedFolder(observations.sparkSession, output_dir).publish() as folder:
-        write_csv(with_ordinal(months, ["series_id", "period"]), folder, indexed=True)
+        write_csv(with_ordinal(years, ["series_id", "year"], months_of), folder, indexed=True)
     return folder
 
 

@@ -31,35 +31,27 @@ class OutlookHistory:
     @property
     def table(self) -> StoredTable:
         """The stored rows. A withdrawn month stays, without a value, to fend off older releases."""
-        schema = (
-            "series_id string, period date, year int, value double, loaded_on date, release_date date, "
-            "update_id bigint"
-        )
-        return StoredTable(self.spark, self.path, schema, ["year", *SERIES_MONTH], partition_by=["year"])
+        schema = "series_id string, period date, value double, loaded_on date, release_date date, update_id bigint"
+        return StoredTable(self.spark, self.path, schema, SERIES_MONTH)
 
     def start_from(self, observations: DataFrame) -> None:
         """Fill a new table with each month's last loaded value. A table that exists is left alone."""
         if self.table.labels():
             return
         finite = observations.where(is_finite("value")).select(*SERIES_MONTH, "loaded_at", "value")
-        starting = latest_rows(finite, SERIES_MONTH, ["loaded_at", "value"]).selectExpr(
-            "*",
-            "year(period) AS year",
-            "date(loaded_at) AS loaded_on",
-            "date(NULL) AS release_date",
-            "bigint(NULL) AS update_id",
+        starting = latest_rows(finite, ["period", "series_id"], ["loaded_at", "value"]).selectExpr(
+            "*", "date(loaded_at) AS loaded_on", "date(NULL) AS release_date", "bigint(NULL) AS update_id"
         )
-        self.table.replace(starting, "history")
+        # In files ordered by period, a merge skips all but the months that its releases cover.
+        self.table.replace(starting.sortWithinPartitions("period"), "history")
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each month's latest update, unless it predates the month's load or an applied update."""
-        in_years = updates.select(F.year("period").alias("year"))
-        stored = within_span(self.table.read(), in_years, "year").select(
-            *SERIES_MONTH, "loaded_on", F.struct("release_date", "update_id").alias("applied")
-        )
-        stale = (F.col("release_date") < F.col("loaded_on")) | (F.struct("release_date", "update_id") <= F.col("applied"))
-        changes = current_figures(updates).join(stored, SERIES_MONTH, "left").where(~F.coalesce(stale, F.lit(False)))
-        self.table.merge(changes.withColumn("year", F.year("period")), "releases")
+        recency = F.struct("release_date", "update_id")
+        stored = within_span(self.table.read(), updates, "period")
+        known = stored.select(*SERIES_MONTH, "loaded_on", recency.alias("applied"))
+        stale = F.coalesce((F.col("release_date") < F.col("loaded_on")) | (recency <= F.col("applied")), F.lit(False))
+        self.table.merge(current_figures(updates).join(known, SERIES_MONTH, "left").where(~stale), "releases")
 
     def read(self) -> DataFrame:
         """The months that have a value, with its `origin`: kept, updated or inserted."""
@@ -81,11 +73,10 @@ class FigureArchive:
         schema = "series_id string, period date, release_date date, update_id bigint, value double"
         return StoredTable(self.spark, self.path, schema, FIGURE_KEY, partition_by=["release_date"])
 
-    def add(self, updates: DataFrame, batch: str) -> DataFrame:
-        """Merge a named batch of the feed and return the figures that it added or corrected.
+    def add(self, updates: DataFrame, batch: str) -> None:
+        """Merge a named batch of the feed, unless it is in already.
 
-        A batch that is in already gives the same figures again, so a job that stopped between this
-        and the update of a derived table can finish its work.
+        Only new and corrected figures are written, so the table's `rows_of(batch)` are the news.
         """
         if batch not in self.table.labels():
             figures = release_figures(updates)
@@ -93,17 +84,17 @@ class FigureArchive:
                 stored = within_span(self.table.read(), updates, "release_date")
                 figures = newer_than(figures, stored, FIGURE_KEY, ["update_id"])
             self.table.merge(figures, batch)
-        return self.table.rows_of(batch)
 
-    def rederive(self, updates: DataFrame, batch: str, target: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Add a batch, and derive `target`'s rows afresh for just the months whose figures changed."""
-        if batch in target.labels():
-            return
-        changed = self.add(updates, batch)
-        months = changed.select(SERIES_MONTH).distinct()
-        if target.labels():
-            changed = within_span(self.table.read(), changed, "period").join(months, SERIES_MONTH)
-        target.merge(derive(changed), batch, delete=months)
+    def catch_up(self, target: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """For each batch that `target` lacks, derive its rows afresh for just the months that changed."""
+        done = set(target.labels())
+        for batch in (label for label in self.table.labels() if label not in done):
+            figures = self.table.rows_of(batch)
+            months = figures.select(SERIES_MONTH).distinct()
+            if done:
+                figures = within_span(self.table.read(), figures, "period").join(months, SERIES_MONTH)
+            target.merge(derive(figures), batch, delete=months)
+            done.add(batch)
 
 
 @dataclass(frozen=True)
@@ -122,6 +113,8 @@ class RevisionHistory:
         schema = "series_id string, period date, version_no int, value double, valid_from date, valid_to date"
         return StoredTable(self.spark, f"{self.path}/versions", schema, SERIES_MONTH)
 
-    def merge(self, updates: DataFrame, batch: str) -> None:
-        """Merge further releases. After a stop, repeat the call with the same `batch` name."""
-        FigureArchive(self.spark, f"{self.path}/figures").rederive(updates, batch, self.table, figure_versions)
+    def merge(self, updates: DataFrame) -> None:
+        """Merge further releases, and finish whatever a stopped merge has left undone."""
+        archive = FigureArchive(self.spark, f"{self.path}/figures")
+        archive.add(updates, f"merge-{len(archive.table.labels())}")
+        archive.catch_up(self.table, figure_versions)

@@ -7,8 +7,7 @@ and the series' own seasonal pattern. The weights come from earlier origins, who
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,77 +19,110 @@ from basinscope.sources.scratch import materialize
 MAX_HORIZON = 24
 # A series is forecast, or learned from, if it has this many values in its last three years.
 MIN_RECENT_MONTHS = 24
-TRAINING_ORIGINS = 8
-SEASON_YEARS = 10
+# Of the years that are read, the last few serve as origins and all shape the seasonal pattern.
+YEARS_READ, TRAINING_ORIGINS = 18, 8
 # Relative changes are cut off at these sizes, so that outages and unit errors don't rule the fit.
 MONTH_LIMIT, LEVEL_LIMIT, OUTCOME_LIMIT = 0.1, 0.3, 0.2
+# Shrinks the weights towards carrying the last value forward, which matters when cases are few.
+RIDGE = 0.05
+
+# What is known at an origin: each signal compares two levels.
+_SIGNALS = {
+    "below_quarter": ("quarter", "last"),
+    "below_year": ("vol", "last"),
+    "growth": ("vol", "vol_before"),
+    "earlier_growth": ("vol_before", "vol_two_before"),
+}
+# The regression's terms. A signal's weight may change linearly with the distance from the origin.
+_TERMS = [
+    "season[ahead % 12]",
+    *(f"{signal} * {factor}" for signal in (*_SIGNALS, "mean_season") for factor in ("1", "(ahead + 1) / 12")),
+]
 
 
 def _change(value: Column, base: Column, limit: float) -> Column:
     """The difference over the mean size, close to the log ratio but defined at zero, up to `limit`."""
     change = F.try_divide(value - base, F.abs(value) + F.abs(base)) * 2
-    return F.signum(change) * F.least(F.abs(change), F.lit(limit))
+    return F.signum(value - base) * F.least(F.abs(change), F.lit(limit))
 
 
-def _origins(observations: DataFrame, catalog: DataFrame, first_year: int) -> DataFrame:
-    """Per series and recent year, what was known at its end, and the two years that followed."""
-    years = monthly_means(observations).join(catalog.select("series_id"), "series_id")
-    # A series that was silent in the last year before the forecast still needs that origin.
-    last_origin = catalog.select("series_id", F.lit(first_year - 1).alias("year"))
-    empty_year = F.array_repeat(F.lit(None).cast("double"), 12)
-    years = years.join(last_origin, ["series_id", "year"], "full").withColumn("months", F.coalesce("months", empty_year))
-    in_order = each_series().orderBy("year")
+def _year_ends(observations: DataFrame, catalog: DataFrame, last_origin: int) -> DataFrame:
+    """Per catalogued series and year: the levels and usual monthly steps known by then, and what followed."""
+    empty_year, in_order = F.array_repeat(F.lit(None).cast("double"), 12), each_series().orderBy("year")
 
-    def of_year(offset: int, column: Column | str) -> Column:
-        return F.first(column).over(in_order.rangeBetween(offset, offset))
+    def years_later(offset: int, column: Column | str) -> Column:
+        is_that_year = F.lead("year", offset).over(in_order) == F.col("year") + offset
+        return F.when(is_that_year, F.lead(column, offset).over(in_order))
 
+    # A series that was silent in the last origin year, or in the next, still needs a row for it.
+    required = catalog.select("series_id", F.explode(F.lit([last_origin, last_origin + 1])).alias("year"))
     month_before = F.concat(F.array("december"), F.slice("months", 1, 11))
-    described = years.withColumns(
-        {"vol": array_mean("months"), "reported": F.array_compact("months"), "december": of_year(-1, F.col("months")[11])}
-    ).withColumn("steps", F.zip_with("months", month_before, lambda value, base: _change(value, base, MONTH_LIMIT)))
-    seasons = in_order.rangeBetween(1 - SEASON_YEARS, 0)
-    known = described.select(
+    years = (
+        monthly_means(observations)
+        .join(required, ["series_id", "year"], "full")
+        .join(catalog.select("series_id"), "series_id")
+        .withColumn("months", F.coalesce("months", empty_year))
+        .withColumns({"vol": array_mean("months"), "reported": F.array_compact("months")})
+        .withColumn("december", years_later(-1, F.col("months")[11]))
+        .withColumn("steps", F.zip_with("months", month_before, lambda value, base: _change(value, base, MONTH_LIMIT)))
+    )
+    return years.select(
         "series_id",
         "year",
         "vol",
+        years_later(-1, "vol").alias("vol_before"),
+        years_later(-2, "vol").alias("vol_two_before"),
         F.last(F.try_element_at("reported", F.lit(-1)), ignorenulls=True).over(in_order).alias("last"),
         array_mean(F.slice(F.reverse("reported"), 1, 3)).alias("quarter"),
-        of_year(-1, "vol").alias("vol_1"),
-        of_year(-2, "vol").alias("vol_2"),
         F.sum(F.size("reported")).over(in_order.rangeBetween(-2, 0)).alias("recent_months"),
-        F.array(*(F.zeroifnull(F.avg(F.col("steps")[month]).over(seasons)) for month in range(12))).alias("steps"),
-        F.concat(*(F.coalesce(of_year(ahead, "months"), empty_year) for ahead in (1, 2))).alias("followed"),
-    ).where(F.col("year").between(first_year - 1 - TRAINING_ORIGINS, first_year - 1))
+        F.array(*(F.zeroifnull(F.avg(F.col("steps")[month]).over(in_order)) for month in range(12))).alias("steps"),
+        F.concat(*(F.coalesce(years_later(ahead, "months"), empty_year) for ahead in (1, 2))).alias("followed"),
+    )
+
+
+def _origins(year_ends: DataFrame, last_origin: int) -> DataFrame:
+    """The year ends that serve as origins, with their signals and seasonal pattern."""
 
     def climb(months: Column | int) -> Column:
         return F.aggregate(F.slice("steps", 1, months), F.lit(0.0), lambda total, step: total + step)
 
     # How far each calendar month usually lies above December, once the steady climb is taken out.
     season = F.transform(F.expr("sequence(1, 12)"), lambda month: climb(month) - F.col("yearly_climb") * month / 12)
-    comparisons = (("quarter", "last"), ("vol", "last"), ("vol", "vol_1"), ("vol_1", "vol_2"))
-    levels = [F.zeroifnull(_change(F.col(value), F.col(base), LEVEL_LIMIT)) for value, base in comparisons]
+    signals = [
+        F.coalesce(_change(F.col(value), F.col(base), LEVEL_LIMIT), F.lit(0.0)).alias(name)
+        for name, (value, base) in _SIGNALS.items()
+    ]
     return (
-        known.where(F.col("recent_months") >= MIN_RECENT_MONTHS)
+        year_ends.where(F.col("year").between(last_origin - TRAINING_ORIGINS, last_origin))
+        .where(F.col("recent_months") >= MIN_RECENT_MONTHS)
         .withColumn("yearly_climb", climb(12))
         .withColumn("season", season)
-        .select("series_id", "year", "last", "season", "followed", F.array(*levels, array_mean("season")).alias("levels"))
+        .select("series_id", "year", "last", "followed", "season", array_mean("season").alias("mean_season"), *signals)
     )
 
 
 def _cases(origins: DataFrame, horizon: int) -> DataFrame:
-    """One row per origin and month ahead. Each level's weight may change linearly with the distance."""
-    ahead = F.col("ahead")
-    levels = [F.col("levels")[index] for index in range(5)]
-    inputs = F.array(*levels, *(level * (ahead + 1) / 12 for level in levels), F.col("season")[ahead % 12])
+    """One row per origin and month ahead, with the terms as x0, x1 and so on."""
     return origins.select("*", F.posexplode(F.slice("followed", 1, horizon)).alias("ahead", "actual")).select(
         "series_id",
-        first_day((F.col("year") + 1) * 12 + ahead).alias("period"),
+        first_day((F.col("year") + 1) * 12 + F.col("ahead")).alias("period"),
         "last",
         "actual",
-        array_to_vector(inputs).alias("features"),
+        *(F.expr(term).alias(f"x{index}") for index, term in enumerate(_TERMS)),
     )
 
 
+def _learn_weights(training: DataFrame) -> list[float]:
+    """Ridge regression from one pass over the cases, which leaves only a few dozen sums to solve."""
+    names = [*(f"x{index}" for index in range(len(_TERMS))), "outcome"]
+    rows, columns = np.triu_indices(len(names))
+    outcomes = training.withColumn("outcome", _change(F.col("actual"), F.col("last"), OUTCOME_LIMIT))
+    sums = outcomes.selectExpr([f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(rows, columns)]).first()
+    products = np.zeros((len(names), len(names)))
+    products[rows, columns] = products[columns, rows] = list(sums)
+    return np.linalg.solve(products[:-1, :-1] + RIDGE * np.eye(len(_TERMS)), products[:-1, -1]).tolist()
+
+
 def forecast_production(observations: DataFrame, catalog: DataFrame, first_year: int, horizon: int = 18) -> DataFrame:
     """A `forecast` for `horizon` months from January of `first_year`, beside the `actual` if known.
 
@@ -99,20 +131,13 @@ def forecast_production(observations: DataFrame, catalog: DataFrame, first_year:
     """
     if not 0 < horizon <= MAX_HORIZON:
         raise ValueError(f"The horizon must be between 1 and {MAX_HORIZON} months")
-    start = date(first_year, 1, 1)
-    needed_from = date(first_year - 1 - TRAINING_ORIGINS - SEASON_YEARS, 12, 1)
-    recent = observations.where(F.col("period") >= needed_from)
-    origins = materialize(_origins(recent, catalog, first_year), "origins")
-
-    training = (
-        _cases(origins.where((F.col("year") < first_year - 1) & (F.col("last") > 0)), horizon)
-        .where((F.col("period") < start) & F.isnotnull("actual"))
-        .withColumn("label", _change(F.col("actual"), F.col("last"), OUTCOME_LIMIT))
-    )
-    wanted = _cases(origins.where(F.col("year") == first_year - 1), horizon)
-    if training.where("label <> 0").isEmpty():
-        predicted = wanted.withColumn("prediction", F.lit(0.0))
-    else:
-        predicted = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False).fit(training).transform(wanted)
-    forecast = F.greatest(F.col("last"), F.lit(0.0)) * F.exp(F.least("prediction", F.lit(1.0)))
-    return predicted.select("series_id", "period", forecast.alias("forecast"), "actual")
+    last_origin = first_year - 1
+    recent = observations.where(F.col("period") >= date(first_year - YEARS_READ, 1, 1))
+    origins = materialize(_origins(_year_ends(recent, catalog, last_origin), last_origin), "origins")
+
+    earlier = _cases(origins.where((F.col("year") < last_origin) & (F.col("last") > 0)), horizon)
+    weights = _learn_weights(earlier.where((F.col("period") < date(first_year, 1, 1)) & F.isnotnull("actual")))
+    change = sum(F.col(f"x{index}") * weight for index, weight in enumerate(weights))
+    forecast = F.greatest(F.col("last"), F.lit(0.0)) * F.exp(change)
+    wanted = _cases(origins.where(F.col("year") == last_origin), horizon)
+    return wanted.select("series_id", "period", forecast.alias("forecast"), "actual")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.functions.history import month_number
-from basinscope.functions.matrices import History, map_series
+from basinscope.functions.in_task import History, map_series
 from basinscope.functions.numeric import array_mean
 from basinscope.functions.statistics import highest
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags

@@ -17,7 +17,7 @@ from basinscope.functions.columns import with_costly_columns
 from basinscope.functions.history import first_day, month_number, value_at
 from basinscope.functions.numeric import percent_change
 from basinscope.functions.statistics import highest
-from basinscope.operators.series import histories
+from basinscope.operators.series import histories, series_years
 from basinscope.operators.skew import split_groups
 from basinscope.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def change_vectors(observations: DataFrame, catalog: DataFrame, first: date, las
     begin, end = (F.lit(month_number(day.year, day.month)) for day in (first, last))
     history, vector = F.col("history"), F.col("changes")
     vectors = with_costly_columns(
-        histories(observations.where(F.col("period").between(first_day(begin - 1), first_day(end)))),
+        histories(series_years(observations.where(F.col("period").between(first_day(begin - 1), first_day(end))))),
         changes=F.transform(
             F.sequence(begin, end), lambda month: percent_change(value_at(history, month), value_at(history, month - 1))
         ),

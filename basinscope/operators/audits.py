@@ -2,12 +2,13 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinscope.functions.history import changes, year_of
-from basinscope.functions.numeric import is_finite
-from basinscope.operators.series import MONTH_ROWS, by_month, each_series, month_rows, unfold_months
+from basinscope.functions.columns import with_costly_columns
+from basinscope.functions.history import first_day, value_at, year_of
+from basinscope.functions.numeric import is_finite, percent_change
+from basinscope.operators.series import MONTH_ROWS, by_month, histories, series_years
 
 # Sketches keep 2**14 hashes: exact up to that many distinct values, about 0.8% off beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -18,27 +19,40 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def coverage(observations: DataFrame, listed: DataFrame) -> DataFrame:
     """Rows, missing values, gaps, repeats and conflicts of each observed or `listed` series."""
-    slots = {"row_count": MONTH_ROWS, "valued": "count(value) {month}", "differ": "min(value) {month} < max(value) {month}"}
-    years = by_month(observations, **slots).repartition("series_id")
-    valued_period = F.when(F.col("valued") > 0, F.col("period"))
-    previous = F.last(valued_period, ignorenulls=True).over(
-        each_series().orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    years = by_month(
+        observations, rows=MONTH_ROWS, valued="count(value) {month}", differ="min(value) {month} < max(value) {month}"
+    ).selectExpr(
+        "series_id",
+        "aggregate(rows, 0L, (total, count) -> total + count) AS rows",
+        "aggregate(valued, 0L, (total, count) -> total + count) AS valued",
+        "array_compact(transform(valued, (count, slot) -> if(count > 0, year * 12 + slot, NULL))) AS months",
+        "size(filter(valued, count -> count > 1)) AS repeated",
+        "size(filter(differ, differs -> differs)) AS conflicting",
     )
+    months = F.col("valued_months")
+    gaps = F.transform(months, lambda month, index: month - F.get(months, index - 1) - 1)
+    first, last = F.array_min(months), F.array_max(months)
     profiles = (
-        unfold_months(years, *slots)
-        .where("row_count > 0")
-        .withColumn("gap", F.months_between(valued_period, previous).cast("bigint") - 1)
+        years.repartition("series_id")
         .groupBy("series_id")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum(F.col("row_count") - F.col("valued")).alias("missing_values"),
-            F.count(valued_period).alias("months"),
-            F.min(valued_period).alias("first_period"),
-            F.max(valued_period).alias("last_period"),
-            F.sum("gap").alias("gap_months"),
-            F.max("gap").alias("longest_gap"),
-            F.count_if(F.col("valued") > 1).alias("repeated_months"),
-            F.count_if("differ").alias("conflicting_months"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - F.sum("valued")).alias("missing_values"),
+            F.sort_array(F.flatten(F.collect_list("months"))).alias("valued_months"),
+            F.sum("repeated").alias("repeated_months"),
+            F.sum("conflicting").alias("conflicting_months"),
+        )
+        .select(
+            "series_id",
+            "row_count",
+            "missing_values",
+            F.size(months).cast("bigint").alias("months"),
+            first_day(first).alias("first_period"),
+            first_day(last).alias("last_period"),
+            (last - first + 1 - F.size(months)).cast("bigint").alias("gap_months"),
+            F.array_max(gaps).cast("bigint").alias("longest_gap"),
+            "repeated_months",
+            "conflicting_months",
         )
     )
     known = listed.select("series_id").distinct().withColumn("listed", F.lit(True))
@@ -57,7 +71,7 @@ def unit_mismatches(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.min("period").alias("first_period"), F.max("period").alias("last_period")
     )
     return (
-        spellings.withColumn("found_unit", _plain_unit("unit"))
+        with_costly_columns(spellings, found_unit=_plain_unit("unit"))
         .join(catalog.select("series_id", _plain_unit("unit").alias("expected_unit")), "series_id")
         .where("found_unit <> expected_unit")
         .groupBy("series_id", "found_unit", "expected_unit")
@@ -93,12 +107,16 @@ def coverage_estimates(observations: DataFrame) -> DataFrame:
     )
 
 
-def swing_quantiles(histories: DataFrame) -> DataFrame:
+def swing_quantiles(observations: DataFrame) -> DataFrame:
     """Per year, the number and approximate quantiles of all series' month-over-month swings."""
-    swing = F.abs("value")
-    quantiles = F.percentile_approx(swing, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    month = F.col("history.start") + F.col("offset")
+    swing = F.abs(percent_change("value", value_at(F.col("history"), month - 1)))
+    quantiles = F.percentile_approx("swing", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        month_rows(histories.withColumn("history", changes(F.col("history"), 1)))
-        .groupBy(year_of(F.col("month")).alias("year"))
+        histories(series_years(observations))
+        .select("history", F.posexplode("history.values").alias("offset", "value"))
+        .select(year_of(month).alias("year"), swing.alias("swing"))
+        .where("swing IS NOT NULL")
+        .groupBy("year")
         .agg(F.count("*").alias("swings"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )

@@ -5,77 +5,117 @@ block with itself or with one other, is a separate unit of work of bounded size
 by matrix products. An ordinary market is one tile; a huge one is spread over the cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinscope.functions.history import changes
-from basinscope.functions.matrices import correlate_rows, to_histories
+from basinscope.functions.correlation import correlate_rows
+from basinscope.functions.in_task import to_histories
 from basinscope.operators.graphs import connected_groups
+from basinscope.operators.series import histories, series_years
 from basinscope.operators.shares import basins
-from basinscope.operators.skew import split_groups, spread_join
+from basinscope.operators.skew import shuffle_partitions, split_groups, spread_join
 from basinscope.sources.scratch import materialize
 
 BLOCK_SIZE = 1_000
+_TILE = ["market_id", "blocks", "low_block", "high_block"]
+# Results of small tiles are handed back together, in batches of at least this many rows.
+_BATCH_ROWS = 5_000
+
+
+class Tile(NamedTuple):
+    """A tile's series in order, and its pairs with enough common months by their places in `ids`."""
+
+    market_id: int
+    is_whole_market: bool
+    ids: pa.Array
+    first: np.ndarray
+    second: np.ndarray
+    months: np.ndarray
+    r: np.ndarray
+
+
+def _correlated_tiles(batches: Iterator[pa.RecordBatch], min_months: int) -> Iterator[Tile]:
+    """Correlate month-over-month changes within each tile, given rows sorted by tile and series."""
+    rows = (
+        row
+        for batch in batches
+        for row in zip(
+            zip(*(batch[name].to_pylist() for name in _TILE)),
+            batch["series_id"].to_pylist(),
+            batch["block"].to_pylist(),
+            (history.changes(1) for history in to_histories(batch["history"])),
+        )
+    )
+    for (market_id, blocks, low_block, high_block), members in groupby(rows, key=lambda row: row[0]):
+        _, ids, block, changes = zip(*members)
+        months = np.unique(np.concatenate([history.months() for history in changes]))
+        matrix = np.stack([history.at(months) for history in changes])
+        left, right = np.flatnonzero(np.equal(block, low_block)), np.flatnonzero(np.equal(block, high_block))
+        common, r = correlate_rows(matrix[left], matrix[right])
+        row, column = np.nonzero((common >= min_months) & ((left[:, None] < right) | (low_block < high_block)))
+        first, second = np.minimum(left[row], right[column]), np.maximum(left[row], right[column])
+        yield Tile(market_id, blocks == 1, pa.array(ids), first, second, common[row, column], r[row, column])
 
 
 def _map_tiles(
-    histories: DataFrame, members: DataFrame, block_size: int, function: Callable[[pa.Table], pa.Table], schema: str
+    observations: DataFrame,
+    members: DataFrame,
+    min_months: int,
+    block_size: int,
+    report: Callable[[Tile], dict],
+    schema: str,
 ) -> DataFrame:
-    """Apply `function` to each tile of the `members`' month-over-month changes."""
-    blocked = split_groups(members, ["market_id"], "series_id", block_size)
+    """Collect the columns that `report` makes of each tile of the `members`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for tile in _correlated_tiles(batches, min_months):
+            if len(found := pa.record_batch(report(tile))):
+                pending.append(found)
+                size += len(found)
+            if size >= _BATCH_ROWS:
+                yield pa.concat_batches(pending)
+                pending, size = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
+
     return (
-        histories.join(blocked, "series_id")
-        .withColumn("history", changes(F.col("history"), 1))
+        histories(series_years(observations))
+        .join(split_groups(members, ["market_id"], "series_id", block_size), "series_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .groupBy("market_id", "low_block", "high_block")
-        .applyInArrow(function, schema)
+        .repartition(shuffle_partitions(members.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE, "series_id")
+        .mapInArrow(run, schema)
     )
 
 
-def _correlate_tile(tile: pa.Table, min_months: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For the pairs with enough common months: both row numbers, lower first, the months and r."""
-    series = to_histories(tile["history"].combine_chunks())
-    months = np.unique(np.concatenate([history.months() for history in series]))
-    matrix = np.stack([history.at(months) for history in series])
-    block = tile["block"].to_numpy()
-    low_block, high_block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-    left, right = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-    common, r = correlate_rows(matrix[left], matrix[right], min_months)
-    wanted = common >= min_months
-    row, column = np.nonzero(np.triu(wanted, 1) if low_block == high_block else wanted)
-    first, second = np.minimum(left[row], right[column]), np.maximum(left[row], right[column])
-    return first, second, common[row, column], r[row, column]
-
-
 def basin_correlations(
-    histories: DataFrame, catalog: DataFrame, min_months: int = 24, block_size: int = BLOCK_SIZE
+    observations: DataFrame, catalog: DataFrame, min_months: int = 24, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The correlation matrix of each market's basins: r of their changes over their common months."""
 
-    def correlate(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("series_id")
-        first, second, months, r = _correlate_tile(tile, min_months)
-        return pa.table(
-            {
-                "first_id": tile["series_id"].take(first),
-                "second_id": tile["series_id"].take(second),
-                "market_id": tile["market_id"].take(first),
-                "months": months,
-                "r": pa.array(r, from_pandas=True),
-            }
-        )
+    def entries(tile: Tile) -> dict:
+        return {
+            "first_id": tile.ids.take(tile.first),
+            "second_id": tile.ids.take(tile.second),
+            "market_id": np.full(len(tile.r), tile.market_id),
+            "months": tile.months,
+            "r": pa.array(tile.r, from_pandas=True),
+        }
 
     schema = "first_id string, second_id string, market_id bigint, months bigint, r double"
-    return _map_tiles(histories, basins(catalog), block_size, correlate, schema)
+    return _map_tiles(observations, basins(catalog), min_months, block_size, entries, schema)
 
 
 def _lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of `size` rows, the lowest row that the links connect it with."""
+    """For each of `size` places, the lowest place that the links connect it with."""
     lowest = np.arange(size)
     while (lowest[first] != lowest[second]).any():
         one, other = lowest[first], lowest[second]
@@ -86,7 +126,7 @@ def _lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.nd
 
 
 def comovement_groups(
-    histories: DataFrame, catalog: DataFrame, min_r: float = 0.8, min_months: int = 36, block_size: int = BLOCK_SIZE
+    observations: DataFrame, catalog: DataFrame, min_r: float = 0.8, min_months: int = 36, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Group the series of each market whose changes correlate, directly or through others.
 
@@ -94,19 +134,18 @@ def comovement_groups(
     a crowd of near copies gives few rows. Only markets of several tiles need their links merged.
     """
 
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("series_id")
-        first, second, _, r = _correlate_tile(tile, min_months)
-        lowest = _lowest_connected(len(tile), first[r >= min_r], second[r >= min_r])
-        linked = np.flatnonzero(lowest != np.arange(len(tile)))
-        ids = tile["series_id"]
-        return pa.table({"high": ids.take(linked), "low": ids.take(lowest[linked]), "blocks": tile["blocks"].take(linked)})
-
-    members = catalog.select("series_id", "market_id")
-    links = materialize(_map_tiles(histories, members, block_size, link, "high string, low string, blocks int"), "links")
-    groups = links.where("blocks = 1").drop("blocks")
-    if not (partial := links.where("blocks > 1").drop("blocks")).isEmpty():
-        groups = groups.unionByName(connected_groups(partial))
+    def links_in(tile: Tile) -> dict:
+        close = tile.r >= min_r
+        lowest = _lowest_connected(len(tile.ids), tile.first[close], tile.second[close])
+        linked = np.flatnonzero(lowest != np.arange(len(lowest)))
+        final = np.full(len(linked), tile.is_whole_market)
+        return {"high": tile.ids.take(linked), "low": tile.ids.take(lowest[linked]), "final": final}
+
+    members, schema = catalog.select("series_id", "market_id"), "high string, low string, final boolean"
+    links = materialize(_map_tiles(observations, members, min_months, block_size, links_in, schema), "links")
+    groups, unmerged = links.where("final").drop("final"), links.where("NOT final").drop("final")
+    if not unmerged.isEmpty():
+        groups = groups.unionByName(connected_groups(unmerged))
 
     grouped = members.join(groups.withColumnRenamed("high", "series_id"), "series_id", "left").select(
         "series_id", "market_id", F.coalesce("low", "series_id").alias("group_id")

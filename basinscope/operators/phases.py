@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinscope.functions.matrices import map_series
+from basinscope.functions.in_task import map_series
 from basinscope.functions.statistics import NOISE, STRICT_Z
 
 # Cuts whose gains differ by less than this share of the segment's cost count as tied.

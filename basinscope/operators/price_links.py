@@ -1,23 +1,24 @@
 """How each catalogued series correlates with prices, for any number of series per market.
 
-The functions take `histories`, the table that `series.histories` returns. A price reaches a series
-as one more history in the same row, so no lag is ever shuffled.
+A price reaches a series as one more history in the same row, so no lag is ever shuffled. `priced`
+is the table that `with_market_price` returns.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinscope.functions.history import changes, first_day, value_at
-from basinscope.functions.matrices import correlate_rows, to_histories
+from basinscope.functions.correlation import correlate_rows, correlate_spans
+from basinscope.functions.history import first_day, value_at
+from basinscope.functions.in_task import History, map_series, to_histories
 from basinscope.functions.numeric import round_half_even
 from basinscope.functions.statistics import highest, pearson
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
-from basinscope.operators.series import each_series, month_rows
+from basinscope.operators.series import each_series, histories, series_years
 from basinscope.operators.skew import pair_with_each, spread_join
 
 MIN_PAIRS = 24
@@ -25,9 +26,9 @@ MIN_PAIRS = 24
 _TIE_PLACES = 12
 
 
-def _price_histories(histories: DataFrame, price_ids: DataFrame) -> DataFrame:
-    renamed = histories.selectExpr("series_id AS price_id", "history AS price")
-    return renamed.join(price_ids.select("price_id").distinct(), "price_id")
+def _price_histories(years: DataFrame, price_ids: DataFrame) -> DataFrame:
+    wanted = price_ids.selectExpr("price_id AS series_id").distinct()
+    return histories(years.join(wanted, "series_id")).selectExpr("series_id AS price_id", "history AS price")
 
 
 def _market_prices(markets: DataFrame) -> DataFrame:
@@ -39,18 +40,24 @@ def series_prices(catalog: DataFrame, markets: DataFrame) -> DataFrame:
     return spread_join(catalog.select("series_id", "market_id"), _market_prices(markets), ["market_id"], "series_id")
 
 
-def with_market_price(histories: DataFrame, catalog: DataFrame, markets: DataFrame) -> DataFrame:
+def with_market_price(observations: DataFrame, catalog: DataFrame, markets: DataFrame) -> DataFrame:
     """Each catalogued series' `history` beside its market's `price_id` and that one's `price`."""
-    members = series_prices(catalog, markets).drop("market_id")
-    prices = _price_histories(histories, _market_prices(markets))
-    return spread_join(histories.join(members, "series_id"), prices, ["price_id"], "series_id", census=members)
+    years, members = series_years(observations), series_prices(catalog, markets).drop("market_id")
+    prices = _price_histories(years, _market_prices(markets))
+    return spread_join(histories(years).join(members, "series_id"), prices, ["price_id"], "series_id", census=members)
 
 
-def calendar_lag_correlations(priced: DataFrame, lags: Sequence[int], min_pairs: int = MIN_PAIRS) -> DataFrame:
+def calendar_lag_correlations(
+    priced: DataFrame,
+    lags: Sequence[int],
+    min_pairs: int = MIN_PAIRS,
+    measure: Callable[[History], History] = lambda levels: levels,
+) -> DataFrame:
     """`pairs` and `r` of each row's history with its price 0 and `lags` calendar months earlier.
 
-    Lags with fewer than `min_pairs` pairs get no row, and r is null if a side is constant. Within
-    a task, all series of one price meet all its lags in a few matrix products.
+    Both sides go through `measure` first. Lags with fewer than `min_pairs` pairs get no row, and r
+    is null if a side is constant. Within a task, all series of one price meet all its lags in a few
+    matrix products, instead of becoming a row per month and lag.
     """
     check_lags(lags)
     delays = np.array([0, *lags], dtype=np.int32)
@@ -61,10 +68,10 @@ def calendar_lag_correlations(priced: DataFrame, lags: Sequence[int], min_pairs:
             for row, price_id in enumerate(batch["price_id"].to_pylist()):
                 rows_by_price[price_id].append(row)
             for rows in rows_by_price.values():
-                [price] = to_histories(batch["price"].take(rows[:1]))
+                [price] = map(measure, to_histories(batch["price"].take(rows[:1])))
                 months = np.unique(price.months() + delays[:, None])
-                production = np.stack([series[row].at(months) for row in rows])
-                pairs, r = correlate_rows(production, price.at(months - delays[:, None]), min_pairs)
+                production = np.stack([measure(series[row]).at(months) for row in rows])
+                pairs, r = correlate_rows(production, price.at(months - delays[:, None]))
                 member, lag = np.nonzero(pairs >= min_pairs)
                 ids = batch.select(["series_id", "price_id"]).take(np.take(rows, member))
                 found = [delays[lag], pairs[member, lag], pa.array(r[member, lag], from_pandas=True)]
@@ -91,28 +98,22 @@ def best_lags(priced: DataFrame, max_lag: int = 24, min_pairs: int = MIN_PAIRS)
     )
 
 
-def change_correlations(
-    histories: DataFrame,
-    catalog: DataFrame,
-    markets: DataFrame,
-    lags: Sequence[int] = DEFAULT_LAGS,
-    min_pairs: int = MIN_PAIRS,
-) -> DataFrame:
+def change_correlations(priced: DataFrame, lags: Sequence[int] = DEFAULT_LAGS, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Correlate year-over-year changes instead of levels, so that shared trends don't count."""
-    changed = histories.withColumn("history", changes(F.col("history"), 12))
-    return calendar_lag_correlations(with_market_price(changed, catalog, markets), lags, min_pairs).drop("price_id")
+    return calendar_lag_correlations(priced, lags, min_pairs, lambda levels: levels.changes(12)).drop("price_id")
 
 
 def benchmark_correlations(
-    histories: DataFrame,
+    observations: DataFrame,
     catalog: DataFrame,
     price_catalog: DataFrame,
     lags: Sequence[int] = DEFAULT_LAGS,
     min_pairs: int = MIN_PAIRS,
 ) -> DataFrame:
     """Correlate each series with each of the few benchmarks, and mark its `strongest` link."""
-    benchmarks = _price_histories(histories, price_catalog.selectExpr("series_id AS price_id"))
-    priced = pair_with_each(histories.join(catalog.select("series_id"), "series_id"), benchmarks, "series_id")
+    years = series_years(observations)
+    benchmarks = _price_histories(years, price_catalog.selectExpr("series_id AS price_id"))
+    priced = pair_with_each(histories(years).join(catalog.select("series_id"), "series_id"), benchmarks, "series_id")
     by_strength = each_series().orderBy(round_half_even(F.abs("r"), _TIE_PLACES).desc(), "price_lag", "price_id")
     return (
         calendar_lag_correlations(priced, lags, min_pairs)
@@ -122,23 +123,28 @@ def benchmark_correlations(
 
 
 def rolling_correlations(priced: DataFrame, span_months: int = 36, min_pairs: int = MIN_PAIRS) -> DataFrame:
-    """The correlation with the price over the `span_months` calendar months up to each period."""
-    months = (
-        month_rows(priced.repartition("series_id"))
-        .select("series_id", "month", "value", value_at(F.col("price"), F.col("month")).alias("price"))
-        .where("price IS NOT NULL")
+    """The correlation with the price over the `span_months` calendar months up to each period.
+
+    A sliding window frame would aggregate all its rows anew for every month; a task convolves.
+    """
+
+    def roll(history: History, price: History) -> Iterator[tuple]:
+        months = history.start + np.arange(len(history.values), dtype=np.int32)
+        prices = price.at(months)
+        pairs, r = correlate_spans(history.values, prices, span_months)
+        kept = ~np.isnan(history.values + prices) & (pairs >= min_pairs)
+        yield months[kept], pairs[kept], r[kept]
+
+    schema = "month array<int>, pairs array<bigint>, r array<double>"
+    return (
+        map_series(priced.select("series_id", "history", "price"), roll, schema)
+        .select("series_id", F.inline(F.arrays_zip("month", "pairs", "r")))
+        .select("series_id", first_day(F.col("month")).alias("period"), "pairs", F.nanvl("r", F.lit(None)).alias("r"))
     )
-    span = each_series().orderBy("month").rangeBetween(1 - span_months, 0)
-    return months.select(
-        "series_id",
-        first_day(F.col("month")).alias("period"),
-        F.count("*").over(span).alias("pairs"),
-        pearson("price", "value", span).alias("r"),
-    ).where(F.col("pairs") >= min_pairs)
 
 
 def kept_month_correlations(
-    histories: DataFrame, catalog: DataFrame, markets: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
+    observations: DataFrame, catalog: DataFrame, markets: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
 ) -> DataFrame:
     """Correlate each series with its market's price 0 and `lags` *kept* months earlier.
 
@@ -147,10 +153,17 @@ def kept_month_correlations(
     """
     check_lags(lags)
     members, market_prices = catalog.select("series_id", "market_id"), _market_prices(markets)
-    listed = members.join(histories, "series_id", "left")
-    # Each scanning task reduces a market to its distinct months, however many series it has.
-    produced = month_rows(listed).groupBy("market_id").agg(F.sort_array(F.collect_set("month")).alias("months"))
-    priced = spread_join(market_prices, _price_histories(histories, market_prices), ["price_id"], "market_id", "left")
+    years = series_years(observations)
+    listed = members.join(histories(years), "series_id", "left")
+    # Each task reduces a market to its distinct months before the shuffle, however many series it has.
+    produced = (
+        years.join(members, "series_id")
+        .select("market_id", "year", F.posexplode("months").alias("slot", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("market_id")
+        .agg(F.sort_array(F.collect_set(F.col("year") * 12 + F.col("slot"))).alias("months"))
+    )
+    priced = spread_join(market_prices, _price_histories(years, market_prices), ["price_id"], "market_id", "left")
     price = F.col("price")
     calendars = (
         priced.join(produced, "market_id", "left")

@@ -1,6 +1,6 @@
 """Numbering rows in order without passing a table, or a large group, through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +12,17 @@ from basinscope.sources.scratch import freeze
 MAX_WINDOW_ROWS = 200_000
 
 
-def with_ordinal(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_ordinal(
+    rows: DataFrame, order: Sequence[Column | str], expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Sort `rows` and number them all from 0, without holes, in a leading column `ordinal`.
 
-    Each sorted partition numbers its own rows. A checkpoint fixes the partitions, and their sizes,
-    one number each, tell by how much to shift. The result is still in order.
+    A checkpoint fixes the sorted partitions. Each numbers its own rows, and their sizes, one number
+    each, tell by how much to shift. The result is still in order. With `expand`, a step without a
+    shuffle, compact rows are sorted and the rows that they unfold into are numbered.
     """
-    local = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    numbered = freeze(rows.orderBy(*order).withColumns(local))
+    rows = expand(freeze(rows.orderBy(*order)))
+    numbered = rows.withColumns({"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     extents = sorted(numbered.groupBy("slice").agg(F.min("position"), F.count("*")).collect())
 
     shifts, rows_before = [0] * (extents[-1]["slice"] + 1 if extents else 1), 0

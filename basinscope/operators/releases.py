@@ -68,7 +68,7 @@ def large_revisions(figures: DataFrame, min_percent: float = 5.0) -> DataFrame:
 def outlook_vintages(updates: DataFrame, markets: DataFrame) -> DataFrame:
     """Each market's yearly volumes and combined share as they stood at every release date."""
     # At most one date per calendar day, however large the feed is.
-    dates = updates.select("release_date").distinct().agg(F.collect_list("release_date")).scalar()
+    dates = updates.select("release_date").distinct().agg(F.sort_array(F.collect_list("release_date"))).scalar()
     spans = (
         release_figures(updates)
         .repartition("series_id")
@@ -76,8 +76,9 @@ def outlook_vintages(updates: DataFrame, markets: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
         .withColumn("dates", dates)
     )
-    since, until = F.col("release_date"), F.col("superseded_on")
-    in_force = F.filter("dates", lambda date: (date >= since) & (until.isNull() | (date < until)))
+    since = F.array_position("dates", F.col("release_date"))
+    until = F.coalesce(F.array_position("dates", F.col("superseded_on")), F.size("dates") + 1)
+    in_force = F.slice("dates", since, until - since)
     volumes = (
         spans.select("series_id", F.year("period").alias("year"), "value", F.explode(in_force).alias("as_of"))
         .groupBy("series_id", "as_of", "year")

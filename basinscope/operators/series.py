@@ -60,12 +60,14 @@ def unfold_months(years: DataFrame, *arrays: str) -> DataFrame:
     )
 
 
-def monthly_values(observations: DataFrame) -> DataFrame:
-    """`series_id`, `period` and `value`, the mean of the month's finite observations.
+def series_years(observations: DataFrame) -> DataFrame:
+    """`monthly_means`, partitioned so that work on a whole series needs no further shuffle."""
+    return monthly_means(observations).repartition("series_id")
+
 
-    The result is partitioned by series, so windows over a series need no further shuffle.
-    """
-    years = monthly_means(observations).withColumnRenamed("months", "value").repartition("series_id")
+def monthly_values(observations: DataFrame) -> DataFrame:
+    """`series_id`, `period` and `value`, the mean of the month's finite observations."""
+    years = series_years(observations).withColumnRenamed("months", "value")
     return unfold_months(years, "value").where("value IS NOT NULL")
 
 
@@ -74,10 +76,10 @@ def yearly_volumes(observations: DataFrame) -> DataFrame:
     return monthly_means(observations).select("series_id", "year", array_mean("months").alias("vol"))
 
 
-def histories(observations: DataFrame) -> DataFrame:
-    """One row per series with its whole `history` of monthly values; see `functions.history`."""
+def histories(years: DataFrame) -> DataFrame:
+    """Gather `series_years` into one row per series with its `history`; see `functions.history`."""
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "months")))
-    gathered = monthly_means(observations).repartition("series_id").groupBy("series_id").agg(by_year.alias("by_year"))
+    gathered = years.groupBy("series_id").agg(by_year.alias("by_year"))
 
     first_year, last_year = F.array_min(F.map_keys("by_year")), F.array_max(F.map_keys("by_year"))
     empty_year = F.array_repeat(F.lit(None).cast("double"), 12)
@@ -86,15 +88,6 @@ def histories(observations: DataFrame) -> DataFrame:
     return gathered.select("series_id", history.alias("history"))
 
 
-def month_rows(histories: DataFrame) -> DataFrame:
-    """One row for each numbered `month` in which a history has a `value`."""
-    return (
-        histories.select("*", F.posexplode("history.values").alias("offset", "value"))
-        .where("value IS NOT NULL")
-        .withColumn("month", F.col("history.start") + F.col("offset"))
-    )
-
-
 def with_growth(values: DataFrame, value: str = "vol", order: str = "year") -> DataFrame:
     """Add `growth` in percent against the series' latest earlier value; null after none or zero."""
     return values.withColumn("growth", percent_change(value, F.lag(value).over(each_series().orderBy(order))))

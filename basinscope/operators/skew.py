@@ -26,7 +26,8 @@ def _max_lanes(rows: DataFrame) -> int:
 
 
 def _deal(member: str, lanes: Column | int) -> Column:
-    return F.pmod(F.xxhash64(member), lanes).cast("int")
+    # Never null, but saying so keeps joins from pushing a null check on the hash down to the scan.
+    return F.coalesce(F.pmod(F.xxhash64(member), lanes).cast("int"), F.lit(0))
 
 
 def _each_of(lanes: Column) -> Column:

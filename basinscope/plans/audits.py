@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basinscope.operators import audits
-from basinscope.operators.series import histories
 from basinscope.sources.tables import Tables
 
 
@@ -27,4 +26,4 @@ def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_swing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of each year's monthly swings, as a guide for choosing outlier cut-offs."""
-    return audits.swing_quantiles(histories(Tables(spark, data_dir).observations))
+    return audits.swing_quantiles(Tables(spark, data_dir).observations)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinscope.models import forecast, lifecycle, regression, similarity, swing_warning
 from basinscope.operators.price_links import with_market_price
-from basinscope.operators.series import histories, yearly_volumes
+from basinscope.operators.series import yearly_volumes
 from basinscope.sources.tables import Tables
 
 COMPARISON_SPAN = (date(2020, 1, 1), date(2023, 12, 1))
@@ -16,7 +16,7 @@ FIRST_WARNING_YEAR = 2016
 
 def _priced_series(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return with_market_price(histories(tables.observations), tables.series_catalog, tables.markets)
+    return with_market_price(tables.observations, tables.series_catalog, tables.markets)
 
 
 def price_response_model(spark: SparkSession, data_dir: str) -> DataFrame:

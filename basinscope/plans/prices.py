@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from basinscope.functions.columns import map_floats
 from basinscope.functions.formatting import format_fixed
 from basinscope.operators import comovement, price_lags, price_links
-from basinscope.operators.series import histories
 from basinscope.sources.tables import Tables
 
 DETAIL_START_YEAR = 2020
@@ -18,7 +17,7 @@ def _price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_series(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return price_links.with_market_price(histories(tables.observations), tables.series_catalog, tables.markets)
+    return price_links.with_market_price(tables.observations, tables.series_catalog, tables.markets)
 
 
 def lag_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every catalogued series with its market's price at each lag."""
     tables = Tables(spark, data_dir)
-    return price_links.kept_month_correlations(histories(tables.observations), tables.series_catalog, tables.markets)
+    return price_links.kept_month_correlations(tables.observations, tables.series_catalog, tables.markets)
 
 
 def best_price_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,24 +59,21 @@ def rolling_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series against every price benchmark, to see which price and delay explain it best."""
     tables = Tables(spark, data_dir)
-    return price_links.benchmark_correlations(
-        histories(tables.observations), tables.series_catalog, tables.price_catalog
-    )
+    return price_links.benchmark_correlations(tables.observations, tables.series_catalog, tables.price_catalog)
 
 
 def change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of year-over-year changes in production and lagged price, free of shared trends."""
-    tables = Tables(spark, data_dir)
-    return price_links.change_correlations(histories(tables.observations), tables.series_catalog, tables.markets)
+    return price_links.change_correlations(_priced_series(spark, data_dir))
 
 
 def basin_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the basins of each market move together from month to month."""
     tables = Tables(spark, data_dir)
-    return comovement.basin_correlations(histories(tables.observations), tables.series_catalog)
+    return comovement.basin_correlations(tables.observations, tables.series_catalog)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of series in each market that move together, directly or through others."""
     tables = Tables(spark, data_dir)
-    return comovement.comovement_groups(histories(tables.observations), tables.series_catalog)
+    return comovement.comovement_groups(tables.observations, tables.series_catalog)

@@ -32,7 +32,7 @@ def scorecard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published version of each monthly figure, with the dates between which it was current."""
     history = RevisionHistory(spark, scratch_path(spark, "revisions"))
-    history.merge(Tables(spark, data_dir).release_values, batch="feed")
+    history.merge(Tables(spark, data_dir).release_values)
     return history.table.read()
 
 

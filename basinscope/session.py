@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # Shuffled rows hold a year or a whole history each and are unpacked after the shuffle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task meets far more series-years than fit the first-level map, which then only costs probes.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 

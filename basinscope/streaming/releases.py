@@ -43,7 +43,11 @@ def raise_revision_alerts(
     )
     alerts = StoredTable(updates.sparkSession, f"{folder}/alerts", schema, SERIES_MONTH)
     archive = FigureArchive(updates.sparkSession, f"{folder}/figures")
-    apply = partial(archive.rederive, target=alerts, derive=partial(large_revisions, min_percent=min_percent))
+
+    def apply(arrived: DataFrame, batch: str) -> None:
+        archive.add(arrived, batch)
+        archive.catch_up(alerts, partial(large_revisions, min_percent=min_percent))
+
     return maintain(alerts, updates, apply, folder, every)
 
 
@@ -61,8 +65,8 @@ def match_prices(
     members, price_ids = series_prices(catalog, markets), markets.selectExpr("price_series AS price_id").distinct()
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        changed = archive.add(arrived, batch).selectExpr("*", "true AS changed")
-        figures = changed
+        archive.add(arrived, batch)
+        figures = changed = archive.table.rows_of(batch).selectExpr("*", "true AS changed")
         if matches.labels():
             stored = within_span(archive.table.read(), changed, "release_date")
             figures = stored.join(changed.select(*FIGURE_KEY, "changed"), FIGURE_KEY, "left")

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from basinscope.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from basinscope.sources import versions
+from tests.awkward import awkward_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,38 @@ def spark(tmp_path_factory):
 def sample_tables() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def folders(sample_tables, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """Three sets of input tables by name."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": str(sample_tables / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, folders) -> str:
+    return folders[request.param]
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next commit under a path that contains some text fail, as if the job had been killed."""
+
+    def arm(path_part: str) -> None:
+        commit = versions.create_empty_file
+
+        def commit_or_stop(spark, path: str) -> None:
+            if path_part in path:
+                monkeypatch.setattr(versions, "create_empty_file", commit)
+                raise InterruptedError("stopped before the commit")
+            commit(spark, path)
+
+        monkeypatch.setattr(versions, "create_empty_file", commit_or_stop)
+
+    return arm

@@ -1,4 +1,6 @@
-"""Every named query against the SQL beside it."""
+"""Every named query against the SQL beside it, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,10 +8,31 @@ from basinscope.plans.registry import named_queries
 from tests.helpers import assert_matches_sql, sql_of
 
 QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+CASES = [
+    (name, tables)
+    for name, query in QUERIES.items()
+    for tables in ("sample", "awkward", "empty")
+    if sql_of(query) or tables == "empty"
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The selected cases, run a few at a time, since one query this small leaves most cores idle."""
+
+    def check(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        if sql := sql_of(QUERIES[name]):
+            assert_matches_sql(result, folders[tables], sql)
+        else:
+            assert result.isEmpty()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample_tables(spark, sample_tables, name):
-    folder = sample_tables / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, sql_of(QUERIES[name]))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(request, checks, name, tables):
+    checks[request.node.name].result()
