@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # 2**27 + 1, the constant of Dekker's method for cutting a double into two 26-bit halves.
 _SPLITTER = 134217729.0
+# Scaling down by this power of two first keeps the method from overflowing.
+_HEADROOM = 2.0**28
 
 
 def is_finite(value: Column | str) -> Column:
@@ -45,8 +47,9 @@ def split_double(value: Column) -> tuple[Column, Column]:
     of halves therefore don't depend on row order, and the mean of equal values is that value.
     Without this, a flat series would show tiny swings and have some of them flagged.
     """
-    scaled = value * _SPLITTER
-    high = F.nanvl(scaled - (scaled - value), value)
+    shrunk = value * (1 / _HEADROOM)
+    scaled = shrunk * _SPLITTER
+    high = F.coalesce(finite_or_null((scaled - (scaled - shrunk)) * _HEADROOM), value)
     return high, value - high
 
 

@@ -66,3 +66,18 @@ def stop_before_commit(monkeypatch):
         monkeypatch.setattr(versions, "create_empty_file", commit_or_stop)
 
     return arm
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

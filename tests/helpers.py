@@ -4,7 +4,9 @@ import importlib
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basinscope.plans.registry import Query
+from basinscope.plans.shared_sql import statement
 from basinscope.sources.tables import SCHEMAS
 
 NOON = datetime(2025, 1, 15, 12)
@@ -94,7 +97,10 @@ def add_file(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Let one more file arrive in an input table."""
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), parts / f"part-{len(list(parts.iterdir())):04d}.parquet")
+    # Streams ignore hidden files, and so never see one that is half written.
+    hidden = parts / ".arriving"
+    pq.write_table(_arrow(name, rows), hidden)
+    hidden.rename(parts / f"part-{len(list(parts.iterdir())):04d}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
@@ -151,10 +157,31 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float
     assert (len(found), differing[:3]) == (len(wanted), [])
 
 
-def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
-    """The frame has the columns, types and rows that DuckDB gives for `sql` over the folder's tables."""
+def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> int:
+    """The frame has the columns, types and rows that DuckDB gives for `sql`. Returns their number."""
     expected = duck(folder).sql(sql).to_arrow_table()
     assert [(field.name, field.type) for field in to_arrow_schema(frame.schema)] == [
         (field.name, field.type) for field in expected.schema
     ]
     assert_rows(frame, _tuples(expected))
+    return len(expected)
+
+
+def by_series(folder: Path | str, select: str) -> dict[str, dict]:
+    """The rows (series, key, value) of a statement over the shared SQL steps, nested and in order."""
+    nested = {}
+    for series_id, key, value in sorted(duck(folder).sql(statement(select)).fetchall()):
+        nested.setdefault(series_id, {})[key] = value
+    return nested
+
+
+def values_by_month(folder: Path | str, step: str = "monthly") -> dict[str, dict[int, float]]:
+    """Each series' values by month number."""
+    return by_series(folder, f"SELECT series_id, year(period) * 12 + month(period) - 1, value FROM {step}")
+
+
+def plan_text(frame: DataFrame) -> str:
+    """The frame's physical plan in the formatted form."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -23,7 +23,8 @@ def checks(request, spark, folders):
     def check(name: str, tables: str) -> None:
         result = QUERIES[name](spark, folders[tables])
         if sql := sql_of(QUERIES[name]):
-            assert_matches_sql(result, folders[tables], sql)
+            compared = assert_matches_sql(result, folders[tables], sql)
+            assert (compared == 0) == (tables == "empty")
         else:
             assert result.isEmpty()
 
