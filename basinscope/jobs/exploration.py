@@ -43,15 +43,14 @@ def run_studies(
         rejected = save(typed.where("reason IS NOT NULL").drop("period", "value"), REJECTED)
         if strict:
             refuse_malformed(rejected)
-        dated = typed.where("period IS NOT NULL")
         if SHARES in studies or OUTLIERS in studies:
-            shares = save(share_study(overlap_panel(dated, tables.markets)), SHARES)
+            shares = save(share_study(overlap_panel(typed, tables.markets)), SHARES)
             if OUTLIERS in studies:
                 outliers = save(outlier_study(shares), OUTLIERS)
                 for name, select_years in OUTLIER_YEARS.items():
                     save(select_years(outliers), name)
         if PRICES in studies:
-            save(lag_correlations(summed_price_panel(dated, tables.markets)).drop("ordinal"), PRICES)
+            save(lag_correlations(summed_price_panel(typed, tables.markets)).drop("ordinal"), PRICES)
     return folder
 
 

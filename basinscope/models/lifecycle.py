@@ -32,7 +32,9 @@ def cluster_lifecycles(
         return shapes.selectExpr("series_id", "first_year", "0 AS cluster", "0d AS distance")
 
     points = shapes.withColumn("features", array_to_vector("shape"))
-    labelled = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(points).transform(points)
+    # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=1e-2, solver="row", predictionCol="cluster").fit(points)
+    labelled = model.transform(points)
     # The model's centres lag one step behind its labels, so the means are taken afresh, one row each.
     mean_shape = F.array(*(F.avg(F.col("shape")[year]) for year in range(years)))
     centres = F.broadcast(labelled.groupBy("cluster").agg(mean_shape.alias("centre")))

@@ -97,7 +97,7 @@ def yearly_panel(observations: DataFrame, markets: DataFrame) -> DataFrame:
 def pooled_yearly_panel(observations: DataFrame, markets: DataFrame) -> DataFrame:
     """Each market's yearly volumes as plain means of all rows, so a repeated month weighs more."""
     volumes = (
-        observations.where(is_finite("value"))
+        observations.where(is_finite("value") & F.isnotnull("period"))
         .groupBy("series_id", F.year("period").alias("year"))
         .agg(steady_mean(F.col("value")).alias("vol"))
     )

@@ -29,11 +29,11 @@ def by_month(observations: DataFrame, keys: Sequence[str] = ("series_id",), **ag
     """One row per `keys` and `year`, with an array of twelve monthly results for each aggregate."""
     value = finite_or_null(F.col("value"))
     high, low = split_double(F.col("value"))
-    # Joins would add the null check to some readers of this result only, and then those readers
-    # could no longer share one scan.
+    # Left to the joins, the null checks would differ among the readers of this result, which then
+    # could not share one scan.
     dated = (
-        observations.where(F.isnotnull("series_id"))
-        .select(*keys, F.year("period").alias("year"), F.month("period").alias("month"), value.alias("value"))
+        observations.select(*keys, F.year("period").alias("year"), F.month("period").alias("month"), value.alias("value"))
+        .where("series_id IS NOT NULL AND year IS NOT NULL")
         .withColumns({"high": high, "low": low})
     )
 

@@ -73,7 +73,7 @@ def alias_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's monthly panel straight from the raw records, with repeats averaged."""
-    return panel.monthly_panel(_cleaned(spark, data_dir).where("period IS NOT NULL"), Tables(spark, data_dir).markets)
+    return panel.monthly_panel(_cleaned(spark, data_dir), Tables(spark, data_dir).markets)
 
 
 def filter_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
