@@ -2,7 +2,7 @@
 
 Pearson's r is the cosine between centred vectors, so random hyperplanes (Charikar, 2002) put
 look-alikes into the same bucket far more often than other series. Buckets are then searched
-exactly. No pair is ever wrong; a pair is missed only if it shares none of its buckets.
+exactly. No match is ever wrong; one is missed only if the two series share none of their buckets.
 """
 
 import math
@@ -10,7 +10,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.functions.columns import with_costly_columns
@@ -18,7 +18,7 @@ from basinscope.functions.history import first_day, month_number, value_at
 from basinscope.functions.numeric import percent_change
 from basinscope.functions.statistics import highest
 from basinscope.operators.series import histories, series_years
-from basinscope.operators.skew import split_groups
+from basinscope.operators.skew import split_groups, spread_join
 from basinscope.sources.scratch import materialize
 
 BLOCK_SIZE = 1_000
@@ -31,14 +31,18 @@ def change_vectors(observations: DataFrame, catalog: DataFrame, first: date, las
     """The catalogued series with a month-over-month change in every month of a span, not all equal."""
     begin, end = (F.lit(month_number(day.year, day.month)) for day in (first, last))
     history, vector = F.col("history"), F.col("changes")
-    vectors = with_costly_columns(
-        histories(series_years(observations.where(F.col("period").between(first_day(begin - 1), first_day(end))))),
-        changes=F.transform(
-            F.sequence(begin, end), lambda month: percent_change(value_at(history, month), value_at(history, month - 1))
-        ),
+
+    def change_in(month: Column) -> Column:
+        return percent_change(value_at(history, month), value_at(history, month - 1))
+
+    in_span = observations.where(F.col("period").between(first_day(begin - 1), first_day(end)))
+    changes = F.transform(F.sequence(begin, end), change_in)
+    return (
+        with_costly_columns(histories(series_years(in_span)), changes=changes)
+        .where(F.forall(vector, lambda change: change.isNotNull()) & (F.array_min(vector) < F.array_max(vector)))
+        .join(catalog, "series_id")
+        .select("series_id", "market_id", "changes")
     )
-    usable = F.forall(vector, lambda change: change.isNotNull()) & (F.array_min(vector) < F.array_max(vector))
-    return vectors.where(usable).join(catalog, "series_id").select("series_id", "market_id", "changes")
 
 
 def look_alikes(
@@ -57,47 +61,68 @@ def look_alikes(
     bits = max(MIN_BITS, math.ceil(math.log2(max(expected_series, 1) / BUCKET_SIZE)))
     collision = (1 - math.acos(min_r) / math.pi) ** bits
     bands = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
+    signed = materialize(vectors.withColumn("buckets", _buckets(bands, bits, seed)), "signatures")
+    members = signed.select(*vectors.columns, F.explode("buckets").alias("bucket"))
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(changes: pa.Array) -> pa.Array:
-        directions = _directions(changes)
-        planes = np.random.default_rng(seed).standard_normal((bands, directions.shape[1], bits))
-        signatures = np.stack([(directions @ band > 0) @ (1 << np.arange(bits)) for band in planes], axis=1)
-        return pa.array(list(signatures * bands + np.arange(bands)))
+    # Searching each block on its own settles all ordinary buckets, and any crowd of copies.
+    blocked = split_groups(members, ["bucket"], "series_id", block_size)
+    found = _search(blocked.selectExpr("*", "true AS seeks", "true AS hosts"), ["bucket", "block"], min_r)
+    crowded = blocked.where("blocks > 1").select(members.columns)
+    if not crowded.isEmpty():
+        found = materialize(found, "matches")
+        unmatched = crowded.join(found, "series_id", "left_anti")
+        found = found.unionByName(_search_whole_buckets(unmatched, crowded, min_r, block_size))
+
+    best = highest(F.col("r"), "match_id", "r")
+    return found.groupBy("series_id").agg(best["match_id"].alias("match_id"), best["r"].alias("r"))
 
-    def search(block: pa.Table) -> pa.Table:
-        """The closest host of another market for each seeker in the block."""
-        directions, markets = _directions(block["changes"].combine_chunks()), block["market_id"].to_numpy()
-        seekers, hosts = (np.flatnonzero(block[role].to_numpy()) for role in ("seeks", "hosts"))
+
+def _search_whole_buckets(seekers: DataFrame, members: DataFrame, min_r: float, block_size: int) -> DataFrame:
+    """Take each seeker to every block of its bucket that may hold another market's series.
+
+    A market that crowds a bucket gets a *shelf* of blocks to itself, which its own series skip.
+    """
+    owner = F.when(F.col("blocks") > 1, F.col("market_id"))
+    owned = split_groups(members, ["bucket", "market_id"], "series_id", block_size).select(
+        *members.columns, owner.alias("owner"), F.concat_ws("/", "bucket", owner).alias("shelf")
+    )
+    hosts = split_groups(materialize(owned, "shelves"), ["shelf"], "series_id", block_size)
+    visits = (
+        spread_join(seekers, hosts.select("bucket", "owner", "shelf", "blocks").distinct(), ["bucket"], "series_id")
+        .where("owner IS DISTINCT FROM market_id")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "true AS seeks", "false AS hosts")
+    )
+    meetings = visits.unionByName(hosts.selectExpr("*", "false AS seeks", "true AS hosts"))
+    return _search(meetings, ["shelf", "block"], min_r)
+
+
+def _search(rows: DataFrame, block: list[str], min_r: float) -> DataFrame:
+    """Within each block, for each row that `seeks`, the closest of another market's that `hosts`."""
+
+    def closest_hosts(members: pa.Table) -> pa.Table:
+        directions, markets = _directions(members["changes"].combine_chunks()), members["market_id"].to_numpy()
+        seekers, hosts = (np.flatnonzero(members[role].to_numpy()) for role in ("seeks", "hosts"))
         r = np.where(markets[seekers, None] == markets[hosts], -np.inf, directions[seekers] @ directions[hosts].T)
-        closest = r.max(axis=1, initial=-np.inf)
+        closest = r.max(axis=1, initial=-np.inf).clip(max=1.0)
         found = np.flatnonzero(closest >= min_r)
         matches = hosts[r[found].argmax(axis=1)] if len(found) else found
-        ids = block["series_id"]
-        return pa.table(
-            {"series_id": ids.take(seekers[found]), "match_id": ids.take(matches), "r": closest[found].clip(max=1.0)}
-        )
+        ids = members["series_id"]
+        return pa.table({"series_id": ids.take(seekers[found]), "match_id": ids.take(matches), "r": closest[found]})
 
-    def search_blocks(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "block").applyInArrow(search, "series_id string, match_id string, r double")
+    return rows.groupBy(block).applyInArrow(closest_hosts, "series_id string, match_id string, r double")
 
-    signed = materialize(vectors.withColumn("buckets", buckets("changes")), "signatures")
-    members = signed.select("series_id", "market_id", "changes", F.explode("buckets").alias("bucket"))
-    blocked = split_groups(members, ["bucket"], "series_id", block_size)
-    # A crowded bucket is searched block by block first, which settles a crowd of copies at once.
-    nearby = materialize(search_blocks(_cast(blocked, seeks=True, hosts=True)), "matches")
-    # Those still without a match then visit every other block of their bucket.
-    crowded = blocked.where("blocks > 1")
-    other_blocks = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
-    visitors = crowded.join(nearby, "series_id", "left_anti").withColumn("block", F.explode(other_blocks))
-    farther = search_blocks(_cast(visitors, seeks=True, hosts=False).unionByName(_cast(crowded, seeks=False, hosts=True)))
 
-    best = highest(F.col("r"), "match_id", "r")
-    return nearby.unionByName(farther).groupBy("series_id").agg(best["match_id"].alias("match_id"), best["r"].alias("r"))
+def _buckets(bands: int, bits: int, seed: int) -> Column:
+    """One bucket per band for the column `changes`: its side of each of the band's hyperplanes."""
 
+    @F.arrow_udf("array<bigint>")
+    def sign(changes: pa.Array) -> pa.Array:
+        directions = _directions(changes)
+        planes = np.random.default_rng(seed).standard_normal((bands, directions.shape[1], bits))
+        signatures = np.stack([(directions @ band > 0) @ (1 << np.arange(bits)) for band in planes], axis=1)
+        return pa.array(list(signatures * bands + np.arange(bands)))
 
-def _cast(rows: DataFrame, **roles: bool) -> DataFrame:
-    return rows.withColumns({role: F.lit(plays) for role, plays in roles.items()})
+    return sign("changes")
 
 
 def _directions(changes: pa.ListArray) -> np.ndarray:

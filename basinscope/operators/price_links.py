@@ -19,7 +19,7 @@ from basinscope.functions.numeric import round_half_even
 from basinscope.functions.statistics import highest, pearson
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
 from basinscope.operators.series import each_series, histories, series_years
-from basinscope.operators.skew import pair_with_each, spread_join
+from basinscope.operators.skew import pair_with_each, shuffle_partitions, spread_join
 
 MIN_PAIRS = 24
 # Correlations that agree to this many places count as tied.
@@ -143,6 +143,24 @@ def rolling_correlations(priced: DataFrame, span_months: int = 36, min_pairs: in
     )
 
 
+def _kept_calendars(years: DataFrame, members: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per market, the arrays of its kept `months` and of the `prices` in them; null without any."""
+    # Each task reduces a market to its distinct months before the shuffle, however many series it has.
+    produced = (
+        years.join(members, "series_id")
+        .select("market_id", "year", F.posexplode_outer("months").alias("slot", "value"))
+        .groupBy("market_id")
+        .agg(F.collect_set(F.when(F.isnotnull("value"), F.col("year") * 12 + F.col("slot"))).alias("months"))
+    )
+    market_prices, price = _market_prices(markets), F.col("price")
+    return (
+        spread_join(market_prices, _price_histories(years, market_prices), ["price_id"], "market_id", "left")
+        .join(produced, "market_id", "left")
+        .withColumn("months", F.filter(F.sort_array("months"), lambda month: value_at(price, month).isNotNull()))
+        .select("market_id", "months", F.transform("months", lambda month: value_at(price, month)).alias("prices"))
+    )
+
+
 def kept_month_correlations(
     observations: DataFrame, catalog: DataFrame, markets: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
 ) -> DataFrame:
@@ -152,34 +170,17 @@ def kept_month_correlations(
     in `price_lags`. Series without data get their rows too, with no pairs.
     """
     check_lags(lags)
-    members, market_prices = catalog.select("series_id", "market_id"), _market_prices(markets)
-    years = series_years(observations)
-    listed = members.join(histories(years), "series_id", "left")
-    # Each task reduces a market to its distinct months before the shuffle, however many series it has.
-    produced = (
-        years.join(members, "series_id")
-        .select("market_id", "year", F.posexplode("months").alias("slot", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("market_id")
-        .agg(F.sort_array(F.collect_set(F.col("year") * 12 + F.col("slot"))).alias("months"))
-    )
-    priced = spread_join(market_prices, _price_histories(years, market_prices), ["price_id"], "market_id", "left")
-    price = F.col("price")
-    calendars = (
-        priced.join(produced, "market_id", "left")
-        .withColumn("months", F.filter("months", lambda month: value_at(price, month).isNotNull()))
-        .select("market_id", "months", F.transform("months", lambda month: value_at(price, month)).alias("prices"))
+    years, members = series_years(observations), catalog.select("series_id", "market_id")
+    # A catalogue row is tiny but stands for thousands of pairs, so its size mustn't set the task count.
+    listed = members.repartition(shuffle_partitions(catalog.sparkSession), "series_id").join(
+        histories(years), "series_id", "left"
     )
+    lagged_price = F.get("prices", F.col("position") - F.col("price_lag"))
     return (
-        spread_join(listed, calendars, ["market_id"], "series_id", census=members)
+        spread_join(listed, _kept_calendars(years, members, markets), ["market_id"], "series_id", census=members)
         .withColumn("price_lag", F.explode(F.lit([0, *lags])))
         .select("*", F.posexplode_outer("months").alias("position", "month"))
-        .withColumns(
-            {
-                "x": F.get("prices", F.col("position") - F.col("price_lag")),
-                "y": value_at(F.col("history"), F.col("month")),
-            }
-        )
+        .withColumns({"x": lagged_price, "y": value_at(F.col("history"), F.col("month"))})
         .groupBy("series_id", "price_lag", "market_id")
         .agg(F.regr_count("y", "x").alias("pairs"), pearson("x", "y").alias("r"))
     )
