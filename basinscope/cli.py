@@ -115,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     fetch = command("fetch", _fetch, writes=False)
-    fetch.add_argument("--url", required=True, help=f"the service's address; the key is read from {ACCESS_KEY_VARIABLE}")
+    fetch.add_argument("--url", required=True, help=f"the service's address; put the key in {ACCESS_KEY_VARIABLE}")
     fetch.add_argument("--connections", type=int, default=LiveService.connections, help="calls made at the same time")
     fetch.add_argument("--resume", action="store_true", help="make only the calls that are missing, failed or cut off")
     for name, run in (("screen", _screen), ("report", _report), ("explore", _explore)):

@@ -20,7 +20,8 @@ def _row_means(rows: np.ndarray) -> np.ndarray:
     """Each row's mean as a column. Clipping makes the mean of equal values exact."""
     present = ~np.isnan(rows)
     mean = np.where(present, rows, 0.0).sum(axis=1) / np.maximum(present.sum(axis=1), 1)
-    return mean.clip(np.fmin.reduce(rows, axis=1, initial=np.nan), np.fmax.reduce(rows, axis=1, initial=np.nan))[:, None]
+    lowest, highest = np.fmin.reduce(rows, axis=1, initial=np.nan), np.fmax.reduce(rows, axis=1, initial=np.nan)
+    return mean.clip(lowest, highest)[:, None]
 
 
 def _one_pass(

@@ -55,7 +55,7 @@ def map_series(rows: DataFrame, analyse: Callable[..., Iterable[tuple]], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, *columns = batch.columns
-            inputs = [to_histories(column) if pa.types.is_struct(column.type) else to_arrays(column) for column in columns]
+            inputs = [(to_histories if pa.types.is_struct(column.type) else to_arrays)(column) for column in columns]
             found = [(series_id, *row) for series_id, *data in zip(ids.to_pylist(), *inputs) for row in analyse(*data)]
             if found:
                 yield pa.record_batch(list(map(list, zip(*found))), schema=arrow_schema)

@@ -65,10 +65,16 @@ def steady_mean(value: Column) -> Column:
     return F.avg(high) + F.avg(low)
 
 
-def array_mean(values: Column | str) -> Column:
-    """The mean of an array's non-null elements, exact if they are equal; null without any."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(value, F.lit(0.0)))
-    lowest = F.array_min(values)
-    return F.when(lowest == F.array_max(values), lowest).otherwise(
-        F.try_divide(total, F.size(F.array_compact(values)))
-    )
+def array_mean(values: str) -> Column:
+    """The mean of the non-null elements of a short array, given in SQL; exact if they are equal.
+
+    The elements' single-precision parts and their rests are added up apart, which leaves one
+    rounding in all, as in pandas' compensated sums. Rounding ties then fall the same way as there.
+    """
+
+    def total(term: str) -> str:
+        return f"aggregate({values}, 0d, (so_far, x) -> so_far + coalesce({term}, 0d))"
+
+    exact_total = f"nanvl({total('float(x)')} + {total('x - float(x)')}, {total('x')})"
+    mean = f"try_divide({exact_total}, size(array_compact({values})))"
+    return F.expr(f"if(array_min({values}) = array_max({values}), array_min({values}), {mean})")

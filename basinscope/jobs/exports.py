@@ -9,7 +9,13 @@ from basinscope.sources.csv_files import read_csv, write_csv
 from basinscope.sources.versions import VersionedFolder
 
 # Our column names and the header cells under which observations are published.
-OBSERVATION_HEADER = {"period": "Date", "series_id": "ID", "description": "Description", "value": "Value", "unit": "Unit"}
+OBSERVATION_HEADER = {
+    "period": "Date",
+    "series_id": "ID",
+    "description": "Description",
+    "value": "Value",
+    "unit": "Unit",
+}
 OBSERVATION_SCHEMA = "Date date, ID string, Description string, Value double, Unit string"
 MONTHLY_SCHEMA = "series_id string, period date, value double, repeated string"
 

@@ -10,7 +10,9 @@ from basinscope.sources.service import LiveService
 from basinscope.sources.tables import Tables
 
 
-def fetch_markets(spark: SparkSession, data_dir: str, service: LiveService, access_key: str, resume: bool = False) -> int:
+def fetch_markets(
+    spark: SparkSession, data_dir: str, service: LiveService, access_key: str, resume: bool = False
+) -> int:
     """Make each market's two calls, append the responses to the log and return their number.
 
     With `resume`, only the calls that were never made, failed or were cut off are made.

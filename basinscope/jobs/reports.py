@@ -61,7 +61,11 @@ REPORTS = {
 
 
 def publish_reports(
-    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False, reports: Collection[str] = tuple(REPORTS)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    strict: bool = False,
+    reports: Collection[str] = tuple(REPORTS),
 ) -> str:
     """Write the `reports` from each market's newest good responses, and return where they lie.
 

@@ -54,7 +54,8 @@ class ScorecardStore:
         series with new rows is scored again as a whole, and the others aren't touched.
         """
         if loaded_before is None:
-            loaded_before = observations.agg(F.expr("max(loaded_at) + INTERVAL 1 MICROSECOND")).first()[0] or datetime.min
+            last_load = observations.agg(F.max("loaded_at")).first()[0] or datetime.min
+            loaded_before = last_load + datetime.resolution
         since, until = self.covered_until(), loaded_before.isoformat(timespec="microseconds")
         if since and until <= since:
             return

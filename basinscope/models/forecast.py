@@ -73,7 +73,7 @@ def _year_ends(observations: DataFrame, catalog: DataFrame, last_origin: int) ->
         years_later(-1, "vol").alias("vol_before"),
         years_later(-2, "vol").alias("vol_two_before"),
         F.last(F.try_element_at("reported", F.lit(-1)), ignorenulls=True).over(in_order).alias("last"),
-        array_mean(F.slice(F.reverse("reported"), 1, 3)).alias("quarter"),
+        array_mean("slice(reverse(reported), 1, 3)").alias("quarter"),
         F.sum(F.size("reported")).over(in_order.rangeBetween(-2, 0)).alias("recent_months"),
         F.array(*(F.zeroifnull(F.avg(F.col("steps")[month]).over(in_order)) for month in range(12))).alias("steps"),
         F.concat(*(F.coalesce(years_later(ahead, "months"), empty_year) for ahead in (1, 2))).alias("followed"),

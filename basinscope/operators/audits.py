@@ -1,5 +1,7 @@
 """Checks and sketches of the stored history, for what would silently bend the analyses."""
 
+from collections.abc import Mapping
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from basinscope.functions.columns import with_costly_columns
 from basinscope.functions.history import first_day, value_at, year_of
 from basinscope.functions.numeric import is_finite, percent_change
-from basinscope.operators.series import MONTH_ROWS, by_month, histories, series_years
+from basinscope.operators.series import MONTH_ROWS, by_month, histories, monthly_means, series_years, unfold_months
 
-# Sketches keep 2**14 hashes: exact up to that many distinct values, about 0.8% off beyond.
+# HyperLogLog sketches of 2**14 registers take 16 KB and are typically 0.8% off.
 SKETCH_SIZE_LOG2 = 14
+MERGERS_PER_YEAR = 256
 # Quantiles are off by at most one part in this many of a year's swings, by rank.
 QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -83,27 +86,56 @@ def unit_mismatches(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(observations: DataFrame, sources: Mapping[str, DataFrame], tolerance_percent: float = 1.0) -> DataFrame:
+    """Per series and other source, how its monthly means compare with those of the stored history.
+
+    Of the source's `months`, `unstored` ones have no stored value, and `disputed` ones differ from
+    it by more than `tolerance_percent` of it.
+    """
+    tagged = (sources[name].select("series_id", F.lit(name).alias("source"), "period", "value") for name in sources)
+    offered = monthly_means(reduce(DataFrame.unionByName, tagged), ["series_id", "source"])
+    stored = monthly_means(observations).withColumnRenamed("months", "stored")
+    years = offered.withColumnRenamed("months", "value").join(stored, ["series_id", "year"], "left")
+    gap = F.abs(F.col("value") - F.col("stored"))
+    return (
+        unfold_months(years, "value", "stored")
+        .where("value IS NOT NULL")
+        .groupBy("series_id", "source")
+        .agg(
+            F.count("*").alias("months"),
+            F.count_if(F.isnull("stored")).alias("unstored"),
+            F.count_if(gap * 100 > F.abs("stored") * tolerance_percent).alias("disputed"),
+            F.max(gap).alias("largest_gap"),
+        )
+    )
+
+
 def coverage_estimates(observations: DataFrame) -> DataFrame:
     """Finite rows, and estimated distinct series and series-months, per year and for 'all'.
 
-    The overall row merges the yearly sketches, so the table is read once.
+    The table is read once. The scanning tasks' sketches are merged in two steps, since there are
+    too few years to spread that work, and the overall row merges the yearly ones.
     """
+
+    def estimate(sketch: str) -> Column:
+        merged = F.hll_union_agg(sketch)
+        # A sketch that was never merged would estimate from the order in which its rows came.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     counted = {"series_count": F.xxhash64("series_id"), "series_months": F.xxhash64("series_id", "period")}
-    years = (
+    sketches = (
         observations.where(is_finite("value"))
-        .groupBy(F.year("period").alias("year"))
+        .select("series_id", "period", (F.spark_partition_id() % MERGERS_PER_YEAR).alias("merger"))
+        .groupBy(F.year("period").alias("year"), "merger")
         .agg(
             F.count("*").alias("row_count"),
-            *(F.theta_sketch_agg(item, SKETCH_SIZE_LOG2).alias(name) for name, item in counted.items()),
+            *(F.hll_sketch_agg(item, SKETCH_SIZE_LOG2).alias(name) for name, item in counted.items()),
         )
     )
     return (
-        years.withColumn("span", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
+        sketches.withColumn("span", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
         .groupBy("span")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name) for name in counted),
-        )
+        .agg(F.sum("row_count").alias("row_count"), *(estimate(name).alias(name) for name in counted))
     )
 
 

@@ -73,6 +73,5 @@ def sort_out_responses(judged: DataFrame) -> DataFrame:
     outcome = F.when(refused, "refused").when(F.isnull("reason"), "accepted").otherwise("rejected")
     reason = F.when(refused, F.col("verdict")).otherwise(F.col("reason"))
     evidence = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("period_text", "value_text")}
-    return (
-        type_records(records).withColumns({**evidence, "reason": reason, "outcome": outcome}).drop("accepted", "verdict")
-    )
+    labelled = type_records(records).withColumns({**evidence, "reason": reason, "outcome": outcome})
+    return labelled.drop("accepted", "verdict")

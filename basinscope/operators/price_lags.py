@@ -87,16 +87,11 @@ def lag_correlations(panel: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> Da
 
     `ordinal` gives that order. Each coefficient uses all the months that have both its sides.
     """
-    columns = {0: "price"} | {lag: f"price_lag{lag}" for lag in lags}
-    stacked = F.array(
-        *(
-            F.struct(F.lit(place).cast("bigint").alias("ordinal"), F.lit(lag).alias("price_lag"), F.col(name).alias("x"))
-            for place, (lag, name) in enumerate(columns.items())
-        )
-    )
+    prices = F.array("price", *(f"price_lag{lag}" for lag in lags))
     return (
         add_price_lags(panel, lags)
-        .select("market_id", *per_curve("vol"), F.inline(stacked))
+        .select("market_id", *per_curve("vol"), F.posexplode(prices).alias("place", "x"))
+        .withColumns({"ordinal": F.col("place").cast("bigint"), "price_lag": F.get(F.lit([0, *lags]), "place")})
         .groupBy("market_id", "ordinal", "price_lag")
         .agg(*(pearson("x", f"{curve}_vol").alias(f"{curve}_corr") for curve in CURVES))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basinscope.functions.correlation import correlate_rows, correlate_spans
 from basinscope.functions.history import first_day, value_at
 from basinscope.functions.in_task import History, map_series, to_histories
-from basinscope.functions.numeric import round_half_even
+from basinscope.functions.numeric import percent_change, percent_of, round_half_even
 from basinscope.functions.statistics import highest, pearson
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
 from basinscope.operators.series import each_series, histories, series_years
@@ -143,6 +143,31 @@ def rolling_correlations(priced: DataFrame, span_months: int = 36, min_pairs: in
     )
 
 
+def shock_responses(
+    priced: DataFrame, horizons: Sequence[int] = DEFAULT_LAGS, shock_percent: float = 15.0, shock_months: int = 3
+) -> DataFrame:
+    """How often production stood higher so many months after a price fall, a rise or a calm spell.
+
+    A shock is a price change of at least `shock_percent` over `shock_months`, from a positive price.
+    Unlike a correlation, this shows a one-sided response, and outages and unit errors weigh little.
+    """
+    check_lags(horizons)
+    history, price, month = F.col("history"), F.col("price"), F.col("history.start") + F.col("offset")
+    base, change = value_at(price, month - shock_months), F.col("change")
+    move = F.when(change <= -shock_percent, "fall").when(change >= shock_percent, "rise").otherwise("calm")
+    cases = (
+        priced.select("*", F.posexplode("history.values").alias("offset", "value"))
+        .withColumn("change", percent_change(value_at(price, month), F.when(base > 0, base)))
+        .where("change IS NOT NULL")
+        .withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .withColumn("higher", value_at(history, month + F.col("horizon")) > F.col("value"))
+        .where("higher IS NOT NULL")
+    )
+    return cases.groupBy("price_id", move.alias("price_move"), "horizon").agg(
+        F.count("*").alias("cases"), percent_of(F.count_if("higher"), F.count("*")).alias("higher_pct")
+    )
+
+
 def _kept_calendars(years: DataFrame, members: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market, the arrays of its kept `months` and of the `prices` in them; null without any."""
     # Each task reduces a market to its distinct months before the shuffle, however many series it has.

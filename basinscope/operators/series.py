@@ -27,12 +27,12 @@ def each_series() -> WindowSpec:
 
 def by_month(observations: DataFrame, keys: Sequence[str] = ("series_id",), **aggregates: str) -> DataFrame:
     """One row per `keys` and `year`, with an array of twelve monthly results for each aggregate."""
-    value = finite_or_null(F.col("value"))
+    value = finite_or_null(F.col("value")).alias("value")
     high, low = split_double(F.col("value"))
     # Left to the joins, the null checks would differ among the readers of this result, which then
     # could not share one scan.
     dated = (
-        observations.select(*keys, F.year("period").alias("year"), F.month("period").alias("month"), value.alias("value"))
+        observations.select(*keys, F.year("period").alias("year"), F.month("period").alias("month"), value)
         .where("series_id IS NOT NULL AND year IS NOT NULL")
         .withColumns({"high": high, "low": low})
     )

@@ -34,6 +34,7 @@ def series_scorecard(
     Growth is against the market's preceding year, the last in which any of its series has a volume.
     """
     members = catalog.select("series_id", "market_id")
+    # Always true, but it keeps the volume in use where only the years are, so that one scan serves all.
     listed = volumes.where("vol IS NOT NULL").join(members, "series_id")
     totals = _of_totals(volumes, markets).selectExpr("market_id", "year", "vol AS total_vol")
     market_years = (

@@ -66,7 +66,9 @@ def rolling_flags(
     )
 
 
-def method_agreement(growth: DataFrame, multiplier: float = THRESHOLD_MULTIPLIER, cutoff: float = STRICT_Z) -> DataFrame:
+def method_agreement(
+    growth: DataFrame, multiplier: float = THRESHOLD_MULTIPLIER, cutoff: float = STRICT_Z
+) -> DataFrame:
     """Per series, how many swings the threshold and the z-score mark: both, one only or neither."""
     by_threshold, by_z = F.col("flag"), beyond("z", cutoff)
     return (

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basinscope.operators import audits
+from basinscope.operators.cleaning import type_records
+from basinscope.operators.releases import current_figures
 from basinscope.sources.tables import Tables
 
 
@@ -19,6 +21,13 @@ def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unit_mismatches(tables.observations, tables.series_catalog)
 
 
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the months in which the raw records or the latest releases contradict the history."""
+    tables = Tables(spark, data_dir)
+    sources = {"raw_records": type_records(tables.raw_records), "releases": current_figures(tables.release_values)}
+    return audits.reconcile(tables.observations, sources)
+
+
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct series and series-months, per year and overall."""
     return audits.coverage_estimates(Tables(spark, data_dir).observations)

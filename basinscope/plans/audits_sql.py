@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from basinscope.plans.shared_sql import statement
+from basinscope.plans.shared_sql import mean, statement
 
 COVERAGE_AUDIT = statement(
     """
@@ -28,3 +28,16 @@ UNIT_MISMATCHES = f"""
         count(*) AS row_count, min(period) AS first_period, max(period) AS last_period
     FROM observations o JOIN series_catalog c USING (series_id)
     WHERE found_unit <> expected_unit AND '' NOT IN (found_unit, expected_unit) GROUP BY ALL"""
+
+SOURCE_RECONCILIATION = statement(
+    """
+    SELECT series_id, source, count(*) AS months, count(*) - count(m.value) AS unstored,
+        count(*) FILTER (abs(o.value - m.value) * 100 > abs(m.value)) AS disputed,
+        max(abs(o.value - m.value)) AS largest_gap
+    FROM offered o LEFT JOIN monthly m USING (series_id, period)
+    WHERE series_id IS NOT NULL AND period IS NOT NULL AND o.value IS NOT NULL GROUP BY ALL""",
+    offered=f"""
+        SELECT series_id, 'raw_records' AS source, period, {mean("value")} AS value FROM typed_records GROUP BY ALL
+        UNION ALL
+        SELECT series_id, 'releases', period, value FROM current_figures""",
+)

@@ -67,6 +67,11 @@ def change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_links.change_correlations(_priced_series(spark, data_dir))
 
 
+def price_shock_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often production stood higher in the months after sharp price falls, rises and calm spells."""
+    return price_links.shock_responses(_priced_series(spark, data_dir))
+
+
 def basin_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the basins of each market move together from month to month."""
     tables = Tables(spark, data_dir)

@@ -100,6 +100,20 @@ ROLLING_PRICE_CORRELATION = statement(f"""
     )
     QUALIFY pairs >= 24""")
 
+PRICE_SHOCK_RESPONSE = statement(
+    f"""
+    SELECT price_id, CASE WHEN change <= -15 THEN 'fall' WHEN change >= 15 THEN 'rise' ELSE 'calm' END AS price_move,
+        horizon, count(*) AS cases, 100 * avg((later.value > s.value)::INT) AS higher_pct
+    FROM (SELECT *, unnest([1, 3, 6, 12]) AS horizon FROM monthly JOIN {_OWN_PRICES} USING (series_id)) s
+    JOIN quarter_changes USING (price_id, period)
+    JOIN monthly later ON later.series_id = s.series_id AND later.period = s.period + to_months(horizon)
+    GROUP BY ALL""",
+    quarter_changes=f"""
+        SELECT m.series_id AS price_id, m.period, {change("m.value", "p.value")} AS change
+        FROM monthly m JOIN monthly p ON p.series_id = m.series_id AND p.period = m.period - INTERVAL 3 MONTH
+        WHERE p.value > 0""",
+)
+
 BASIN_PAIR_CORRELATION = statement(
     f"""
     SELECT x.series_id AS first_id, y.series_id AS second_id, market_id, count(*) AS months,

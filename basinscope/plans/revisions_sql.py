@@ -42,7 +42,9 @@ REVISION_HISTORY = statement("""
     WINDOW releases AS (PARTITION BY series_id, period ORDER BY release_date)""")
 
 OUTLOOK_AS_OF_RELEASE = statement(
-    f"SELECT *, {percent('a_vol + b_vol', 'total_vol')} AS combined_pct FROM ({pivoted('vintages', 'as_of, year', 'vol')})",
+    f"""
+    SELECT *, {percent("a_vol + b_vol", "total_vol")} AS combined_pct
+    FROM ({pivoted("vintages", "as_of, year", "vol")})""",
     in_force="""
         FROM (SELECT DISTINCT release_date AS as_of FROM release_values) JOIN figures ON release_date <= as_of
         QUALIFY row_number() OVER (PARTITION BY series_id, period, as_of ORDER BY release_date DESC) = 1""",

@@ -165,17 +165,15 @@ STEPS = {
             period AS period_text, value AS value_text
         FROM raw_records""",
     "judged": """
-        SELECT *, coalesce(status < 400 AND NOT list_contains([json_type(e) <> 'OBJECT' FOR e IN elements], true), false)
-            AS good
+        SELECT *, coalesce(status < 400 AND len([e FOR e IN elements IF json_type(e) <> 'OBJECT']) = 0, false) AS good
         FROM (
             SELECT *, if(json_type(doc, '$.response.data') = 'ARRAY', json_extract(doc, '$.response.data[*]'), NULL)
                 AS elements
             FROM (SELECT * EXCLUDE (body), if(json_valid(body), body, NULL) AS doc FROM api_responses)
         )""",
     "good_responses": """
-        SELECT * EXCLUDE (doc),
-            row_number() OVER (PARTITION BY market_id, request_kind ORDER BY fetched_at DESC, response_id DESC) AS recency
-        FROM judged WHERE good""",
+        SELECT * EXCLUDE (doc), row_number() OVER newest_first AS recency FROM judged WHERE good
+        WINDOW newest_first AS (PARTITION BY market_id, request_kind ORDER BY fetched_at DESC, response_id DESC)""",
     "response_records": f"""
         SELECT response_id, market_id, request_kind, recency, ordinal, {text_fields("element")}
         FROM (

@@ -47,7 +47,9 @@ PIVOT_MONTHLY_MEAN = statement(
 
 FILTER_START_YEAR = statement("SELECT * FROM month_panel WHERE year >= 2020")
 
-SORT_CHRONOLOGICAL = statement("SELECT row_number() OVER (ORDER BY period, market_id) - 1 AS ordinal, * FROM month_panel")
+SORT_CHRONOLOGICAL = statement(
+    "SELECT row_number() OVER (ORDER BY period, market_id) - 1 AS ordinal, * FROM month_panel"
+)
 
 ROUND_MEASURES = f"SELECT market_id, period, {each_curve(rounded('@_sum', 3) + ' AS @_sum')} FROM ({PIVOT_MONTHLY_SUM})"
 
@@ -60,7 +62,9 @@ PIVOT_YEARLY_MEAN = statement(
         WHERE isfinite(value) GROUP BY ALL""",
 )
 
-JOIN_PARTS_TOTAL = statement(f"SELECT market_id, year, {each_curve('@_vol')} FROM ({overlap_shares_of('observations')})")
+JOIN_PARTS_TOTAL = statement(
+    f"SELECT market_id, year, {each_curve('@_vol')} FROM ({overlap_shares_of('observations')})"
+)
 
 _MEASURED = f"({with_shares_and_growth('year_panel')})"
 

@@ -9,7 +9,9 @@ SWING_STATISTICS = statement("""
 
 MONTHLY_OUTLIERS = statement(f"""
     SELECT *, {zscore("growth", "series_id")} AS z
-    FROM (SELECT *, {change("value", "lag(value) OVER (PARTITION BY series_id ORDER BY period)")} AS growth FROM monthly)
+    FROM (
+        SELECT *, {change("value", "lag(value) OVER (PARTITION BY series_id ORDER BY period)")} AS growth FROM monthly
+    )
     QUALIFY abs(z) > 2""")
 
 ROLLING_OUTLIERS = statement("""

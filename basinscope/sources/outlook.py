@@ -47,8 +47,11 @@ class OutlookSource:
             F.lit("series").alias("request_kind"),
             F.array("series_id").alias("requested_series"),
         )
-        newest = _newest_answers(self.service.answer(calls, self.access_key))
-        answers = materialize(wanted.join(newest, "series_id", "left"), "answers")
+        responses = self.service.answer(calls, self.access_key)
+        if not isinstance(self.series, DataFrame):
+            # For a short list, most of a stored log needn't be parsed at all.
+            responses = responses.where(F.exists("requested_series", lambda code: code.isin(*self.series)))
+        answers = materialize(wanted.join(_newest_answers(responses), "series_id", "left"), "answers")
 
         capped, unanswered = F.col("verdict") == "capped", F.col("verdict").isNull()
         if self.strict:

@@ -1,5 +1,6 @@
 """The outlook service, live or replayed from a log. Both turn a table of calls into responses."""
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -118,5 +119,6 @@ class LiveService:
             return None, None
         if body and access_key:
             # The service echoes the request, key included, and bodies end up in the log.
-            body = body.replace(access_key, HIDDEN_KEY).replace(quote_plus(access_key), HIDDEN_KEY)
+            spellings = "|".join(map(re.escape, (access_key, quote_plus(access_key))))
+            body = re.sub(rf"(?<![\w.-])(?:{spellings})(?![\w-])", HIDDEN_KEY, body)
         return status, body

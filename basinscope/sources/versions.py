@@ -52,9 +52,11 @@ class VersionedFolder:
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[str]:
         """Give a fresh path to write to, and commit it if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
-        attempt = uuid4().hex[:12]
+        earlier = self.versions()
+        number, attempt = earlier[-1].number + 1 if earlier else 1, uuid4().hex[:12]
         yield self._path(number, attempt)
+        if self.versions() != earlier:
+            raise RuntimeError(f"Another run has published in {self.root} meanwhile; this one is not committed")
         create_empty_file(self.spark, f"{self.root}/_commits/{number}.{attempt}.{quote(label, safe='')}")
 
     def _path(self, number: int | str, attempt: str) -> str:

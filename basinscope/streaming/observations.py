@@ -26,7 +26,9 @@ def _record(volumes: StoredTable, changed: DataFrame, batch: str) -> DataFrame:
     return volumes.rows_of(batch)
 
 
-def track_yearly_shares(observations: DataFrame, markets: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def track_yearly_shares(
+    observations: DataFrame, markets: DataFrame, folder: str, every: str | None = None
+) -> LiveTable:
     """Keep each market's yearly volumes and basin shares."""
     key = ["market_id", "year"]
     schema = (

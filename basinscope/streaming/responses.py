@@ -29,6 +29,9 @@ def ingest_responses(responses: DataFrame, folder: str, every: str | None = None
 
 def watch_fetch_health(responses: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the daily counts of calls, failures, throttling and cut-off answers."""
-    schema = "fetch_day date, request_kind string, calls bigint, good bigint, throttled bigint, capped bigint, records bigint"
+    schema = (
+        "fetch_day date, request_kind string, calls bigint, good bigint, throttled bigint, capped bigint, "
+        "records bigint"
+    )
     table = StoredTable(responses.sparkSession, f"{folder}/health", schema, ["fetch_day", "request_kind"])
     return maintain(table, daily_health(responses), table.merge, folder, every)

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basinscope.sources.folders import list_names
 from basinscope.sources.stored_table import StoredTable
 
+_CHECKPOINT = "checkpoint"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,7 +48,7 @@ def writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWrite
     and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger)
 
 
 def maintain(
@@ -56,6 +58,8 @@ def maintain(
 
     A batch that is replayed after a stop is skipped if the table has its label already.
     """
+    if table.labels() and not list_names(stream.sparkSession, f"{folder}/{_CHECKPOINT}"):
+        raise RuntimeError(f"{folder} has lost its checkpoint, so new batches would pass for old; use a new folder")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         label = f"batch-{number}"

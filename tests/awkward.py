@@ -15,6 +15,7 @@ TEXTS = [None, "", " ", ' padded, "quoted" ', "two\nlines", "return\r\nand\rmore
 PERIOD_TEXTS = [None, "", "2020-1", "2027-13", "2020-00", " 2020-01", "2020-01\n", "2020-01-15", "２０２０-０１"]
 VALUE_TEXTS = [None, "", " ", "NaN", " NaN ", "nan", "1e999", "1.5d", "0x1p3", "1,204.5", "--", ".", "1.5\n", "１.５"]
 ODD_NUMBERS = ["+2", " 3.5 ", "1.", ".5", "2E-1", "-0.75", "0"]
+ODD_LINES = [None, "", "\t ", "{}", "{}", "[{}]", "null", '{"a": 1', "{} x"]
 BAD_BODIES = [
     None,
     " ",
@@ -100,8 +101,9 @@ def _responses(chance: random.Random, markets: list[dict], records: list[dict])
         production = [row["basin_a"], row["basin_b"], row["total_series"]]
         for kind, codes in (("production", production), ("price", [row["price_series"]])):
             call = {"market_id": row["market_id"], "request_kind": kind, "requested_series": codes}
+            matching = [text for text in records if text.get("seriesId") in (*codes, "a", None)]
             for _ in range(chance.randint(1, 3)):
-                sent = [text for text in records if text.get("seriesId") in (*codes, "a", None) and chance.random() < 0.9]
+                sent = [text for text in matching if chance.random() < 0.9]
                 calls.append(call | {"body": envelope(sent), "status": chance.choice([200, 200, 200, 399, 400])})
     calls += [calls[index % len(calls)] | {"body": body, "status": 200} for index, body in enumerate(BAD_BODIES)]
     calls += [calls[0] | {"status": None}, calls[1] | {"status": 429}, calls[-1] | {"body": envelope([])}]
@@ -155,7 +157,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     ]
     observations = _observations(chance)
     records = _text_records(chance, observations)
-    lines = [json.dumps(text) for text in records[:300]] + [None, "", "\t ", "{}", "{}", "[{}]", "null", '{"a": 1', "{} x"]
+    lines = [json.dumps(text) for text in records[:300]] + ODD_LINES
     names = {"seriesId": "series_id", "seriesDescription": "series_description"}
     return {
         "markets": markets,

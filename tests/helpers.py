@@ -33,7 +33,8 @@ def month(text: str, later: int = 0) -> date:
 def monthly(series_id: str, start: str, values: Iterable[float | None], step: int = 1, **fields) -> list[dict]:
     """Observations `step` months apart from `start` on. None leaves a month out."""
     return [
-        {"series_id": series_id, "period": month(start, index * step), "value": float(value), "loaded_at": NOON} | fields
+        {"series_id": series_id, "period": month(start, index * step), "value": float(value), "loaded_at": NOON}
+        | fields
         for index, value in enumerate(values)
         if value is not None
     ]

@@ -13,7 +13,8 @@ def test_list_describes_every_query(capsys):
 
 
 @pytest.mark.parametrize(
-    "command", ["screen", "report", "export --monthly", "load", "merge-releases", "refresh", "stream shares", "query latest_n"]
+    "command",
+    ["screen", "report", "export --monthly", "load", "merge-releases", "refresh", "stream shares", "query latest_n"],
 )
 def test_a_command_writes_its_output(spark, sample_tables, tmp_path, command):
     output = tmp_path / "output"

@@ -30,7 +30,7 @@ def test_published_form(spark, tmp_path):
 
 def test_any_text_comes_back_exactly(spark, tmp_path):
     # Made-up text from the characters that CSV readers and writers tend to trip over.
-    chance, characters = random.Random(4), "a ,\"'\\\n\r\t#\0﻿ \x85盆\U0001f6e2"
+    chance, characters = random.Random(4), "a ,\"'\\\n\r\t#\0\N{BOM}\N{LINE SEPARATOR}\x85盆\U0001f6e2"
     texts = [["".join(chance.choices(characters, k=chance.randint(1, 4))) for _ in range(3)] for _ in range(4000)]
     rows = [row for code, text, unit in texts for row in monthly(code, "2020-01", [0.1], description=text, unit=unit)]
     folder = exports.export_observations(table(spark, "observations", rows), str(tmp_path))
@@ -47,7 +47,8 @@ def test_a_rerun_replaces_the_export_and_missing_is_empty(spark, tmp_path):
     rows = table(spark, "observations", monthly("NEW", "2020-01", [NAN, INF], description=""))
     folder = exports.export_observations(rows, str(tmp_path))
     assert lines_in(folder)[1] == [["2020-01-01", "NEW", "", "", ""], ["2020-02-01", "NEW", "", "", ""]]
-    assert rows_of(exports.read_exported_observations(spark, str(tmp_path)), "series_id", "value") == [("NEW", None)] * 2
+    read_back = exports.read_exported_observations(spark, str(tmp_path))
+    assert rows_of(read_back, "series_id", "value") == [("NEW", None)] * 2
 
 
 def test_the_monthly_table_is_stored_in_ordinal_order_across_files(spark, sample_tables, tmp_path):

@@ -1,5 +1,6 @@
 """Column expressions: arithmetic, parsing and formatting."""
 
+import math
 import random
 from datetime import date
 
@@ -47,7 +48,13 @@ def test_mean_of_equal_values_is_that_value(spark):
     values = [0.1, -61.7, 1e-300, 1.7e301]
     rows = spark.range(1001).select(F.explode(F.lit(values)).alias("x"))
     assert rows_of(rows.groupBy("x").agg(numeric.steady_mean(F.col("x")))) == [(x, x) for x in sorted(values)]
-    assert apply(spark, lambda x: numeric.array_mean(F.array(x, F.lit(None), x, x)), [*values, None]) == [*values, None]
+    assert apply(spark, lambda _: numeric.array_mean("array(x, NULL, x, x)"), [*values, None]) == [*values, None]
+
+
+def test_array_means_round_only_once(spark):
+    years = (np.random.default_rng(1).integers(-500, 12_000, (2000, 12)) / 100).tolist() + [[1e300, 3e300]]
+    found = rows_of(spark.createDataFrame(pa.table({"months": years})).select(numeric.array_mean("months")))
+    assert found == sorted((math.fsum(months) / len(months),) for months in years)
 
 
 def test_pearson_uses_complete_pairs_and_survives_constants(spark):
@@ -56,7 +63,8 @@ def test_pearson_uses_complete_pairs_and_survives_constants(spark):
         "constant where paired": [(0.1, 1.0), (0.1, 2.0), (0.1, 5.0), (9.0, None)],
         "one pair": [(1.0, 1.0)],
     }
-    rows = spark.createDataFrame([(name, *pair) for name in groups for pair in groups[name]], "g string, x double, y double")
+    pairs = [(name, *pair) for name in groups for pair in groups[name]]
+    rows = spark.createDataFrame(pairs, "g string, x double, y double")
     found = dict(rows_of(rows.groupBy("g").agg(statistics.pearson("x", "y"))))
     assert found == {"far from zero": pytest.approx(1.0), "constant where paired": None, "one pair": None}
 

@@ -10,9 +10,8 @@ from basinscope.jobs import exploration, reports
 from tests.helpers import add_file, envelope, market, record, response, rows_of, write_tables
 
 LATER = datetime(2025, 6, 1)
-PRODUCTION = [record(code, f"{year}-01", str(value)) for code, year, value in [
-    ("T", 2020, 8), ("T", 2021, 10), ("T", 2022, 20), ("A", 2021, 1), ("A", 2022, 4), ("B", 2022, 6)
-]]
+VOLUMES = [("T", 2020, 8), ("T", 2021, 10), ("T", 2022, 20), ("A", 2021, 1), ("A", 2022, 4), ("B", 2022, 6)]
+PRODUCTION = [record(code, f"{year}-01", str(value)) for code, year, value in VOLUMES]
 PRICES = [record("P", f"{year}-01", price) for year, price in [(2020, 50), (2021, 48), (2022, 38)]]
 
 
@@ -98,7 +97,11 @@ def test_one_run_delivers_all_studies_and_the_rejected_records(spark, awkward_di
 
     study = read(exploration.OUTLIERS)
     flagged, largest_z = "a_flag OR b_flag OR total_flag", "greatest(abs(a_z), abs(b_z), abs(total_z))"
-    rules = {"threshold_years": flagged, "loose_years": f"{flagged} OR {largest_z} > 1.5", "strict_years": f"{largest_z} > 2"}
+    rules = {
+        "threshold_years": flagged,
+        "loose_years": f"{flagged} OR {largest_z} > 1.5",
+        "strict_years": f"{largest_z} > 2",
+    }
     for name, rule in rules.items():
         assert rows_of(read(name)) == rows_of(study.where(rule), *read(name).columns) != []
     assert rows_of(read(exploration.SHARES), "market_id", "year") == rows_of(study, "market_id", "year")

@@ -98,7 +98,7 @@ def test_look_alikes_among_crowds_of_copies(spark):
     for n, shared in enumerate(chance.normal(size=(80, 48))):
         vectors |= {f"{side}{n}": shared + chance.normal(0, 0.21, 48) for side in ("left", "right")}
     markets = {code: -1 if code.startswith("local") else number for number, code in enumerate(vectors)}
-    rows = pa.table({"series_id": list(vectors), "market_id": list(markets.values()), "changes": list(vectors.values())})
+    rows = pa.table({"series_id": [*vectors], "market_id": [*markets.values()], "changes": [*vectors.values()]})
     found = rows_of(similarity.look_alikes(spark.createDataFrame(rows), len(vectors), block_size=10))
     assert_look_alikes(found, vectors, markets)
     assert [match for code, match, _ in found if code.startswith("local")] == ["abroad"] * 150
@@ -156,10 +156,9 @@ def test_the_forecast_beats_repeating_the_last_value(spark, data_dir):
     start, values = 2024 * 12, values_by_month(data_dir, f"monthly {CATALOGUED}")
     eligible = {code: own for code, own in values.items() if sum(start - 36 <= month < start for month in own) >= 24}
     result = models.production_forecast(spark, data_dir)
-    assert_rows(
-        result.drop("forecast"),
-        [(code, date(m // 12, m % 12 + 1, 1), own.get(m)) for code, own in eligible.items() for m in range(start, start + 18)],
-    )
+    periods = {month: date(month // 12, month % 12 + 1, 1) for month in range(start, start + 18)}
+    actuals = [(code, period, own.get(month)) for code, own in eligible.items() for month, period in periods.items()]
+    assert_rows(result.drop("forecast"), actuals)
     found = rows_of(result, "series_id", "forecast", "actual")
     assert all(0 <= guess < math.inf for _, guess, _ in found)
     if len(eligible) >= 100:

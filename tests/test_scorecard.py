@@ -25,7 +25,7 @@ def card(spark, observations, **options):
 
 
 def test_series_that_start_at_different_times(spark):
-    names = ("year", "a_pct", "combined_pct", "a_growth", "total_growth", "a_flag", "total_flag", "a_z", "b_z", "total_z")
+    names = "year a_pct combined_pct a_growth total_growth a_flag total_flag a_z b_z total_z".split()
     assert rows_of(card(spark, RAGGED), *names) == [
         (2018, None, None, None, None, False, False, None, None, None),
         (2019, None, None, None, 10, False, False, None, None, -0.43),
@@ -84,14 +84,16 @@ def test_row_order_partitioning_and_other_markets_change_nothing(spark, awkward_
     tables = Tables(spark, awkward_dir)
     shuffled = tables.observations.toArrow().to_pylist()
     random.Random(5).shuffle(shuffled)
-    alone = panel.yearly_panel(table(spark, "observations", shuffled).repartition(5), tables.markets.where("market_id = 1"))
+    scattered = table(spark, "observations", shuffled).repartition(5)
+    alone = panel.yearly_panel(scattered, tables.markets.where("market_id = 1"))
     assert rows_of(alone) == rows_of(panel.yearly_panel(tables.observations, tables.markets).where("market_id = 1"))
 
 
 def test_the_chart_draws_every_point_and_breaks_at_gaps(spark):
     observations, markets = inputs(spark, yearly("A", 2021, [0, None, 5]) + yearly("T", 2021, [10, 5, 10]))
     labels = trend.curve_labels(markets, table(spark, "series_catalog", [listed("T", series_alias="All <oil> & 5%s")]))
-    [(svg,)] = rows_of(trend.trend_charts(trend.trend_points(panel.monthly_panel(observations, markets), labels)), "svg")
+    points = trend.trend_points(panel.monthly_panel(observations, markets), labels)
+    [(svg,)] = rows_of(trend.trend_charts(points), "svg")
     chart = ElementTree.fromstring(svg)
     curves = chart.findall("{*}g[@class='curve']")
     assert [(curve.findtext("{*}text"), curve.find("{*}path").get("d")) for curve in curves] == [

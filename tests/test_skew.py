@@ -92,7 +92,7 @@ def crowded_dir(tmp_path_factory):
         "observations": [
             row for code in ("T", "P", *codes) for row in yearly(code, 2020, [chance.uniform(1, 9) for _ in range(4)])
         ],
-        "release_values": [update(number, "2025-01-08", number, code) for number, code in enumerate(["T", "P", *codes])],
+        "release_values": [update(n, "2025-01-08", n, code) for n, code in enumerate(["T", "P", *codes])],
     }
     return write_tables(tmp_path_factory.mktemp("crowded"), tables)
 

@@ -33,6 +33,13 @@ def test_only_a_finished_run_becomes_current(spark, tmp_path):
     assert folder.current() == last
 
 
+def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another run"), folder.publish("slower"), folder.publish("faster"):
+        pass
+    assert [version.label for version in folder.versions()] == ["faster"]
+
+
 @pytest.mark.parametrize("partition_by", [(), ("code",)])
 def test_a_merge_replaces_and_deletes_whole_keys(spark, tmp_path, partition_by):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], partition_by)
@@ -78,7 +85,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(master, **settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("local[2]")).startswith("file:")
     assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"

@@ -1,6 +1,7 @@
 """Streams reach the batch result from shuffled micro-batches, across a stop and restarts."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,10 +83,18 @@ def test_an_outlier_is_withdrawn_when_new_data_makes_it_ordinary(spark, tmp_path
     assert arrive(yearly("A", 2009, [5])) == [("B", 2016)]
 
 
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, tmp_path):
+    stream = Tables(spark, write_tables(tmp_path, {})).stream("release_values")
+    releases.track_latest_values(stream, str(tmp_path / "job")).when_done()
+    shutil.copytree(tmp_path / "job" / "latest", tmp_path / "copy" / "latest")
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        releases.track_latest_values(stream, str(tmp_path / "copy"))
+
+
 def test_a_price_completes_and_corrects_a_stored_match(spark, tmp_path):
     tables = Tables(spark, write_tables(tmp_path, {"markets": [market()], "series_catalog": [listed("A")]}))
-    stream = tables.stream("release_values")
-    live = releases.match_prices(stream, tables.series_catalog, tables.markets, str(tmp_path / "job"), every="0 seconds")
+    stream, job = tables.stream("release_values"), str(tmp_path / "job")
+    live = releases.match_prices(stream, tables.series_catalog, tables.markets, job, every="0 seconds")
 
     def arrive(*rows):
         add_file(tmp_path, "release_values", rows)
