@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinscope.functions.numeric import is_finite
-from basinscope.operators.latest import latest_rows, newer_than
+from basinscope.operators.latest import last_loaded_values, newer_than
 from basinscope.operators.releases import FIGURE_KEY, SERIES_MONTH, current_figures, figure_versions, release_figures
 from basinscope.sources.stored_table import StoredTable
 
@@ -38,12 +37,11 @@ class OutlookHistory:
         """Fill a new table with each month's last loaded value. A table that exists is left alone."""
         if self.table.labels():
             return
-        finite = observations.where(is_finite("value")).select(*SERIES_MONTH, "loaded_at", "value")
-        starting = latest_rows(finite, ["period", "series_id"], ["loaded_at", "value"]).selectExpr(
+        # The files come out ordered by year, so a merge skips all but the years its releases cover.
+        starting = last_loaded_values(observations).selectExpr(
             "*", "date(loaded_at) AS loaded_on", "date(NULL) AS release_date", "bigint(NULL) AS update_id"
         )
-        # In files ordered by period, a merge skips all but the months that its releases cover.
-        self.table.replace(starting.sortWithinPartitions("period"), "history")
+        self.table.replace(starting, "history")
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each month's latest update, unless it predates the month's load or an applied update."""

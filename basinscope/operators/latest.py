@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinscope.functions.numeric import is_finite
+from basinscope.operators.series import by_month, unfold_months
+
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is last by the `order` columns.
@@ -20,3 +23,21 @@ def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Se
     known = stored.select(*key, F.struct(*order).alias("stored_order"))
     is_news = F.isnull("stored_order") | (F.struct(*order) > F.col("stored_order"))
     return rows.join(known, list(key), "left").where(is_news).drop("stored_order")
+
+
+def last_loaded_values(observations: DataFrame) -> DataFrame:
+    """Per series and month, the finite `value` that was loaded last, or the largest of that load.
+
+    `latest_rows` would sort and shuffle every observation; this moves one row per load and year.
+    Each partition of the result is ordered by year.
+    """
+    loads = by_month(observations.where(is_finite("value")), ["series_id", "loaded_at"], largest="max(value) {month}")
+
+    def each_month(aggregate: str) -> Column:
+        results = (f"{aggregate.format(slot)} FILTER (WHERE largest[{slot}] IS NOT NULL)" for slot in range(12))
+        return F.expr(f"array({', '.join(results)})")
+
+    years = loads.groupBy("series_id", "year").agg(
+        each_month("max_by(largest[{}], loaded_at)").alias("value"), each_month("max(loaded_at)").alias("loaded_at")
+    )
+    return unfold_months(years.sortWithinPartitions("year"), "value", "loaded_at").where("value IS NOT NULL")

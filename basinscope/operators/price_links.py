@@ -170,12 +170,14 @@ def shock_responses(
 
 def _kept_calendars(years: DataFrame, members: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market, the arrays of its kept `months` and of the `prices` in them; null without any."""
-    # Each task reduces a market to its distinct months before the shuffle, however many series it has.
+    # Each task reduces a market to one row per year before the shuffle, however many series it has.
+    valued = ", ".join(f"if(count(months[{slot}]) > 0, year * 12 + {slot}, NULL)" for slot in range(12))
     produced = (
         years.join(members, "series_id")
-        .select("market_id", "year", F.posexplode_outer("months").alias("slot", "value"))
+        .groupBy("market_id", "year")
+        .agg(F.expr(f"array({valued})").alias("months"))
         .groupBy("market_id")
-        .agg(F.collect_set(F.when(F.isnotnull("value"), F.col("year") * 12 + F.col("slot"))).alias("months"))
+        .agg(F.flatten(F.collect_list("months")).alias("months"))
     )
     market_prices, price = _market_prices(markets), F.col("price")
     return (

@@ -14,6 +14,7 @@ from basinscope.operators.ranking import rank_within
 from basinscope.operators.series import each_series
 from basinscope.operators.skew import spread_join
 from basinscope.operators.swings import with_scores
+from basinscope.sources.scratch import materialize
 
 
 def basins(catalog: DataFrame) -> DataFrame:
@@ -33,9 +34,8 @@ def series_scorecard(
 
     Growth is against the market's preceding year, the last in which any of its series has a volume.
     """
-    members = catalog.select("series_id", "market_id")
-    # Always true, but it keeps the volume in use where only the years are, so that one scan serves all.
-    listed = volumes.where("vol IS NOT NULL").join(members, "series_id")
+    volumes, members = materialize(volumes, "volumes"), catalog.select("series_id", "market_id")
+    listed = volumes.join(members, "series_id")
     totals = _of_totals(volumes, markets).selectExpr("market_id", "year", "vol AS total_vol")
     market_years = (
         listed.select("market_id", "year")
@@ -61,7 +61,7 @@ def combined_shares(volumes: DataFrame, catalog: DataFrame, markets: DataFrame)
 
     `exceeds_total` marks impossible years, in which the reporting basins alone are above the total.
     """
-    members = basins(catalog)
+    volumes, members = volumes.repartition("series_id"), basins(catalog)
     listed = members.groupBy("market_id").agg(F.count("*").alias("basins"))
     reported = (
         volumes.join(members, "series_id")

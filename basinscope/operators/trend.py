@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinscope.operators.panel import CURVES, each_market, market_curves
+from basinscope.operators.panel import CURVES, each_market, market_curves, per_curve
 from basinscope.operators.skew import spread_join
 
 # The edges of the plot area, in pixels. The legend lies below it, one row per curve.
 LEFT, RIGHT, TOP, BOTTOM = 70, 970, 50, 500
-LEGEND_ROW = 20
+LEGEND_ROWS = (540, 560, 580)
 # Blue, vermilion and green from the Okabe-Ito palette, which colour-blind readers can tell apart.
-COLOURS = ["#0072B2", "#D55E00", "#009E73"]
+COLOURS = ("#0072B2", "#D55E00", "#009E73")
 
 _CHART = (
     '<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1000 600" font-family="sans-serif" font-size="13" '
@@ -56,39 +56,40 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Cntrl}", " ")
 
 
-def _scaled(value: Column, start: int, end: int) -> Column:
-    """The whole coordinate of a value on an axis that spans its market's values."""
-    low, high = F.min(value).over(each_market()), F.max(value).over(each_market())
+def _scaled(value: Column, low: Column, high: Column, start: int, end: int) -> Column:
+    """The whole coordinate of a value on an axis; the middle if the axis spans nothing."""
     return F.rint(F.coalesce(F.try_divide(value - low, high - low), F.lit(0.5)) * (end - start) + start).cast("int")
 
 
-def _joined(text: str, order: str) -> Column:
-    """Aggregate: a group's texts strung together in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
-
-
-def trend_charts(points: DataFrame, title: str = "Crude oil production") -> DataFrame:
-    """Draw each market's `trend_points` as a line chart, one SVG document per row."""
-    value = F.col("value")
-    # After a gap the pen moves without drawing; the closing "h0" leaves a dot for a lone point.
-    after_gap = F.lag(value).over(each_market().orderBy("curve", "period")).isNull() | (F.col("ordinal") == 0)
-    spot = F.concat_ws(",", _scaled(F.unix_date("period"), LEFT, RIGHT), _scaled(value, BOTTOM, TOP))
-    stroke = F.when(after_gap, F.concat(F.lit("M"), spot, F.lit("h0"))).otherwise(F.concat(F.lit("L"), spot))
-
-    place = F.array_position(F.lit(list(CURVES)), F.col("curve")).cast("int")
-    colour, legend_y = F.element_at(F.lit(COLOURS), place), (place + 1) * LEGEND_ROW + BOTTOM
-    line = F.format_string(_LINE, colour, _joined("stroke", "period"), legend_y, _escaped(F.col("label")))
-    lines = (
-        points.withColumn("stroke", F.when(value.isNotNull(), stroke))
-        .groupBy("market_id", "curve", "label")
-        .agg(
-            line.alias("line"),
-            F.min("period").alias("first"),
-            F.max("period").alias("last"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
+def _path(volume: str) -> Column:
+    """SVG path data for one field of the array `months`, whose horizontal places are in `xs`."""
+
+    def stroke(month: Column, index: Column) -> Column:
+        value, before = month[volume], F.get("months", index - 1)[volume]
+        spot = F.concat_ws(",", F.get("xs", index), _scaled(value, F.col("low"), F.col("high"), BOTTOM, TOP))
+        # After a gap the pen moves without drawing; the closing "h0" leaves a dot for a lone point.
+        move, line = F.concat(F.lit("M"), spot, F.lit("h0")), F.concat(F.lit("L"), spot)
+        return F.when(value.isNull(), "").when(before.isNull(), move).otherwise(line)
+
+    return F.array_join(F.transform("months", stroke), "")
+
+
+def trend_charts(panel: DataFrame, labels: DataFrame, title: str = "Crude oil production") -> DataFrame:
+    """Draw each market's monthly panel as a line chart, one SVG document per row."""
+    volumes, first, last = per_curve("vol"), F.col("first"), F.col("last")
+    gathered = panel.groupBy("market_id").agg(
+        F.sort_array(F.collect_list(F.struct("period", *volumes))).alias("months"),
+        F.min("period").alias("first"),
+        F.max("period").alias("last"),
+        F.min(F.least(*volumes)).alias("low"),
+        F.max(F.greatest(*volumes)).alias("high"),
     )
-    first, last = F.date_format(F.min("first"), "yyyy-MM"), F.date_format(F.max("last"), "yyyy-MM")
-    frame = (_escaped(F.lit(title)), first, last, F.min("low"), F.max("high"))
-    return lines.groupBy("market_id").agg(F.format_string(_CHART, *frame, _joined("line", "curve")).alias("svg"))
+    legends = labels.groupBy("market_id").pivot("curve", list(CURVES)).agg(F.max(_escaped(F.col("label"))))
+    xs = F.transform("months.period", lambda day: _scaled(*map(F.unix_date, (day, first, last)), LEFT, RIGHT))
+    lines = [
+        F.format_string(_LINE, F.lit(colour), _path(f"{curve}_vol"), F.lit(legend_y), curve)
+        for curve, colour, legend_y in zip(CURVES, COLOURS, LEGEND_ROWS)
+    ]
+    span = (F.date_format(day, "yyyy-MM") for day in (first, last))
+    svg = F.format_string(_CHART, _escaped(F.lit(title)), *span, "low", "high", F.concat(*lines))
+    return gathered.join(legends, "market_id").withColumn("xs", xs).select("market_id", svg.alias("svg"))

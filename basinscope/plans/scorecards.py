@@ -36,7 +36,8 @@ def trend_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's production trend chart, drawn as an SVG document."""
-    return trend.trend_charts(trend_dataset(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return trend.trend_charts(monthly_panel(spark, data_dir), trend.curve_labels(tables.markets, tables.series_catalog))
 
 
 def yearly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

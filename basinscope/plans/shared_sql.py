@@ -11,8 +11,9 @@ def each_curve(template: str) -> str:
 
 
 def mean(value: str) -> str:
-    """An average that is exact for equal values."""
-    return f"if(min({value}) = max({value}), min({value}), favg({value}))"
+    """An average that is exact for equal values, and whose sum doesn't depend on row order."""
+    total = f"sum({value}::FLOAT) + sum({value} - {value}::FLOAT)"
+    return f"if(min({value}) = max({value}), min({value}), ({total}) / count({value}))"
 
 
 def percent(part: str, whole: str) -> str:

@@ -54,7 +54,7 @@ def test_mean_of_equal_values_is_that_value(spark):
 def test_array_means_round_only_once(spark):
     years = (np.random.default_rng(1).integers(-500, 12_000, (2000, 12)) / 100).tolist() + [[1e300, 3e300]]
     found = rows_of(spark.createDataFrame(pa.table({"months": years})).select(numeric.array_mean("months")))
-    assert found == sorted((math.fsum(months) / len(months),) for months in years)
+    assert sorted(found) == sorted((math.fsum(months) / len(months),) for months in years)
 
 
 def test_pearson_uses_complete_pairs_and_survives_constants(spark):

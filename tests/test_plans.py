@@ -30,7 +30,6 @@ def plan_of(spark, sample_tables, settings):
         "benchmark_comparison",
         "rolling_price_correlation",
         "basin_pair_correlation",
-        "series_scorecard",
         "combined_basin_share",
         "dominant_basin",
         "growth_contribution",
@@ -47,6 +46,10 @@ def test_the_history_is_read_once_and_stays_distributed(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 
 
+def test_the_long_scorecard_works_from_volumes_computed_once(plan_of):
+    assert not re.search("period|CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan_of("series_scorecard"))
+
+
 @pytest.mark.parametrize("name", ["swing_statistics", "monthly_outliers", "volatile_episodes", "outlier_peeling"])
 def test_work_on_whole_series_takes_two_shuffles(plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == 2

@@ -92,8 +92,7 @@ def test_row_order_partitioning_and_other_markets_change_nothing(spark, awkward_
 def test_the_chart_draws_every_point_and_breaks_at_gaps(spark):
     observations, markets = inputs(spark, yearly("A", 2021, [0, None, 5]) + yearly("T", 2021, [10, 5, 10]))
     labels = trend.curve_labels(markets, table(spark, "series_catalog", [listed("T", series_alias="All <oil> & 5%s")]))
-    points = trend.trend_points(panel.monthly_panel(observations, markets), labels)
-    [(svg,)] = rows_of(trend.trend_charts(points), "svg")
+    [(svg,)] = rows_of(trend.trend_charts(panel.monthly_panel(observations, markets), labels), "svg")
     chart = ElementTree.fromstring(svg)
     curves = chart.findall("{*}g[@class='curve']")
     assert [(curve.findtext("{*}text"), curve.find("{*}path").get("d")) for curve in curves] == [
