@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basinscope.functions.numeric import finite_or_null, is_finite, round_half_even
+from basinscope.functions.numeric import is_finite, round_half_even
 
 
 def _decimals(value: Column, places: int, suffix: str = "") -> Column:
@@ -36,6 +36,7 @@ def format_exact(value: Column) -> Column:
     Spark turns to exponents below 0.001 and from ten million on. Here, as in Python and pandas,
     everything from 0.0001 up to 1e16 is spelled out.
     """
-    text, size = finite_or_null(value).cast("string"), F.abs(value)
-    digits = F.regexp_replace(text.cast("decimal(38,22)").cast("string"), r"(?<=[0-9])0+\z", "")
-    return F.when(text.contains("E") & (size >= 1e-4) & (size < 1e16), digits).otherwise(text)
+    size = F.abs(value)
+    gets_exponent = ((size >= 1e-4) & (size < 1e-3)) | ((size >= 1e7) & (size < 1e16))
+    digits = F.regexp_replace(value.cast("decimal(38,22)").cast("string"), r"(?<=[0-9])0+\z", "")
+    return F.when(gets_exponent, digits).when(is_finite(value), value.cast("string"))

@@ -24,7 +24,7 @@ class History(NamedTuple):
         """The values in an array of month numbers, NaN outside the history."""
         position = months - self.start
         inside = (position >= 0) & (position < len(self.values))
-        return np.where(inside, self.values.take(position, mode="clip"), np.nan)
+        return np.append(self.values, np.nan)[np.where(inside, position, -1)]
 
     def changes(self, months_back: int) -> "History":
         """The percent changes against the calendar month `months_back` earlier; NaN after a zero."""
@@ -39,8 +39,8 @@ def to_arrays(lists: pa.ListArray) -> list[np.ndarray]:
 
 
 def to_histories(column: pa.StructArray) -> list[History]:
-    """The rows of a history column."""
-    return list(map(History, column.field("start").to_pylist(), to_arrays(column.field("values"))))
+    """The rows of a history column. A null history is one without any month."""
+    return list(map(History, column.field("start").fill_null(0).to_pylist(), to_arrays(column.field("values"))))
 
 
 def map_series(rows: DataFrame, analyse: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

@@ -5,9 +5,11 @@ years that the total shares with a basin count, and the price study sums repeate
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basinscope.jobs.concurrency import side_by_side
 from basinscope.operators.cleaning import refuse_malformed, type_records
 from basinscope.operators.panel import overlap_panel
 from basinscope.operators.price_lags import lag_correlations, summed_price_panel
@@ -35,25 +37,38 @@ def run_studies(
     typed = type_records(tables.raw_records)
 
     with VersionedFolder(spark, output_dir).publish() as folder:
-
-        def save(rows: DataFrame, name: str) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-        rejected = save(typed.where("reason IS NOT NULL").drop("period", "value"), REJECTED)
-        if strict:
-            refuse_malformed(rejected)
+        parts = [partial(_set_aside, typed, folder, strict)]
         if SHARES in studies or OUTLIERS in studies:
-            shares = save(share_study(overlap_panel(typed, tables.markets)), SHARES)
-            if OUTLIERS in studies:
-                outliers = save(outlier_study(shares), OUTLIERS)
-                for name, select_years in OUTLIER_YEARS.items():
-                    save(select_years(outliers), name)
+            parts.append(partial(_study_overlap, typed, tables.markets, folder, OUTLIERS in studies))
         if PRICES in studies:
-            save(lag_correlations(summed_price_panel(typed, tables.markets)).drop("ordinal"), PRICES)
+            parts.append(partial(_study_prices, typed, tables.markets, folder))
+        side_by_side(spark, parts)
     return folder
 
 
 def read_study(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A table of the newest complete run: a study, a list of outlier years or the rejected records."""
     return spark.read.parquet(f"{VersionedFolder(spark, output_dir).current()}/{name}")
+
+
+def _save(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
+def _set_aside(typed: DataFrame, folder: str, strict: bool) -> None:
+    rejected = _save(typed.where("reason IS NOT NULL").drop("period", "value"), folder, REJECTED)
+    if strict:
+        refuse_malformed(rejected)
+
+
+def _study_overlap(typed: DataFrame, markets: DataFrame, folder: str, with_outliers: bool) -> None:
+    shares = _save(share_study(overlap_panel(typed, markets)), folder, SHARES)
+    if with_outliers:
+        outliers = _save(outlier_study(shares), folder, OUTLIERS)
+        lists = [partial(_save, select_years(outliers), folder, name) for name, select_years in OUTLIER_YEARS.items()]
+        side_by_side(typed.sparkSession, lists)
+
+
+def _study_prices(typed: DataFrame, markets: DataFrame, folder: str) -> None:
+    _save(lag_correlations(summed_price_panel(typed, markets)).drop("ordinal"), folder, PRICES)

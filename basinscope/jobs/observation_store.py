@@ -1,10 +1,12 @@
 """A stored table with one current value per series and month, so that analyses need no refetch."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinscope.jobs.concurrency import side_by_side
 from basinscope.operators.cleaning import type_records
 from basinscope.operators.latest import latest_rows, newer_than
 from basinscope.sources.stored_table import StoredTable
@@ -38,7 +40,11 @@ class ObservationStore:
     def load(self, raw_records: DataFrame) -> None:
         """Merge a batch of raw records. Batches may come in any order, and more than once."""
         typed = type_records(raw_records)
-        self.rejected.merge(typed.where("reason IS NOT NULL"), "load")
+        set_aside = partial(self.rejected.merge, typed.where("reason IS NOT NULL"), "load")
+        side_by_side(self.spark, [set_aside, partial(self._merge_values, typed)])
+
+    def _merge_values(self, typed: DataFrame) -> None:
         accepted = typed.dropna(subset=["series_id", "period", "value"]).withColumn("year", F.year("period"))
         newest = latest_rows(accepted.select(*_KEY, *_RECENCY, "value", "unit"), _KEY, _RECENCY)
-        self.values.merge(newer_than(newest, self.values.read(), _KEY, _RECENCY), "load")
+        stored = self.values.look_up(accepted.select(*_KEY))
+        self.values.merge(newer_than(newest, stored, _KEY, _RECENCY), "load")

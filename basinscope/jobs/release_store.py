@@ -79,7 +79,7 @@ class FigureArchive:
         if batch not in self.table.labels():
             figures = release_figures(updates)
             if self.table.labels():
-                stored = within_span(self.table.read(), updates, "release_date")
+                stored = within_span(self.table.look_up(updates.select("series_id")), updates, "release_date")
                 figures = newer_than(figures, stored, FIGURE_KEY, ["update_id"])
             self.table.merge(figures, batch)
 
@@ -90,7 +90,7 @@ class FigureArchive:
             figures = self.table.rows_of(batch)
             months = figures.select(SERIES_MONTH).distinct()
             if done:
-                figures = within_span(self.table.read(), figures, "period").join(months, SERIES_MONTH)
+                figures = within_span(self.table.look_up(months), figures, "period")
             target.merge(derive(figures), batch, delete=months)
             done.add(batch)
 

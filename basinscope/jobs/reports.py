@@ -9,12 +9,14 @@ A run publishes one version of the output folder, holding:
 """
 
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinscope.errors import refuse_any
+from basinscope.jobs.concurrency import side_by_side
 from basinscope.operators.cleaning import refuse_malformed, sort_out_responses
 from basinscope.operators.fetches import MEASURE_FIELDS, REQUEST_CURVES
 from basinscope.operators.panel import ALL_CURVES, by_period, by_year, each_market, market_curves, pivot_curves
@@ -72,18 +74,18 @@ def publish_reports(
     They replace those of the previous run all at once. In `strict` mode a refused response or a
     malformed record fails the run instead of being set aside, and the previous reports stand.
     """
+    if unknown := sorted(set(reports) - set(REPORTS)):
+        raise ValueError(f"Unknown reports {unknown}; choose from {list(REPORTS)}")
     tables = Tables(spark, input_dir)
-    chosen = {name: REPORTS[name] for name in reports}
     with VersionedFolder(spark, output_dir).publish() as folder:
         intake = _take_in(tables.api_responses, f"{folder}/{INTAKE}")
         if strict:
             refuse_any(intake.where("outcome = 'refused'").select("response_id", "reason"), "refused responses")
             refuse_malformed(intake.where("outcome = 'rejected'"))
         panel = _folded_panel(intake.where("outcome = 'accepted'"), tables.markets)
-        if len(chosen) > 1:
+        if len(reports) > 1:
             panel = materialize(panel, "panel").repartition("market_id")
-        for name, report in chosen.items():
-            write_csv(report.build(panel).sortWithinPartitions("market_id", ORDINAL), f"{folder}/{name}", indexed=True)
+        side_by_side(spark, [partial(_write_report, name, panel, folder) for name in set(reports)])
     return folder
 
 
@@ -93,6 +95,11 @@ def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return rows.select("market_id", *(column for column in rows.columns if column != "market_id"))
 
 
+def _write_report(name: str, panel: DataFrame, folder: str) -> None:
+    rows = REPORTS[name].build(panel).sortWithinPartitions("market_id", ORDINAL)
+    write_csv(rows, f"{folder}/{name}", indexed=True)
+
+
 def _take_in(responses: DataFrame, path: str) -> DataFrame:
     """Parse the log once, and write down the refused responses and each call's newest good one."""
     judged = judge_responses(responses, MEASURE_FIELDS).drop("body")

@@ -63,7 +63,7 @@ class ScorecardStore:
         if since:
             arrived = arrived.where(F.col("loaded_at") >= _moment(since))
 
-        stored = self.table.read().join(arrived.select("series_id").distinct(), "series_id")
+        stored = self.table.look_up(arrived.select("series_id"))
         before = stored.select("series_id", "year", F.struct("flag", *_TOTALS).alias("before"))
         years = by_month(arrived, **_TOTALS).join(before, ["series_id", "year"], "full")
         self.table.merge(_rescored(years).withColumn("refresh", F.lit(until)), until)

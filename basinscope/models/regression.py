@@ -43,7 +43,7 @@ def _independent(factor: np.ndarray) -> np.ndarray:
 def price_responses(priced: DataFrame, lags: Sequence[int] = DEFAULT_LAGS, min_months: int = 36) -> DataFrame:
     """Fit each series on a constant, a monthly trend and its price 0 and `lags` calendar months earlier.
 
-    `priced` comes from `price_links.with_market_price`. Column bK is the coefficient of lag K.
+    `priced` comes from `price_joins.with_market_price`. Column bK is the coefficient of lag K.
     """
     check_lags(lags)
     delays = np.array([0, *lags])[:, None]

@@ -1,7 +1,7 @@
 """How each catalogued series correlates with prices, for any number of series per market.
 
 A price reaches a series as one more history in the same row, so no lag is ever shuffled. `priced`
-is the table that `with_market_price` returns.
+is such a table, from `price_joins`.
 """
 
 from collections import defaultdict
@@ -16,35 +16,44 @@ from basinscope.functions.correlation import correlate_rows, correlate_spans
 from basinscope.functions.history import first_day, value_at
 from basinscope.functions.in_task import History, map_series, to_histories
 from basinscope.functions.numeric import percent_change, percent_of, round_half_even
-from basinscope.functions.statistics import highest, pearson
+from basinscope.functions.statistics import highest
+from basinscope.operators.price_joins import market_prices, series_prices
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
 from basinscope.operators.series import each_series, histories, series_years
-from basinscope.operators.skew import pair_with_each, shuffle_partitions, spread_join
+from basinscope.operators.skew import spread_join
 
 MIN_PAIRS = 24
 # Correlations that agree to this many places count as tied.
 _TIE_PLACES = 12
 
 
-def _price_histories(years: DataFrame, price_ids: DataFrame) -> DataFrame:
-    wanted = price_ids.selectExpr("price_id AS series_id").distinct()
-    return histories(years.join(wanted, "series_id")).selectExpr("series_id AS price_id", "history AS price")
-
-
-def _market_prices(markets: DataFrame) -> DataFrame:
-    return markets.selectExpr("market_id", "price_series AS price_id")
-
+def _lag_correlations(
+    rows: DataFrame, lags: Sequence[int], min_pairs: int, line_up: Callable[..., tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """`pairs` and `r` of each series at `price_lag` 0 and `lags`, where there are at least `min_pairs`.
 
-def series_prices(catalog: DataFrame, markets: DataFrame) -> DataFrame:
-    """`series_id`, `market_id` and `price_id` of each catalogued series whose market is known."""
-    return spread_join(catalog.select("series_id", "market_id"), _market_prices(markets), ["market_id"], "series_id")
+    The columns of `rows` are `series_id`, a group, the series' history and the histories that the
+    group shares. `line_up` takes the delays, the histories of some series of a group and the shared
+    ones, and returns a row of values per series and a row of prices per delay, month beside month.
+    So many series meet all lags in a few matrix products, instead of becoming a row per month and lag.
+    """
+    check_lags(lags)
+    delays, keys = np.array([0, *lags], dtype=np.int32), rows.schema[:2]
 
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (series, *shared), groups = map(to_histories, batch.columns[2:]), defaultdict(list)
+            for row, group in enumerate(batch[1].to_pylist()):
+                groups[group].append(row)
+            pairs, r = np.empty((len(batch), len(delays)), np.int64), np.empty((len(batch), len(delays)))
+            for members in groups.values():
+                own, common = [series[row] for row in members], [column[members[0]] for column in shared]
+                pairs[members], r[members] = correlate_rows(*line_up(delays[:, None], own, *common))
+            row, lag = np.nonzero(pairs >= min_pairs)
+            found = {"price_lag": delays[lag], "pairs": pairs[row, lag], "r": pa.array(r[row, lag], from_pandas=True)}
+            yield pa.record_batch({name: batch[name].take(row) for name in keys.names} | found)
 
-def with_market_price(observations: DataFrame, catalog: DataFrame, markets: DataFrame) -> DataFrame:
-    """Each catalogued series' `history` beside its market's `price_id` and that one's `price`."""
-    years, members = series_years(observations), series_prices(catalog, markets).drop("market_id")
-    prices = _price_histories(years, _market_prices(markets))
-    return spread_join(histories(years).join(members, "series_id"), prices, ["price_id"], "series_id", census=members)
+    return rows.mapInArrow(correlate, f"{keys.toDDL()}, price_lag int, pairs bigint, r double")
 
 
 def calendar_lag_correlations(
@@ -56,30 +65,51 @@ def calendar_lag_correlations(
     """`pairs` and `r` of each row's history with its price 0 and `lags` calendar months earlier.
 
     Both sides go through `measure` first. Lags with fewer than `min_pairs` pairs get no row, and r
-    is null if a side is constant. Within a task, all series of one price meet all its lags in a few
-    matrix products, instead of becoming a row per month and lag.
+    is null if a side is constant.
     """
-    check_lags(lags)
-    delays = np.array([0, *lags], dtype=np.int32)
 
-    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            series, rows_by_price = to_histories(batch["history"]), defaultdict(list)
-            for row, price_id in enumerate(batch["price_id"].to_pylist()):
-                rows_by_price[price_id].append(row)
-            for rows in rows_by_price.values():
-                [price] = map(measure, to_histories(batch["price"].take(rows[:1])))
-                months = np.unique(price.months() + delays[:, None])
-                production = np.stack([measure(series[row]).at(months) for row in rows])
-                pairs, r = correlate_rows(production, price.at(months - delays[:, None]))
-                member, lag = np.nonzero(pairs >= min_pairs)
-                ids = batch.select(["series_id", "price_id"]).take(np.take(rows, member))
-                found = [delays[lag], pairs[member, lag], pa.array(r[member, lag], from_pandas=True)]
-                yield pa.record_batch([*ids.columns, *found], ["series_id", "price_id", "price_lag", "pairs", "r"])
-
-    return priced.select("series_id", "price_id", "history", "price").mapInArrow(
-        correlate, "series_id string, price_id string, price_lag int, pairs bigint, r double"
+    def line_up(delays: np.ndarray, series: list[History], price: History) -> tuple[np.ndarray, np.ndarray]:
+        price = measure(price)
+        months = np.unique(price.months() + delays)
+        return np.stack([measure(history).at(months) for history in series]), price.at(months - delays)
+
+    return _lag_correlations(priced.select("series_id", "price_id", "history", "price"), lags, min_pairs, line_up)
+
+
+def kept_month_correlations(
+    observations: DataFrame, catalog: DataFrame, markets: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
+) -> DataFrame:
+    """Correlate each series with its market's price 0 and `lags` *kept* months earlier.
+
+    A market keeps the months in which its price and any of its catalogued series have a value, as
+    in `price_lags`. Series without data get their rows too, with no pairs.
+    """
+
+    def line_up(
+        delays: np.ndarray, series: list[History], price: History, produced: History
+    ) -> tuple[np.ndarray, np.ndarray]:
+        months = np.intersect1d(price.months(), produced.months(), assume_unique=True)
+        kept_prices = History(0, price.at(months))
+        return np.stack([history.at(months) for history in series]), kept_prices.at(np.arange(len(months)) - delays)
+
+    years, members, prices = series_years(observations), series_prices(catalog, markets), market_prices(markets)
+    listed = members.join(histories(years), "series_id", "left")
+    in_market = spread_join(listed, _produced_months(years, catalog), ["market_id"], "series_id", "left", catalog)
+    priced = prices.join(in_market, prices.histories_in(years), members, how="left")
+    found = _lag_correlations(priced.select("series_id", "market_id", "history", "price", "produced"), lags, 0, line_up)
+    return found.select("series_id", "price_lag", "market_id", "pairs", "r")
+
+
+def _produced_months(years: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per market, a history `produced` that has a value wherever any of its catalogued series has one."""
+    # Each task reduces a market to one row per year before the shuffle, however many series it has.
+    marks = ", ".join(f"if(count(months[{slot}]) > 0, 1d, NULL)" for slot in range(12))
+    market_years = (
+        years.join(catalog.select("series_id", "market_id"), "series_id")
+        .groupBy("market_id", "year")
+        .agg(F.expr(f"array({marks})").alias("months"))
     )
+    return histories(market_years, "market_id").withColumnRenamed("history", "produced")
 
 
 def best_lags(priced: DataFrame, max_lag: int = 24, min_pairs: int = MIN_PAIRS) -> DataFrame:
@@ -104,16 +134,9 @@ def change_correlations(priced: DataFrame, lags: Sequence[int] = DEFAULT_LAGS, m
 
 
 def benchmark_correlations(
-    observations: DataFrame,
-    catalog: DataFrame,
-    price_catalog: DataFrame,
-    lags: Sequence[int] = DEFAULT_LAGS,
-    min_pairs: int = MIN_PAIRS,
+    priced: DataFrame, lags: Sequence[int] = DEFAULT_LAGS, min_pairs: int = MIN_PAIRS
 ) -> DataFrame:
-    """Correlate each series with each of the few benchmarks, and mark its `strongest` link."""
-    years = series_years(observations)
-    benchmarks = _price_histories(years, price_catalog.selectExpr("series_id AS price_id"))
-    priced = pair_with_each(histories(years).join(catalog.select("series_id"), "series_id"), benchmarks, "series_id")
+    """Correlate each series with each of several prices, and mark its `strongest` link."""
     by_strength = each_series().orderBy(round_half_even(F.abs("r"), _TIE_PLACES).desc(), "price_lag", "price_id")
     return (
         calendar_lag_correlations(priced, lags, min_pairs)
@@ -166,48 +189,3 @@ def shock_responses(
     return cases.groupBy("price_id", move.alias("price_move"), "horizon").agg(
         F.count("*").alias("cases"), percent_of(F.count_if("higher"), F.count("*")).alias("higher_pct")
     )
-
-
-def _kept_calendars(years: DataFrame, members: DataFrame, markets: DataFrame) -> DataFrame:
-    """Per market, the arrays of its kept `months` and of the `prices` in them; null without any."""
-    # Each task reduces a market to one row per year before the shuffle, however many series it has.
-    valued = ", ".join(f"if(count(months[{slot}]) > 0, year * 12 + {slot}, NULL)" for slot in range(12))
-    produced = (
-        years.join(members, "series_id")
-        .groupBy("market_id", "year")
-        .agg(F.expr(f"array({valued})").alias("months"))
-        .groupBy("market_id")
-        .agg(F.flatten(F.collect_list("months")).alias("months"))
-    )
-    market_prices, price = _market_prices(markets), F.col("price")
-    return (
-        spread_join(market_prices, _price_histories(years, market_prices), ["price_id"], "market_id", "left")
-        .join(produced, "market_id", "left")
-        .withColumn("months", F.filter(F.sort_array("months"), lambda month: value_at(price, month).isNotNull()))
-        .select("market_id", "months", F.transform("months", lambda month: value_at(price, month)).alias("prices"))
-    )
-
-
-def kept_month_correlations(
-    observations: DataFrame, catalog: DataFrame, markets: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
-) -> DataFrame:
-    """Correlate each series with its market's price 0 and `lags` *kept* months earlier.
-
-    A market keeps the months in which its price and any of its catalogued series have a value, as
-    in `price_lags`. Series without data get their rows too, with no pairs.
-    """
-    check_lags(lags)
-    years, members = series_years(observations), catalog.select("series_id", "market_id")
-    # A catalogue row is tiny but stands for thousands of pairs, so its size mustn't set the task count.
-    listed = members.repartition(shuffle_partitions(catalog.sparkSession), "series_id").join(
-        histories(years), "series_id", "left"
-    )
-    lagged_price = F.get("prices", F.col("position") - F.col("price_lag"))
-    return (
-        spread_join(listed, _kept_calendars(years, members, markets), ["market_id"], "series_id", census=members)
-        .withColumn("price_lag", F.explode(F.lit([0, *lags])))
-        .select("*", F.posexplode_outer("months").alias("position", "month"))
-        .withColumns({"x": lagged_price, "y": value_at(F.col("history"), F.col("month"))})
-        .groupBy("series_id", "price_lag", "market_id")
-        .agg(F.regr_count("y", "x").alias("pairs"), pearson("x", "y").alias("r"))
-    )

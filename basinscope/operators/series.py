@@ -76,16 +76,16 @@ def yearly_volumes(observations: DataFrame) -> DataFrame:
     return monthly_means(observations).select("series_id", "year", array_mean("months").alias("vol"))
 
 
-def histories(years: DataFrame) -> DataFrame:
-    """Gather `series_years` into one row per series with its `history`; see `functions.history`."""
+def histories(years: DataFrame, key: str = "series_id") -> DataFrame:
+    """Gather `series_years` into one row per `key` with its `history`; see `functions.history`."""
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "months")))
-    gathered = years.groupBy("series_id").agg(by_year.alias("by_year"))
+    gathered = years.groupBy(key).agg(by_year.alias("by_year"))
 
     first_year, last_year = F.array_min(F.map_keys("by_year")), F.array_max(F.map_keys("by_year"))
     empty_year = F.array_repeat(F.lit(None).cast("double"), 12)
     years = F.transform(F.sequence(first_year, last_year), lambda year: F.coalesce(F.col("by_year")[year], empty_year))
     history = F.struct((first_year * 12).alias("start"), F.flatten(years).alias("values"))
-    return gathered.select("series_id", history.alias("history"))
+    return gathered.select(key, history.alias("history"))
 
 
 def with_growth(values: DataFrame, value: str = "vol", order: str = "year") -> DataFrame:

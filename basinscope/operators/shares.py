@@ -136,9 +136,13 @@ def growth_contributions(volumes: DataFrame, catalog: DataFrame, markets: DataFr
 
 def ancestor_shares(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each series' yearly volume as a percentage of that of every series above it."""
-    above = volumes.selectExpr("series_id AS ancestor_id", "year", "vol AS ancestor_vol")
+    # A series' years travel through both joins as one map, and become rows only after the last shuffle.
+    by_year = volumes.groupBy("series_id").agg(F.map_from_entries(F.collect_list(F.struct("year", "vol"))).alias("own"))
+    pairs, above = ancestors(catalog), by_year.selectExpr("series_id AS ancestor_id", "own AS above")
+    ancestor_vol = F.col("above")[F.col("year")]
     return (
-        spread_join(ancestors(catalog), above, ["ancestor_id"], "series_id")
-        .join(volumes, ["series_id", "year"])
-        .select("series_id", "ancestor_id", "year", "depth", percent_of("vol", "ancestor_vol").alias("pct"))
+        spread_join(pairs.join(by_year, "series_id"), above, ["ancestor_id"], "series_id", census=pairs)
+        .select("*", F.explode("own").alias("year", "vol"))
+        .where(ancestor_vol.isNotNull())
+        .select("series_id", "ancestor_id", "year", "depth", percent_of("vol", ancestor_vol).alias("pct"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basinscope.models import forecast, lifecycle, regression, similarity, swing_warning
-from basinscope.operators.price_links import with_market_price
+from basinscope.operators.price_joins import with_market_price
 from basinscope.operators.series import yearly_volumes
 from basinscope.sources.tables import Tables
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinscope.functions.columns import map_floats
 from basinscope.functions.formatting import format_fixed
-from basinscope.operators import comovement, price_lags, price_links
+from basinscope.operators import comovement, price_joins, price_lags, price_links
 from basinscope.sources.tables import Tables
 
 DETAIL_START_YEAR = 2020
@@ -17,7 +17,7 @@ def _price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_series(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return price_links.with_market_price(tables.observations, tables.series_catalog, tables.markets)
+    return price_joins.with_market_price(tables.observations, tables.series_catalog, tables.markets)
 
 
 def lag_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def rolling_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series against every price benchmark, to see which price and delay explain it best."""
     tables = Tables(spark, data_dir)
-    return price_links.benchmark_correlations(tables.observations, tables.series_catalog, tables.price_catalog)
+    priced = price_joins.with_each_benchmark(tables.observations, tables.series_catalog, tables.price_catalog)
+    return price_links.benchmark_correlations(priced)
 
 
 def change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

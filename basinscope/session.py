@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A task meets far more series-years than fit the first-level map, which then only costs probes.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Accepted, rejected and refused rows then reach their partitions without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

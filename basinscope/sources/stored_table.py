@@ -5,7 +5,7 @@ newest version that mentions a key holds all of that key's rows. So a merge writ
 changes, however large the table is, and takes effect in one step or not at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from basinscope.sources.versions import Version, VersionedFolder
 
+# A look-up of up to this many keys broadcasts them, some tens of megabytes at most.
+MAX_BROADCAST_KEYS = 200_000
 _SNAPSHOT, _CHANGES = "snapshot-", "changes-"
 
 
@@ -30,18 +32,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later merges don't change the returned frame."""
-        live = self._live_versions()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(live[:1])
-        if live[1:]:
-            changes = self._scan(live[1:])
-            rows = rows.join(changes, list(self.key), "left_anti")
-            if live[2:]:
-                newest = F.max("version").over(Window.partitionBy(*self.key))
-                changes = changes.withColumn("newest", newest).where("version = newest").drop("newest")
-            rows = rows.unionByName(changes.where("NOT deleted"))
-        return rows.select(self._columns)
+        return self._combine(self._live_versions(), self._scan)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match `keys`, a table with some or all of the key columns.
+
+        The keys are counted, and broadcast to the scans if they are few. So merging a small batch
+        doesn't shuffle the table.
+        """
+        live, wanted = self._live_versions(), keys.distinct()
+        if live and wanted.count() <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        return self._combine(live, lambda versions: self._scan(versions).join(wanted, keys.columns, "left_semi"))
 
     def labels(self) -> list[str]:
         """The labels of all committed writes, oldest first, by which a job tells what is done."""
@@ -95,6 +97,21 @@ class StoredTable:
         versions = self._folder.versions()
         return versions[_last_snapshot(versions) :]
 
+    def _combine(self, live: list[Version], scan: Callable[[list[Version]], DataFrame]) -> DataFrame:
+        """Lay the batches of changes over the snapshot that they follow."""
+        if not live:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        snapshot, *batches = live
+        rows = scan([snapshot])
+        if batches:
+            changes = scan(batches)
+            rows = rows.join(changes, list(self.key), "left_anti")
+            if len(batches) > 1:
+                newest = F.max("version").over(Window.partitionBy(*self.key))
+                changes = changes.withColumn("newest", newest).where("version = newest").drop("newest")
+            rows = rows.unionByName(changes.where("NOT deleted"))
+        return rows.select(self._columns)
+
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(False).alias("deleted"))
 

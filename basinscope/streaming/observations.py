@@ -39,8 +39,9 @@ def track_yearly_shares(
     volumes = _volume_table(observations, folder)
 
     def apply(changed: DataFrame, batch: str) -> None:
-        fresh = pivot_curves(assign_curves(_record(volumes, changed, batch), markets), "vol", "vol")
-        stored = shares.read().select(*key, F.struct(*per_curve("vol")).alias("stored"))
+        assigned = assign_curves(_record(volumes, changed, batch), markets)
+        fresh = pivot_curves(assigned, "vol", "vol")
+        stored = shares.look_up(assigned.select(key)).select(*key, F.struct(*per_curve("vol")).alias("stored"))
         # Observations are only ever added, so a curve without news keeps its stored volume.
         current = {name: F.coalesce(name, f"stored.{name}") for name in per_curve("vol")}
         shares.merge(add_shares(fresh.join(stored, key, "left").withColumns(current)), batch)
@@ -56,6 +57,6 @@ def track_outlier_years(observations: DataFrame, folder: str, every: str | None
 
     def apply(changed: DataFrame, batch: str) -> None:
         touched = _record(volumes, changed, batch).select("series_id").distinct()
-        outliers.merge(z_outliers(with_growth(volumes.read().join(touched, "series_id"))), batch, delete=touched)
+        outliers.merge(z_outliers(with_growth(volumes.look_up(touched))), batch, delete=touched)
 
     return maintain(outliers, yearly_volumes(observations), apply, folder, every)

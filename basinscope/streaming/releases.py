@@ -5,14 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from basinscope.jobs.release_store import FigureArchive, within_span
-from basinscope.operators.price_links import series_prices
+from basinscope.operators.price_joins import market_prices, series_prices
 from basinscope.operators.releases import FIGURE_KEY, SERIES_MONTH, current_figures, large_revisions
-from basinscope.operators.skew import spread_join
 from basinscope.sources.stored_table import StoredTable
 from basinscope.streaming.runner import LiveTable, maintain
 
-_PRICE_KEY = ["price_id", "period", "release_date"]
-
 
 def track_latest_values(updates: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the current figure of every series and month.
@@ -62,18 +59,16 @@ def match_prices(
     schema = "series_id string, release_date date, period date, market_id bigint, vol double, price double"
     matches = StoredTable(updates.sparkSession, f"{folder}/matches", schema, FIGURE_KEY)
     archive = FigureArchive(updates.sparkSession, f"{folder}/figures")
-    members, price_ids = series_prices(catalog, markets), markets.selectExpr("price_series AS price_id").distinct()
+    members, prices = series_prices(catalog, markets), market_prices(markets)
 
     def apply(arrived: DataFrame, batch: str) -> None:
         archive.add(arrived, batch)
-        figures = changed = archive.table.rows_of(batch).selectExpr("*", "true AS changed")
+        figures = changed = archive.table.rows_of(batch).selectExpr(*FIGURE_KEY, "value", "true AS changed")
         if matches.labels():
-            stored = within_span(archive.table.read(), changed, "release_date")
+            stored = within_span(archive.table.read(), changed, "release_date").select(*FIGURE_KEY, "value")
             figures = stored.join(changed.select(*FIGURE_KEY, "changed"), FIGURE_KEY, "left")
-        prices = figures.selectExpr(
-            "series_id AS price_id", "period", "release_date", "value AS price", "changed AS price_changed"
-        ).join(price_ids, "price_id")
-        paired = spread_join(figures.join(members, "series_id"), prices, _PRICE_KEY, "series_id", "left", members)
+        quoted = prices.rows_in(figures).withColumnsRenamed({"value": "price", "changed": "price_changed"})
+        paired = prices.join(figures.join(members, "series_id"), quoted, members, ["period", "release_date"], "left")
         matches.apply_changes(
             paired.where("changed OR price_changed").selectExpr("*", "value AS vol", "value IS NULL AS deleted"), batch
         )

@@ -11,8 +11,15 @@ from basinscope.sources.folders import list_names
 from basinscope.sources.stored_table import StoredTable
 
 _CHECKPOINT = "checkpoint"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    # State without a watermark outgrows the heap.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A micro-batch then uploads its own changes, not whole files of state.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows, which only feeds a progress figure, costs one more read for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -30,15 +37,15 @@ class LiveTable:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    """Give the streams started in this block those `_STATE_SETTINGS` that the session hasn't chosen."""
+    unchosen = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from basinscope.errors import DataQualityError
 from basinscope.jobs import exploration, reports
+from basinscope.jobs.concurrency import side_by_side
 from tests.helpers import add_file, envelope, market, record, response, rows_of, write_tables
 
 LATER = datetime(2025, 6, 1)
@@ -115,3 +117,21 @@ def test_one_run_delivers_all_studies_and_the_rejected_records(spark, awkward_di
     ]
     with pytest.raises(DataQualityError, match="malformed"):
         exploration.run_studies(spark, awkward_dir, output_dir, strict=True)
+
+
+def test_actions_run_together_and_all_end_before_an_error_is_raised(spark):
+    both_running, seen = Barrier(2, timeout=60), []
+
+    def fail():
+        spark.sparkContext.setLocalProperty("team", "other")
+        both_running.wait()
+        raise InterruptedError
+
+    def finish():
+        both_running.wait()
+        seen.append((spark.range(3).count(), spark.sparkContext.getLocalProperty("team")))
+
+    spark.sparkContext.setLocalProperty("team", "reports")
+    with pytest.raises(InterruptedError):
+        side_by_side(spark, [fail, finish])
+    assert seen == [(3, "reports")]

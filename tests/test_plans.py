@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from basinscope.operators import price_joins
 from basinscope.plans.registry import named_queries
 from tests.helpers import plan_text
 
@@ -66,3 +67,13 @@ def test_older_responses_are_dropped_before_the_shuffle(plan_of):
 
 def test_a_start_year_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(period,2020-01-01)" in plan_of("filter_start_year")
+
+
+@pytest.mark.parametrize("name", ["best_price_lag", "benchmark_comparison"])
+def test_histories_are_shuffled_only_if_the_prices_are_too_many_to_broadcast(plan_of, monkeypatch, name):
+    def moved_by(exchange):
+        return set(re.findall(r"\w+(?=#)", " ".join(re.findall(rf"\) {exchange}\nInput (.*)", plan_of(name)))))
+
+    assert "price" in moved_by("BroadcastExchange") and "history" not in moved_by("Exchange")
+    monkeypatch.setattr(price_joins, "MAX_BROADCAST_PRICES", 0)
+    assert "price" not in moved_by("BroadcastExchange") and "history" in moved_by("Exchange")

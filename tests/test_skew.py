@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from basinscope.operators import comovement, graphs, ranking
+from basinscope.operators import comovement, graphs, price_joins, ranking
 from basinscope.operators.skew import pair_with_each, split_groups, spread_join
 from basinscope.plans import prices_sql
 from basinscope.plans.registry import named_queries
@@ -114,3 +114,10 @@ def test_queries_on_crowded_keys(spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 1000)
     query = named_queries()[name]
     assert assert_matches_sql(query(spark, crowded_dir), crowded_dir, sql_of(query)) > 0
+
+
+@pytest.mark.parametrize("name", ["lag_corr_matrix", "best_price_lag", "benchmark_comparison", "stream_price_match"])
+def test_queries_with_too_many_prices_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(price_joins, "MAX_BROADCAST_PRICES", 1)
+    query = named_queries()[name]
+    assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_of(query)) > 0

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from basinscope.sources import stored_table
 from basinscope.sources.scratch import freeze, materialize, shared_folder
 from basinscope.sources.stored_table import StoredTable
 from basinscope.sources.versions import VersionedFolder
-from tests.helpers import rows_of
+from tests.helpers import plan_text, rows_of
 
 SCHEMA = "code string, amount int"
 
@@ -92,3 +93,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin LeftSemi"), (1, "SortMergeJoin LeftSemi")])
+def test_a_look_up_broadcasts_only_few_keys(spark, tmp_path, settings, monkeypatch, limit, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_KEYS", limit)
+    stored, keys = StoredTable(spark, str(tmp_path), SCHEMA, ["code"]), rows(spark, a=[0, 0], b=[0]).select("code")
+    assert rows_of(stored.look_up(keys)) == []
+    stored.merge(rows(spark, a=[1], b=[2], c=[3]), "first")
+    stored.merge(rows(spark, a=[4], d=[5]), "second", delete=rows(spark, b=[0]))
+    stored.merge(rows(spark, a=[6, 7]), "third")
+    found = stored.look_up(keys)
+    assert join in plan_text(found)
+    assert rows_of(found) == [("a", 6), ("a", 7)]
