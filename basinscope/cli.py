@@ -16,10 +16,13 @@ from basinscope.jobs.observation_store import ObservationStore
 from basinscope.jobs.release_store import OutlookHistory, RevisionHistory
 from basinscope.jobs.reports import publish_reports
 from basinscope.jobs.scorecard_store import ScorecardStore
-from basinscope.jobs.screening import screen_responses
+from basinscope.jobs.screening import screen_dump, screen_responses
+from basinscope.operators.price_lags import DEFAULT_LAGS
+from basinscope.operators.scorecard import ALL_METRICS
 from basinscope.plans.registry import named_queries
 from basinscope.session import build_session
-from basinscope.sources.service import LiveService
+from basinscope.sources.outlook import OutlookSource
+from basinscope.sources.service import LiveService, StoredService
 from basinscope.sources.tables import Tables
 from basinscope.streaming import observations, releases, responses
 
@@ -44,6 +47,18 @@ def _fetch(tables: Tables, args: argparse.Namespace) -> None:
     print(f"{fetch_markets(tables.spark, tables.folder, service, key, args.resume)} responses logged")
 
 
+def _read_series(tables: Tables, args: argparse.Namespace) -> None:
+    """Write the text records of some series as Parquet, from the service or else from the log."""
+    service = LiveService(args.url) if args.url else StoredService(tables.api_responses)
+    source = OutlookSource(service, args.codes, os.environ.get(ACCESS_KEY_VARIABLE, ""), args.strict)
+    source.read(tables.spark).records.write.parquet(args.output)
+
+
+def _read_dump(tables: Tables, args: argparse.Namespace) -> None:
+    """Read the input folder as files of JSON lines and set the unreadable lines aside."""
+    print(f"{screen_dump(tables.spark, tables.folder, args.output, args.strict).unreadable.count()} lines unreadable")
+
+
 def _screen(tables: Tables, args: argparse.Namespace) -> None:
     """Judge every response and set the refused ones aside."""
     print(f"{screen_responses(tables.api_responses, args.output, args.strict).refused.count()} responses refused")
@@ -51,7 +66,7 @@ def _screen(tables: Tables, args: argparse.Namespace) -> None:
 
 def _report(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the CSV reports from each market's newest good responses."""
-    print(publish_reports(tables.spark, tables.folder, args.output, args.strict))
+    print(publish_reports(tables.spark, tables.folder, args.output, args.strict, metrics=args.metrics, lags=args.lags))
 
 
 def _explore(tables: Tables, args: argparse.Namespace) -> None:
@@ -114,12 +129,25 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--output", required=True, help="the folder that this job keeps its results in")
         return added
 
+    def screening_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("--strict", action="store_true", help="fail instead of setting input aside")
+        return added
+
+    url_help = f"the service's address; put the key in {ACCESS_KEY_VARIABLE}"
     fetch = command("fetch", _fetch, writes=False)
-    fetch.add_argument("--url", required=True, help=f"the service's address; put the key in {ACCESS_KEY_VARIABLE}")
+    fetch.add_argument("--url", required=True, help=url_help)
     fetch.add_argument("--connections", type=int, default=LiveService.connections, help="calls made at the same time")
     fetch.add_argument("--resume", action="store_true", help="make only the calls that are missing, failed or cut off")
-    for name, run in (("screen", _screen), ("report", _report), ("explore", _explore)):
-        command(name, run).add_argument("--strict", action="store_true", help="fail instead of setting input aside")
+    series = screening_command("read-series", _read_series)
+    series.add_argument("codes", nargs="+", help="the series to read")
+    series.add_argument("--url", help=url_help)
+    screening_command("read-dump", _read_dump)
+    screening_command("screen", _screen)
+    report = screening_command("report", _report)
+    report.add_argument("--metrics", nargs="*", choices=ALL_METRICS, default=ALL_METRICS, help="the families to show")
+    report.add_argument("--lags", nargs="*", type=int, default=DEFAULT_LAGS, help="the price's delays in months")
+    screening_command("explore", _explore)
     command("export", _export).add_argument("--monthly", action="store_true", help="one row per series and month")
     command("load", _load)
     command("merge-releases", _merge_releases)

@@ -1,4 +1,6 @@
-"""The error raised in strict mode, and the check that raises it."""
+"""Refusing bad arguments and, in strict mode, bad input."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -14,3 +16,9 @@ def refuse_any(offenders: DataFrame, what: str) -> None:
     examples = [row.asDict() for row in offenders.take(EXAMPLES_SHOWN)]
     if examples:
         raise DataQualityError(f"Found {what}, for example {examples}")
+
+
+def check_choices(what: str, chosen: Collection[str], known: Collection[str]) -> None:
+    """Raise `ValueError` if any of the `chosen` names isn't `known`."""
+    if unknown := sorted(set(chosen) - set(known)):
+        raise ValueError(f"Unknown {what} {unknown}; choose from {list(known)}")

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basinscope.errors import check_choices
 from basinscope.jobs.concurrency import side_by_side
 from basinscope.operators.cleaning import refuse_malformed, type_records
 from basinscope.operators.panel import overlap_panel
@@ -31,8 +32,7 @@ def run_studies(
     The outlier study builds on the share study and comes with its three lists of outlier years.
     In `strict` mode a malformed record fails the run.
     """
-    if unknown := sorted(set(studies) - set(STUDIES)):
-        raise ValueError(f"Unknown studies {unknown}; choose from {list(STUDIES)}")
+    check_choices("studies", studies, STUDIES)
     tables = Tables(spark, input_dir)
     typed = type_records(tables.raw_records)
 

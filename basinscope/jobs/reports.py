@@ -8,20 +8,26 @@ A run publishes one version of the output folder, holding:
     intake/                 Parquet by `outcome`: accepted and rejected records, refused responses
 """
 
-from collections.abc import Callable, Collection
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinscope.errors import refuse_any
+from basinscope.errors import check_choices, refuse_any
 from basinscope.jobs.concurrency import side_by_side
 from basinscope.operators.cleaning import refuse_malformed, sort_out_responses
 from basinscope.operators.fetches import MEASURE_FIELDS, REQUEST_CURVES
-from basinscope.operators.panel import ALL_CURVES, by_period, by_year, each_market, market_curves, pivot_curves
-from basinscope.operators.price_lags import correlation_summary, kept_months
-from basinscope.operators.scorecard import scorecard
+from basinscope.operators.panel import (
+    ALL_CURVES,
+    by_period,
+    by_year,
+    each_market,
+    market_curves,
+    per_curve,
+    pivot_curves,
+)
+from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags, correlation_summary, kept_months
+from basinscope.operators.scorecard import ALL_METRICS, measure_columns, scorecard
 from basinscope.operators.series import monthly_means
 from basinscope.sources.csv_files import ORDINAL, read_csv, write_csv
 from basinscope.sources.responses import CALL, judge_responses, newest_responses
@@ -30,52 +36,28 @@ from basinscope.sources.tables import Tables
 from basinscope.sources.versions import VersionedFolder
 
 SCORECARD, CORRELATION, TREND = "production_and_share", "price_correlation", "trend"
+REPORTS = (SCORECARD, CORRELATION, TREND)
 INTAKE = "intake"
 
 
-class Report(NamedTuple):
-    """How a report is made from the folded panel, and its columns after the ordinal."""
-
-    build: Callable[[DataFrame], DataFrame]
-    schema: str
-
-
-def _numbered(rows: DataFrame, order: str) -> DataFrame:
-    return rows.withColumn(ORDINAL, F.row_number().over(each_market().orderBy(order)) - 1)
-
-
-REPORTS = {
-    SCORECARD: Report(
-        lambda panel: _numbered(scorecard(by_year(panel)), "year"),
-        "market_id bigint, year int, a_vol double, b_vol double, total_vol double, "
-        "a_pct double, b_pct double, combined_pct double, a_growth double, b_growth double, total_growth double, "
-        "a_flag boolean, b_flag boolean, total_flag boolean, a_z double, b_z double, total_z double",
-    ),
-    CORRELATION: Report(
-        lambda panel: correlation_summary(kept_months(panel)),
-        "market_id bigint, lag_label string, a_corr double, b_corr double, total_corr double",
-    ),
-    TREND: Report(
-        lambda panel: _numbered(by_period(panel.drop("price")), "period"),
-        "market_id bigint, period date, year int, a_vol double, b_vol double, total_vol double",
-    ),
-}
-
-
 def publish_reports(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     strict: bool = False,
-    reports: Collection[str] = tuple(REPORTS),
+    reports: Collection[str] = REPORTS,
+    metrics: Collection[str] = ALL_METRICS,
+    lags: Sequence[int] = DEFAULT_LAGS,
 ) -> str:
     """Write the `reports` from each market's newest good responses, and return where they lie.
 
-    They replace those of the previous run all at once. In `strict` mode a refused response or a
-    malformed record fails the run instead of being set aside, and the previous reports stand.
+    The scorecard shows the `metrics`, and the correlations are for lag 0 and the `lags`. The reports
+    replace those of the previous run all at once. In `strict` mode a refused response or a malformed
+    record fails the run instead of being set aside, and the previous reports stand.
     """
-    if unknown := sorted(set(reports) - set(REPORTS)):
-        raise ValueError(f"Unknown reports {unknown}; choose from {list(REPORTS)}")
+    check_choices("reports", reports, REPORTS)
+    check_choices("metrics", metrics, ALL_METRICS)
+    check_lags(lags)
     tables = Tables(spark, input_dir)
     with VersionedFolder(spark, output_dir).publish() as folder:
         intake = _take_in(tables.api_responses, f"{folder}/{INTAKE}")
@@ -85,19 +67,34 @@ def publish_reports(
         panel = _folded_panel(intake.where("outcome = 'accepted'"), tables.markets)
         if len(reports) > 1:
             panel = materialize(panel, "panel").repartition("market_id")
-        side_by_side(spark, [partial(_write_report, name, panel, folder) for name in set(reports)])
+        writers = {
+            SCORECARD: lambda: _write(_numbered(scorecard(by_year(panel), metrics), "year"), f"{folder}/{SCORECARD}"),
+            CORRELATION: lambda: _write(correlation_summary(kept_months(panel), lags), f"{folder}/{CORRELATION}"),
+            TREND: lambda: _write(_numbered(by_period(panel.drop("price")), "period"), f"{folder}/{TREND}"),
+        }
+        side_by_side(spark, [writers[name] for name in REPORTS if name in reports])
     return folder
 
 
-def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """A report of the newest complete run. Its ordinal counts from 0 within each market."""
-    rows = read_csv(spark, f"{VersionedFolder(spark, output_dir).current()}/{name}", REPORTS[name].schema, indexed=True)
+def read_report(spark: SparkSession, output_dir: str, name: str, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
+    """A report of the newest complete run, which had these `metrics`. Ordinals count from 0 per market."""
+    keys, measures = {
+        SCORECARD: ("year int", measure_columns(metrics)),
+        CORRELATION: ("lag_label string", per_curve("corr")),
+        TREND: ("period date, year int", per_curve("vol")),
+    }[name]
+    declared = (f"{measure} {'boolean' if measure in per_curve('flag') else 'double'}" for measure in measures)
+    path = f"{VersionedFolder(spark, output_dir).current()}/{name}"
+    rows = read_csv(spark, path, ", ".join(["market_id bigint", keys, *declared]), indexed=True)
     return rows.select("market_id", *(column for column in rows.columns if column != "market_id"))
 
 
-def _write_report(name: str, panel: DataFrame, folder: str) -> None:
-    rows = REPORTS[name].build(panel).sortWithinPartitions("market_id", ORDINAL)
-    write_csv(rows, f"{folder}/{name}", indexed=True)
+def _numbered(rows: DataFrame, order: str) -> DataFrame:
+    return rows.withColumn(ORDINAL, F.row_number().over(each_market().orderBy(order)) - 1)
+
+
+def _write(report: DataFrame, path: str) -> None:
+    write_csv(report.sortWithinPartitions("market_id", ORDINAL), path, indexed=True)
 
 
 def _take_in(responses: DataFrame, path: str) -> DataFrame:

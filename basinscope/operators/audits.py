@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,16 @@ from pyspark.sql import functions as F
 from basinscope.functions.columns import with_costly_columns
 from basinscope.functions.history import first_day, value_at, year_of
 from basinscope.functions.numeric import is_finite, percent_change
-from basinscope.operators.series import MONTH_ROWS, by_month, histories, monthly_means, series_years, unfold_months
+from basinscope.functions.units import plain_unit
+from basinscope.operators.series import (
+    MONTH_ROWS,
+    by_month,
+    histories,
+    monthly_means,
+    series_years,
+    unfold_history,
+    unfold_months,
+)
 
 # HyperLogLog sketches of 2**14 registers take 16 KB and are typically 0.8% off.
 SKETCH_SIZE_LOG2 = 14
@@ -62,11 +70,6 @@ def coverage(observations: DataFrame, listed: DataFrame) -> DataFrame:
     return known.join(profiles, "series_id", "full").fillna(0).fillna(False)
 
 
-def _plain_unit(unit: str) -> Column:
-    """A unit without outer spaces and with ASCII letters in lower case; null if unknown."""
-    return F.nullif(F.translate(F.trim(unit), ascii_uppercase, ascii_lowercase), F.lit(""))
-
-
 def unit_mismatches(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The stretches of each series that came in another unit than the catalogue's."""
     # Counting by spelling first leaves a handful of rows per series to tidy up and join.
@@ -74,8 +77,8 @@ def unit_mismatches(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.min("period").alias("first_period"), F.max("period").alias("last_period")
     )
     return (
-        with_costly_columns(spellings, found_unit=_plain_unit("unit"))
-        .join(catalog.select("series_id", _plain_unit("unit").alias("expected_unit")), "series_id")
+        with_costly_columns(spellings, found_unit=plain_unit("unit"))
+        .join(catalog.select("series_id", plain_unit("unit").alias("expected_unit")), "series_id")
         .where("found_unit <> expected_unit")
         .groupBy("series_id", "found_unit", "expected_unit")
         .agg(
@@ -141,12 +144,11 @@ def coverage_estimates(observations: DataFrame) -> DataFrame:
 
 def swing_quantiles(observations: DataFrame) -> DataFrame:
     """Per year, the number and approximate quantiles of all series' month-over-month swings."""
-    month = F.col("history.start") + F.col("offset")
+    month = F.col("month")
     swing = F.abs(percent_change("value", value_at(F.col("history"), month - 1)))
     quantiles = F.percentile_approx("swing", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        histories(series_years(observations))
-        .select("history", F.posexplode("history.values").alias("offset", "value"))
+        unfold_history(histories(series_years(observations)))
         .select(year_of(month).alias("year"), swing.alias("swing"))
         .where("swing IS NOT NULL")
         .groupBy("year")

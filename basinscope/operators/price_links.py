@@ -19,7 +19,7 @@ from basinscope.functions.numeric import percent_change, percent_of, round_half_
 from basinscope.functions.statistics import highest
 from basinscope.operators.price_joins import market_prices, series_prices
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
-from basinscope.operators.series import each_series, histories, series_years
+from basinscope.operators.series import each_series, histories, series_years, unfold_history
 from basinscope.operators.skew import spread_join
 
 MIN_PAIRS = 24
@@ -175,11 +175,11 @@ def shock_responses(
     Unlike a correlation, this shows a one-sided response, and outages and unit errors weigh little.
     """
     check_lags(horizons)
-    history, price, month = F.col("history"), F.col("price"), F.col("history.start") + F.col("offset")
+    history, price, month = F.col("history"), F.col("price"), F.col("month")
     base, change = value_at(price, month - shock_months), F.col("change")
     move = F.when(change <= -shock_percent, "fall").when(change >= shock_percent, "rise").otherwise("calm")
     cases = (
-        priced.select("*", F.posexplode("history.values").alias("offset", "value"))
+        unfold_history(priced)
         .withColumn("change", percent_change(value_at(price, month), F.when(base > 0, base)))
         .where("change IS NOT NULL")
         .withColumn("horizon", F.explode(F.lit(list(horizons))))

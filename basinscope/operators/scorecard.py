@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinscope.errors import check_choices
 from basinscope.functions.columns import round_floats
 from basinscope.functions.formatting import format_flag, format_percent
 from basinscope.functions.numeric import percent_change, percent_of
@@ -57,6 +58,12 @@ def add_scores(panel: DataFrame, multiplier: float = THRESHOLD_MULTIPLIER) -> Da
     return panel.withColumns(flags | {f"{curve}_z": swing_zscore(f"{curve}_growth", history) for curve in CURVES})
 
 
+def measure_columns(metrics: Collection[str]) -> list[str]:
+    """The volumes and the columns of the chosen metric families, in the scorecard's order."""
+    check_choices("metrics", metrics, ALL_METRICS)
+    return per_curve("vol") + [name for family, names in METRIC_COLUMNS.items() if family in metrics for name in names]
+
+
 def scorecard(
     panel: DataFrame, metrics: Collection[str] = ALL_METRICS, multiplier: float = THRESHOLD_MULTIPLIER
 ) -> DataFrame:
@@ -64,11 +71,8 @@ def scorecard(
 
     Any family can be had without those it builds on, and Spark computes only what is kept.
     """
-    if unknown := sorted(set(metrics) - set(ALL_METRICS)):
-        raise ValueError(f"Unknown metrics {unknown}; choose from {list(ALL_METRICS)}")
-    chosen = [name for family, names in METRIC_COLUMNS.items() if family in metrics for name in names]
     scored = add_scores(add_growth(add_shares(panel)), multiplier)
-    return round_floats(scored.select("market_id", "year", *per_curve("vol"), *chosen), SCORECARD_PLACES)
+    return round_floats(scored.select("market_id", "year", *measure_columns(metrics)), SCORECARD_PLACES)
 
 
 def scorecard_text(panel: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ def histories(years: DataFrame, key: str = "series_id") -> DataFrame:
     return gathered.select(key, history.alias("history"))
 
 
+def unfold_history(rows: DataFrame) -> DataFrame:
+    """One row for each numbered `month` in which a row's `history` has a `value`. The history stays at hand."""
+    months = rows.select("*", F.posexplode("history.values").alias("offset", "value")).where("value IS NOT NULL")
+    return months.select(*rows.columns, (F.col("history.start") + F.col("offset")).alias("month"), "value")
+
+
 def with_growth(values: DataFrame, value: str = "vol", order: str = "year") -> DataFrame:
     """Add `growth` in percent against the series' latest earlier value; null after none or zero."""
     return values.withColumn("growth", percent_change(value, F.lag(value).over(each_series().orderBy(order))))

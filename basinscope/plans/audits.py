@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinscope.operators import audits
+from basinscope.operators import audits, distortions
 from basinscope.operators.cleaning import type_records
 from basinscope.operators.releases import current_figures
 from basinscope.sources.tables import Tables
@@ -21,6 +21,17 @@ def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unit_mismatches(tables.observations, tables.series_catalog)
 
 
+def unit_corrected_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series with a mis-scaled unit, converted back, and the flags that the error had faked or hidden."""
+    tables = Tables(spark, data_dir)
+    return distortions.unit_corrections(tables.observations, tables.series_catalog)
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth rates that a partial year bends, beside the growth over the months that both years have."""
+    return distortions.like_for_like_growth(Tables(spark, data_dir).observations)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the months in which the raw records or the latest releases contradict the history."""
     tables = Tables(spark, data_dir)

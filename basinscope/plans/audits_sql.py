@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from basinscope.plans.shared_sql import mean, statement
+from basinscope.plans.shared_sql import change, flag, mean, rounded, statement
 
 COVERAGE_AUDIT = statement(
     """
@@ -29,6 +29,54 @@ UNIT_MISMATCHES = f"""
     FROM observations o JOIN series_catalog c USING (series_id)
     WHERE found_unit <> expected_unit AND '' NOT IN (found_unit, expected_unit) GROUP BY ALL"""
 
+UNIT_CORRECTED_FLAGS = statement(
+    f"""
+    SELECT * EXCLUDE (growth, corrected_growth), {flag("growth", "series_id")} AS flag,
+        {flag("corrected_growth", "series_id")} AS corrected_flag,
+        CASE WHEN flag = corrected_flag THEN 'none' WHEN flag THEN 'faked' ELSE 'hidden' END AS effect
+    FROM (
+        SELECT *, {rounded(change("vol", "lag(vol) OVER in_order"), 9)} AS growth,
+            {rounded(change("corrected_vol", "lag(corrected_vol) OVER in_order"), 9)} AS corrected_growth
+        FROM volumes WINDOW in_order AS (PARTITION BY series_id ORDER BY year)
+    )""",
+    units="""
+        SELECT unit, part.base,
+            1000 ** (list_position(['', 'thousand ', 'million ', 'billion '], part.word) - 1) AS size
+        FROM (
+            SELECT unit,
+                regexp_extract(lower(trim(unit, ' ')), '(thousand |[mb]illion |)(.+)', ['word', 'base']) AS part
+            FROM (SELECT unit FROM observations UNION SELECT unit FROM series_catalog) WHERE trim(unit, ' ') <> ''
+        )""",
+    converted="""
+        SELECT series_id, period, value, if(found.base = due.base, found.size / due.size, 1) AS factor
+        FROM observations o JOIN series_catalog c USING (series_id)
+        LEFT JOIN units found ON found.unit = o.unit LEFT JOIN units due ON due.unit = c.unit
+        WHERE isfinite(value) QUALIFY bool_or(factor <> 1) OVER (PARTITION BY series_id)""",
+    volumes="""
+        SELECT series_id, year(period)::INT AS year, avg(stored) AS vol, avg(corrected) AS corrected_vol
+        FROM (
+            SELECT series_id, period, avg(value) AS stored, avg(value * factor) AS corrected FROM converted GROUP BY ALL
+        )
+        GROUP BY ALL""",
+)
+
+LIKE_FOR_LIKE_GROWTH = statement(
+    f"""
+    SELECT series_id, year, growth, count(now + earlier) AS shared_months,
+        {change("avg(now) FILTER (earlier IS NOT NULL)", "avg(earlier) FILTER (now IS NOT NULL)")} AS like_for_like
+    FROM compared GROUP BY ALL HAVING shared_months < count(coalesce(now, earlier))""",
+    compared="""
+        SELECT g.series_id, g.year, g.growth, m.value AS now, p.value AS earlier
+        FROM (
+            SELECT *, lag(year) OVER (PARTITION BY series_id ORDER BY year) AS year_before,
+                unnest(range(1, 13)) AS month
+            FROM grown
+        ) g
+        LEFT JOIN monthly m ON m.series_id = g.series_id AND m.period = make_date(g.year, g.month, 1)
+        LEFT JOIN monthly p ON p.series_id = g.series_id AND p.period = make_date(g.year_before, g.month, 1)
+        WHERE g.year_before IS NOT NULL""",
+)
+
 SOURCE_RECONCILIATION = statement(
     """
     SELECT series_id, source, count(*) AS months, count(*) - count(m.value) AS unstored,

@@ -10,6 +10,7 @@ from basinscope.plans import (
     intake,
     models,
     prices,
+    production,
     reports,
     revisions,
     scorecards,
@@ -21,7 +22,7 @@ from basinscope.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (reports, intake, scorecards, prices, swings, shares, revisions, audits, streams, models, steps)
+TOPICS = (reports, intake, scorecards, prices, swings, production, shares, revisions, audits, streams, models, steps)
 
 
 def named_queries() -> dict[str, Query]:

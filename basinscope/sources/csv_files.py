@@ -41,8 +41,12 @@ def write_csv(rows: DataFrame, path: str, indexed: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, indexed: bool = False) -> DataFrame:
-    """Read what `write_csv` wrote. `schema` declares the named columns; empty fields are null."""
+    """Read what `write_csv` wrote. `schema` declares the named columns; empty fields are null.
+
+    A header or a field that doesn't fit the schema is an error.
+    """
     named = StructType.fromDDL(schema)
     declared = StructType([*StructType().add("", "long"), *named]) if indexed else named
-    rows = spark.read.schema(declared).options(**_DIALECT, multiLine=True).csv(path)
+    reader = spark.read.schema(declared).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path)
     return rows.toDF(ORDINAL, *named.names) if indexed else rows

@@ -79,6 +79,15 @@ def _observations(chance: random.Random) -> list[dict]:
     ]
 
 
+def _mis_scaled() -> list[dict]:
+    """A flat series of which one stretch comes in a thousandfold smaller unit."""
+    return [
+        *monthly("SCALED", "2010-01", [0.3] * 53, unit="million b/d"),
+        *monthly("SCALED", "2014-05", [300] * 11, unit=" Thousand b/d"),
+        *monthly("SCALED", "2015-04", [0.3] * 50, unit=None),
+    ]
+
+
 def _text_records(chance: random.Random, observations: list[dict]) -> list[dict]:
     records = []
     for row in observations:
@@ -154,6 +163,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         listed(WIDE_CODE, 2, parent_id="ONE"),
         listed("GONE", 6),
         listed("a", 77),
+        listed("SCALED", 77, "field", unit="million b/d"),
     ]
     observations = _observations(chance)
     records = _text_records(chance, observations)
@@ -163,7 +173,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "markets": markets,
         "series_catalog": catalog,
         "price_catalog": [{"series_id": code} for code in ("P", "PFLAT", "PDIP", "UNPRICED", "T")],
-        "observations": observations,
+        "observations": observations + _mis_scaled(),
         "raw_records": [
             {names.get(key, key): field for key, field in text.items()}
             | {"record_id": number, "fetched_at": NOON + timedelta(days=chance.randint(0, 2))}

@@ -4,6 +4,7 @@ import pytest
 
 from basinscope.cli import main
 from basinscope.plans.registry import named_queries
+from tests.helpers import rows_of
 
 
 def test_list_describes_every_query(capsys):
@@ -25,3 +26,16 @@ def test_a_command_writes_its_output(spark, sample_tables, tmp_path, command):
 def test_strict_mode_ends_with_a_message_and_status_1(spark, awkward_dir, tmp_path, capsys):
     assert main(["explore", "--strict", "--input", awkward_dir, "--output", str(tmp_path)], spark) == 1
     assert "malformed records" in capsys.readouterr().err
+
+
+def test_series_are_read_from_the_log_without_an_address(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "records")
+    assert main(["read-series", "FLAT", "MINUS", "--input", awkward_dir, "--output", output], spark) == 0
+    assert rows_of(spark.read.parquet(output).select("series_id").distinct()) == [("FLAT",), ("MINUS",)]
+
+
+def test_a_dump_is_read_from_text_files(spark, tmp_path, capsys):
+    # The cut-off line is made up for the test.
+    (tmp_path / "dump.jsonl").write_text('{"period": "2020-01"}\n{"period": "20\n')
+    assert main(["read-dump", "--input", str(tmp_path / "dump.jsonl"), "--output", str(tmp_path / "out")], spark) == 0
+    assert capsys.readouterr().out == "1 lines unreadable\n"

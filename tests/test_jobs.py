@@ -57,6 +57,23 @@ def test_the_three_reports(spark, input_dir, output_dir):
     ]
 
 
+def test_a_run_with_chosen_metrics_and_lags(spark, input_dir, output_dir):
+    folder = reports.publish_reports(spark, input_dir, output_dir, metrics=["mean_threshold"], lags=[24, 1])
+    chosen = reports.read_report(spark, output_dir, reports.SCORECARD, ["mean_threshold"])
+    assert rows_of(chosen)[-1] == (1, 2, 2022, 4.0, 6.0, 20.0, False, False, True)
+    labels = [line.split(",")[2] for line in text_of(folder, reports.CORRELATION).splitlines()[1:]]
+    assert labels == ["Crude_Price", "Crude_Price_Lag24", "Crude_Price_Lag1"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        reports.read_report(spark, output_dir, reports.SCORECARD, ["zscore"]).collect()
+
+
+@pytest.mark.parametrize("argument", [{"reports": ["trends"]}, {"metrics": ["share"]}, {"lags": [0]}])
+def test_bad_arguments_are_refused_before_any_work(spark, input_dir, output_dir, argument):
+    with pytest.raises(ValueError):
+        reports.publish_reports(spark, input_dir, output_dir, **argument)
+    assert not Path(output_dir).exists()
+
+
 @pytest.mark.parametrize(
     ("late", "outcome", "reason", "years"),
     [
