@@ -67,27 +67,31 @@ class FigureArchive:
 
     @property
     def table(self) -> StoredTable:
-        """The figures, partitioned by release."""
-        schema = "series_id string, period date, release_date date, update_id bigint, value double"
+        """The figures, partitioned by release. A `resent` one only repeated a value under a later number."""
+        schema = "series_id string, period date, release_date date, update_id bigint, value double, resent boolean"
         return StoredTable(self.spark, self.path, schema, FIGURE_KEY, partition_by=["release_date"])
 
     def add(self, updates: DataFrame, batch: str) -> None:
-        """Merge a named batch of the feed, unless it is in already.
+        """Merge a named batch of the feed, unless it is in already. Stale figures aren't written."""
+        merged = self.table.labels()
+        if batch in merged:
+            return
+        figures, resent = release_figures(updates), F.lit(False)
+        if merged:
+            stored = within_span(self.table.look_up(updates.select("series_id")), updates, "release_date")
+            figures = newer_than(figures, stored, FIGURE_KEY, ["update_id"])
+            resent = F.isnotnull("replaced") & F.col("value").eqNullSafe(F.col("replaced.value"))
+        self.table.merge(figures.withColumn("resent", resent), batch)
 
-        Only new and corrected figures are written, so the table's `rows_of(batch)` are the news.
-        """
-        if batch not in self.table.labels():
-            figures = release_figures(updates)
-            if self.table.labels():
-                stored = within_span(self.table.look_up(updates.select("series_id")), updates, "release_date")
-                figures = newer_than(figures, stored, FIGURE_KEY, ["update_id"])
-            self.table.merge(figures, batch)
+    def news(self, batch: str) -> DataFrame:
+        """The figures that a merged batch added or changed."""
+        return self.table.rows_of(batch).where("NOT resent")
 
     def catch_up(self, target: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
         """For each batch that `target` lacks, derive its rows afresh for just the months that changed."""
         done = set(target.labels())
         for batch in (label for label in self.table.labels() if label not in done):
-            figures = self.table.rows_of(batch)
+            figures = self.news(batch)
             months = figures.select(SERIES_MONTH).distinct()
             if done:
                 figures = within_span(self.table.look_up(months), figures, "period")

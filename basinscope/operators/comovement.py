@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.functions.correlation import correlate_rows
 from basinscope.functions.in_task import to_histories
 from basinscope.operators.graphs import connected_groups
+from basinscope.operators.panel import each_market
 from basinscope.operators.series import histories, series_years
 from basinscope.operators.shares import basins
 from basinscope.operators.skew import shuffle_partitions, split_groups, spread_join
@@ -24,6 +25,10 @@ from basinscope.sources.scratch import materialize
 
 BLOCK_SIZE = 1_000
 _TILE = ["market_id", "blocks", "low_block", "high_block"]
+_EVERY_BLOCK = "sequence(0, blocks - 1)"
+# In the first pass of the grouping, a block meets those whose numbers are at most this far from its own.
+_REACH = 10
+_NEARBY_BLOCKS = f"sequence(greatest(block - {_REACH}, 0), least(block + {_REACH}, blocks - 1))"
 # Results of small tiles are handed back together, in batches of at least this many rows.
 _BATCH_ROWS = 5_000
 
@@ -64,14 +69,13 @@ def _correlated_tiles(batches: Iterator[pa.RecordBatch], min_months: int) -> Ite
 
 
 def _map_tiles(
-    observations: DataFrame,
-    members: DataFrame,
-    min_months: int,
-    block_size: int,
-    report: Callable[[Tile], dict],
-    schema: str,
+    blocked: DataFrame, partners: Column, min_months: int, report: Callable[[Tile], dict], schema: str
 ) -> DataFrame:
-    """Collect the columns that `report` makes of each tile of the `members`."""
+    """Collect the columns that `report` makes of each tile.
+
+    A series in `blocked` has its `history`, its `block` and its market's number of `blocks`. It
+    goes to one tile for each block in the array `partners`.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -86,11 +90,9 @@ def _map_tiles(
             yield pa.concat_batches(pending)
 
     return (
-        histories(series_years(observations))
-        .join(split_groups(members, ["market_id"], "series_id", block_size), "series_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        blocked.select("series_id", "market_id", "blocks", "block", "history", F.explode(partners).alias("other"))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .repartition(shuffle_partitions(members.sparkSession), *_TILE)
+        .repartition(shuffle_partitions(blocked.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "series_id")
         .mapInArrow(run, schema)
     )
@@ -111,7 +113,9 @@ def basin_correlations(
         }
 
     schema = "first_id string, second_id string, market_id bigint, months bigint, r double"
-    return _map_tiles(observations, basins(catalog), min_months, block_size, entries, schema)
+    members = split_groups(basins(catalog), ["market_id"], "series_id", block_size)
+    blocked = histories(series_years(observations)).join(members, "series_id")
+    return _map_tiles(blocked, F.expr(_EVERY_BLOCK), min_months, entries, schema)
 
 
 def _lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -131,7 +135,11 @@ def comovement_groups(
     """Group the series of each market whose changes correlate, directly or through others.
 
     A tile passes on at most one link per series, to the lowest it is connected with there, so even
-    a crowd of near copies gives few rows. Only markets of several tiles need their links merged.
+    a crowd of near copies gives few rows.
+
+    A first pass compares each block with a fixed number of others. That settles all but huge markets,
+    and in those it finds the crowds. A second pass over just the huge markets compares all blocks but
+    those of one crowd, whose series are known to be connected. The result is exact.
     """
 
     def links_in(tile: Tile) -> dict:
@@ -141,11 +149,23 @@ def comovement_groups(
         final = np.full(len(linked), tile.is_whole_market)
         return {"high": tile.ids.take(linked), "low": tile.ids.take(lowest[linked]), "final": final}
 
-    members, schema = catalog.select("series_id", "market_id"), "high string, low string, final boolean"
-    links = materialize(_map_tiles(observations, members, min_months, block_size, links_in, schema), "links")
-    groups, unmerged = links.where("final").drop("final"), links.where("NOT final").drop("final")
-    if not unmerged.isEmpty():
-        groups = groups.unionByName(connected_groups(unmerged))
+    def links_among(blocked: DataFrame, partners: Column) -> DataFrame:
+        series = histories(series_years(observations)).join(blocked, "series_id")
+        found = _map_tiles(series, partners, min_months, links_in, "high string, low string, final boolean")
+        return materialize(found, "links")
+
+    members = catalog.select("series_id", "market_id")
+    blocked = split_groups(members, ["market_id"], "series_id", block_size)
+    most_blocks = blocked.agg(F.max("blocks")).first()[0] or 1
+    links = links_among(blocked, F.expr(_NEARBY_BLOCKS))
+    groups = links.where("final").drop("final")
+    if most_blocks > 1:
+        merged = connected_groups(links.where("NOT final").drop("final"))
+        if most_blocks > _REACH + 1:
+            huge = blocked.where(F.col("blocks") > _REACH + 1).select(members.columns)
+            further = links_among(blocks_by_crowd(huge, merged, block_size), F.col("partners"))
+            merged = connected_groups(merged.unionByName(further.drop("final")))
+        groups = groups.unionByName(merged)
 
     grouped = members.join(groups.withColumnRenamed("high", "series_id"), "series_id", "left").select(
         "series_id", "market_id", F.coalesce("low", "series_id").alias("group_id")
@@ -153,3 +173,28 @@ def comovement_groups(
     followers = groups.selectExpr("low AS group_id")
     sized = spread_join(grouped, followers.groupBy("group_id").count(), ["group_id"], "series_id", "left", followers)
     return sized.select(*grouped.columns, (F.zeroifnull("count") + 1).alias("group_size"))
+
+
+def blocks_by_crowd(members: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
+    """Deal series to blocks so that each *crowd*, a group larger than a block, has its own.
+
+    `partners` lists the blocks of the market that a series has yet to meet: all but its crowd's.
+    """
+    grouped = members.join(groups.withColumnRenamed("high", "series_id"), "series_id", "left")
+    sized = split_groups(grouped.withColumn("low", F.coalesce("low", "series_id")), ["low"], "series_id", block_size)
+    # Series outside any crowd share one shelf. The prefix tells it from a crowd named by the empty code.
+    shelf = F.when(F.col("blocks") > 1, F.concat(F.lit("crowd "), "low")).otherwise("")
+    keys = ["market_id", "shelf"]
+    shelved = materialize(
+        split_groups(sized.select(*members.columns, shelf.alias("shelf")), keys, "series_id", block_size), "shelves"
+    ).withColumnRenamed("blocks", "own")
+    first = F.sum("own").over(each_market().orderBy("shelf")) - F.col("own")
+    places = {"first": first.cast("int"), "blocks": F.sum("own").over(each_market()).cast("int")}
+    layout = shelved.select(*keys, "own").distinct().withColumns(places).drop("own")
+    other_shelves = "transform(array_repeat(0, blocks - own), (_, other) -> if(other < first, other, other + own))"
+    return spread_join(shelved, layout, keys, "series_id").selectExpr(
+        *members.columns,
+        "blocks",
+        "first + block AS block",
+        f"if(shelf = '', {_EVERY_BLOCK}, {other_shelves}) AS partners",
+    )

@@ -19,10 +19,13 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The `rows` whose key isn't stored yet, or is stored with an earlier `order`. Keys are unique."""
-    known = stored.select(*key, F.struct(*order).alias("stored_order"))
-    is_news = F.isnull("stored_order") | (F.struct(*order) > F.col("stored_order"))
-    return rows.join(known, list(key), "left").where(is_news).drop("stored_order")
+    """The `rows` whose key isn't stored yet, or is stored with an earlier `order`. Keys are unique.
+
+    The struct `replaced` holds the stored row, and is null for a new key.
+    """
+    known = stored.select(*key, F.struct(*(name for name in stored.columns if name not in key)).alias("replaced"))
+    is_later = F.struct(*order) > F.struct(*(f"replaced.{name}" for name in order))
+    return rows.join(known, list(key), "left").where(F.isnull("replaced") | is_later)
 
 
 def last_loaded_values(observations: DataFrame) -> DataFrame:

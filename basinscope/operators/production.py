@@ -1,12 +1,19 @@
 """What yearly means hide about each catalogued series: outages, seasons and the amount produced."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.functions.history import first_day, value_at
+from basinscope.functions.in_task import History, map_series
 from basinscope.functions.numeric import percent_change
 from basinscope.operators.series import each_series, histories, series_years, unfold_history, unfold_months
 
+# The weights of a twelve-month moving average that is centred on a month.
+_CENTRED_YEAR = np.array([0.5, *[1.0] * 11, 0.5]) / 12
+
 
 def _catalogued_years(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     return series_years(observations).join(catalog.select("series_id"), "series_id")
@@ -39,16 +46,19 @@ def seasonal_profiles(observations: DataFrame, catalog: DataFrame, min_years: in
     The trend is the centred twelve-month moving average, where that is complete and positive. The
     median over at least `min_years` keeps a single outage from passing for a season.
     """
-    history, month, trend = F.col("history"), F.col("month"), F.col("trend")
-    first, *between, last = (value_at(history, month + offset) for offset in range(-6, 7))
-    return (
-        unfold_history(histories(_catalogued_years(observations, catalog)))
-        .withColumn("trend", sum(between, (first + last) / 2) / 12)
-        .where(trend > 0)
-        .groupBy("series_id", (month % 12 + 1).alias("calendar_month"))
-        .agg(F.count("*").alias("years"), F.median(percent_change("value", trend)).alias("above_trend_pct"))
-        .where(F.col("years") >= min_years)
-    )
+
+    def profile(history: History) -> Iterator[tuple]:
+        trend = np.convolve(np.pad(history.values, 6, constant_values=np.nan), _CENTRED_YEAR, "valid")
+        above = (history.values / np.where(trend > 0, trend, np.nan) - 1) * 100
+        # A history holds whole years, and sorting puts each calendar month's gaps last.
+        ranked, slots = np.sort(above.reshape(-1, 12), axis=0), np.arange(12)
+        years = np.count_nonzero(~np.isnan(ranked), axis=0)
+        medians = (ranked[(years - 1) // 2, slots] + ranked[years // 2, slots]) / 2
+        return zip(range(1, 13), years.tolist(), medians.tolist())
+
+    schema = "calendar_month int, years bigint, above_trend_pct double"
+    profiles = map_series(histories(_catalogued_years(observations, catalog)), profile, schema)
+    return profiles.where(F.col("years") >= max(min_years, 1))
 
 
 def cumulative_output(observations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from basinscope.sources.versions import Version, VersionedFolder
 
 # A look-up of up to this many keys broadcasts them, some tens of megabytes at most.
 MAX_BROADCAST_KEYS = 200_000
-_SNAPSHOT, _CHANGES = "snapshot-", "changes-"
+_SNAPSHOT, _CHANGES, _FOLDED_CHANGES = "snapshot-", "changes-", "folded-"
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class StoredTable:
             self._write(changes.where("NOT deleted"), _SNAPSHOT + label)
             return
         if len(live) > self.compact_after:
-            self.compact()
+            self._tidy(live)
         self._write(changes, _CHANGES + label)
 
     def compact(self) -> None:
@@ -83,7 +83,8 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention job to remove."""
         versions = self._folder.versions()
-        return [version.path for version in versions[: _last_snapshot(versions)]]
+        live = set(_still_read(versions))
+        return [version.path for version in versions if version not in live]
 
     @property
     def _folder(self) -> VersionedFolder:
@@ -94,8 +95,7 @@ class StoredTable:
         return StructType.fromDDL(self.schema).names
 
     def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        return versions[_last_snapshot(versions) :]
+        return _still_read(self._folder.versions())
 
     def _combine(self, live: list[Version], scan: Callable[[list[Version]], DataFrame]) -> DataFrame:
         """Lay the batches of changes over the snapshot that they follow."""
@@ -106,12 +106,21 @@ class StoredTable:
         if batches:
             changes = scan(batches)
             rows = rows.join(changes, list(self.key), "left_anti")
-            if len(batches) > 1:
-                newest = F.max("version").over(Window.partitionBy(*self.key))
-                changes = changes.withColumn("newest", newest).where("version = newest").drop("newest")
-            rows = rows.unionByName(changes.where("NOT deleted"))
+            rows = rows.unionByName((self._newest(changes) if len(batches) > 1 else changes).where("NOT deleted"))
         return rows.select(self._columns)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(*self.key))
+        return changes.withColumn("newest", newest).where("version = newest").drop("newest")
+
+    def _tidy(self, live: list[Version]) -> None:
+        """Fold the batches into one. The snapshot is rewritten only once they are half its size."""
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        if 2 * changes.count() >= snapshot.count():
+            self.compact()
+        else:
+            self._write(self._newest(changes).select(*self._columns, "deleted"), _FOLDED_CHANGES)
+
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(False).alias("deleted"))
 
@@ -131,5 +140,12 @@ def _label(version: Version) -> str:
     return version.label.partition("-")[2]
 
 
-def _last_snapshot(versions: list[Version]) -> int:
-    return max((index for index, version in enumerate(versions) if version.label.startswith(_SNAPSHOT)), default=0)
+def _since_last(versions: list[Version], kind: str) -> list[Version]:
+    """The versions from the last one of a kind on; all of them if there is none."""
+    last = max((index for index, version in enumerate(versions) if version.label.startswith(kind)), default=0)
+    return versions[last:]
+
+
+def _still_read(versions: list[Version]) -> list[Version]:
+    current = _since_last(versions, _SNAPSHOT)
+    return current[:1] + _since_last(current[1:], _FOLDED_CHANGES)

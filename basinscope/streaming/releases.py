@@ -10,6 +10,9 @@ from basinscope.operators.releases import FIGURE_KEY, SERIES_MONTH, current_figu
 from basinscope.sources.stored_table import StoredTable
 from basinscope.streaming.runner import LiveTable, maintain
 
+# What a production figure and its price must agree in.
+_QUOTE = ["period", "release_date"]
+
 
 def track_latest_values(updates: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the current figure of every series and month.
@@ -54,7 +57,7 @@ def match_prices(
     """Keep each production figure beside its market's price for the same release and month.
 
     A stream-to-stream join can't correct a row that it has emitted. So the figures are archived,
-    and those that changed, or whose price did, are matched again.
+    and those that changed, or for whose release and month a price did, are matched again.
     """
     schema = "series_id string, release_date date, period date, market_id bigint, vol double, price double"
     matches = StoredTable(updates.sparkSession, f"{folder}/matches", schema, FIGURE_KEY)
@@ -63,14 +66,13 @@ def match_prices(
 
     def apply(arrived: DataFrame, batch: str) -> None:
         archive.add(arrived, batch)
-        figures = changed = archive.table.rows_of(batch).selectExpr(*FIGURE_KEY, "value", "true AS changed")
+        affected = quoted = news = archive.news(batch)
         if matches.labels():
-            stored = within_span(archive.table.read(), changed, "release_date").select(*FIGURE_KEY, "value")
-            figures = stored.join(changed.select(*FIGURE_KEY, "changed"), FIGURE_KEY, "left")
-        quoted = prices.rows_in(figures).withColumnsRenamed({"value": "price", "changed": "price_changed"})
-        paired = prices.join(figures.join(members, "series_id"), quoted, members, ["period", "release_date"], "left")
-        matches.apply_changes(
-            paired.where("changed OR price_changed").selectExpr("*", "value AS vol", "value IS NULL AS deleted"), batch
-        )
+            repriced = archive.table.look_up(prices.rows_in(news).select(_QUOTE))
+            affected = news.unionByName(within_span(repriced, news, "release_date")).distinct()
+            quoted = within_span(archive.table.look_up(prices.codes.toDF("series_id")), news, "release_date")
+        quotes = prices.rows_in(quoted).selectExpr("price_id", *_QUOTE, "value AS price")
+        paired = prices.join(affected.join(members, "series_id"), quotes, members, _QUOTE, "left")
+        matches.apply_changes(paired.selectExpr("*", "value AS vol", "value IS NULL AS deleted"), batch)
 
     return maintain(matches, updates, apply, folder, every)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,18 @@ from basinscope.operators.skew import pair_with_each, split_groups, spread_join
 from basinscope.plans import prices_sql
 from basinscope.plans.registry import named_queries
 from basinscope.sources.tables import Tables
-from tests.helpers import assert_matches_sql, listed, market, rows_of, sql_of, table, update, write_tables, yearly
+from tests.helpers import (
+    assert_matches_sql,
+    listed,
+    market,
+    monthly,
+    rows_of,
+    sql_of,
+    table,
+    update,
+    write_tables,
+    yearly,
+)
 
 
 @pytest.fixture
@@ -82,6 +94,26 @@ def test_markets_cut_into_many_tiles(spark, folders):
     assert_matches_sql(groups, tables.folder, prices_sql.COMOVEMENT_GROUPS)
 
 
+def test_a_market_with_crowds_of_near_copies(spark, tmp_path):
+    chance = np.random.default_rng(12)
+    one, other, *loners = chance.normal(0, 0.05, (22, 60))
+    moves = {f"one{n}": one for n in range(60)} | {f"other{n}": other for n in range(40)} | {"": other}
+    moves |= {f"{side}{n}": loner for n, loner in enumerate(loners) for side in ("left", "right")[: 1 + n % 2]}
+    walks = {code: np.exp(np.cumsum(move + chance.normal(0, 0.005, 60))) for code, move in moves.items()}
+    observations = [row for code, walk in walks.items() for row in monthly(code, "2015-01", walk)]
+    tables = Tables(spark, write_tables(tmp_path, {"observations": observations, "series_catalog": map(listed, walks)}))
+    groups = comovement.comovement_groups(tables.observations, tables.series_catalog, block_size=4)
+    assert_matches_sql(groups, tables.folder, prices_sql.COMOVEMENT_GROUPS)
+    assert rows_of(groups.select("group_size").distinct()) == [(1,), (2,), (41,), (60,)]
+
+
+def test_a_crowd_meets_only_the_blocks_of_others(spark):
+    members = spark.range(305).selectExpr("format_string('%03d', id) AS series_id", "1 AS market_id")
+    crowd = members.where("series_id BETWEEN '001' AND '299'").selectExpr("series_id AS high", "'000' AS low")
+    blocked = comovement.blocks_by_crowd(members, crowd, block_size=10)
+    assert rows_of(blocked.groupBy(F.size("partners")).count()) == [(1, 300), (31, 5)]
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """2,500 markets that share their total and price, and whose basins are all listed under market 0."""

@@ -107,3 +107,15 @@ def test_a_look_up_broadcasts_only_few_keys(spark, tmp_path, settings, monkeypat
     found = stored.look_up(keys)
     assert join in plan_text(found)
     assert rows_of(found) == [("a", 6), ("a", 7)]
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], compact_after=2)
+    stored.replace(rows(spark, many=range(30), gone=[0]), "first")
+    snapshot = set(stored.read().inputFiles())
+    stored.merge(rows(spark, a=[1]), "0", delete=rows(spark, gone=[0]))
+    for number, code in enumerate("abcb", 1):
+        stored.merge(rows(spark, **{code: [number]}), str(number))
+    assert rows_of(stored.read().where("code <> 'many'")) == [("a", 1), ("b", 4), ("c", 3)]
+    assert snapshot < set(stored.read().inputFiles())
+    assert (stored.labels(), len(stored.superseded_paths())) == (["first", *"01234"], 6)

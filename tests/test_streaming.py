@@ -108,3 +108,17 @@ def test_a_price_completes_and_corrects_a_stored_match(spark, tmp_path):
         assert arrive(update(5, "2025-01-08", None)) == []
     finally:
         live.query.stop()
+
+
+def test_a_price_that_is_only_sent_again_rewrites_no_match(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, {"markets": [market()], "series_catalog": [listed("A")]}))
+
+    def arrive(*rows):
+        add_file(tmp_path, "release_values", rows)
+        stream = tables.stream("release_values")
+        return releases.match_prices(stream, tables.series_catalog, tables.markets, str(tmp_path / "job")).when_done()
+
+    arrive(update(1, "2025-01-08", 2.0), update(2, "2025-01-08", 60.0, "P"))
+    arrive(update(4, "2025-01-08", 60.0, "P"))
+    assert rows_of(arrive(update(3, "2025-01-08", 55.0, "P")), "vol", "price") == [(2.0, 60.0)]
+    assert spark.read.parquet(str(tmp_path / "job" / "matches")).count() == 1
