@@ -26,6 +26,8 @@ MONTH_LIMIT, LEVEL_LIMIT, OUTCOME_LIMIT = 0.1, 0.3, 0.2
 # Shrinks the weights towards carrying the last value forward, which matters when cases are few.
 RIDGE = 0.05
 
+# The columns with the usual change into each calendar month.
+_STEPS = [f"step{month}" for month in range(1, 13)]
 # What is known at an origin: each signal compares two levels.
 _SIGNALS = {
     "below_quarter": ("quarter", "last"),
@@ -75,19 +77,15 @@ def _year_ends(observations: DataFrame, catalog: DataFrame, last_origin: int) ->
         F.last(F.try_element_at("reported", F.lit(-1)), ignorenulls=True).over(in_order).alias("last"),
         array_mean("slice(reverse(reported), 1, 3)").alias("quarter"),
         F.sum(F.size("reported")).over(in_order.rangeBetween(-2, 0)).alias("recent_months"),
-        F.array(*(F.zeroifnull(F.avg(F.col("steps")[month]).over(in_order)) for month in range(12))).alias("steps"),
+        *(F.zeroifnull(F.avg(F.col("steps")[slot]).over(in_order)).alias(name) for slot, name in enumerate(_STEPS)),
         F.concat(*(F.coalesce(years_later(ahead, "months"), empty_year) for ahead in (1, 2))).alias("followed"),
     )
 
 
 def _origins(year_ends: DataFrame, last_origin: int) -> DataFrame:
     """The year ends that serve as origins, with their signals and seasonal pattern."""
-
-    def climb(months: Column | int) -> Column:
-        return F.aggregate(F.slice("steps", 1, months), F.lit(0.0), lambda total, step: total + step)
-
     # How far each calendar month usually lies above December, once the steady climb is taken out.
-    season = F.transform(F.expr("sequence(1, 12)"), lambda month: climb(month) - F.col("yearly_climb") * month / 12)
+    season = ", ".join(f"{' + '.join(_STEPS[:month])} - yearly_climb * {month} / 12" for month in range(1, 13))
     signals = [
         F.coalesce(_change(F.col(value), F.col(base), LEVEL_LIMIT), F.lit(0.0)).alias(name)
         for name, (value, base) in _SIGNALS.items()
@@ -95,8 +93,8 @@ def _origins(year_ends: DataFrame, last_origin: int) -> DataFrame:
     return (
         year_ends.where(F.col("year").between(last_origin - TRAINING_ORIGINS, last_origin))
         .where(F.col("recent_months") >= MIN_RECENT_MONTHS)
-        .withColumn("yearly_climb", climb(12))
-        .withColumn("season", season)
+        .withColumn("yearly_climb", F.expr(" + ".join(_STEPS)))
+        .withColumn("season", F.expr(f"array({season})"))
         .select("series_id", "year", "last", "followed", "season", array_mean("season").alias("mean_season"), *signals)
     )
 

@@ -11,23 +11,18 @@ def ancestors(catalog: DataFrame) -> DataFrame:
     """Every `ancestor_id` of every catalogued series, with its `depth`: 1 for the parent.
 
     A walk ends at a missing or unlisted parent and at a series it has passed, so loops end. Each
-    step doubles the reach, by adding to a series' farthest known ancestor that one's ancestors.
+    step doubles the reach, by appending to a series' path that of its farthest known ancestor.
     """
-    parents = catalog.where("parent_id <> series_id").selectExpr("series_id", "parent_id AS ancestor_id", "1 AS depth")
-    listed = catalog.selectExpr("series_id AS ancestor_id")
-    known = materialize(spread_join(parents, listed, ["ancestor_id"], "series_id"), "ancestors")
-    reach = 1
-    while not (farthest := known.where(F.col("depth") == reach)).isEmpty():
-        onward = known.selectExpr("series_id AS via", "ancestor_id", f"depth + {reach} AS depth")
-        further = spread_join(farthest.selectExpr("series_id", "ancestor_id AS via"), onward, ["via"], "series_id")
-        known = materialize(
-            known.unionByName(further.where("ancestor_id <> series_id").drop("via"))
-            .groupBy("series_id", "ancestor_id")
-            .agg(F.min("depth").alias("depth")),
-            "ancestors",
-        )
-        reach *= 2
-    return known.select("series_id", "ancestor_id", "depth")
+    parents = catalog.where("parent_id <> series_id").select("series_id", "parent_id")
+    listed = spread_join(parents, catalog.selectExpr("series_id AS parent_id"), ["parent_id"], "series_id")
+    paths, reach = materialize(listed.select("series_id", F.array("parent_id").alias("path")), "ancestors"), 1
+    extended = F.array_remove(F.coalesce(F.array_union("path", "onward"), "path"), F.col("series_id"))
+    while not paths.where(F.size("path") == reach).isEmpty():
+        ends = paths.withColumn("via", F.element_at("path", -1))
+        joined = spread_join(ends, paths.selectExpr("series_id AS via", "path AS onward"), ["via"], "series_id", "left")
+        paths, reach = materialize(joined.select("series_id", extended.alias("path")), "ancestors"), reach * 2
+    steps = paths.select("series_id", F.posexplode("path").alias("passed", "ancestor_id"))
+    return steps.select("series_id", "ancestor_id", (F.col("passed") + 1).alias("depth"))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

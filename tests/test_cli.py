@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from basinscope.cli import main
@@ -13,6 +16,12 @@ def test_list_describes_every_query(capsys):
     assert described == {name: query.__doc__ for name, query in named_queries().items()}
 
 
+def test_the_docs_list_the_same_queries():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", text, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in named_queries().items()}
+
+
 @pytest.mark.parametrize(
     "command",
     ["screen", "report", "export --monthly", "load", "merge-releases", "refresh", "stream shares", "query latest_n"],

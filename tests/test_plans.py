@@ -39,6 +39,11 @@ def plan_of(spark, sample_tables, settings):
         "approx_coverage_counts",
         "price_response_model",
         "decline_curve_fit",
+        "outage_recovery",
+        "seasonal_profile",
+        "cumulative_output",
+        "like_for_like_growth",
+        "hierarchy_shares",
     ],
 )
 def test_the_history_is_read_once_and_stays_distributed(plan_of, name):
