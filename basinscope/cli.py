@@ -66,7 +66,8 @@ def _screen(tables: Tables, args: argparse.Namespace) -> None:
 
 def _report(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the CSV reports from each market's newest good responses."""
-    print(publish_reports(tables.spark, tables.folder, args.output, args.strict, metrics=args.metrics, lags=args.lags))
+    options = {"metrics": args.metrics, "lags": args.lags, "fetched_since": args.fetched_since}
+    print(publish_reports(tables.spark, tables.folder, args.output, args.strict, **options))
 
 
 def _explore(tables: Tables, args: argparse.Namespace) -> None:
@@ -147,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = screening_command("report", _report)
     report.add_argument("--metrics", nargs="*", choices=ALL_METRICS, default=ALL_METRICS, help="the families to show")
     report.add_argument("--lags", nargs="*", type=int, default=DEFAULT_LAGS, help="the price's delays in months")
+    report.add_argument("--fetched-since", type=datetime.fromisoformat, help="ignore the responses before this time")
     screening_command("explore", _explore)
     command("export", _export).add_argument("--monthly", action="store_true", help="one row per series and month")
     command("load", _load)

@@ -12,7 +12,7 @@ from basinscope.sources.stored_table import StoredTable
 
 
 def within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Narrow a stored table to the range that `column` has in `batch`, so that files can be skipped.
+    """Narrow a stored table to the range that `column` has in `batch`, so that the scan can skip the rest.
 
     A release covers under two years, so most of a long history needn't be read to merge it.
     """
@@ -31,7 +31,7 @@ class OutlookHistory:
     def table(self) -> StoredTable:
         """The stored rows. A withdrawn month stays, without a value, to fend off older releases."""
         schema = "series_id string, period date, value double, loaded_on date, release_date date, update_id bigint"
-        return StoredTable(self.spark, self.path, schema, SERIES_MONTH)
+        return StoredTable(self.spark, self.path, schema, SERIES_MONTH, sort_by=["period"])
 
     def start_from(self, observations: DataFrame) -> None:
         """Fill a new table with each month's last loaded value. A table that exists is left alone."""
@@ -67,9 +67,9 @@ class FigureArchive:
 
     @property
     def table(self) -> StoredTable:
-        """The figures, partitioned by release. A `resent` one only repeated a value under a later number."""
+        """The figures, ordered by release. A `resent` one only repeated a value under a later number."""
         schema = "series_id string, period date, release_date date, update_id bigint, value double, resent boolean"
-        return StoredTable(self.spark, self.path, schema, FIGURE_KEY, partition_by=["release_date"])
+        return StoredTable(self.spark, self.path, schema, FIGURE_KEY, sort_by=["release_date"])
 
     def add(self, updates: DataFrame, batch: str) -> None:
         """Merge a named batch of the feed, unless it is in already. Stale figures aren't written."""

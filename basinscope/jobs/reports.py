@@ -9,6 +9,7 @@ A run publishes one version of the output folder, holding:
 """
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,19 +49,26 @@ def publish_reports(
     reports: Collection[str] = REPORTS,
     metrics: Collection[str] = ALL_METRICS,
     lags: Sequence[int] = DEFAULT_LAGS,
+    fetched_since: date | None = None,
 ) -> str:
     """Write the `reports` from each market's newest good responses, and return where they lie.
 
     The scorecard shows the `metrics`, and the correlations are for lag 0 and the `lags`. The reports
     replace those of the previous run all at once. In `strict` mode a refused response or a malformed
     record fails the run instead of being set aside, and the previous reports stand.
+
+    With `fetched_since`, earlier responses play no part. They aren't parsed, which matters once the
+    log holds many runs, and their failures don't fail a strict run.
     """
     check_choices("reports", reports, REPORTS)
     check_choices("metrics", metrics, ALL_METRICS)
     check_lags(lags)
     tables = Tables(spark, input_dir)
+    responses = tables.api_responses
+    if fetched_since:
+        responses = responses.where(F.col("fetched_at") >= F.lit(fetched_since.isoformat()).cast("timestamp_ntz"))
     with VersionedFolder(spark, output_dir).publish() as folder:
-        intake = _take_in(tables.api_responses, f"{folder}/{INTAKE}")
+        intake = _take_in(responses, f"{folder}/{INTAKE}")
         if strict:
             refuse_any(intake.where("outcome = 'refused'").select("response_id", "reason"), "refused responses")
             refuse_malformed(intake.where("outcome = 'rejected'"))

@@ -21,13 +21,18 @@ _SNAPSHOT, _CHANGES, _FOLDED_CHANGES = "snapshot-", "changes-", "folded-"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table in which `key` names the rows that are replaced together."""
+    """A Parquet table in which `key` names the rows that are replaced together.
+
+    `partition_by` gives a folder per value, at the price of a shuffle. `sort_by` only orders each
+    file that a merge or compaction writes, so that readers skip by Parquet's statistics.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     compact_after: int = 16
 
     def read(self) -> DataFrame:
@@ -55,7 +60,7 @@ class StoredTable:
         return self._scan([written[-1]]).where("NOT deleted").select(self._columns)
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows`, in the order that they have, the whole table."""
         self._write(self._marked(rows), _SNAPSHOT + label)
 
     def merge(self, rows: DataFrame, label: str, delete: DataFrame | None = None) -> None:
@@ -68,7 +73,7 @@ class StoredTable:
 
     def apply_changes(self, changes: DataFrame, label: str) -> None:
         """Like `merge`, for rows whose column `deleted` says whether to put them in."""
-        changes, live = changes.select(*self._columns, "deleted"), self._live_versions()
+        changes, live = self._sorted(changes.select(*self._columns, "deleted")), self._live_versions()
         if not live:
             self._write(changes.where("NOT deleted"), _SNAPSHOT + label)
             return
@@ -78,7 +83,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the batches of changes into a new snapshot, which makes reading a plain scan again."""
-        self.replace(self.read(), label="")
+        self.replace(self._sorted(self.read()), label="")
 
     def superseded_paths(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention job to remove."""
@@ -119,7 +124,10 @@ class StoredTable:
         if 2 * changes.count() >= snapshot.count():
             self.compact()
         else:
-            self._write(self._newest(changes).select(*self._columns, "deleted"), _FOLDED_CHANGES)
+            self._write(self._sorted(self._newest(changes).select(*self._columns, "deleted")), _FOLDED_CHANGES)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(False).alias("deleted"))

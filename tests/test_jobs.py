@@ -9,7 +9,7 @@ import pytest
 from basinscope.errors import DataQualityError
 from basinscope.jobs import exploration, reports
 from basinscope.jobs.concurrency import side_by_side
-from tests.helpers import add_file, envelope, market, record, response, rows_of, write_tables
+from tests.helpers import NOON, add_file, envelope, market, record, response, rows_of, write_tables
 
 LATER = datetime(2025, 6, 1)
 VOLUMES = [("T", 2020, 8), ("T", 2021, 10), ("T", 2022, 20), ("A", 2021, 1), ("A", 2022, 4), ("B", 2022, 6)]
@@ -94,6 +94,12 @@ def test_bad_input_is_set_aside_or_fails_a_strict_run(spark, input_dir, output_d
     assert reports.read_report(spark, output_dir, reports.SCORECARD).count() == years
 
 
+def test_an_old_failure_does_not_fail_a_strict_run_on_recent_fetches(spark, input_dir, output_dir):
+    add_file(Path(input_dir), "api_responses", [response(3, None, status=503, fetched_at=NOON - NOON.resolution)])
+    reports.publish_reports(spark, input_dir, output_dir, strict=True, reports=[reports.TREND], fetched_since=NOON)
+    assert reports.read_report(spark, output_dir, reports.TREND).count() == 3
+
+
 def test_a_rerun_replaces_all_reports_together_also_after_a_stop(spark, input_dir, output_dir, stop_before_commit):
     def sizes():
         return [reports.read_report(spark, output_dir, name).count() for name in reports.REPORTS]
