@@ -10,6 +10,7 @@ NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?
 MISSING_VALUES = ("", "NaN")
 
 _BARE_VALUE = r'"value"([ \t\r\n]*:[ \t\r\n]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+_END_MARK = "end of the wrapped text"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,23 +48,32 @@ def quote_bare_values(text: Column) -> Column:
     return F.regexp_replace(text, _BARE_VALUE, '"value"$1"$2"')
 
 
-def decode_json(text: Column, data_type: str) -> Column:
-    """Parse `text` as one JSON value of `data_type`. Take the result apart with `decoded_value`.
+def _decode_wrapped(text: Column, data_type: str, end_mark: str) -> Column:
+    """Parse `text` as the first of two `wrapped` values of `data_type`, the second being `end_mark`.
 
-    `from_json` ignores whatever follows the first value and keeps parts of a broken one. So the
-    text is put inside an outer document, whose end the parser only reaches without complaint if
-    the text is complete and valid.
+    `from_json` ignores whatever follows the first value and keeps parts of a broken one. It only
+    finds the mark in second place, and has no complaint, if the text is exactly one valid value.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"reached the end":true}'))
-    return F.from_json(wrapped, f"items array<{data_type}>, `reached the end` boolean, corrupt string", _STRICT_JSON)
+    document = F.concat(F.lit('{"wrapped":['), text, F.lit(f",{end_mark}]}}"))
+    return F.from_json(document, f"wrapped array<{data_type}>, corrupt string", _STRICT_JSON)
 
 
-def is_decoded(decoded: Column) -> Column:
-    """Whether `decode_json` found exactly one complete value of the declared type."""
-    whole = decoded["reached the end"] & decoded["corrupt"].isNull() & (F.size(decoded["items"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+def _end_mark(decoded: Column) -> Column:
+    return F.when(decoded["corrupt"].isNull() & (F.size(decoded["wrapped"]) == 2), F.get(decoded["wrapped"], 1))
 
 
-def decoded_value(decoded: Column) -> Column:
-    """The value that `decode_json` found; null unless it `is_decoded`."""
-    return F.when(is_decoded(decoded), F.get(decoded["items"], 0))
+def is_json(text: Column) -> Column:
+    """Whether `text` is one complete, valid JSON value of any kind."""
+    # Naming the result as a lambda's argument keeps Spark from parsing the text for each use.
+    decoded = F.array(_decode_wrapped(text, "string", f'"{_END_MARK}"'))
+    return F.exists(decoded, lambda result: _end_mark(result).eqNullSafe(_END_MARK))
+
+
+def decode_object(text: Column, fields: str) -> Column:
+    """Parse `text` as a JSON object with the declared `fields`. Unpack the result with `decoded_object`."""
+    return _decode_wrapped(text, f"struct<{fields}, `{_END_MARK}`: boolean>", f'{{"{_END_MARK}":true}}')
+
+
+def decoded_object(decoded: Column) -> Column:
+    """What `decode_object` found; null unless the text was one complete object that fits its fields."""
+    return F.when(_end_mark(decoded)[_END_MARK], F.get(decoded["wrapped"], 0))

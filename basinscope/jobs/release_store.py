@@ -12,12 +12,13 @@ from basinscope.sources.stored_table import StoredTable
 
 
 def within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Narrow a stored table to the range that `column` has in `batch`, so that the scan can skip the rest.
+    """Narrow a stored table to the range that a date `column` has in `batch`, so that scans skip the rest.
 
     A release covers under two years, so most of a long history needn't be read to merge it.
     """
-    first, last = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(first, last))
+    # The bounds come back as day numbers, since Python's dates before the year 1000 make no literals.
+    days = batch.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
+    return stored.where(F.col(column).between(*(F.date_from_unix_date(F.lit(day)) for day in days)))
 
 
 @dataclass(frozen=True)

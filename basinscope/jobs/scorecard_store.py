@@ -44,7 +44,7 @@ class ScorecardStore:
         return StoredTable(self.spark, self.path, schema, ["series_id"])
 
     def covered_until(self) -> str | None:
-        """The load time, exclusive, up to which observations are counted; None for a new table."""
+        """The load time, inclusive, up to which observations are counted; None for a new table."""
         return max(self.table.labels(), default=None)
 
     def refresh(self, observations: DataFrame, loaded_before: datetime | None = None) -> None:
@@ -55,13 +55,14 @@ class ScorecardStore:
         """
         if loaded_before is None:
             last_load = observations.agg(F.max("loaded_at")).first()[0] or datetime.min
-            loaded_before = last_load + datetime.resolution
-        since, until = self.covered_until(), loaded_before.isoformat(timespec="microseconds")
+        else:
+            last_load = loaded_before - datetime.resolution
+        since, until = self.covered_until(), last_load.isoformat(timespec="microseconds")
         if since and until <= since:
             return
-        arrived = observations.where(is_finite("value") & (F.col("loaded_at") < _moment(until)))
+        arrived = observations.where(is_finite("value") & (F.col("loaded_at") <= _moment(until)))
         if since:
-            arrived = arrived.where(F.col("loaded_at") >= _moment(since))
+            arrived = arrived.where(F.col("loaded_at") > _moment(since))
 
         stored = self.table.look_up(arrived.select("series_id"))
         before = stored.select("series_id", "year", F.struct("flag", *_TOTALS).alias("before"))

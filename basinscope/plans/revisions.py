@@ -25,7 +25,7 @@ def scorecard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard stored before 2026, refreshed with the later loads, and the flags that changed."""
     observations, store = Tables(spark, data_dir).observations, ScorecardStore(spark, scratch_path(spark, "scorecard"))
     store.refresh(observations, loaded_before=FIRST_SCORECARD_UNTIL)
-    store.refresh(observations, loaded_before=datetime.max)
+    store.refresh(observations)
     return store.read()
 
 

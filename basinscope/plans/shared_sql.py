@@ -12,7 +12,8 @@ def each_curve(template: str) -> str:
 
 def mean(value: str) -> str:
     """An average that is exact for equal values, and whose sum doesn't depend on row order."""
-    total = f"sum({value}::FLOAT) + sum({value} - {value}::FLOAT)"
+    coarse = f"coalesce(try_cast({value} AS FLOAT), 0)"
+    total = f"sum({coarse}) + sum({value} - {coarse})"
     return f"if(min({value}) = max({value}), min({value}), ({total}) / count({value}))"
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinscope.functions.columns import with_costly_columns
-from basinscope.functions.parsing import decode_json, decoded_value, quote_bare_values
-from basinscope.sources.responses import RECORD_KEYS, text_struct
+from basinscope.functions.parsing import decode_object, decoded_object, quote_bare_values
+from basinscope.sources.responses import RECORD_KEYS, text_fields
 
 
 def write_dump(lines: DataFrame, folder: str) -> None:
@@ -22,9 +22,9 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     line = F.col("line_text")
     decoded = with_costly_columns(
         lines.where(line.rlike(r"\S")),
-        decoded=decode_json(quote_bare_values(line), text_struct(list(RECORD_KEYS.values()))),
+        decoded=decode_object(quote_bare_values(line), text_fields(RECORD_KEYS.values())),
     )
-    return decoded.withColumn("record", decoded_value(F.col("decoded"))).select(
+    return decoded.withColumn("record", decoded_object(F.col("decoded"))).select(
         line,
         F.col("record").isNotNull().alias("readable"),
         *(F.col("record")[key].alias(name) for name, key in RECORD_KEYS.items()),

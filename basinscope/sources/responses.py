@@ -4,13 +4,13 @@ A response is *good* if its status is below 400 and its body is complete, valid
 of objects at response.data. Each object is one record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinscope.functions.columns import with_costly_columns
-from basinscope.functions.parsing import decode_json, decoded_value, is_decoded, quote_bare_values
+from basinscope.functions.parsing import decode_object, decoded_object, is_json, quote_bare_values
 
 # The service never returns more records than this, and drops the oldest months without a word.
 RECORD_CAP = 5000
@@ -27,9 +27,9 @@ TEXT_FIELDS = tuple(RECORD_KEYS)
 CALL = ("market_id", "request_kind")
 
 
-def text_struct(names: Sequence[str]) -> str:
-    """The type of a struct with these text fields."""
-    return f"struct<{', '.join(f'{name}: string' for name in names)}>"
+def text_fields(names: Iterable[str]) -> str:
+    """The declaration of a struct's fields, all text."""
+    return ", ".join(f"{name}: string" for name in names)
 
 
 def judge_responses(responses: DataFrame, fields: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
@@ -41,19 +41,18 @@ def judge_responses(responses: DataFrame, fields: Sequence[str] = (), verbatim:
     keeps its exact spelling, at the price of one more pass over the body.
     """
     body, status, data = F.col("body"), F.col("status"), F.col("data")
-    envelope = f"struct<response: struct<data: array<{text_struct([RECORD_KEYS[name] for name in fields])}>>>"
+    envelope = f"response: struct<data: array<struct<{text_fields(RECORD_KEYS[name] for name in fields)}>>>"
     answer = F.when(status < FIRST_ERROR_STATUS, quote_bare_values(body) if verbatim else body)
-    decoded = with_costly_columns(responses, decoded=decode_json(answer, envelope))
-    unpacked = decoded.withColumn("data", decoded_value(F.col("decoded"))["response"]["data"])
+    decoded = with_costly_columns(responses, decoded=decode_object(answer, envelope))
+    unpacked = decoded.withColumn("data", decoded_object(F.col("decoded"))["response"]["data"])
 
     by_size = F.when(F.size(data) == 0, "empty").when(F.size(data) >= RECORD_CAP, "capped").otherwise("ok")
     # Only a body that doesn't fit the envelope is parsed again, to tell whether it is JSON at all.
-    is_json = F.exists(F.array(decode_json(body, "string")), is_decoded)
     verdict = (
         F.when(status.isNull(), "no_answer")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .when(F.forall(data, lambda record: record.isNotNull()), by_size)
-        .when(is_json, "no_data")
+        .when(is_json(body), "no_data")
         .otherwise("bad_json")
     )
     accepted = F.col("verdict").isin("empty", "capped", "ok")
@@ -62,7 +61,7 @@ def judge_responses(responses: DataFrame, fields: Sequence[str] = (), verbatim:
         "verdict",
         accepted.alias("accepted"),
         F.when(accepted, F.size(data)).cast("bigint").alias("record_count"),
-        F.when(accepted, data.cast(f"array<{text_struct(fields)}>")).alias("records"),
+        F.when(accepted, data.cast(f"array<struct<{text_fields(fields)}>>")).alias("records"),
     )
 
 

@@ -15,7 +15,7 @@ TEXTS = [None, "", " ", ' padded, "quoted" ', "two\nlines", "return\r\nand\rmore
 PERIOD_TEXTS = [None, "", "2020-1", "2027-13", "2020-00", " 2020-01", "2020-01\n", "2020-01-15", "２０２０-０１"]
 VALUE_TEXTS = [None, "", " ", "NaN", " NaN ", "nan", "1e999", "1.5d", "0x1p3", "1,204.5", "--", ".", "1.5\n", "１.５"]
 ODD_NUMBERS = ["+2", " 3.5 ", "1.", ".5", "2E-1", "-0.75", "0"]
-ODD_LINES = [None, "", "\t ", "{}", "{}", "[{}]", "null", '{"a": 1', "{} x"]
+ODD_LINES = [None, "", "\t ", "{}", "{}", "[{}]", "null", '{"a": 1', "{} x", '{}],"x":[{}', "{},{}"]
 BAD_BODIES = [
     None,
     " ",
@@ -31,6 +31,8 @@ BAD_BODIES = [
     '{"Response": {"data": []}}',
     envelope([record("A", "2020-01", "1")])[:-1],
     envelope([record("A", "2020-01", "1")]) + " and more",
+    envelope([]) + '],"more":[',
+    envelope([]) + ',null],"more":[1',
 ]
 
 

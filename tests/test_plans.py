@@ -63,7 +63,7 @@ def test_work_on_whole_series_takes_two_shuffles(plan_of, name):
 
 @pytest.mark.parametrize("name", ["envelope_unnest", "fetch_diff"])
 def test_an_envelope_is_parsed_once(plan_of, name):
-    assert len(re.findall(r"from_json\(StructField\(items,ArrayType\(StructType", plan_of(name))) == 1
+    assert len(re.findall(r"from_json\(StructField\(wrapped,ArrayType\(StructType", plan_of(name))) == 1
 
 
 def test_older_responses_are_dropped_before_the_shuffle(plan_of):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from basinscope.operators import price_lags, price_links
+from basinscope.operators import price_joins, price_lags, price_links
 from tests.helpers import assert_rows, listed, market, monthly, rows_of, table
 
 # The price has two months without any volume; b starts late and the total is constant.
@@ -57,7 +57,7 @@ def test_the_search_finds_a_planted_delay_and_settles_ties_early(spark):
         *monthly("RAMP", "2015-01", [n / 10 for n in range(60)]),
         *monthly("STEADY", "2015-01", [n / 7 for n in range(60)]),
     ]
-    priced = price_links.with_market_price(
+    priced = price_joins.with_market_price(
         table(spark, "observations", observations),
         table(spark, "series_catalog", [listed("FOLLOWER"), listed("SHORT"), listed("STEADY", 2)]),
         table(spark, "markets", [market(1), market(2, price="RAMP")]),

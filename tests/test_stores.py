@@ -11,7 +11,7 @@ from basinscope.jobs.scorecard_store import ScorecardStore
 from basinscope.operators.cleaning import type_records
 from basinscope.plans import intake_sql, revisions_sql
 from basinscope.sources.tables import Tables
-from tests.helpers import assert_matches_sql, plan_text, rows_of, table, update, yearly
+from tests.helpers import assert_matches_sql, monthly, plan_text, rows_of, table, update, yearly
 
 
 @pytest.fixture
@@ -58,6 +58,13 @@ def test_releases_merged_in_batches_twice_and_after_a_stop(spark, tables, tmp_pa
     assert history.table.rows_of("releases").isEmpty()
 
 
+def test_a_mistyped_year_is_merged_like_any_other(spark, tmp_path):
+    history = OutlookHistory(spark, str(tmp_path))
+    history.start_from(table(spark, "observations", monthly("A", "0202-06", [1])))
+    history.merge(table(spark, "release_values", [update(1, "2025-02-08", 5.0, period="0202-06")]))
+    assert rows_of(history.read(), "value", "origin") == [(5.0, "updated")]
+
+
 def test_revisions_merged_in_batches_twice_and_after_a_stop(spark, tables, tmp_path, stop_before_commit):
     history = RevisionHistory(spark, str(tmp_path))
     first, second, third = batches(tables.release_values, "update_id")
