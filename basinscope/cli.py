@@ -1,20 +1,21 @@
 """The command line: run a job, a stream or a named query on a folder of input tables."""
 
 import argparse
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basinscope.errors import DataQualityError
 from basinscope.jobs import exports
-from basinscope.jobs.exploration import run_studies
+from basinscope.jobs.exploration import REJECTED, read_study, run_studies
 from basinscope.jobs.fetch import fetch_markets
 from basinscope.jobs.observation_store import ObservationStore
 from basinscope.jobs.release_store import OutlookHistory, RevisionHistory
-from basinscope.jobs.reports import publish_reports
+from basinscope.jobs.reports import publish_reports, read_set_aside
 from basinscope.jobs.scorecard_store import ScorecardStore
 from basinscope.jobs.screening import screen_dump, screen_responses
 from basinscope.operators.price_lags import DEFAULT_LAGS
@@ -26,6 +27,8 @@ from basinscope.sources.service import LiveService, StoredService
 from basinscope.sources.tables import Tables
 from basinscope.streaming import observations, releases, responses
 
+logger = logging.getLogger(__name__)
+
 ACCESS_KEY_VARIABLE = "BASINSCOPE_ACCESS_KEY"
 
 # Each stream's job, the table that it follows, and the static tables that it also takes.
@@ -40,6 +43,11 @@ STREAMS = {
 }
 
 
+def _log_set_aside(rows: DataFrame) -> None:
+    for reason, count in sorted(rows.groupBy("reason").count().collect()):
+        logger.warning("Set aside as %s: %d", reason, count)
+
+
 def _fetch(tables: Tables, args: argparse.Namespace) -> None:
     """Call the service for every market and add the responses to the log."""
     service = LiveService(args.url, connections=args.connections)
@@ -68,11 +76,13 @@ def _report(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the CSV reports from each market's newest good responses."""
     options = {"metrics": args.metrics, "lags": args.lags, "fetched_since": args.fetched_since}
     print(publish_reports(tables.spark, tables.folder, args.output, args.strict, **options))
+    _log_set_aside(read_set_aside(tables.spark, args.output))
 
 
 def _explore(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the exploratory share, outlier and price studies from the raw records."""
     print(run_studies(tables.spark, tables.folder, args.output, args.strict))
+    _log_set_aside(read_study(tables.spark, args.output, REJECTED))
 
 
 def _export(tables: Tables, args: argparse.Namespace) -> None:
@@ -173,6 +183,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in named_queries().items():
             print(f"{name:27}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("basinscope").setLevel(logging.INFO)
     try:
         args.run(Tables(spark or build_session(args.master), args.input), args)
     except DataQualityError as error:

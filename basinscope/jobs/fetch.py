@@ -1,28 +1,51 @@
 """Calling the service for every market and adding the responses to the log."""
 
+import logging
+import math
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from basinscope.operators.fetches import calls_to_repeat, market_calls
 from basinscope.sources.folders import list_names
 from basinscope.sources.responses import CALL
+from basinscope.sources.scratch import materialize
 from basinscope.sources.service import LiveService
 from basinscope.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
+CALLS_PER_PORTION = 5_000
+
 
 def fetch_markets(
-    spark: SparkSession, data_dir: str, service: LiveService, access_key: str, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    service: LiveService,
+    access_key: str,
+    resume: bool = False,
+    calls_per_portion: int = CALLS_PER_PORTION,
 ) -> int:
     """Make each market's two calls, append the responses to the log and return their number.
 
-    With `resume`, only the calls that were never made, failed or were cut off are made.
+    The service is slow, so the calls are made and logged in portions: a stop or a lost executor
+    costs at most one. With `resume`, only the calls that were never made, failed or were cut off
+    are made.
     """
     tables = Tables(spark, data_dir)
-    calls, first_id = market_calls(tables.markets), 1
+    calls, last_id = market_calls(tables.markets), 0
     if list_names(spark, tables.path("api_responses")):
-        first_id += tables.api_responses.agg(F.max("response_id")).first()[0] or 0
+        last_id = tables.api_responses.agg(F.max("response_id")).first()[0] or 0
         if resume:
             calls = calls.join(calls_to_repeat(tables.api_responses, tables.markets), list(CALL), "left_semi")
-    responses = service.answer(calls, access_key).withColumn("response_id", F.col("response_id") + first_id)
-    responses.write.mode("append").parquet(tables.path("api_responses"))
-    return responses.count()
+    calls = materialize(calls, "calls")
+
+    portions, logged = math.ceil(calls.count() / calls_per_portion), 0
+    for portion in range(portions):
+        answered = service.answer(calls.where(F.pmod(F.xxhash64("market_id"), portions) == portion), access_key)
+        responses = answered.withColumn("response_id", F.col("response_id") + last_id + 1)
+        responses.write.mode("append").parquet(tables.path("api_responses"))
+        count, last_id = responses.agg(F.count("*"), F.coalesce(F.max("response_id"), F.lit(last_id))).first()
+        logged += count
+        logger.info("Logged %d responses in portion %d of %d", count, portion + 1, portions)
+    return logged

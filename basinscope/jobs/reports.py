@@ -97,6 +97,16 @@ def read_report(spark: SparkSession, output_dir: str, name: str, metrics: Collec
     return rows.select("market_id", *(column for column in rows.columns if column != "market_id"))
 
 
+def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The refused responses and rejected records of the newest complete run, each with its `reason`."""
+    schema = (
+        "response_id bigint, ordinal bigint, series_id string, period_text string, value_text string, "
+        "reason string, outcome string"
+    )
+    intake = spark.read.schema(schema).parquet(f"{VersionedFolder(spark, output_dir).current()}/{INTAKE}")
+    return intake.where("outcome <> 'accepted'")
+
+
 def _numbered(rows: DataFrame, order: str) -> DataFrame:
     return rows.withColumn(ORDINAL, F.row_number().over(each_market().orderBy(order)) - 1)
 

@@ -8,6 +8,7 @@ force, and the next run simply makes a new attempt. Nothing is renamed, overwrit
 this also holds on object stores. A folder has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from basinscope.sources.folders import create_empty_file, list_names
 
+logger = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """A committed version: its number, the folder with its files and what its writer called it."""
@@ -58,6 +61,7 @@ class VersionedFolder:
         if self.versions() != earlier:
             raise RuntimeError(f"Another run has published in {self.root} meanwhile; this one is not committed")
         create_empty_file(self.spark, f"{self.root}/_commits/{number}.{attempt}.{quote(label, safe='')}")
+        logger.info("Committed version %d (%s) of %s", number, label, self.root)
 
     def _path(self, number: int | str, attempt: str) -> str:
         return f"{self.root}/version={number}/attempt={attempt}"

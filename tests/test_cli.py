@@ -48,3 +48,8 @@ def test_a_dump_is_read_from_text_files(spark, tmp_path, capsys):
     (tmp_path / "dump.jsonl").write_text('{"period": "2020-01"}\n{"period": "20\n')
     assert main(["read-dump", "--input", str(tmp_path / "dump.jsonl"), "--output", str(tmp_path / "out")], spark) == 0
     assert capsys.readouterr().out == "1 lines unreadable\n"
+
+
+def test_a_report_run_says_what_it_set_aside(spark, awkward_dir, tmp_path, caplog):
+    assert main(["report", "--input", awkward_dir, "--output", str(tmp_path), "--metrics", "zscore"], spark) == 0
+    assert "Set aside as no_answer: 1" in caplog.messages

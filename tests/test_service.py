@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 from urllib.error import URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -83,3 +84,20 @@ def test_a_resumed_fetch_repeats_only_what_failed(spark, tmp_path):
     assert fetch_markets(spark, str(tmp_path), fake_service(broken=()), KEY, resume=True) == 1
     assert fetch_markets(spark, str(tmp_path), fake_service(broken=()), KEY, resume=True) == 0
     assert Tables(spark, str(tmp_path)).api_responses.select("response_id").distinct().count() == 7
+
+
+def test_a_stopped_run_keeps_its_finished_portions(spark, tmp_path):
+    add_file(tmp_path, "markets", [market(number) for number in range(12)])
+    service, portions = fake_service(), iter([True, False])
+
+    def answer_once(calls, access_key):
+        if not next(portions):
+            raise InterruptedError
+        return service.answer(calls, access_key)
+
+    with pytest.raises(InterruptedError):
+        fetch_markets(spark, str(tmp_path), SimpleNamespace(answer=answer_once), KEY, calls_per_portion=8)
+    kept = Tables(spark, str(tmp_path)).api_responses.count()
+    assert 0 < kept == 24 - fetch_markets(spark, str(tmp_path), service, KEY, resume=True, calls_per_portion=8) < 24
+    log = Tables(spark, str(tmp_path)).api_responses
+    assert len(set(rows_of(log, "response_id"))) == len(set(rows_of(log, "market_id", "request_kind"))) == 24
