@@ -1,6 +1,6 @@
 """From observations to the monthly values, yearly volumes and growth of each series.
 
-Every analysis starts with `by_month`, the only step that sees all observations. It aggregates by
+Every analysis starts with one aggregation, the only step that sees all observations. It is by
 series and year, with one slot per month. The scanning tasks fold repeats away, so a much-reloaded
 price crowds nothing, and one row per year is shuffled instead of twelve. From there on a series
 has no more rows than the calendar has years.
@@ -8,10 +8,10 @@ has no more rows than the calendar has years.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basinscope.functions.numeric import array_mean, finite_or_null, is_finite, percent_change, split_double
+from basinscope.functions.numeric import finite_or_null, is_finite, percent_change, split_double
 
 # Aggregates for `by_month`, in which {month} limits a function to the slot's month. `value` is null
 # unless finite, and `high` and `low` are its halves, whose sums don't depend on row order.
@@ -25,23 +25,27 @@ def each_series() -> WindowSpec:
     return Window.partitionBy("series_id")
 
 
-def by_month(observations: DataFrame, keys: Sequence[str] = ("series_id",), **aggregates: str) -> DataFrame:
-    """One row per `keys` and `year`, with an array of twelve monthly results for each aggregate."""
+def _by_year(observations: DataFrame, keys: Sequence[str]) -> GroupedData:
     value = finite_or_null(F.col("value")).alias("value")
     high, low = split_double(F.col("value"))
     # Left to the joins, the null checks would differ among the readers of this result, which then
     # could not share one scan.
-    dated = (
+    return (
         observations.select(*keys, F.year("period").alias("year"), F.month("period").alias("month"), value)
         .where("series_id IS NOT NULL AND year IS NOT NULL")
         .withColumns({"high": high, "low": low})
+        .groupBy(*keys, "year")
     )
 
-    def slots(aggregate: str) -> Column:
-        results = (aggregate.format(month=f"FILTER (WHERE month = {month})") for month in range(1, 13))
-        return F.expr(f"array({', '.join(results)})")
 
-    return dated.groupBy(*keys, "year").agg(*(slots(aggregate).alias(name) for name, aggregate in aggregates.items()))
+def _each_month(aggregate: str, separator: str) -> str:
+    return separator.join(aggregate.format(month=f"FILTER (WHERE month = {month})") for month in range(1, 13))
+
+
+def by_month(observations: DataFrame, keys: Sequence[str] = ("series_id",), **aggregates: str) -> DataFrame:
+    """One row per `keys` and `year`, with an array of twelve monthly results for each aggregate."""
+    arrays = (F.expr(f"array({_each_month(aggregate, ', ')})").alias(name) for name, aggregate in aggregates.items())
+    return _by_year(observations, keys).agg(*arrays)
 
 
 def monthly_means(observations: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
@@ -72,8 +76,18 @@ def monthly_values(observations: DataFrame) -> DataFrame:
 
 
 def yearly_volumes(observations: DataFrame) -> DataFrame:
-    """`series_id`, `year` and `vol`, the mean of the monthly means. Partial years count."""
-    return monthly_means(observations).select("series_id", "year", array_mean("months").alias("vol"))
+    """`series_id`, `year` and `vol`, the mean of the monthly means. Partial years count.
+
+    The months' halves are added up apart, which is as accurate as `array_mean` but stays in
+    Spark's generated code.
+    """
+    high, low = (
+        _each_month(f"coalesce(try_divide(sum({half}) {{month}}, count(high) {{month}}), 0)", " + ")
+        for half in ("high", "low")
+    )
+    mean = f"try_divide(({high}) + ({low}), {_each_month('sign(count(high) {month})', ' + ')})"
+    volume = F.expr(f"if(min(value) = max(value), min(value), {mean})")
+    return _by_year(observations.where(is_finite("value")), ["series_id"]).agg(volume.alias("vol"))
 
 
 def histories(years: DataFrame, key: str = "series_id") -> DataFrame:
