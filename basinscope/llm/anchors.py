@@ -26,11 +26,11 @@ HASHED_TOGETHER = 1 << 16
 REGION_WINDOWS = 1 << 15
 
 
-def plan_regions(texts: DataFrame, window_bytes: int, lane_bytes: int) -> DataFrame:
+def plan_regions(texts: DataFrame, window_bytes: int, shard_bytes: int) -> DataFrame:
     """For `texts` (`document`, binary `data`), the `regions` of each document whose windows may have a repeat.
 
     A region is the windows from `start` up to `end`; no window lies in two. Equal windows have the same
-    `family`. A family of more than `lane_bytes` is dealt to several `lanes`.
+    `family`. A family of more than `shard_bytes` is dealt to several `shards`.
     """
     stretches = materialize(texts.mapInArrow(partial(_stretches, window_bytes=window_bytes), STRETCHES), "stretches")
     # An anchor's family is one of the passages that hold it. Neighbouring anchors mostly pick the same one,
@@ -52,11 +52,11 @@ def plan_regions(texts: DataFrame, window_bytes: int, lane_bytes: int) -> DataFr
         "regions",
     )
 
-    lanes = F.ceil(F.sum(F.col("end") - F.col("start") + window_bytes) / lane_bytes)
-    large = regions.groupBy("family").agg(F.count("*").alias("size"), lanes.alias("lanes")).where("lanes > 1")
-    region = F.struct("start", "end", "family", F.coalesce("lanes", F.lit(1)).alias("lanes"))
-    laned = join_groups(regions, large, ["family"], "document", "left")
-    return laned.groupBy("document").agg(F.collect_list(region).alias("regions"))
+    shards = F.ceil(F.sum(F.col("end") - F.col("start") + window_bytes) / shard_bytes)
+    large = regions.groupBy("family").agg(F.count("*").alias("size"), shards.alias("shards")).where("shards > 1")
+    region = F.struct("start", "end", "family", F.coalesce("shards", F.lit(1)).alias("shards"))
+    sized = join_groups(regions, large, ["family"], "document", "left")
+    return sized.groupBy("document").agg(F.collect_list(region).alias("regions"))
 
 
 def _widen(values: np.ndarray, reach: int, wanted: int, combine: Callable) -> np.ndarray:

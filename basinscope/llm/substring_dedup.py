@@ -59,7 +59,7 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int
     corpus = wrap(docs, document=document_key())
     filled = bind(F.col("row"), lambda row: bind(row["text"].cast("binary"), with_bytes))
     regions = corpus.join(planned, "document").select("document", F.inline(filled))
-    lane = F.xxhash64("family", F.pmod(F.xxhash64("document", "start"), "lanes"))
+    lane = F.xxhash64("family", F.pmod(F.xxhash64("document", "start"), "shards"))
     shards = regions.withColumn("lane", lane).repartition("lane").sortWithinPartitions("lane")
     findings = shards.mapInArrow(partial(_search_shards, min_bytes=min_bytes), FINDINGS)
     by_range = findings.repartition("range").sortWithinPartitions("range")
@@ -136,16 +136,16 @@ def _search_shard(regions: pa.RecordBatch, min_bytes: int) -> Iterator[pa.Record
     )
 
     row_of_code = np.unique(codes, return_index=True)[1]
-    lanes, families = regions["lanes"].to_numpy(), regions["family"].to_numpy()
+    shards, families = regions["shards"].to_numpy(), regions["family"].to_numpy()
     exported = order[changes(strings)]
-    exported = exported[lanes[row_of_code][code_at[exported]] > 1]
+    exported = exported[shards[row_of_code][code_at[exported]] > 1]
     if len(exported):
         rows, view = row_of_code[code_at[exported]], text.data
         run = np.empty(len(exported), WINDOW)
         run["digest"] = np.fromiter((xxhash.xxh3_128_digest(view[at : at + min_bytes]) for at in exported), "S16")
         run["id"], run["variant"] = ids[rows], variants[rows]
         run["start"], run["settled"] = exported + shifts[rows], repeated[exported]
-        yield _cut_run(run, families[rows], lanes[rows], found.schema)
+        yield _cut_run(run, families[rows], shards[rows], found.schema)
 
 
 def _spans(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -153,10 +153,10 @@ def _spans(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.n
     return pa.record_batch({"document": document, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
-def _cut_run(run: np.ndarray, families: np.ndarray, lanes: np.ndarray, span_fields: pa.Schema) -> pa.RecordBatch:
-    """Sort a shard's windows by digest and cut each family's into as many ranges as it has lanes."""
+def _cut_run(run: np.ndarray, families: np.ndarray, shards: np.ndarray, span_fields: pa.Schema) -> pa.RecordBatch:
+    """Sort a shard's windows by digest and cut each family's into as many ranges as it has shards."""
     leading = np.ascontiguousarray(run["digest"]).view(">u4")[::4]
-    keys = families ^ (leading * lanes >> 32)
+    keys = families ^ (leading * shards >> 32)
     order = np.lexsort([run["digest"], keys])
     run, keys = run[order], keys[order]
     parts = equal_runs(keys)
