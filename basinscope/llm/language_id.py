@@ -140,14 +140,15 @@ def _features(texts: pa.Array) -> np.ndarray:
 
 
 def _sample(usable: DataFrame, counts: Mapping[str, int], texts_per_side: int) -> DataFrame:
-    """The `features` of about `texts_per_side` distinct texts of each `lang`, numbered by `place`."""
+    """The `features` of up to `texts_per_side` distinct texts of each `lang`, numbered by `place`."""
 
     def packed_features(texts: pa.Array) -> pa.Array:
         return binaries(_features(texts).astype("<f2").ravel(), np.arange(len(texts) + 1) * FEATURES)
 
     count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     lots = usable.withColumn("lot", F.pmod(F.xxhash64("text"), 2**53) / 2**53)
-    drawn = lots.where(F.col("lot") * count < texts_per_side)
+    # A few more than needed are drawn, since the counts are estimates and the lots fall unevenly.
+    drawn = lots.where(F.col("lot") * count < 1.2 * texts_per_side + 20)
     placed = drawn.distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     features = map_texts("text", packed_features, "binary", row_bytes=FEATURES)
     return placed.where(F.col("place") <= texts_per_side).select("lang", "place", features.alias("features"))
