@@ -20,15 +20,16 @@ class KMeansTree(NamedTuple):
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int, seed: int = 0) -> "KMeansTree":
         """Split the sample by k-means again and again, until a node has at most `leaf_rows` or only equal vectors."""
-        chooser, members, children = np.random.default_rng(seed), [np.arange(len(sample))], []
+        chooser, children = np.random.default_rng(seed), []
+        centroids, members = [sample.mean(axis=0)], [np.arange(len(sample))]
         while len(children) < len(members):
             rows = members[len(children)]
-            parts = _split(sample[rows], min(branching, -(-len(rows) // leaf_rows)), chooser)
-            children.append(range(len(members), len(members) + len(parts)))
-            members += [rows[part] for part in parts]
-        centroids = np.array([sample[rows].mean(axis=0) for rows in members])
+            clusters = _split(sample[rows], min(branching, -(-len(rows) // leaf_rows)), chooser)
+            children.append(range(len(members), len(members) + len(clusters)))
+            centroids += [centre for centre, _ in clusters]
+            members += [rows[inside] for _, inside in clusters]
         promise = np.array([np.sqrt(2 * np.log(len(rows)) * sample[rows].var(axis=0).mean()) for rows in members])
-        return cls(centroids, promise, children)
+        return cls(np.array(centroids), promise, children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
@@ -58,13 +59,13 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres * centres).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
-def _split(vectors: np.ndarray, clusters: int, chooser: np.random.Generator) -> list[np.ndarray]:
-    """The masks of up to `clusters` clusters by Lloyd's algorithm, or none if the vectors don't come apart."""
-    if clusters < 2:
+def _split(vectors: np.ndarray, most: int, chooser: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Centres by Lloyd's algorithm, each with the mask of its nearest vectors; none if these don't come apart."""
+    if most < 2:
         return []
-    centres = chooser.permutation(np.unique(vectors, axis=0))[:clusters]
+    centres = chooser.permutation(np.unique(vectors, axis=0))[:most]
     for _ in range(LLOYD_STEPS):
         nearest = _nearest(vectors, centres)
-        parts = [nearest == centre for centre in np.unique(nearest)]
-        centres = np.array([vectors[part].mean(axis=0) for part in parts])
-    return parts if len(parts) > 1 else []
+        clusters = [(centres[number], nearest == number) for number in np.unique(nearest)]
+        centres = np.array([vectors[inside].mean(axis=0) for _, inside in clusters])
+    return clusters if len(clusters) > 1 else []
