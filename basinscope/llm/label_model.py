@@ -52,6 +52,7 @@ def fit_label_model(ballots: DataFrame, rules: int, iterations: int = 200, toler
     votes = np.array([ballot for ballot, _ in counted]).reshape(-1, rules)
     rows, says_good, says_bad = np.array([count for _, count in counted], float), votes == GOOD, votes == BAD
     belief = max(PRIOR_WEIGHT * rows.sum(), MIN_PRIOR_ROWS)
+    believed_good, believed_bad = belief * PRIOR_GOOD_SHARE, belief * (1 - PRIOR_GOOD_SHARE)
 
     model = LabelModel(PRIOR_GOOD_SHARE, np.full(rules, PRIOR_ON_GOOD), np.full(rules, PRIOR_ON_BAD))
     posterior = np.zeros(len(rows))
@@ -61,9 +62,9 @@ def fit_label_model(ballots: DataFrame, rules: int, iterations: int = 200, toler
         if np.allclose(earlier, posterior, rtol=tolerance, atol=0):
             break
         good, bad = rows * posterior, rows * (1 - posterior)
-        on_good = (good @ says_good + belief * PRIOR_ON_GOOD) / (good @ (says_good | says_bad) + belief)
-        on_bad = (bad @ says_bad + belief * PRIOR_ON_BAD) / (bad @ (says_good | says_bad) + belief)
-        good_share = (good.sum() + belief * PRIOR_GOOD_SHARE) / (rows.sum() + belief)
+        on_good = (good @ says_good + believed_good * PRIOR_ON_GOOD) / (good @ (says_good | says_bad) + believed_good)
+        on_bad = (bad @ says_bad + believed_bad * PRIOR_ON_BAD) / (bad @ (says_good | says_bad) + believed_bad)
+        good_share = (good.sum() + believed_good) / (rows.sum() + belief)
         # A rule may prove worthless, but is never read backwards.
         model = LabelModel(good_share, on_good, np.maximum(on_bad, 1 - on_good))
     return model
