@@ -34,6 +34,8 @@ RULES = (
     Rule("word_length", "word_chars BETWEEN 3 * n_words AND 7 * n_words", "word_chars > 10 * n_words"),
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.2 * n_words"),
     Rule("letters", "n_letters > 0.92 * word_chars", "n_letters < 0.8 * word_chars"),
+    Rule("lettered_words", "n_lettered_words > 0.9 * n_words", "n_lettered_words < 0.8 * n_words"),
+    Rule("function_words", "n_short_words > 0.2 * n_words", "n_short_words < 0.08 * n_words"),
     Rule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.4 * n_letters"),
     Rule("shouting", "n_shouts < 0.005 * n_words", "n_shouts > 0.1 * n_words"),
     Rule("repeated_lines", "n_lines >= 5 AND n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),

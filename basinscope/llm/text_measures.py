@@ -9,6 +9,9 @@ from basinscope.llm.expressions import WORD, bind, merge_spans, or_empty, total_
 
 SYMBOLS = "[#*$%&|<>]+"
 SHOUT = r"[!?]{2,}"
+FROM_FIRST_LETTER = r"\p{L}[^\x20\x09-\x0D]*"
+# In most languages the function words are the short ones, so no list of stop words is needed.
+SHORT_WORD = r"(?<!\p{L})\p{L}{1,3}+(?!\p{L})"
 REPEAT_WINDOW = 8
 
 MEASURES = (
@@ -22,6 +25,8 @@ MEASURES = (
     "n_letters",
     "n_capitals",
     "n_shouts",
+    "n_lettered_words",
+    "n_short_words",
 )
 
 
@@ -31,6 +36,7 @@ def with_measures(rows: DataFrame, text: Column) -> DataFrame:
     Words are runs of anything but ASCII white space, and `word_chars` are their code points. `n_lines` are the
     lines with a word, and `n_dup_lines` those of them that equal an earlier one. `n_repeat_words` lie in a
     window of 8 words that the text holds more than once. `n_shouts` are runs like "!!" and "?!".
+    `n_lettered_words` have a letter, and `n_short_words` are runs of one to three letters.
     """
     text, words, lines = or_empty(text), F.col("words"), F.col("lines")
     split = {
@@ -52,6 +58,8 @@ def with_measures(rows: DataFrame, text: Column) -> DataFrame:
         "n_letters": characters_in(r"[\p{L}\p{M}]+"),
         "n_capitals": characters_in(r"\p{Lu}+"),
         "n_shouts": F.regexp_count(text, F.lit(SHOUT)),
+        "n_lettered_words": F.regexp_count(text, F.lit(FROM_FIRST_LETTER)),
+        "n_short_words": F.regexp_count(text, F.lit(SHORT_WORD)),
     }
     return rows.withColumns(split).select(*rows.columns, *(counts[name].cast("long").alias(name) for name in MEASURES))
 
