@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basinscope.llm.blocks import changes, flat_bytes, scramble
 from basinscope.llm.expressions import merge_spans
-from basinscope.llm.frames import KEY_TYPE, join_groups
+from basinscope.llm.frames import KEY_TYPE, join_groups, portion_size
 from basinscope.llm.suffix_array import eight_bytes_at
 from basinscope.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def plan_regions(texts: DataFrame, window_bytes: int, shard_bytes: int) -> DataF
     """For `texts` (`document`, binary `data`), the `regions` of each document whose windows may have a repeat.
 
     A region is the windows from `start` up to `end`; no window lies in two. Equal windows have the same
-    `family`. A family of more than `shard_bytes` is dealt to several `shards`.
+    `family`. A large family is dealt to several `shards` of at most about `shard_bytes`.
     """
     stretches = materialize(texts.mapInArrow(partial(_stretches, window_bytes=window_bytes), STRETCHES), "stretches")
     # An anchor's family is one of the passages that hold it. Neighbouring anchors mostly pick the same one,
@@ -52,7 +52,8 @@ def plan_regions(texts: DataFrame, window_bytes: int, shard_bytes: int) -> DataF
         "regions",
     )
 
-    shards = F.ceil(F.sum(F.col("end") - F.col("start") + window_bytes) / shard_bytes)
+    weight = F.col("end") - F.col("start") + window_bytes
+    shards = F.ceil(F.sum(weight) / portion_size(regions, weight, shard_bytes))
     large = regions.groupBy("family").agg(F.count("*").alias("size"), shards.alias("shards")).where("shards > 1")
     region = F.struct("start", "end", "family", F.coalesce("shards", F.lit(1)).alias("shards"))
     sized = join_groups(regions, large, ["family"], "document", "left")

@@ -42,3 +42,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], member: str,
     lanes = F.least(F.ceil(F.col("size") / ROWS_PER_LANE), F.lit(4 * shuffle_partitions(rows.sparkSession)))
     census = groups.where(F.col("size") > ROWS_PER_LANE).select(*on, F.explode(F.sequence(F.lit(1), lanes)))
     return spread_join(rows, groups, on, member, how, census, rows_per_lane=1)
+
+
+def portion_size(rows: DataFrame, weight: Column, most: int) -> int:
+    """How much `weight` a unit of work may hold: `most`, or down to a 32nd of it so that each task gets a few."""
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    return min(max(total // (4 * shuffle_partitions(rows.sparkSession)), most // 32, 1), most)
