@@ -5,8 +5,12 @@
 2. A shuffle on the band hashes finds the buckets that hold different sets. No pairs are formed.
 3. Each set *resides* in one cell of bounded size, with most of its bucket mates, and *visits* the lower
    cells that hold the others. So any two sets of a bucket meet exactly once.
-4. A cell compares its residents with each other and with the visitors that stream past, on their full
-   n-gram sets. It reports counts of links, and just enough links to connect what is connected.
+4. A cell compares its residents with each other and with its visitors, on their full n-gram sets. Many
+   visitors come in several *shifts*, each a unit of work of its own. A shift reports counts of links, and
+   just enough links to connect what is connected.
+
+So a crowd of near copies is spread over the cluster and gives few rows, but counting each member's links
+exactly takes work that grows with the square of the crowd's distinct texts.
 """
 
 from collections.abc import Iterator
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.llm.blocks import blocks_of, map_texts, offsets_of
-from basinscope.llm.frames import KEY_TYPE, NO_ID, document_key, join_groups, one_row_each, unwrap, wrap
+from basinscope.llm.frames import KEY_TYPE, NO_ID, document_key, join_groups, one_row_each, portion_size, unwrap, wrap
 from basinscope.llm.minhash import Banding, SetIndex, ngram_sets
 from basinscope.operators.graphs import connected_groups
 from basinscope.sources.scratch import materialize
@@ -34,6 +38,8 @@ SET = ["digest", "check"]
 VERIFIED = f"document {KEY_TYPE}, links bigint, partner {KEY_TYPE}"
 # A short text takes at least this much of a cell, which bounds the number of residents.
 MIN_RESIDENT_BYTES = 1024
+# A set's roles in a shift. Residents meet each other in their cell's first shift, and only host in the others.
+RESIDES, HOSTS, VISITS = range(3)
 
 
 def jaccard_join(
@@ -84,11 +90,14 @@ def _classify(docs: DataFrame, threshold: float, words_per_gram: int, banding: B
     copies = signed.where(F.size("bands") > 0).groupBy(SET)
     sets = materialize(copies.agg(F.min("document").alias("document"), F.count("*").alias("size")), "sets")
 
-    travellers = keyed.join(sets.join(_itineraries(signed, cell_bytes), "digest"), "document")
+    homed = materialize(_homes(signed), "homes")
+    portion = portion_size(homed, F.col("weight"), cell_bytes)
+    itineraries = _in_shifts(materialize(_stays(homed, portion), "stays"), portion)
+    travellers = keyed.join(sets.join(itineraries, "digest"), "document")
     stops = travellers.select("document", "size", F.make_valid_utf8("text").alias("text"), F.inline("stops"))
-    cells = stops.repartition("cell").sortWithinPartitions("cell", "visits", "document")
+    shifts = stops.repartition("shift").sortWithinPartitions("shift", "role", "document")
     verify = partial(_verify, threshold=threshold, words_per_gram=words_per_gram)
-    verified = materialize(cells.mapInArrow(verify, VERIFIED), "verified")
+    verified = materialize(shifts.mapInArrow(verify, VERIFIED), "verified")
 
     ends = [F.greatest("document", "partner").alias("high"), F.least("document", "partner").alias("low")]
     firsts = connected_groups(verified.where("document <> partner").select(ends)).toDF("document", "first")
@@ -102,8 +111,8 @@ def _classify(docs: DataFrame, threshold: float, words_per_gram: int, banding: B
     )
 
 
-def _itineraries(signed: DataFrame, cell_bytes: int) -> DataFrame:
-    """For each `digest` that shares a bucket, its `stops`: the `cell` where it resides and those that it `visits`."""
+def _homes(signed: DataFrame) -> DataFrame:
+    """For each `digest` that shares a bucket: those `bands`, its `weight`, and its lowest bucket mate as its `home`."""
     members = signed.select("digest", "document", "weight", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(
         F.count("*").alias("size"), F.min("digest").alias("lowest"), F.max("digest").alias("highest")
@@ -111,24 +120,38 @@ def _itineraries(signed: DataFrame, cell_bytes: int) -> DataFrame:
     buckets = materialize(buckets.where("lowest < highest").drop("highest"), "buckets")
 
     # Near copies nearly always agree on their lowest bucket mate, which makes it a good home.
-    homed = join_groups(members, buckets, ["band"], "document").groupBy("digest").agg(
+    return join_groups(members, buckets, ["band"], "document").groupBy("digest").agg(
         F.min("lowest").alias("home"), F.collect_set("band").alias("bands"), F.max("weight").alias("weight")
     )
-    homed = materialize(homed, "homes")
-    needed = F.ceil(F.sum("weight") / cell_bytes)
+
+
+def _stays(homed: DataFrame, portion: int) -> DataFrame:
+    """A row for each `digest` and `cell`: its own, and each one that it `visits`."""
+    needed = F.ceil(F.sum("weight") / portion)
     large = homed.groupBy("home").agg(F.count("*").alias("size"), needed.alias("cells")).where("cells > 1")
-    cell = F.xxhash64("home", F.pmod("digest", F.coalesce("cells", F.lit(1))))
-    placed = join_groups(homed, large, ["home"], "digest", "left").select("digest", cell.alias("cell"), "bands")
-    placed = materialize(placed, "cells")
+    own = F.xxhash64("home", F.pmod("digest", F.coalesce("cells", F.lit(1)))).alias("own")
+    placed = join_groups(homed, large, ["home"], "digest", "left").select("digest", "weight", own, "bands")
+    settled = materialize(placed, "cells").select("digest", "weight", "own", F.explode("bands").alias("band"))
 
-    settled = placed.select("digest", "cell", F.explode("bands").alias("band"))
-    spread = settled.groupBy("band").agg(F.count("*").alias("size"), F.collect_set("cell").alias("cells"))
-    lower = F.filter("cells", lambda other: other < F.col("cell"))
+    spread = settled.groupBy("band").agg(F.count("*").alias("size"), F.collect_set("own").alias("cells"))
     met = join_groups(settled, spread.where(F.size("cells") > 1), ["band"], "digest", "left")
-    trips = met.groupBy("digest", "cell").agg(F.flatten(F.collect_list(lower)).alias("lower"))
-    cells = F.array_union(F.array("cell"), "lower")
-    stops = F.transform(cells, lambda stop: F.struct(stop.alias("cell"), (stop != F.col("cell")).alias("visits")))
-    return trips.select("digest", stops.alias("stops"))
+    lower = F.flatten(F.collect_list(F.filter("cells", lambda cell: cell < F.col("own"))))
+    trips = met.groupBy("digest", "weight", "own").agg(lower.alias("lower"))
+    stays = trips.withColumn("cell", F.explode(F.array_union(F.array("own"), "lower")))
+    return stays.selectExpr("digest", "weight", "cell", "cell <> own AS visits")
+
+
+def _in_shifts(stays: DataFrame, portion: int) -> DataFrame:
+    """Each `digest` with its `stops` (`shift`, `role`). A visitor joins one of a cell's shifts, a resident all."""
+    needed = F.ceil(F.sum(F.when(F.col("visits"), F.col("weight"))) / portion)
+    busy = stays.groupBy("cell").agg(F.count("*").alias("size"), needed.alias("shifts")).where("shifts > 1")
+    shifts, visits = F.coalesce("shifts", F.lit(1)), F.col("visits")
+    drawn = F.array(F.pmod(F.xxhash64("digest"), shifts))
+    numbers = F.when(visits, drawn).otherwise(F.sequence(F.lit(0), shifts - 1))
+    role = F.when(visits, VISITS).when(F.col("number") == 0, RESIDES).otherwise(HOSTS)
+    stop = F.struct(F.xxhash64("cell", "number").alias("shift"), role.alias("role"))
+    rostered = join_groups(stays, busy, ["cell"], "digest", "left").withColumn("number", F.explode(numbers))
+    return rostered.groupBy("digest").agg(F.collect_list(stop).alias("stops"))
 
 
 def _sign(texts: pa.Array, words_per_gram: int, banding: Banding) -> pa.Array:
@@ -146,10 +169,12 @@ class Cell:
         self.documents = [resident["document"] for resident in residents]
         self.copies = np.array([resident["size"] for resident in residents])
         self.index, self.threshold = SetIndex([resident["set"] for resident in residents]), threshold
-        # A resident will find itself, so its own copies are taken off beforehand.
-        self.links, self.groups = -self.copies, np.arange(len(residents))
-        for resident in residents:
-            self.meet(resident)
+        self.links, self.groups = np.zeros_like(self.copies), np.arange(len(residents))
+        if residents[0]["role"] == RESIDES:
+            for resident in residents:
+                self.meet(resident)
+            # Each has found itself too.
+            self.links -= self.copies
 
     def meet(self, guest: dict) -> list[dict]:
         """Credit a set's links to the residents and join the groups that it connects. Returns its own report."""
@@ -178,9 +203,9 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float, words_per_gram:
 
     def reports() -> Iterator[dict]:
         # A row that the input repeats arrives as often, but its `size` counts the repeats already.
-        distinct = (next(rows) for _, rows in groupby(arrivals(), itemgetter("cell", "document")))
-        for _, rows in groupby(distinct, itemgetter("cell")):
-            by_role = groupby(rows, itemgetter("visits"))
+        distinct = (next(rows) for _, rows in groupby(arrivals(), itemgetter("shift", "document")))
+        for _, rows in groupby(distinct, itemgetter("shift")):
+            by_role = groupby(rows, itemgetter("role"))
             _, residents = next(by_role)
             cell = Cell(list(residents), threshold)
             for _, visitors in by_role:
