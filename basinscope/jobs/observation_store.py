@@ -1,7 +1,7 @@
 """A stored table with one current value per series and month, so that analyses need no refetch."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ class ObservationStore:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def values(self) -> StoredTable:
         """Per series and month, the accepted record that was fetched last."""
         schema = (
@@ -31,7 +31,7 @@ class ObservationStore:
         )
         return StoredTable(self.spark, f"{self.path}/values", schema, _KEY, partition_by=["year"])
 
-    @property
+    @cached_property
     def rejected(self) -> StoredTable:
         """The records that couldn't be used, with their text and the `reason`."""
         schema = "record_id bigint, series_id string, period_text string, value_text string, reason string"

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import takewhile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ class OutlookHistory:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         """The stored rows. A withdrawn month stays, without a value, to fend off older releases."""
         schema = "series_id string, period date, value double, loaded_on date, release_date date, update_id bigint"
@@ -36,9 +39,9 @@ class OutlookHistory:
 
     def start_from(self, observations: DataFrame) -> None:
         """Fill a new table with each month's last loaded value. A table that exists is left alone."""
-        if self.table.labels():
+        if self.table.last_label():
             return
-        # The files come out ordered by year, so a merge skips all but the years its releases cover.
+        # The files are ordered by period, so a merge skips all but the years its releases cover.
         starting = last_loaded_values(observations).selectExpr(
             "*", "date(loaded_at) AS loaded_on", "date(NULL) AS release_date", "bigint(NULL) AS update_id"
         )
@@ -66,16 +69,16 @@ class FigureArchive:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         """The figures, ordered by release. A `resent` one only repeated a value under a later number."""
         schema = "series_id string, period date, release_date date, update_id bigint, value double, resent boolean"
         return StoredTable(self.spark, self.path, schema, FIGURE_KEY, sort_by=["release_date"])
 
     def add(self, updates: DataFrame, batch: str) -> None:
-        """Merge a named batch of the feed, unless it is in already. Stale figures aren't written."""
-        merged = self.table.labels()
-        if batch in merged:
+        """Merge a named batch of the feed, unless it was the last one merged. Stale figures aren't written."""
+        merged = self.table.last_label()
+        if batch == merged:
             return
         figures, resent = release_figures(updates), F.lit(False)
         if merged:
@@ -90,14 +93,14 @@ class FigureArchive:
 
     def catch_up(self, target: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
         """For each batch that `target` lacks, derive its rows afresh for just the months that changed."""
-        done = set(target.labels())
-        for batch in (label for label in self.table.labels() if label not in done):
+        done = target.last_label()
+        for batch in reversed(list(takewhile(lambda label: label != done, self.table.labels()))):
             figures = self.news(batch)
             months = figures.select(SERIES_MONTH).distinct()
             if done:
                 figures = within_span(self.table.look_up(months), figures, "period")
             target.merge(derive(figures), batch, delete=months)
-            done.add(batch)
+            done = batch
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ class RevisionHistory:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         """The versions; those of one series and month are replaced together."""
         schema = "series_id string, period date, version_no int, value double, valid_from date, valid_to date"
@@ -119,5 +122,5 @@ class RevisionHistory:
     def merge(self, updates: DataFrame) -> None:
         """Merge further releases, and finish whatever a stopped merge has left undone."""
         archive = FigureArchive(self.spark, f"{self.path}/figures")
-        archive.add(updates, f"merge-{len(archive.table.labels())}")
+        archive.add(updates, f"merge-{uuid4().hex}")
         archive.catch_up(self.table, figure_versions)

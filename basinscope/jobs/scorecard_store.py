@@ -2,76 +2,68 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinscope.functions.numeric import array_mean, is_finite
-from basinscope.operators.series import by_month, with_growth
+from basinscope.functions.numeric import array_mean
+from basinscope.operators.series import MONTH_TOTALS, monthly_totals, with_growth
 from basinscope.operators.swings import with_scores
-from basinscope.sources.stored_table import StoredTable
+from basinscope.sources.arrivals import LEDGER, arrivals
+from basinscope.sources.scratch import materialize
+from basinscope.sources.stored_table import StoredTable, bucketed_table
+from basinscope.sources.tables import Tables
 
-# Monthly sums and counts. They are stored with each year, since they can be added to and means can't.
-_TOTALS = {
-    "high": "coalesce(sum(high) {month}, 0)",
-    "low": "coalesce(sum(low) {month}, 0)",
-    "counts": "count(*) {month}",
-}
-
-
-def _moment(timestamp: str) -> Column:
-    return F.lit(timestamp).cast("timestamp_ntz")
+# What a refresh needs of a stored year.
+_CARRIED = "flag boolean, high array<double>, low array<double>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
 class ScorecardStore:
     """Yearly volume, growth and threshold flag of every series.
 
-    Each refresh is labelled with the load time up to which it counted. That label and the new rows
-    are committed together, so no observation is counted twice, whatever is repeated or stopped.
+    Each refresh writes a ledger of the files that it has counted, and commits its rows under the
+    ledger's name. So every observation is counted exactly once, whatever its load time, and whatever
+    is repeated or stopped.
     """
 
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         """The stored years; those of one series are replaced together."""
-        schema = (
-            "series_id string, year int, vol double, growth double, flag boolean, flag_change string, "
-            "refresh string, high array<double>, low array<double>, counts array<bigint>"
-        )
-        return StoredTable(self.spark, self.path, schema, ["series_id"])
-
-    def covered_until(self) -> str | None:
-        """The load time, inclusive, up to which observations are counted; None for a new table."""
-        return max(self.table.labels(), default=None)
+        scores = "series_id string, year int, vol double, growth double, flag_change string, refresh string"
+        return bucketed_table(self.spark, self.path, f"{scores}, {_CARRIED}", ["series_id"])
 
-    def refresh(self, observations: DataFrame, loaded_before: datetime | None = None) -> None:
-        """Count the observations loaded since the last refresh, up to `loaded_before` or else all.
+    def refresh(self, tables: Tables, loaded_before: datetime | None = None) -> None:
+        """Count the observations that have arrived since the last refresh, up to `loaded_before` or else all.
 
         One new month moves a series' mean swing, and with it the flags of earlier years. So each
-        series with new rows is scored again as a whole, and the others aren't touched.
+        series with new rows is scored again as a whole, and the others aren't touched. The first
+        count is the baseline, in which no flag has changed.
         """
-        if loaded_before is None:
-            last_load = observations.agg(F.max("loaded_at")).first()[0] or datetime.min
-        else:
-            last_load = loaded_before - datetime.resolution
-        since, until = self.covered_until(), last_load.isoformat(timespec="microseconds")
-        if since and until <= since:
+        last, label = self.table.last_label(), uuid4().hex
+        ledger = self.spark.read.schema(LEDGER).parquet(f"{self.path}/ledgers/{last}") if last else None
+        if not (news := arrivals(tables, "observations", ledger, loaded_before)):
             return
-        arrived = observations.where(is_finite("value") & (F.col("loaded_at") <= _moment(until)))
-        if since:
-            arrived = arrived.where(F.col("loaded_at") > _moment(since))
-
+        news.ledger.write.parquet(f"{self.path}/ledgers/{label}")
+        arrived = monthly_totals(news.rows)
+        if news.afresh:
+            baseline = _rescored(arrived.withColumn("before", F.lit(None).cast(f"struct<{_CARRIED}>")))
+            self.table.replace(baseline.withColumns({"flag_change": F.lit("same"), "refresh": F.lit(label)}), label)
+            return
+        arrived = materialize(arrived, "arrived")
         stored = self.table.look_up(arrived.select("series_id"))
-        before = stored.select("series_id", "year", F.struct("flag", *_TOTALS).alias("before"))
-        years = by_month(arrived, **_TOTALS).join(before, ["series_id", "year"], "full")
-        self.table.merge(_rescored(years).withColumn("refresh", F.lit(until)), until)
+        before = stored.select("series_id", "year", F.struct("flag", *MONTH_TOTALS).alias("before"))
+        years = arrived.join(before, ["series_id", "year"], "full")
+        self.table.merge(_rescored(years).withColumn("refresh", F.lit(label)), label)
 
     def read(self) -> DataFrame:
         """The scorecard, with what the last refresh did to each flag: new, raised, cleared or same."""
-        change = F.when(F.col("refresh") == self.covered_until(), F.col("flag_change")).otherwise("same")
+        change = F.when(F.col("refresh") == self.table.last_label(), F.col("flag_change")).otherwise("same")
         return self.table.read().select("series_id", "year", "vol", "growth", "flag", change.alias("flag_change"))
 
 
@@ -86,9 +78,9 @@ def _rescored(years: DataFrame) -> DataFrame:
         return F.try_divide(F.col("high")[month], count) + F.try_divide(F.col("low")[month], count)
 
     volumes = (
-        years.withColumns({name: added(name) for name in _TOTALS})
+        years.withColumns({name: added(name) for name in MONTH_TOTALS})
         .withColumn("months", F.transform("counts", mean))
-        .select("series_id", "year", *_TOTALS, array_mean("months").alias("vol"), F.col("before.flag").alias("was"))
+        .select("series_id", "year", *MONTH_TOTALS, array_mean("months").alias("vol"), F.expr("before.flag AS was"))
     )
     was, flag = F.col("was"), F.col("flag")
     change = F.when(was.isNull(), "new").when(was == flag, "same").when(flag, "raised").otherwise("cleared")

@@ -32,7 +32,6 @@ def last_loaded_values(observations: DataFrame) -> DataFrame:
     """Per series and month, the finite `value` that was loaded last, or the largest of that load.
 
     `latest_rows` would sort and shuffle every observation; this moves one row per load and year.
-    Each partition of the result is ordered by year.
     """
     loads = by_month(observations.where(is_finite("value")), ["series_id", "loaded_at"], largest="max(value) {month}")
 
@@ -43,4 +42,4 @@ def last_loaded_values(observations: DataFrame) -> DataFrame:
     years = loads.groupBy("series_id", "year").agg(
         each_month("max_by(largest[{}], loaded_at)").alias("value"), each_month("max(loaded_at)").alias("loaded_at")
     )
-    return unfold_months(years.sortWithinPartitions("year"), "value", "loaded_at").where("value IS NOT NULL")
+    return unfold_months(years, "value", "loaded_at").where("value IS NOT NULL")

@@ -8,7 +8,7 @@ has no more rows than the calendar has years.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basinscope.functions.numeric import finite_or_null, is_finite, percent_change, split_double
@@ -18,6 +18,12 @@ from basinscope.functions.numeric import finite_or_null, is_finite, percent_chan
 MONTH_MEAN = "try_divide(sum(high) {month}, count(high) {month}) + try_divide(sum(low) {month}, count(high) {month})"
 MONTH_SUM = "if(count(*) {month} > 0, coalesce(sum(high) {month} + sum(low) {month}, 0), NULL)"
 MONTH_ROWS = "count(*) {month}"
+# Sums and counts of finite values, which can be added to others where means can't.
+MONTH_TOTALS = {
+    "high": "coalesce(sum(high) {month}, 0)",
+    "low": "coalesce(sum(low) {month}, 0)",
+    "counts": "count(high) {month}",
+}
 
 
 def each_series() -> WindowSpec:
@@ -53,6 +59,26 @@ def monthly_means(observations: DataFrame, keys: Sequence[str] = ("series_id",))
     return by_month(observations.where(is_finite("value")), keys, months=MONTH_MEAN)
 
 
+def monthly_totals(observations: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """Per `keys` and `year` with a finite observation, the arrays of `MONTH_TOTALS`."""
+    return by_month(observations.where(is_finite("value")), keys, **MONTH_TOTALS)
+
+
+def pooled_means(factor: str = "1", among: str = "true") -> Column:
+    """Aggregate: twelve monthly means from the rows of `monthly_totals` that are `among`, each times its `factor`."""
+
+    def mean(half: str, slot: int) -> str:
+        only = f"FILTER (WHERE {among})"
+        return f"try_divide(sum({half}[{slot}] * {factor}) {only}, sum(counts[{slot}]) {only})"
+
+    return F.array(*(F.expr(f"{mean('high', slot)} + {mean('low', slot)}") for slot in range(12)))
+
+
+def months_with(condition: str) -> Column:
+    """Aggregate: for each month, whether a row of `monthly_totals` that meets the condition has a value in it."""
+    return F.array(*(F.expr(f"bool_or(({condition}) AND counts[{slot}] > 0)") for slot in range(12)))
+
+
 def unfold_months(years: DataFrame, *arrays: str) -> DataFrame:
     """Twelve rows for each row of `years`, with their `period` and that month's element of `arrays`."""
     others = [name for name in years.columns if name not in (*arrays, "year")]

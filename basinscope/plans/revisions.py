@@ -23,9 +23,9 @@ def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard stored before 2026, refreshed with the later loads, and the flags that changed."""
-    observations, store = Tables(spark, data_dir).observations, ScorecardStore(spark, scratch_path(spark, "scorecard"))
-    store.refresh(observations, loaded_before=FIRST_SCORECARD_UNTIL)
-    store.refresh(observations)
+    tables, store = Tables(spark, data_dir), ScorecardStore(spark, scratch_path(spark, "scorecard"))
+    store.refresh(tables, loaded_before=FIRST_SCORECARD_UNTIL)
+    store.refresh(tables)
     return store.read()
 
 

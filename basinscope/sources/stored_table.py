@@ -5,10 +5,11 @@ newest version that mentions a key holds all of that key's rows. So a merge writ
 changes, however large the table is, and takes effect in one step or not at all.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +17,17 @@ from basinscope.sources.versions import Version, VersionedFolder
 
 # A look-up of up to this many keys broadcasts them, some tens of megabytes at most.
 MAX_BROADCAST_KEYS = 200_000
-_SNAPSHOT, _CHANGES, _FOLDED_CHANGES = "snapshot-", "changes-", "folded-"
+# The kinds of version. Folded changes also name the number of the snapshot that they follow.
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table in which `key` names the rows that are replaced together.
 
-    `partition_by` gives a folder per value, at the price of a shuffle. `sort_by` only orders each
-    file that a merge or compaction writes, so that readers skip by Parquet's statistics.
+    `partition_by` gives a folder per value, at the price of a shuffle. So do `buckets`, by the hash of
+    the key's first column, and a look-up reads only those that it touches; their number must never
+    change. `sort_by` orders each file, so that readers skip by Parquet's statistics.
     """
 
     spark: SparkSession
@@ -33,6 +36,7 @@ class StoredTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    buckets: int = 1
     compact_after: int = 16
 
     def read(self) -> DataFrame:
@@ -40,28 +44,34 @@ class StoredTable:
         return self._combine(self._live_versions(), self._scan)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, a table with some or all of the key columns.
+        """The current rows that match `keys`, a table with some key columns; with buckets, the first among them.
 
         The keys are counted, and broadcast to the scans if they are few. So merging a small batch
         doesn't shuffle the table.
         """
         live, wanted = self._live_versions(), keys.distinct()
-        if live and wanted.count() <= MAX_BROADCAST_KEYS:
+        counts = dict(wanted.groupBy(self._bucket).count().collect()) if live else {}
+        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
-        return self._combine(live, lambda versions: self._scan(versions).join(wanted, keys.columns, "left_semi"))
+        touched = F.col("bucket").isin(list(counts)) if self.buckets > 1 else F.lit(True)
+        return self._combine(live, lambda some: self._scan(some).where(touched).join(wanted, keys.columns, "left_semi"))
 
-    def labels(self) -> list[str]:
-        """The labels of all committed writes, oldest first, by which a job tells what is done."""
-        return [_label(version) for version in self._folder.versions() if _label(version)]
+    def labels(self) -> Iterator[str]:
+        """The labels of the committed writes, newest first, by which a job tells what is done."""
+        return filter(None, map(_label, self._folder.newest_first()))
+
+    def last_label(self) -> str | None:
+        """The label of the newest write; None for a new table."""
+        return next(self.labels(), None)
 
     def rows_of(self, label: str) -> DataFrame:
         """The rows that the newest write with this label put in."""
-        written = [version for version in self._folder.versions() if _label(version) == label]
-        return self._scan([written[-1]]).where("NOT deleted").select(self._columns)
+        written = next(version for version in self._folder.newest_first() if _label(version) == label)
+        return self._scan([written]).where("NOT deleted").select(self._columns)
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        """Make `rows`, in the order that they have, the whole table."""
-        self._write(self._marked(rows), _SNAPSHOT + label)
+        """Make `rows` the whole table."""
+        self._write(self._marked(rows), _SNAPSHOT, label)
 
     def merge(self, rows: DataFrame, label: str, delete: DataFrame | None = None) -> None:
         """Drop the stored rows of the keys in `rows` or `delete`, and put `rows` in."""
@@ -73,25 +83,24 @@ class StoredTable:
 
     def apply_changes(self, changes: DataFrame, label: str) -> None:
         """Like `merge`, for rows whose column `deleted` says whether to put them in."""
-        changes, live = self._sorted(changes.select(*self._columns, "deleted")), self._live_versions()
+        live = self._live_versions()
         if not live:
-            self._write(changes.where("NOT deleted"), _SNAPSHOT + label)
+            self._write(changes.where("NOT deleted"), _SNAPSHOT, label)
             return
         if len(live) > self.compact_after:
             self._tidy(live)
-        self._write(changes, _CHANGES + label)
+        self._write(changes, _CHANGES, label)
 
     def compact(self) -> None:
         """Fold the batches of changes into a new snapshot, which makes reading a plain scan again."""
-        self.replace(self._sorted(self.read()), label="")
+        self.replace(self.read(), label="")
 
     def superseded_paths(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention job to remove."""
-        versions = self._folder.versions()
-        live = set(_still_read(versions))
-        return [version.path for version in versions if version not in live]
+        live = self._live_versions()
+        return [version.path for version in self._folder.newest_first() if version not in live]
 
-    @property
+    @cached_property
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
@@ -99,8 +108,22 @@ class StoredTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def _bucket(self) -> Column:
+        bucket = F.pmod(F.xxhash64(self.key[0]), self.buckets) if self.buckets > 1 else F.lit(0)
+        return bucket.cast("int").alias("bucket")
+
     def _live_versions(self) -> list[Version]:
-        return _still_read(self._folder.versions())
+        """The snapshot and the batches that are laid over it, oldest first."""
+        live = []
+        for version in self._folder.newest_first():
+            live.insert(0, version)
+            kind = version.label.partition("-")[0]
+            if kind.startswith(_FOLDED):
+                live.insert(0, self._folder.version(int(kind.removeprefix(_FOLDED))))
+            if kind != _CHANGES:
+                break
+        return live
 
     def _combine(self, live: list[Version], scan: Callable[[list[Version]], DataFrame]) -> DataFrame:
         """Lay the batches of changes over the snapshot that they follow."""
@@ -124,36 +147,32 @@ class StoredTable:
         if 2 * changes.count() >= snapshot.count():
             self.compact()
         else:
-            self._write(self._sorted(self._newest(changes).select(*self._columns, "deleted")), _FOLDED_CHANGES)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+            self._write(self._newest(changes), f"{_FOLDED}{live[0].number}", label="")
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(False).alias("deleted"))
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int, attempt string")
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int, attempt string, bucket int")
         return reader.option("basePath", self.path).parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        rows, folders = rows.select(*self._columns, "deleted"), list(self.partition_by)
+        if self.buckets > 1:
+            rows, folders = rows.select("*", self._bucket), [*folders, "bucket"]
+        if folders:
             # Rebalancing merges small partitions and splits large ones over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        with self._folder.publish(label) as path:
-            rows.write.parquet(path, partitionBy=list(self.partition_by))
+            rows = rows.hint("rebalance", *folders)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+        with self._folder.publish(f"{kind}-{label}") as path:
+            rows.write.parquet(path, partitionBy=folders)
 
 
-def _label(version: Version) -> str:
-    return version.label.partition("-")[2]
-
-
-def _since_last(versions: list[Version], kind: str) -> list[Version]:
-    """The versions from the last one of a kind on; all of them if there is none."""
-    last = max((index for index, version in enumerate(versions) if version.label.startswith(kind)), default=0)
-    return versions[last:]
+def bucketed_table(spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int = 32) -> StoredTable:
+    """A table for small look-ups: cut into buckets, with each file in the order of the key."""
+    return StoredTable(spark, path, schema, key, sort_by=key, buckets=buckets)
 
 
-def _still_read(versions: list[Version]) -> list[Version]:
-    current = _since_last(versions, _SNAPSHOT)
-    return current[:1] + _since_last(current[1:], _FOLDED_CHANGES)
+def _label(version: Version) -> str:
+    return version.label.partition("-")[2]

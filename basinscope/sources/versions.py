@@ -1,17 +1,20 @@
 """All-or-nothing output: each run writes a new version of a folder, then commits it.
 
     ROOT/version=7/attempt=1f0c9a2b/...    what a run wrote
-    ROOT/_commits/7.1f0c9a2b.LABEL         an empty file, created last
+    ROOT/_commits/7/1f0c9a2b.LABEL         an empty file, created last
 
 Readers see committed versions only. A run that stops half-way leaves the previous version in
 force, and the next run simply makes a new attempt. Nothing is renamed, overwritten or deleted, so
 this also holds on object stores. A folder has one writer at a time.
+
+Versions are numbered without gaps and never change. So they are looked up by number, and the
+history is never listed, however long it grows.
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -31,37 +34,49 @@ class Version(NamedTuple):
     label: str
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """An output folder whose content is replaced or extended in single steps."""
 
-    spark: SparkSession
-    root: str
-
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        markers = (name.split(".", 2) for name in list_names(self.spark, f"{self.root}/_commits"))
-        return sorted(
-            Version(int(number), self._path(number, attempt), unquote(label)) for number, attempt, label in markers
-        )
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._seen: dict[int, Version] = {}
+        self._newest = 0
+
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it is committed."""
+        if number not in self._seen and (markers := list_names(self.spark, f"{self.root}/_commits/{number}")):
+            attempt, _, label = min(markers).partition(".")
+            self._seen[number] = Version(number, self._path(number, attempt), unquote(label))
+        return self._seen.get(number)
+
+    def newest_number(self) -> int:
+        """The number of the newest version, or 0. It is searched for in doubling steps from the last one known."""
+        step = 1
+        while self.version(self._newest + step):
+            self._newest, step = self._newest + step, 2 * step
+        undecided = range(self._newest + 1, self._newest + step)
+        self._newest += bisect_left(undecided, True, key=lambda number: self.version(number) is None)
+        return self._newest
+
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions, each looked up only when it is reached."""
+        return map(self.version, range(self.newest_number(), 0, -1))
 
     def current(self) -> str:
         """The path of the newest committed version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return versions[-1].path
+        if newest := next(self.newest_first(), None):
+            return newest.path
+        raise FileNotFoundError(f"Nothing has been published in {self.root}")
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[str]:
         """Give a fresh path to write to, and commit it if the block ends without an error."""
-        earlier = self.versions()
-        number, attempt = earlier[-1].number + 1 if earlier else 1, uuid4().hex[:12]
+        number, attempt = self.newest_number() + 1, uuid4().hex[:12]
         yield self._path(number, attempt)
-        if self.versions() != earlier:
+        if self.version(number):
             raise RuntimeError(f"Another run has published in {self.root} meanwhile; this one is not committed")
-        create_empty_file(self.spark, f"{self.root}/_commits/{number}.{attempt}.{quote(label, safe='')}")
+        create_empty_file(self.spark, f"{self.root}/_commits/{number}/{attempt}.{quote(label, safe='')}")
         logger.info("Committed version %d (%s) of %s", number, label, self.root)
 
-    def _path(self, number: int | str, attempt: str) -> str:
+    def _path(self, number: int, attempt: str) -> str:
         return f"{self.root}/version={number}/attempt={attempt}"

@@ -11,13 +11,13 @@ from basinscope.operators.panel import assign_curves, per_curve, pivot_curves
 from basinscope.operators.scorecard import add_shares
 from basinscope.operators.series import with_growth, yearly_volumes
 from basinscope.operators.swings import z_outliers
-from basinscope.sources.stored_table import StoredTable
+from basinscope.sources.stored_table import StoredTable, bucketed_table
 from basinscope.streaming.runner import LiveTable, maintain
 
 
 def _volume_table(observations: DataFrame, folder: str) -> StoredTable:
     schema = "series_id string, year int, vol double"
-    return StoredTable(observations.sparkSession, f"{folder}/volumes", schema, ["series_id", "year"])
+    return bucketed_table(observations.sparkSession, f"{folder}/volumes", schema, ["series_id", "year"])
 
 
 def _record(volumes: StoredTable, changed: DataFrame, batch: str) -> DataFrame:
@@ -35,7 +35,7 @@ def track_yearly_shares(
         "market_id bigint, year int, a_vol double, b_vol double, total_vol double, "
         "a_pct double, b_pct double, combined_pct double"
     )
-    shares = StoredTable(observations.sparkSession, f"{folder}/shares", schema, key)
+    shares = bucketed_table(observations.sparkSession, f"{folder}/shares", schema, key)
     volumes = _volume_table(observations, folder)
 
     def apply(changed: DataFrame, batch: str) -> None:
@@ -52,7 +52,7 @@ def track_yearly_shares(
 def track_outlier_years(observations: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each series' outlier years, withdrawing those that new data makes ordinary."""
     schema = "series_id string, year int, growth double, z double"
-    outliers = StoredTable(observations.sparkSession, f"{folder}/outliers", schema, ["series_id"])
+    outliers = bucketed_table(observations.sparkSession, f"{folder}/outliers", schema, ["series_id"])
     volumes = _volume_table(observations, folder)
 
     def apply(changed: DataFrame, batch: str) -> None:

@@ -67,7 +67,7 @@ def match_prices(
     def apply(arrived: DataFrame, batch: str) -> None:
         archive.add(arrived, batch)
         affected = quoted = news = archive.news(batch)
-        if matches.labels():
+        if matches.last_label():
             repriced = archive.table.look_up(prices.rows_in(news).select(_QUOTE))
             affected = news.unionByName(within_span(repriced, news, "release_date")).distinct()
             quoted = within_span(archive.table.look_up(prices.codes.toDF("series_id")), news, "release_date")

@@ -63,14 +63,14 @@ def maintain(
 ) -> LiveTable:
     """Call `apply` with each micro-batch's new or changed rows and a label to merge into `table` by.
 
-    A batch that is replayed after a stop is skipped if the table has its label already.
+    Only the last batch can be replayed after a stop. It is skipped if it was the table's last write.
     """
-    if table.labels() and not list_names(stream.sparkSession, f"{folder}/{_CHECKPOINT}"):
+    if table.last_label() and not list_names(stream.sparkSession, f"{folder}/{_CHECKPOINT}"):
         raise RuntimeError(f"{folder} has lost its checkpoint, so new batches would pass for old; use a new folder")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        if label in table.labels():
+        if label == table.last_label():
             # The batch must still be computed, or the stream's own state would miss it.
             rows.write.format("noop").mode("append").save()
         else:

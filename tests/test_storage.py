@@ -1,13 +1,14 @@
 """Versioned folders, stored tables and the shared scratch folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from basinscope.sources import stored_table
+from basinscope.sources import stored_table, versions
 from basinscope.sources.scratch import freeze, materialize, shared_folder
-from basinscope.sources.stored_table import StoredTable
+from basinscope.sources.stored_table import StoredTable, bucketed_table
 from basinscope.sources.versions import VersionedFolder
 from tests.helpers import plan_text, rows_of
 
@@ -27,7 +28,7 @@ def test_only_a_finished_run_becomes_current(spark, tmp_path):
         pass
     with pytest.raises(InterruptedError), folder.publish():
         raise InterruptedError
-    assert folder.versions() == [(1, first, "12:00 / first.run")]
+    assert list(folder.newest_first()) == [(1, first, "12:00 / first.run")]
     for _ in range(10):
         with folder.publish() as last:
             pass
@@ -38,12 +39,12 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another run"), folder.publish("slower"), folder.publish("faster"):
         pass
-    assert [version.label for version in folder.versions()] == ["faster"]
+    assert [version.label for version in folder.newest_first()] == ["faster"]
 
 
-@pytest.mark.parametrize("partition_by", [(), ("code",)])
-def test_a_merge_replaces_and_deletes_whole_keys(spark, tmp_path, partition_by):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], partition_by)
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["code"]}, {"buckets": 3}])
+def test_a_merge_replaces_and_deletes_whole_keys(spark, tmp_path, layout):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], **layout)
     assert rows_of(stored.read()) == []
     stored.merge(rows(spark, a=[1, 2], b=[3], c=[4]), "first")
     before = stored.read()
@@ -61,7 +62,7 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, stop_before
     stop_before_commit(str(tmp_path))
     with pytest.raises(InterruptedError):
         stored.merge(rows(spark, a=[2], lost=[0]), "second")
-    assert (rows_of(stored.read()), stored.labels()) == ([("a", 1)], ["first"])
+    assert (rows_of(stored.read()), list(stored.labels())) == ([("a", 1)], ["first"])
     stored.merge(rows(spark, a=[3]), "second")
     assert rows_of(stored.read()) == [("a", 3)]
 
@@ -71,7 +72,7 @@ def test_compaction_keeps_rows_and_labels_and_frees_old_files(spark, tmp_path):
     for number, code in enumerate("abcab"):
         stored.merge(rows(spark, **{code: [number]}), str(number))
     assert rows_of(stored.read()) == [("a", 3), ("b", 4), ("c", 2)]
-    assert stored.labels() == list("01234")
+    assert list(stored.labels()) == list("43210")
     superseded = stored.superseded_paths()
     assert len(superseded) == 3 and all(Path(path).exists() for path in superseded)
     assert not any(path in file for path in superseded for file in stored.read().inputFiles())
@@ -118,4 +119,31 @@ def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_
         stored.merge(rows(spark, **{code: [number]}), str(number))
     assert rows_of(stored.read().where("code <> 'many'")) == [("a", 1), ("b", 4), ("c", 3)]
     assert snapshot < set(stored.read().inputFiles())
-    assert (stored.labels(), len(stored.superseded_paths())) == (["first", *"01234"], 6)
+    assert (list(stored.labels()), len(stored.superseded_paths())) == ([*"43210", "first"], 6)
+
+
+def test_a_merge_does_not_list_a_long_history(spark, tmp_path, monkeypatch):
+    for number in range(1, 4321):
+        (tmp_path / "_commits" / str(number)).mkdir(parents=True)
+        (tmp_path / "_commits" / str(number) / f"0.changes-batch-{number}").touch()
+    listed, list_names = [], versions.list_names
+    monkeypatch.setattr(versions, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], compact_after=2)
+    assert stored.last_label() == "batch-4320" and len(listed) < 30
+    stored.replace(rows(spark, many=range(30)), "start")
+    for number in range(4):
+        listed.clear()
+        stored.merge(rows(spark, a=[number]), str(number))
+        assert len(listed) < 10 and all(int(Path(path).name) > 4320 for path in listed)
+    assert rows_of(StoredTable(spark, str(tmp_path), SCHEMA, ["code"]).read().where("code = 'a'")) == [("a", 3)]
+
+
+def test_a_small_look_up_reads_only_its_buckets(spark, tmp_path):
+    stored = bucketed_table(spark, str(tmp_path), SCHEMA, ["code"])
+    stored.merge(spark.range(500).selectExpr("concat('c', id) AS code", "int(id) AS amount"), "first")
+    stored.merge(rows(spark, c7=[-7], c8=[-8]), "second")
+    found = stored.look_up(rows(spark, c7=[0]).select("code"))
+    assert len(list(tmp_path.glob("version=1/*/bucket=*"))) == 32
+    assert len(re.findall(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan_text(found))) == 3
+    assert rows_of(found) == [("c7", -7)]

@@ -9,9 +9,10 @@ from basinscope.jobs.observation_store import ObservationStore
 from basinscope.jobs.release_store import OutlookHistory, RevisionHistory
 from basinscope.jobs.scorecard_store import ScorecardStore
 from basinscope.operators.cleaning import type_records
-from basinscope.plans import intake_sql, revisions_sql
+from basinscope.plans import intake_sql, revisions, revisions_sql
+from basinscope.sources import arrivals
 from basinscope.sources.tables import Tables
-from tests.helpers import assert_matches_sql, monthly, plan_text, rows_of, table, update, yearly
+from tests.helpers import add_file, assert_matches_sql, monthly, plan_text, rows_of, table, update, yearly
 
 
 @pytest.fixture
@@ -91,20 +92,56 @@ def test_a_late_release_splits_a_version(spark, tmp_path):
 def test_a_refresh_repeated_and_after_a_stop(spark, tables, tmp_path, stop_before_commit):
     store = ScorecardStore(spark, str(tmp_path))
     for until in (datetime(2025, 6, 1), datetime(2026, 1, 1), datetime(2025, 6, 1)):
-        store.refresh(tables.observations, until)
+        store.refresh(tables, until)
     stop_before_commit(str(tmp_path))
     with pytest.raises(InterruptedError):
-        store.refresh(tables.observations)
+        store.refresh(tables)
     for _ in range(2):
-        store.refresh(tables.observations)
+        store.refresh(tables)
         assert_matches_sql(store.read(), tables.folder, revisions_sql.SCORECARD_REFRESH)
 
 
-def test_a_refresh_needs_and_scores_only_what_is_new(spark, tmp_path):
-    store = ScorecardStore(spark, str(tmp_path))
-    store.refresh(table(spark, "observations", yearly("A", 2020, [8, 8, 10]) + yearly("B", 2020, [1, 2])))
-    store.refresh(table(spark, "observations", yearly("A", 2023, [40], loaded_at=datetime(2026, 2, 1))))
-    assert rows_of(store.table.rows_of(store.covered_until()).select("series_id").distinct()) == [("A",)]
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Let a file of observations arrive, refresh the scorecard and return it."""
+
+    def refreshed(rows):
+        add_file(tmp_path, "observations", rows)
+        store = ScorecardStore(spark, str(tmp_path / "scorecard"))
+        store.refresh(Tables(spark, str(tmp_path)))
+        return store
+
+    return refreshed
+
+
+@pytest.mark.parametrize("few_files", [0, 10])
+def test_rows_that_land_late_with_an_equal_or_earlier_load_time_count_once(arrive, monkeypatch, few_files):
+    monkeypatch.setattr(arrivals, "MAX_NAMED_FILES", few_files)
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_FILES", few_files)
+    arrive(yearly("A", 2020, [10]))
+    arrive(yearly("A", 2021, [15]))
+    store = arrive(yearly("A", 2021, [25, 30], loaded_at=datetime(2024, 12, 1)))
+    assert rows_of(store.read(), "year", "vol", "growth") == [(2020, 10, None), (2021, 20, 100), (2022, 30, 50)]
+
+
+def test_without_later_loads_no_flag_has_changed(spark, tmp_path):
+    add_file(tmp_path, "observations", yearly("A", 2020, [8, 8, 10]))
+    assert rows_of(revisions.scorecard_refresh(spark, str(tmp_path)), "flag_change") == [("same",)] * 3
+
+
+def test_a_rewritten_history_is_counted_afresh(arrive, tmp_path):
+    arrive(yearly("A", 2020, [10]) + yearly("B", 2020, [1]))
+    next(tmp_path.glob("observations.parquet/*")).unlink()
+    assert rows_of(arrive(yearly("A", 2020, [20])).read(), "series_id", "vol") == [("A", 20)]
+
+
+def test_a_refresh_needs_and_scores_only_what_is_new(arrive, tmp_path):
+    arrive(yearly("A", 2020, [8, 8, 10]) + yearly("B", 2020, [1, 2]))
+    # The counted file is made unreadable for the test.
+    counted = next(tmp_path.glob("observations.parquet/*"))
+    counted.write_bytes(bytes(counted.stat().st_size))
+    store = arrive(yearly("A", 2023, [40], loaded_at=datetime(2026, 2, 1)))
+    assert rows_of(store.table.rows_of(store.table.last_label()).select("series_id").distinct()) == [("A",)]
     assert rows_of(store.read().where("flag_change <> 'same'"), "series_id", "year", "flag", "flag_change") == [
         ("A", 2022, False, "cleared"),
         ("A", 2023, True, "new"),
