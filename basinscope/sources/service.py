@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
-from urllib.parse import quote_plus, urlencode, urlsplit
+from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ KEY_PARAMETER = "api_key"
 THROTTLED_STATUS = 429
 FIRST_SERVER_ERROR = 500
 HIDDEN_KEY = "***"
+# A shorter key could occur inside a code or a number by chance, and is hidden only where it stands alone.
+DISTINCTIVE_KEY_LENGTH = 8
 
 Reply = tuple[int | None, str | None]
 
@@ -117,8 +119,21 @@ class LiveService:
         except (OSError, HTTPException, ValueError):
             # Such errors may quote the URL, and the key with it. They are logged as "no answer".
             return None, None
-        if body and access_key:
-            # The service echoes the request, key included, and bodies end up in the log.
-            spellings = "|".join(map(re.escape, (access_key, quote_plus(access_key))))
-            body = re.sub(rf"(?<![\w.-])(?:{spellings})(?![\w-])", HIDDEN_KEY, body)
-        return status, body
+        # The service echoes the request, key included, and bodies end up in the log.
+        return status, hide_key(body, access_key) if body and access_key else body
+
+
+def hide_key(text: str, access_key: str) -> str:
+    """The text without the key, whether its characters are plain or escaped for a URL, JSON or HTML, even twice."""
+
+    def spellings(character: str) -> str:
+        percent = "".join(f"%(?:25)*{byte:02x}" for byte in character.encode())
+        escaped = rf"{percent}|\\+(?:u|x)0*{ord(character):x}|&#0*{ord(character)};|&#x0*{ord(character):x};"
+        marks = "" if character.isalnum() else rf"|\\+{re.escape(character)}|&\w+;|\+|%2[Bb]"
+        return f"(?:(?i:{escaped}){marks}|{re.escape(character)})"
+
+    pattern = "".join(map(spellings, access_key))
+    if len(access_key) < DISTINCTIVE_KEY_LENGTH:
+        after_escape = r"(?<=%\w\w)|(?<=%25\w\w)|(?<=\\u\w{4})|(?<=\\x\w\w)|(?<=\\\w)"
+        pattern = rf"(?:(?<![\w.-])|{after_escape}){pattern}(?![\w-]|\.\d)"
+    return re.sub(pattern, HIDDEN_KEY, text)
