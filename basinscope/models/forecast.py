@@ -2,7 +2,7 @@
 
 From the end of an *origin* year, the model predicts the relative change from the last value to each
 later month. It weighs how far that value lies from the recent level, the last two years' growth
-and the series' own seasonal pattern. The weights come from earlier origins, whose outcome is known.
+and the series' own seasonal pattern. The weights come from all earlier origins, whose outcome is known.
 """
 
 from datetime import date
@@ -19,8 +19,8 @@ from basinscope.sources.scratch import materialize
 MAX_HORIZON = 24
 # A series is forecast, or learned from, if it has this many values in its last three years.
 MIN_RECENT_MONTHS = 24
-# Of the years that are read, the last few serve as origins and all shape the seasonal pattern.
-YEARS_READ, TRAINING_ORIGINS = 18, 8
+# Every earlier year is learned from, but its weight halves with every so many years of age.
+HALF_LIFE_YEARS = 6
 # Relative changes are cut off at these sizes, so that outages and unit errors don't rule the fit.
 MONTH_LIMIT, LEVEL_LIMIT, OUTCOME_LIMIT = 0.1, 0.3, 0.2
 # Shrinks the weights towards carrying the last value forward, which matters when cases are few.
@@ -91,7 +91,7 @@ def _origins(year_ends: DataFrame, last_origin: int) -> DataFrame:
         for name, (value, base) in _SIGNALS.items()
     ]
     return (
-        year_ends.where(F.col("year").between(last_origin - TRAINING_ORIGINS, last_origin))
+        year_ends.where(F.col("year") <= last_origin)
         .where(F.col("recent_months") >= MIN_RECENT_MONTHS)
         .withColumn("yearly_climb", F.expr(" + ".join(_STEPS)))
         .withColumn("season", F.expr(f"array({season})"))
@@ -110,14 +110,15 @@ def _cases(origins: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _learn_weights(training: DataFrame) -> list[float]:
+def _learn_weights(training: DataFrame, last_origin: int) -> list[float]:
     """Ridge regression from one pass over the cases, which leaves only a few dozen sums to solve."""
     names = [*(f"x{index}" for index in range(len(_TERMS))), "outcome"]
     rows, columns = np.triu_indices(len(names))
     outcomes = training.withColumn("outcome", _change(F.col("actual"), F.col("last"), OUTCOME_LIMIT))
-    sums = outcomes.selectExpr([f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(rows, columns)]).first()
+    weighted = outcomes.withColumn("w", F.pow(0.5, (last_origin - F.year("period")) / HALF_LIFE_YEARS))
+    sums = weighted.selectExpr([f"coalesce(sum(w * {names[i]} * {names[j]}), 0)" for i, j in zip(rows, columns)])
     products = np.zeros((len(names), len(names)))
-    products[rows, columns] = products[columns, rows] = list(sums)
+    products[rows, columns] = products[columns, rows] = list(sums.first())
     return np.linalg.solve(products[:-1, :-1] + RIDGE * np.eye(len(_TERMS)), products[:-1, -1]).tolist()
 
 
@@ -130,11 +131,11 @@ def forecast_production(observations: DataFrame, catalog: DataFrame, first_year:
     if not 0 < horizon <= MAX_HORIZON:
         raise ValueError(f"The horizon must be between 1 and {MAX_HORIZON} months")
     last_origin = first_year - 1
-    recent = observations.where(F.col("period") >= date(first_year - YEARS_READ, 1, 1))
-    origins = materialize(_origins(_year_ends(recent, catalog, last_origin), last_origin), "origins")
+    origins = materialize(_origins(_year_ends(observations, catalog, last_origin), last_origin), "origins")
 
     earlier = _cases(origins.where((F.col("year") < last_origin) & (F.col("last") > 0)), horizon)
-    weights = _learn_weights(earlier.where((F.col("period") < date(first_year, 1, 1)) & F.isnotnull("actual")))
+    known = earlier.where((F.col("period") < date(first_year, 1, 1)) & F.isnotnull("actual"))
+    weights = _learn_weights(known, last_origin)
     change = sum(F.col(f"x{index}") * weight for index, weight in enumerate(weights))
     forecast = F.greatest(F.col("last"), F.lit(0.0)) * F.exp(change)
     wanted = _cases(origins.where(F.col("year") == last_origin), horizon)
