@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinscope.functions import columns, formatting, parsing
 from basinscope.jobs import reports
 from basinscope.jobs.exports import OBSERVATION_HEADER
-from basinscope.operators import panel, price_lags, scorecard, series, swings, trend
+from basinscope.operators import panel, price_lags, scorecard, trend
 from basinscope.operators.cleaning import clean_records
 from basinscope.operators.panel import CURVES, per_curve
 from basinscope.operators.ranking import with_ordinal
@@ -118,13 +118,13 @@ def combined_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly volume and its growth in percent."""
-    return series.yearly_growth(Tables(spark, data_dir).observations)
+    """Each market's yearly volumes and their growth in percent, unrounded; null after a curve's gap year."""
+    return scorecard.add_growth(yearly_mean(spark, data_dir))
 
 
 def abs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's yearly growth rates and their sizes, the swings."""
-    return scorecard.add_swings(scorecard.add_growth(yearly_mean(spark, data_dir))).drop(*per_curve("vol"))
+    return scorecard.add_swings(yoy_growth(spark, data_dir)).drop(*per_curve("vol"))
 
 
 def mean_abs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +140,13 @@ def std_abs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_threshold_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly growth, flagged where its swing is above 1.5 times the mean swing."""
-    return swings.with_scores(yoy_growth(spark, data_dir)).drop("z")
+    """Each market's yearly growth rates, flagged where a swing is above 1.5 times the curve's mean swing."""
+    return scorecard.add_scores(yoy_growth(spark, data_dir)).drop(*per_curve("z"))
 
 
 def abs_growth_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly growth with the z-score of its swing."""
-    return swings.with_scores(yoy_growth(spark, data_dir)).drop("flag")
+    """Each market's yearly growth rates with the z-scores of their swings."""
+    return scorecard.add_scores(yoy_growth(spark, data_dir)).drop(*per_curve("flag"))
 
 
 def join_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +171,19 @@ def select_float_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly growth as text with one decimal and a percent sign."""
-    return yoy_growth(spark, data_dir).withColumn("growth", formatting.format_percent(F.col("growth")))
+    """Each market's yearly growth rates as text with one decimal and a percent sign."""
+    texts = {name: formatting.format_percent(F.col(name)) for name in per_curve("growth")}
+    return yoy_growth(spark, data_dir).withColumns(texts)
 
 
 def format_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly threshold flag as the text True or as empty text."""
-    return mean_threshold_flag(spark, data_dir).withColumn("flag", formatting.format_flag(F.col("flag")))
+    """Each market's yearly threshold flags as the text True or as empty text."""
+    texts = {name: formatting.format_flag(F.col(name)) for name in per_curve("flag")}
+    return mean_threshold_flag(spark, data_dir).withColumns(texts)
 
 
 def format_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly volume and growth as two-decimal text, empty where missing."""
+    """Each market's yearly volumes and growth rates as two-decimal text, empty where missing."""
     return columns.map_floats(yoy_growth(spark, data_dir), formatting.format_fixed)
 
 

@@ -5,6 +5,7 @@ from basinscope.plans.reports_sql import FETCHED_STEPS
 from basinscope.plans.scorecards_sql import PIVOT_MONTHLY_SUM
 from basinscope.plans.shared_sql import (
     each_curve,
+    flag,
     mean,
     overlap_shares_of,
     pearson,
@@ -12,6 +13,7 @@ from basinscope.plans.shared_sql import (
     rounded,
     statement,
     with_shares_and_growth,
+    zscore,
 )
 
 PARSE_PERIOD = statement("SELECT record_id, period_text AS text, period FROM typed_records")
@@ -72,7 +74,9 @@ SHARE_OF_TOTAL = statement(f"SELECT market_id, year, {each_curve('@_vol')}, a_pc
 
 COMBINED_SHARE = statement(f"SELECT market_id, year, {each_curve('@_vol')}, combined_pct FROM {_MEASURED}")
 
-YOY_GROWTH = statement("SELECT * FROM grown")
+_GROWN = f"(SELECT * EXCLUDE (a_pct, b_pct, combined_pct) FROM {_MEASURED})"
+
+YOY_GROWTH = statement(f"SELECT * FROM {_GROWN}")
 
 ABS_GROWTH = statement(
     f"SELECT market_id, year, {each_curve('@_growth')}, {each_curve('abs(@_growth) AS @_abs')} FROM {_MEASURED}"
@@ -86,9 +90,11 @@ STD_ABS_GROWTH = statement(
     f"SELECT market_id, {each_curve('stddev_samp(abs(@_growth)) AS @_std')} FROM {_MEASURED} GROUP BY ALL"
 )
 
-MEAN_THRESHOLD_FLAG = statement("SELECT * EXCLUDE (z) FROM scored")
+_FLAGGED = f"(SELECT *, {each_curve(flag('@_growth', 'market_id') + ' AS @_flag')} FROM {_GROWN})"
+
+MEAN_THRESHOLD_FLAG = statement(f"SELECT * FROM {_FLAGGED}")
 
-ABS_GROWTH_ZSCORE = statement("SELECT * EXCLUDE (flag) FROM scored")
+ABS_GROWTH_ZSCORE = statement(f"SELECT *, {each_curve(zscore('@_growth', 'market_id') + ' AS @_z')} FROM {_GROWN}")
 
 JOIN_PREDICTOR = statement("SELECT * FROM price_panel")
 
@@ -103,14 +109,14 @@ PEARSON_CORR = statement(
 
 SELECT_FLOAT_COLUMNS = statement("SELECT * EXCLUDE (year) FROM price_panel")
 
-FORMAT_PERCENT = statement(f"SELECT * REPLACE (printf('%.1f%%', {rounded('growth', 1)}) AS growth) FROM grown")
+FORMAT_PERCENT = statement(f"""
+    SELECT * REPLACE ({each_curve(f"printf('%.1f%%', {rounded('@_growth', 1)}) AS @_growth")}) FROM {_GROWN}""")
+
+FORMAT_FLAG = statement(f"""SELECT * REPLACE ({each_curve("if(@_flag, 'True', '') AS @_flag")}) FROM {_FLAGGED}""")
 
-FORMAT_FLAG = statement("SELECT series_id, year, vol, growth, if(flag, 'True', '') AS flag FROM scored")
+_FIXED = (each_curve(f"coalesce(printf('%.2f', {rounded(name, 2)}), '') AS {name}") for name in ("@_vol", "@_growth"))
 
-FORMAT_FIXED = statement(f"""
-    SELECT series_id, year, printf('%.2f', {rounded("vol", 2)}) AS vol,
-        coalesce(printf('%.2f', {rounded("growth", 2)}), '') AS growth
-    FROM grown""")
+FORMAT_FIXED = statement(f"SELECT * REPLACE ({', '.join(_FIXED)}) FROM {_GROWN}")
 
 REPORT_PIPELINE = statement(
     f"""

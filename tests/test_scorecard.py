@@ -5,9 +5,11 @@ from xml.etree import ElementTree
 
 import pytest
 
+from basinscope.functions.columns import round_floats
 from basinscope.operators import panel, scorecard, trend
+from basinscope.plans import scorecards, steps
 from basinscope.sources.tables import Tables
-from tests.helpers import NAN, listed, market, month, monthly, rows_of, table, yearly
+from tests.helpers import NAN, listed, market, month, monthly, rows_of, table, write_tables, yearly
 
 RAGGED = [
     *yearly("A", 2020, [10, 20, 25]),
@@ -101,3 +103,15 @@ def test_the_chart_draws_every_point_and_breaks_at_gaps(spark):
         ("All <oil> & 5%s", "M70,50h0L520,275L970,50"),
     ]
     assert {"2021-01", "2023-01", "0.000", "10.00"} <= set(chart.itertext())
+
+
+def test_the_growth_step_gives_nothing_after_a_year_that_only_other_curves_have(spark, tmp_path):
+    rows = yearly("A", 2020, [10, None, 15, None, 30]) + yearly("T", 2020, [100, 100, 100, None, 100])
+    found = steps.yoy_growth(spark, write_tables(tmp_path, {"observations": rows, "markets": [market()]}))
+    assert rows_of(found, "year", "a_growth") == [(2020, None), (2021, None), (2022, None), (2024, 100)]
+
+
+@pytest.mark.parametrize("step", [steps.yoy_growth, steps.mean_threshold_flag, steps.abs_growth_zscore])
+def test_a_step_agrees_with_the_published_scorecard(spark, folders, step):
+    rounded = round_floats(step(spark, folders["sample"]), 2)
+    assert rows_of(rounded) == rows_of(scorecards.yearly_scorecard(spark, folders["sample"]), *rounded.columns)
