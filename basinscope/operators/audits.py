@@ -135,8 +135,10 @@ def coverage_estimates(observations: DataFrame) -> DataFrame:
             *(F.hll_sketch_agg(item, SKETCH_SIZE_LOG2).alias(name) for name, item in counted.items()),
         )
     )
+    nothing_yet = observations.sparkSession.sql("SELECT 'all' AS span, 0L AS row_count")
     return (
         sketches.withColumn("span", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
+        .unionByName(nothing_yet, allowMissingColumns=True)
         .groupBy("span")
         .agg(F.sum("row_count").alias("row_count"), *(estimate(name).alias(name) for name in counted))
     )

@@ -1,22 +1,33 @@
 """What yearly means hide about each catalogued series: outages, seasons and the amount produced."""
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinscope.functions.history import first_day, value_at
-from basinscope.functions.in_task import History, map_series
 from basinscope.functions.numeric import percent_change
-from basinscope.operators.series import each_series, histories, series_years, unfold_history, unfold_months
-
-# The weights of a twelve-month moving average that is centred on a month.
-_CENTRED_YEAR = np.array([0.5, *[1.0] * 11, 0.5]) / 12
-
-
-def _catalogued_years(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    return series_years(observations).join(catalog.select("series_id"), "series_id")
+from basinscope.functions.units import conversion_factor, plain_unit
+from basinscope.operators.series import (
+    each_series,
+    histories,
+    monthly_totals,
+    pooled_means,
+    series_years,
+    unfold_history,
+    unfold_months,
+)
+
+
+def _years_in_own_unit(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each catalogued series' monthly means in the catalogue's `unit`. Values that can't be converted stay."""
+    factor = F.coalesce(conversion_factor(plain_unit("found"), plain_unit("unit")), F.lit(1.0))
+    return (
+        monthly_totals(observations.withColumnRenamed("unit", "found"), ["series_id", "found"])
+        .repartition("series_id")
+        .join(catalog.select("series_id", "unit"), "series_id")
+        .withColumn("factor", factor)
+        .groupBy("series_id", "year", "unit")
+        .agg(pooled_means("factor").alias("months"))
+    )
 
 
 def outages(
@@ -25,14 +36,14 @@ def outages(
     """Each month that lies more than `drop_percent` below the positive `level` of the month before.
 
     `months_down` counts from there to the first month with `recovery_percent` of that level again.
-    It is null if the series never gets back.
+    It is null if the series never gets back. Values are first converted to the catalogue's unit.
     """
     values, month, level = F.col("history.values"), F.col("month"), F.col("level")
     from_drop_on = F.slice(values, month - F.col("history.start") + 1, F.size(values))
     is_back = F.transform(from_drop_on, lambda value, later: (later > 0) & (value * 100 >= level * recovery_percent))
     months_down = F.nullifzero(F.array_position(is_back, True)) - 1
     return (
-        unfold_history(histories(_catalogued_years(observations, catalog)))
+        unfold_history(histories(_years_in_own_unit(observations, catalog)))
         .withColumn("level", value_at(F.col("history"), month - 1))
         .withColumn("drop_pct", -percent_change("value", level))
         .where((level > 0) & (F.col("drop_pct") > drop_percent))
@@ -46,28 +57,29 @@ def seasonal_profiles(observations: DataFrame, catalog: DataFrame, min_years: in
     The trend is the centred twelve-month moving average, where that is complete and positive. The
     median over at least `min_years` keeps a single outage from passing for a season.
     """
-
-    def profile(history: History) -> Iterator[tuple]:
-        trend = np.convolve(np.pad(history.values, 6, constant_values=np.nan), _CENTRED_YEAR, "valid")
-        above = (history.values / np.where(trend > 0, trend, np.nan) - 1) * 100
-        # A history holds whole years, and sorting puts each calendar month's gaps last.
-        ranked, slots = np.sort(above.reshape(-1, 12), axis=0), np.arange(12)
-        years = np.count_nonzero(~np.isnan(ranked), axis=0)
-        medians = (ranked[(years - 1) // 2, slots] + ranked[years // 2, slots]) / 2
-        return zip(range(1, 13), years.tolist(), medians.tolist())
-
-    schema = "calendar_month int, years bigint, above_trend_pct double"
-    profiles = map_series(histories(_catalogued_years(observations, catalog)), profile, schema)
-    return profiles.where(F.col("years") >= max(min_years, 1))
+    first, *inner, last = (value_at(F.col("history"), F.col("month") + shift) for shift in range(-6, 7))
+    trend = sum(inner, (first + last) / 2) / 12
+    years = series_years(observations).join(catalog.select("series_id"), "series_id")
+    return (
+        unfold_history(histories(years))
+        .withColumn("above", percent_change("value", F.greatest(trend, F.lit(0.0))))
+        .groupBy("series_id", (F.pmod("month", 12) + 1).alias("calendar_month"))
+        .agg(F.count("above").alias("years"), F.median("above").alias("above_trend_pct"))
+        .where(F.col("years") >= max(min_years, 1))
+    )
 
 
 def cumulative_output(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Daily rates turned into each year's `output` over its reported `days`, and its running total."""
+    """Daily rates turned into each year's `output` over its reported `days`, and its running total.
+
+    Rates are first converted to the catalogue's unit; `unit` is that without its "/day".
+    """
     days = F.dayofmonth(F.last_day("period"))
     return (
-        unfold_months(_catalogued_years(observations, catalog).withColumnRenamed("months", "rate"), "rate")
+        unfold_months(_years_in_own_unit(observations, catalog).withColumnRenamed("months", "rate"), "rate")
         .where("rate IS NOT NULL")
-        .groupBy("series_id", F.year("period").alias("year"))
+        .groupBy("series_id", F.year("period").alias("year"), "unit")
         .agg(F.sum(days).alias("days"), F.sum(F.col("rate") * days).alias("output"))
         .withColumn("output_to_date", F.sum("output").over(each_series().orderBy("year")))
+        .withColumn("unit", F.regexp_replace(plain_unit("unit"), "/d(ay)?$", ""))
     )

@@ -1,17 +1,35 @@
 """What the queries on outages, seasons and output must return, in DuckDB's SQL."""
 
-from basinscope.plans.shared_sql import change, statement
+from basinscope.plans.shared_sql import change, mean, statement
+
+_SCALED_UNIT = "'^((thousand|million|billion) )?(.*)'"
+_SCALES = "MAP {'': 1, 'thousand': 1e3, 'million': 1e6, 'billion': 1e9}"
+_IN_OWN_UNIT = {
+    "with_units": f"""
+        SELECT series_id, period, value, nullif(lower(trim(c.unit, ' ')), '') AS own_unit,
+            regexp_extract(lower(trim(o.unit, ' ')), {_SCALED_UNIT}, ['prefix', 'scale', 'base']) AS found,
+            regexp_extract(own_unit, {_SCALED_UNIT}, ['prefix', 'scale', 'base']) AS wanted
+        FROM observations o JOIN series_catalog c USING (series_id) WHERE isfinite(value)""",
+    "converted": f"""
+        SELECT series_id, period, own_unit, {mean("value * factor")} AS value
+        FROM (
+            SELECT *, if(found.base = wanted.base, {_SCALES}[found.scale] / {_SCALES}[wanted.scale], 1) AS factor
+            FROM with_units
+        )
+        GROUP BY ALL""",
+}
 
 OUTAGE_RECOVERY = statement(
     """
     SELECT d.*, date_diff('month', d.period, min(later.period)) AS months_down
-    FROM drops d LEFT JOIN monthly later
+    FROM drops d LEFT JOIN converted later
         ON later.series_id = d.series_id AND later.period > d.period AND later.value * 100 >= d.level * 90
     GROUP BY d.series_id, d.period, d.level, d.drop_pct""",
+    **_IN_OWN_UNIT,
     drops=f"""
         SELECT m.series_id, m.period, p.value AS level, -{change("m.value", "p.value")} AS drop_pct
-        FROM monthly m JOIN monthly p ON p.series_id = m.series_id AND p.period = m.period - INTERVAL 1 MONTH
-        WHERE level > 0 AND drop_pct > 20 AND m.series_id IN (SELECT series_id FROM series_catalog)""",
+        FROM converted m JOIN converted p ON p.series_id = m.series_id AND p.period = m.period - INTERVAL 1 MONTH
+        WHERE level > 0 AND drop_pct > 20""",
 )
 
 SEASONAL_PROFILE = statement(
@@ -28,10 +46,13 @@ SEASONAL_PROFILE = statement(
         QUALIFY count(*) OVER outer_span = 13""",
 )
 
-CUMULATIVE_OUTPUT = statement("""
+CUMULATIVE_OUTPUT = statement(
+    """
     SELECT *, sum(output) OVER (PARTITION BY series_id ORDER BY year) AS output_to_date
     FROM (
-        SELECT series_id, year(period)::INT AS year, sum(day(last_day(period)))::BIGINT AS days,
-            sum(value * day(last_day(period))) AS output
-        FROM monthly SEMI JOIN series_catalog USING (series_id) GROUP BY ALL
-    )""")
+        SELECT series_id, year(period)::INT AS year, regexp_replace(own_unit, '/d(ay)?$', '') AS unit,
+            sum(day(last_day(period)))::BIGINT AS days, sum(value * day(last_day(period))) AS output
+        FROM converted GROUP BY ALL
+    )""",
+    **_IN_OWN_UNIT,
+)
