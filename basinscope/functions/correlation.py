@@ -63,12 +63,14 @@ def correlate_rows(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def correlate_spans(x: np.ndarray, y: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pair counts and r over the `span` months that end with each month. Later months play no part."""
-    first, ones = np.isnan(x + y).argmin(), np.ones(span)
-    pairs, r, inexact = _one_pass(
-        x - x[first], y - y[first], x[first], y[first], lambda a, b: np.convolve(a * b, ones)[: len(x)]
-    )
-    if inexact.any():
-        padded = (np.concatenate([np.full(span - 1, np.nan), side]) for side in (x, y))
-        r[inexact] = _two_pass(*(sliding_window_view(side, span)[inexact] for side in padded))
+    """Pair counts and r over the `span` months that end with each month of each row. Later months play no part."""
+
+    def spans(rows: np.ndarray, before: float) -> np.ndarray:
+        padding = np.full((*rows.shape[:-1], span - 1), before)
+        return sliding_window_view(np.concatenate([padding, rows], axis=-1), span, axis=-1)
+
+    first = np.isnan(x + y).argmin(axis=-1, keepdims=True)
+    x0, y0 = np.take_along_axis(x, first, -1), np.take_along_axis(y, first, -1)
+    pairs, r, inexact = _one_pass(x - x0, y - y0, x0, y0, lambda a, b: np.einsum("...k->...", spans(a * b, 0.0)))
+    r[inexact] = _two_pass(spans(x, np.nan)[inexact], spans(y, np.nan)[inexact])
     return pairs, r

@@ -43,6 +43,23 @@ def to_histories(column: pa.StructArray) -> list[History]:
     return list(map(History, column.field("start").fill_null(0).to_pylist(), to_arrays(column.field("values"))))
 
 
+def values_at(column: pa.StructArray, rows: np.ndarray, months: np.ndarray) -> np.ndarray:
+    """A matrix with the values that some `rows` of a history column have in their own row of `months`, else NaN."""
+    lists = column.field("values").take(rows)
+    offsets, flat = lists.offsets.to_numpy()[:, None], lists.values.to_numpy(zero_copy_only=False)
+    position = offsets[:-1] + months - column.field("start").to_numpy()[rows, None]
+    return np.append(flat, np.nan)[np.where((position >= offsets[:-1]) & (position < offsets[1:]), position, -1)]
+
+
+def equally_long(column: pa.StructArray, most_values: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a history column into sets of rows of one length. Each comes with the matrix of its month numbers."""
+    lengths, starts = column.field("values").value_lengths().to_numpy(), column.field("start").to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.array_split(alike, min(len(alike) * int(length) // most_values + 1, len(alike))):
+            yield rows, starts[rows, None] + np.arange(length, dtype=np.int32)
+
+
 def map_series(rows: DataFrame, analyse: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call `analyse` on each row's columns after the first, `series_id`, and collect what it yields.
 

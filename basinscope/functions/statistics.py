@@ -13,6 +13,8 @@ LOOSE_Z = 1.5
 STRICT_Z = 2.0
 # A deviation this small relative to the mean is float noise: the values count as equal.
 NOISE = 1e-13
+# Correlations that agree to this many places count as tied.
+TIE_PLACES = 12
 
 
 def exceeds(swing: Column, typical: Column, multiplier: float = THRESHOLD_MULTIPLIER) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from basinscope.functions.correlation import correlate_rows
 from basinscope.functions.in_task import to_histories
+from basinscope.functions.numeric import round_half_even
+from basinscope.functions.statistics import TIE_PLACES, highest
 from basinscope.operators.graphs import connected_groups
 from basinscope.operators.panel import each_market
 from basinscope.operators.series import histories, series_years
@@ -113,11 +115,44 @@ def basin_correlations(
         }
 
     schema = "first_id string, second_id string, market_id bigint, months bigint, r double"
-    members = split_groups(basins(catalog), ["market_id"], "series_id", block_size)
-    blocked = histories(series_years(observations)).join(members, "series_id")
+    blocked = _blocked_basins(observations, catalog, block_size)
     return _map_tiles(blocked, F.expr(_EVERY_BLOCK), min_months, entries, schema)
 
 
+def closest_partners(
+    observations: DataFrame, catalog: DataFrame, min_months: int = 24, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each basin, the other basin of its market whose changes correlate best with its own.
+
+    Ties go to the lowest code. A tile passes on one row per series, so the output grows only with the basins.
+    """
+
+    def best_in(tile: Tile) -> dict:
+        pairs = np.tile(np.flatnonzero(~np.isnan(tile.r)), 2)
+        turned = np.arange(len(pairs)) >= len(pairs) // 2
+        own, other = np.where(turned, [tile.second[pairs], tile.first[pairs]], [tile.first[pairs], tile.second[pairs]])
+        order = np.lexsort([other, -tile.r[pairs].round(TIE_PLACES), own])
+        best = order[np.unique(own[order], return_index=True)[1]]
+        return {
+            "series_id": tile.ids.take(own[best]),
+            "market_id": np.full(len(best), tile.market_id),
+            "partner_id": tile.ids.take(other[best]),
+            "months": tile.months[pairs[best]],
+            "r": tile.r[pairs[best]],
+        }
+
+    schema = "series_id string, market_id bigint, partner_id string, months bigint, r double"
+    blocked = _blocked_basins(observations, catalog, block_size)
+    found = _map_tiles(blocked, F.expr(_EVERY_BLOCK), min_months, best_in, schema)
+    best = highest(round_half_even(F.col("r"), TIE_PLACES), "partner_id", "months", "r")
+    return found.groupBy("series_id", "market_id").agg(*(best[name].alias(name) for name in found.columns[2:]))
+
+
+def _blocked_basins(observations: DataFrame, catalog: DataFrame, block_size: int) -> DataFrame:
+    members = split_groups(basins(catalog), ["market_id"], "series_id", block_size)
+    return histories(series_years(observations)).join(members, "series_id")
+
+
 def _lowest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of `size` places, the lowest place that the links connect it with."""
     lowest = np.arange(size)

@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 
 from basinscope.functions.correlation import correlate_rows, correlate_spans
 from basinscope.functions.history import first_day, value_at
-from basinscope.functions.in_task import History, map_series, to_histories
+from basinscope.functions.in_task import History, equally_long, to_histories, values_at
 from basinscope.functions.numeric import percent_change, percent_of, round_half_even
-from basinscope.functions.statistics import highest
+from basinscope.functions.statistics import TIE_PLACES, highest
 from basinscope.operators.price_joins import market_prices, series_prices
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
 from basinscope.operators.series import each_series, histories, series_years, unfold_history
 from basinscope.operators.skew import spread_join
 
 MIN_PAIRS = 24
-# Correlations that agree to this many places count as tied.
-_TIE_PLACES = 12
 
 
 def _lag_correlations(
@@ -114,7 +112,7 @@ def _produced_months(years: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def best_lags(priced: DataFrame, max_lag: int = 24, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Per series, the delay of up to `max_lag` months with the strongest correlation, either way."""
-    best = highest(round_half_even(F.abs("r"), _TIE_PLACES), "price_lag", "pairs", "r")
+    best = highest(round_half_even(F.abs("r"), TIE_PLACES), "price_lag", "pairs", "r")
     return (
         calendar_lag_correlations(priced, range(1, max_lag + 1), min_pairs)
         .where("r IS NOT NULL")
@@ -137,7 +135,7 @@ def benchmark_correlations(
     priced: DataFrame, lags: Sequence[int] = DEFAULT_LAGS, min_pairs: int = MIN_PAIRS
 ) -> DataFrame:
     """Correlate each series with each of several prices, and mark its `strongest` link."""
-    by_strength = each_series().orderBy(round_half_even(F.abs("r"), _TIE_PLACES).desc(), "price_lag", "price_id")
+    by_strength = each_series().orderBy(round_half_even(F.abs("r"), TIE_PLACES).desc(), "price_lag", "price_id")
     return (
         calendar_lag_correlations(priced, lags, min_pairs)
         .where("r IS NOT NULL")
@@ -148,21 +146,23 @@ def benchmark_correlations(
 def rolling_correlations(priced: DataFrame, span_months: int = 36, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """The correlation with the price over the `span_months` calendar months up to each period.
 
-    A sliding window frame would aggregate all its rows anew for every month; a task convolves.
+    A sliding window frame would aggregate all its rows anew for every month. A task instead takes the
+    series of a batch that are equally long as one matrix.
     """
 
-    def roll(history: History, price: History) -> Iterator[tuple]:
-        months = history.start + np.arange(len(history.values), dtype=np.int32)
-        prices = price.at(months)
-        pairs, r = correlate_spans(history.values, prices, span_months)
-        kept = ~np.isnan(history.values + prices) & (pairs >= min_pairs)
-        yield months[kept], pairs[kept], r[kept]
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, months in equally_long(batch["history"]):
+                values, prices = (values_at(batch[name], rows, months) for name in ("history", "price"))
+                pairs, r = correlate_spans(values, prices, span_months)
+                kept = ~np.isnan(values + prices) & (pairs >= min_pairs)
+                found = {"month": months[kept], "pairs": pairs[kept], "r": pa.array(r[kept], from_pandas=True)}
+                yield pa.record_batch({"series_id": batch["series_id"].take(rows.repeat(kept.sum(axis=1)))} | found)
 
-    schema = "month array<int>, pairs array<bigint>, r array<double>"
     return (
-        map_series(priced.select("series_id", "history", "price"), roll, schema)
-        .select("series_id", F.inline(F.arrays_zip("month", "pairs", "r")))
-        .select("series_id", first_day(F.col("month")).alias("period"), "pairs", F.nanvl("r", F.lit(None)).alias("r"))
+        priced.select("series_id", "history", "price")
+        .mapInArrow(roll, "series_id string, month int, pairs bigint, r double")
+        .select("series_id", first_day(F.col("month")).alias("period"), "pairs", "r")
     )
 
 

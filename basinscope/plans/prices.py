@@ -79,6 +79,12 @@ def basin_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.basin_correlations(tables.observations, tables.series_catalog)
 
 
+def closest_basin_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each basin, the one in its market that it moves with most closely from month to month."""
+    tables = Tables(spark, data_dir)
+    return comovement.closest_partners(tables.observations, tables.series_catalog)
+
+
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of series in each market that move together, directly or through others."""
     tables = Tables(spark, data_dir)

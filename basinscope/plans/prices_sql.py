@@ -123,6 +123,14 @@ BASIN_PAIR_CORRELATION = statement(
     basin_changes="FROM monthly_changes JOIN series_catalog USING (series_id) WHERE kind = 'basin'",
 )
 
+CLOSEST_BASIN_PARTNER = f"""
+    FROM (
+        SELECT unnest([first_id, second_id]) AS series_id, market_id, unnest([second_id, first_id]) AS partner_id,
+            months, r
+        FROM ({BASIN_PAIR_CORRELATION}) WHERE r IS NOT NULL
+    )
+    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY round(r, 12) DESC, partner_id) = 1"""
+
 COMOVEMENT_GROUPS = statement(
     """
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size

@@ -29,10 +29,10 @@ def test_all_rows_at_once(left, right):
 
 
 @EXAMPLES
-@given(arrays(float, (2, 20), elements=CELLS), st.integers(1, 25))
-def test_moving_spans(sides, span):
-    expected = [one_pair(*sides[:, max(0, end - span) : end]) for end in range(1, 21)]
-    np.testing.assert_allclose(np.column_stack(correlate_spans(*sides, span)), expected, atol=1e-9)
+@given(arrays(float, (2, 3, 20), elements=CELLS), st.integers(1, 25))
+def test_moving_spans_of_many_series_at_once(sides, span):
+    expected = [[one_pair(*sides[:, row, max(0, end - span) : end]) for end in range(1, 21)] for row in range(3)]
+    np.testing.assert_allclose(np.dstack(correlate_spans(*sides, span)), expected, atol=1e-9)
 
 
 def test_no_common_months():

@@ -90,6 +90,8 @@ def test_markets_cut_into_many_tiles(spark, folders):
     tables = Tables(spark, folders["sample"])
     pairs = comovement.basin_correlations(tables.observations, tables.series_catalog, block_size=2)
     assert_matches_sql(pairs, tables.folder, prices_sql.BASIN_PAIR_CORRELATION)
+    partners = comovement.closest_partners(tables.observations, tables.series_catalog, block_size=2)
+    assert_matches_sql(partners, tables.folder, prices_sql.CLOSEST_BASIN_PARTNER)
     groups = comovement.comovement_groups(tables.observations, tables.series_catalog, block_size=2)
     assert_matches_sql(groups, tables.folder, prices_sql.COMOVEMENT_GROUPS)
 
