@@ -1,10 +1,10 @@
-"""How much of a yearly swing is owed to the reporting, by a wrong unit or a partial year."""
+"""How much of a yearly swing is owed to the reporting, by a wrong unit, a partial year or a forecast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinscope.functions.numeric import array_mean, is_finite, percent_change, round_half_even
-from basinscope.functions.statistics import THRESHOLD_MULTIPLIER, threshold_flag
+from basinscope.functions.statistics import STRICT_Z, THRESHOLD_MULTIPLIER, beyond, swing_zscore, threshold_flag
 from basinscope.functions.units import conversion_factor, plain_unit
 from basinscope.operators.series import (
     MONTH_ROWS,
@@ -12,6 +12,9 @@ from basinscope.operators.series import (
     by_month,
     each_series,
     monthly_means,
+    monthly_totals,
+    months_with,
+    pooled_means,
     unfold_months,
     with_growth,
 )
@@ -81,3 +84,38 @@ def like_for_like_growth(observations: DataFrame) -> DataFrame:
         F.size(F.array_compact("shared")).cast("bigint").alias("shared_months"),
         percent_change(array_mean("shared"), array_mean("shared_before")).alias("like_for_like"),
     )
+
+
+def projected_outliers(observations: DataFrame, cutoff: float = STRICT_Z) -> DataFrame:
+    """Each series' outlier years, and whether they rest on forecasts: rows loaded before their month began.
+
+    `history_z` is the year's score without any forecast, and `forecast_months` counts those in the two years
+    that its growth compares. The `verdict` is projected if there are any; else it is confirmed if the history
+    alone makes the year an outlier, and forecast_baseline if only forecasts of other years do.
+    """
+    in_order, is_forecast = each_series().orderBy("year"), F.col("period") > F.last_day("loaded_at")
+    earlier_history = F.last("history_vol", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    verdict = F.when(F.col("forecast_months") > 0, "projected").when(beyond("history_z", cutoff), "confirmed")
+    return (
+        monthly_totals(observations.withColumn("forecast", is_forecast), ["series_id", "forecast"])
+        .repartition("series_id")
+        .groupBy("series_id", "year")
+        .agg(
+            pooled_means().alias("months"),
+            pooled_means(among="NOT forecast").alias("history"),
+            F.size(F.array_remove(months_with("forecast"), False)).cast("bigint").alias("forecasts"),
+        )
+        .withColumns({"vol": array_mean("months"), "history_vol": array_mean("history")})
+        .transform(with_growth)
+        .withColumn("history_growth", percent_change("history_vol", earlier_history))
+        .select(
+            "series_id",
+            "year",
+            "growth",
+            swing_zscore("growth", each_series()).alias("z"),
+            swing_zscore("history_growth", each_series()).alias("history_z"),
+            (F.col("forecasts") + F.lag("forecasts").over(in_order)).alias("forecast_months"),
+        )
+        .where(beyond("z", cutoff))
+        .withColumn("verdict", verdict.otherwise("forecast_baseline"))
+    )

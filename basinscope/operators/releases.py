@@ -4,7 +4,7 @@ A release's *figure* for a series and month is its row with the highest update n
 without a finite value, null here, withdraws the month.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basinscope.functions.numeric import finite_or_null, percent_change, steady_mean
@@ -88,16 +88,24 @@ def outlook_vintages(updates: DataFrame, markets: DataFrame) -> DataFrame:
     return add_shares(panel).select("market_id", "as_of", "year", *per_curve("vol"), "combined_pct")
 
 
+def months_ahead() -> Column:
+    """A figure's horizon: the calendar months from its release's month to its period."""
+    return F.months_between(F.trunc("period", "month"), F.trunc("release_date", "month")).cast("int")
+
+
+def reported_value() -> Column:
+    """What the latest release after a figure's month said of that month. It needs the column `horizon`."""
+    reported_on = F.when(F.col("horizon") < 0, F.col("release_date"))
+    return F.max_by("value", reported_on).over(Window.partitionBy(*SERIES_MONTH))
+
+
 def forecast_errors(figures: DataFrame, max_horizon: int = 18) -> DataFrame:
     """Per series and months ahead, how far forecasts missed the figure reported after the month."""
-    horizon = F.col("horizon")
-    months_ahead = F.months_between(F.trunc("period", "month"), F.trunc("release_date", "month")).cast("int")
-    actual = F.max_by("value", F.when(horizon < 0, F.col("release_date"))).over(Window.partitionBy(*SERIES_MONTH))
     return (
         figures.repartition("series_id")
-        .withColumn("horizon", months_ahead)
-        .withColumn("error", percent_change("value", actual))
-        .where(horizon.between(1, max_horizon) & F.isnotnull("error"))
+        .withColumn("horizon", months_ahead())
+        .withColumn("error", percent_change("value", reported_value()))
+        .where(F.col("horizon").between(1, max_horizon) & F.isnotnull("error"))
         .groupBy("series_id", "horizon")
         .agg(
             F.count("*").alias("forecasts"),

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basinscope.jobs import repair
 from basinscope.operators import audits, distortions
 from basinscope.operators.cleaning import type_records
 from basinscope.operators.releases import current_figures
+from basinscope.sources.scratch import scratch_path
 from basinscope.sources.tables import Tables
 
 
@@ -32,6 +34,18 @@ def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return distortions.like_for_like_growth(Tables(spark, data_dir).observations)
 
 
+def projected_outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' outlier years, and whether they rest on months that were still forecasts when loaded."""
+    return distortions.projected_outliers(Tables(spark, data_dir).observations)
+
+
+def repaired_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production history as a stored, unbroken monthly table in one unit, with mended and filled months marked."""
+    tables, output_dir = Tables(spark, data_dir), scratch_path(spark, "repaired")
+    repair.publish_repaired_history(tables.observations, tables.series_catalog, output_dir)
+    return repair.read_repaired(spark, output_dir, repair.HISTORY)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the months in which the raw records or the latest releases contradict the history."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from basinscope.plans.shared_sql import change, flag, mean, rounded, statement
+from basinscope.plans.shared_sql import change, flag, mean, rounded, statement, zscore
 
 COVERAGE_AUDIT = statement(
     """
@@ -89,3 +89,61 @@ SOURCE_RECONCILIATION = statement(
         UNION ALL
         SELECT series_id, 'releases', period, value FROM current_figures""",
 )
+
+PROJECTED_OUTLIER_YEARS = statement(
+    """
+    SELECT *, CASE WHEN forecast_months > 0 THEN 'projected' WHEN abs(history_z) > 2 THEN 'confirmed'
+        ELSE 'forecast_baseline' END AS verdict
+    FROM (
+        SELECT series_id, year, growth, z, history_z,
+            months + lag(months) OVER (PARTITION BY series_id ORDER BY year) AS forecast_months
+        FROM scored JOIN foreseen USING (series_id, year) LEFT JOIN past_scores USING (series_id, year)
+    )
+    WHERE abs(z) > 2""",
+    told_apart="""
+        SELECT *, year(period)::INT AS year, period > date_trunc('month', loaded_at) AS forecast
+        FROM observations WHERE isfinite(value)""",
+    foreseen="SELECT series_id, year, count(DISTINCT period) FILTER (forecast) AS months FROM told_apart GROUP BY ALL",
+    past_years=f"""
+        SELECT series_id, year, {mean("value")} AS vol
+        FROM (SELECT series_id, year, period, {mean("value")} AS value FROM told_apart WHERE NOT forecast GROUP BY ALL)
+        GROUP BY ALL""",
+    past_scores=f"""
+        SELECT series_id, year, {zscore("rate", "series_id")} AS history_z
+        FROM (
+            SELECT *, {change("vol", "lag(vol) OVER (PARTITION BY series_id ORDER BY year)")} AS rate FROM past_years
+        )""",
+)
+
+REPAIRED_HISTORY = statement(
+    """
+    SELECT c.series_id, c.period,
+        earlier.value + coalesce(
+            (later.value - earlier.value) * date_diff('month', earlier.period, c.period)
+                / nullif(date_diff('month', earlier.period, later.period), 0),
+            0
+        ) AS value,
+        CASE WHEN earlier.period < c.period THEN 'filled' WHEN earlier.changed THEN 'mended' ELSE 'reported' END
+            AS origin
+    FROM calendar c
+    ASOF JOIN used earlier ON earlier.series_id = c.series_id AND earlier.period <= c.period
+    ASOF JOIN used later ON later.series_id = c.series_id AND later.period >= c.period""",
+    tidied=f"""
+        SELECT period, value, series_id AS code,
+            coalesce(translate(trim(unit, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), '') AS plain,
+            if(
+                series_id IN (SELECT series_id FROM series_catalog),
+                series_id,
+                translate(trim(series_id, ' '), '{ascii_lowercase}', '{ascii_uppercase}')
+            ) AS entry
+        FROM observations WHERE isfinite(value) AND value >= 0""",
+    used="""
+        SELECT entry AS series_id, period, avg(if(plain = 'thousand bbl/day', value / 1000, value)) AS value,
+            bool_or(entry <> code OR plain = 'thousand bbl/day') AS changed
+        FROM tidied
+        WHERE entry IN (SELECT series_id FROM series_catalog) AND plain IN ('', 'million bbl/day', 'thousand bbl/day')
+        GROUP BY ALL""",
+    calendar="""
+        SELECT series_id, unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH))::DATE AS period
+        FROM used GROUP BY series_id""",
+)

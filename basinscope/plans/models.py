@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinscope.models import forecast, lifecycle, regression, similarity, swing_warning
+from basinscope.models import bands, forecast, lifecycle, maturity, regression, similarity, swing_warning
 from basinscope.operators.price_joins import with_market_price
 from basinscope.operators.series import yearly_volumes
 from basinscope.sources.tables import Tables
@@ -29,6 +29,12 @@ def price_lead_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.price_lead_tests(_priced_series(spark, data_dir))
 
 
+def price_versus_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over all markets together, whether age or the current and lagged price explains growth better."""
+    tables = Tables(spark, data_dir)
+    return maturity.price_versus_maturity(_priced_series(spark, data_dir), tables.series_catalog)
+
+
 def decline_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate at which each mature basin or field has declined since its peak year."""
     tables = Tables(spark, data_dir)
@@ -54,6 +60,12 @@ def production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_production(tables.observations, tables.series_catalog, FIRST_FORECAST_YEAR)
 
 
+def outlook_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80 percent band around every published production forecast, learned from the outlook's earlier misses."""
+    tables = Tables(spark, data_dir)
+    return bands.outlook_bands(tables.release_values, tables.series_catalog)
+
+
 def outlier_year_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series and year from 2016 on, the chance of an unusual swing as seen beforehand."""
     tables = Tables(spark, data_dir)

@@ -11,11 +11,23 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basinscope.models import forecast, similarity, swing_warning
+from basinscope.models import bands, forecast, similarity, swing_warning
 from basinscope.operators.audits import coverage_estimates
 from basinscope.plans import audits, models, swings
+from basinscope.plans.shared_sql import statement
 from basinscope.sources.tables import Tables
-from tests.helpers import assert_rows, by_series, duck, listed, monthly, rows_of, table, values_by_month
+from tests.helpers import (
+    assert_rows,
+    by_series,
+    duck,
+    listed,
+    market,
+    monthly,
+    rows_of,
+    table,
+    values_by_month,
+    write_tables,
+)
 
 LAGS = (1, 3, 6, 12)
 CATALOGUED = "SEMI JOIN series_catalog USING (series_id)"
@@ -173,6 +185,72 @@ def test_a_series_that_falls_silent_is_still_forecast(spark):
     assert rows_of(result, "forecast", "actual") == [(4.0, None)] * 17 + [(4.0, 7.0)]
 
 
+def test_decades_old_history_moves_a_forecast(spark):
+    def first_forecast(rows):
+        catalog = table(spark, "series_catalog", [listed("A"), listed("OLD")])
+        return rows_of(forecast.forecast_production(table(spark, "observations", rows), catalog, 2024))[0][2]
+
+    climb = [1.01**step for step in range(72)]
+    recent = monthly("A", "2021-01", climb[:36])
+    assert abs(first_forecast(recent + monthly("OLD", "1990-01", climb)) - first_forecast(recent)) > 1e-6
+
+
+def test_price_and_maturity_against_fits_on_all_cases(spark, data_dir):
+    def change(values, month):
+        value, earlier = values.get(month, 0), values.get(month - 12, 0)
+        return 2 * (value - earlier) / (value + earlier) if min(value, earlier) > 0 else math.nan
+
+    values, cases, expected = values_by_month(data_dir), defaultdict(list), []
+    members = "SELECT series_id, kind, price_series FROM series_catalog JOIN markets USING (market_id)"
+    for code, kind, price_code in duck(data_dir).sql(members).fetchall():
+        own, price = values.get(code, {}), values.get(price_code, {})
+        born = min((month // 12 for month in own if own[month] > 0), default=0)
+        for month in own:
+            lagged = [change(price, month - lag) for lag in (0, *LAGS)]
+            cases[kind].append([change(own, month), month // 12 - born, *lagged])
+    for kind, rows in cases.items():
+        y, age, *prices = pd.DataFrame(rows).dropna().to_numpy().T
+        if len(y):
+            ages = [age == each for each in np.unique(age)]
+            designs = (np.array(columns, float).T for columns in ([y**0, *prices], ages, ages + prices))
+            expected.append((kind, len(y), *(1 - (y - x @ np.linalg.lstsq(x, y)[0]).var() / y.var() for x in designs)))
+    assert_rows(models.price_versus_maturity(spark, data_dir), expected)
+
+
+def test_equal_changes_have_no_explained_share(spark, tmp_path):
+    rows = monthly("A", "2020-01", [3] * 30) + monthly("P", "2019-01", range(50, 92))
+    folder = write_tables(tmp_path, {"observations": rows, "markets": [market()], "series_catalog": [listed("A")]})
+    assert rows_of(models.price_versus_maturity(spark, folder)) == [("basin", 18, None, None, None)]
+
+
+def test_every_forecast_has_a_finite_band_and_its_actual(spark, data_dir):
+    select = f"""
+        SELECT series_id, release_date, period, date_diff('month', release_date, period) AS horizon, value,
+            arg_max_null(value, release_date) FILTER (horizon < 0) OVER (PARTITION BY series_id, period)
+        FROM figures {CATALOGUED} QUALIFY horizon > 0 AND value IS NOT NULL"""
+    found = models.outlook_bands(spark, data_dir)
+    assert_rows(found.drop("low", "high"), duck(data_dir).sql(statement(select)).fetchall())
+    assert all(-math.inf < low <= high < math.inf for low, high in rows_of(found, "low", "high"))
+
+
+def test_bands_hold_four_in_five_actuals_and_ignore_later_releases(spark, sample_tables):
+    tables = Tables(spark, str(sample_tables / "sf0.1"))
+    found = bands.outlook_bands(tables.release_values, tables.series_catalog)
+    judged = found.where("actual <> 0 AND release_date >= '2025-07-01'")
+    figure, low, high, actual = np.array(rows_of(judged, "figure", "low", "high", "actual")).T
+
+    def loss(low, high):
+        return np.mean((high - low + 10 * np.abs(actual - actual.clip(low, high))) / (np.abs(figure) + np.abs(actual)))
+
+    assert 0.76 < np.mean((low <= actual) & (actual <= high)) < 0.84
+    assert loss(low, high) < 0.4 * loss(figure, figure)
+    early = "release_date < '2025-06-01'"
+    assert_rows(
+        bands.outlook_bands(tables.release_values.where(early), tables.series_catalog).drop("actual"),
+        rows_of(found.where(early).drop("actual")),
+    )
+
+
 def test_swing_warnings_rank_flagged_years_higher(spark, data_dir):
     expected = []
     select = f"SELECT series_id, year, abs(growth) FROM grown {CATALOGUED} WHERE growth IS NOT NULL"

@@ -1,5 +1,7 @@
 """Outages, seasons, output and reporting errors, on series small enough to work out by hand."""
 
+from datetime import datetime
+
 from basinscope.operators import distortions, production
 from tests.helpers import assert_rows, listed, month, monthly, rows_of, table, yearly
 
@@ -26,7 +28,15 @@ def test_a_single_outage_is_no_season(spark):
 
 def test_output_counts_the_days_of_reported_months(spark):
     rows = monthly("A", "2023-12", [1, None, 2]) + monthly("A", "2024-02", [4])
-    assert_rows(production.cumulative_output(*inputs(spark, rows)), [("A", 2023, 31, 31, 31), ("A", 2024, 29, 87, 118)])
+    found = production.cumulative_output(*inputs(spark, rows))
+    assert_rows(found, [("A", 2023, None, 31, 31, 31), ("A", 2024, None, 29, 87, 118)])
+
+
+def test_a_stretch_in_a_smaller_unit_is_neither_output_nor_outage(spark):
+    rows = monthly("A", "2021-01", [2, 2, None, 2]) + monthly("A", "2021-02", [2000, 2000], unit="thousand bbl/day")
+    given = inputs(spark, rows, unit="Million bbl/day")
+    assert_rows(production.cumulative_output(*given), [("A", 2021, "million bbl", 120, 240, 240)])
+    assert rows_of(production.outages(*given)) == []
 
 
 def test_a_wrong_unit_fakes_one_flag_and_hides_another(spark):
@@ -48,3 +58,20 @@ def test_a_partial_year_is_compared_with_the_same_months(spark):
     rows = monthly("A", "2020-01", [2, 6]) + monthly("A", "2021-01", [2, 6]) + yearly("A", 2022, [3])
     found = distortions.like_for_like_growth(table(spark, "observations", rows + monthly("A", "2024-07", [6])))
     assert_rows(found, [("A", 2022, -25, 1, 50), ("A", 2024, 100, 0, None)])
+
+
+def test_an_outlier_year_rests_on_forecasts_on_their_baseline_or_on_history(spark):
+    # One swing among five calm years scores 5 / sqrt(6), and among two only 2 / sqrt(3). All is loaded in 2025-01.
+    rows = yearly("DONE", 2019, [1] * 6 + [2]) + yearly("AHEAD", 2020, [1] * 6 + [2])
+    rows += yearly("CALM", 2022, [1] + [2] * 6) + yearly("BOTH", 2019, [1] * 6 + [2])
+    rows += yearly("BOTH", 2024, [1, 2], loaded_at=datetime(2023, 12, 31, 23, 59))
+    high, low = 5 / 6**0.5, 2 / 3**0.5
+    assert_rows(
+        distortions.projected_outliers(table(spark, "observations", rows)),
+        [
+            ("AHEAD", 2026, 100, high, None, 1, "projected"),
+            ("BOTH", 2025, 100, high, high, 2, "projected"),
+            ("CALM", 2023, 100, high, low, 0, "forecast_baseline"),
+            ("DONE", 2025, 100, high, high, 0, "confirmed"),
+        ],
+    )
