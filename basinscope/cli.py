@@ -15,7 +15,8 @@ from basinscope.jobs.exploration import REJECTED, read_study, run_studies
 from basinscope.jobs.fetch import fetch_markets
 from basinscope.jobs.observation_store import ObservationStore
 from basinscope.jobs.release_store import OutlookHistory, RevisionHistory
-from basinscope.jobs.reports import publish_reports, read_set_aside
+from basinscope.jobs.repair import UNUSED, publish_repaired_history, read_repaired
+from basinscope.jobs.reports import publish_from_service, publish_reports, read_set_aside
 from basinscope.jobs.scorecard_store import ScorecardStore
 from basinscope.jobs.screening import screen_dump, screen_responses
 from basinscope.operators.price_lags import DEFAULT_LAGS
@@ -23,7 +24,7 @@ from basinscope.operators.scorecard import ALL_METRICS
 from basinscope.plans.registry import named_queries
 from basinscope.session import build_session
 from basinscope.sources.outlook import OutlookSource
-from basinscope.sources.service import LiveService, StoredService
+from basinscope.sources.service import LiveService, Service, StoredService
 from basinscope.sources.tables import Tables
 from basinscope.streaming import observations, releases, responses
 
@@ -48,17 +49,30 @@ def _log_set_aside(rows: DataFrame) -> None:
         logger.warning("Set aside as %s: %d", reason, count)
 
 
+def _access_key() -> str:
+    return os.environ.get(ACCESS_KEY_VARIABLE, "")
+
+
+def _service(tables: Tables, args: argparse.Namespace) -> Service:
+    return LiveService(args.url, connections=args.connections) if args.url else StoredService(tables.api_responses)
+
+
+def _run(tables: Tables, args: argparse.Namespace) -> None:
+    """Go from the service, or else from the log, to all CSV reports in one run."""
+    options = {name: getattr(args, name) for name in ("predictor", "start_year", "strict", "metrics", "lags")}
+    print(publish_from_service(_service(tables, args), tables.markets, args.output, _access_key(), **options))
+    _log_set_aside(read_set_aside(tables.spark, args.output))
+
+
 def _fetch(tables: Tables, args: argparse.Namespace) -> None:
     """Call the service for every market and add the responses to the log."""
     service = LiveService(args.url, connections=args.connections)
-    key = os.environ.get(ACCESS_KEY_VARIABLE, "")
-    print(f"{fetch_markets(tables.spark, tables.folder, service, key, args.resume)} responses logged")
+    print(f"{fetch_markets(tables.spark, tables.folder, service, _access_key(), args.resume)} responses logged")
 
 
 def _read_series(tables: Tables, args: argparse.Namespace) -> None:
     """Write the text records of some series as Parquet, from the service or else from the log."""
-    service = LiveService(args.url) if args.url else StoredService(tables.api_responses)
-    source = OutlookSource(service, args.codes, os.environ.get(ACCESS_KEY_VARIABLE, ""), args.strict)
+    source = OutlookSource(_service(tables, args), args.codes, _access_key(), args.strict)
     source.read(tables.spark).records.write.parquet(args.output)
 
 
@@ -106,7 +120,13 @@ def _merge_releases(tables: Tables, args: argparse.Namespace) -> None:
 
 def _refresh(tables: Tables, args: argparse.Namespace) -> None:
     """Bring the stored scorecard up to date with newly loaded observations."""
-    ScorecardStore(tables.spark, args.output).refresh(tables.observations, args.loaded_before)
+    ScorecardStore(tables.spark, args.output).refresh(tables, args.loaded_before)
+
+
+def _repair(tables: Tables, args: argparse.Namespace) -> None:
+    """Publish the history as an unbroken monthly table in one unit."""
+    print(publish_repaired_history(tables.observations, tables.series_catalog, args.output))
+    _log_set_aside(read_repaired(tables.spark, args.output, UNUSED))
 
 
 def _stream(tables: Tables, args: argparse.Namespace) -> None:
@@ -145,27 +165,35 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--strict", action="store_true", help="fail instead of setting input aside")
         return added
 
-    url_help = f"the service's address; put the key in {ACCESS_KEY_VARIABLE}"
-    fetch = command("fetch", _fetch, writes=False)
-    fetch.add_argument("--url", required=True, help=url_help)
-    fetch.add_argument("--connections", type=int, default=LiveService.connections, help="calls made at the same time")
-    fetch.add_argument("--resume", action="store_true", help="make only the calls that are missing, failed or cut off")
-    series = screening_command("read-series", _read_series)
-    series.add_argument("codes", nargs="+", help="the series to read")
-    series.add_argument("--url", help=url_help)
+    def calling(added: argparse.ArgumentParser, needs_url: bool = False) -> argparse.ArgumentParser:
+        added.add_argument("--url", required=needs_url, help=f"the service's address; the key is {ACCESS_KEY_VARIABLE}")
+        added.add_argument("--connections", type=int, default=LiveService.connections, help="calls made at a time")
+        return added
+
+    def reporting_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        added = screening_command(name, run)
+        added.add_argument("--metrics", nargs="*", choices=ALL_METRICS, default=ALL_METRICS, help="families to show")
+        added.add_argument("--lags", nargs="*", type=int, default=DEFAULT_LAGS, help="the price's delays in months")
+        return added
+
+    whole_run = calling(reporting_command("run", _run))
+    whole_run.add_argument("--predictor", help="the series to take as every market's price")
+    whole_run.add_argument("--start-year", type=int, help="the first year of the lagged months")
+    fetch = calling(command("fetch", _fetch, writes=False), needs_url=True)
+    fetch.add_argument("--resume", action="store_true", help="ask only for what is missing, failed or cut off")
+    calling(screening_command("read-series", _read_series)).add_argument("codes", nargs="+", help="the series to read")
     screening_command("read-dump", _read_dump)
     screening_command("screen", _screen)
-    report = screening_command("report", _report)
-    report.add_argument("--metrics", nargs="*", choices=ALL_METRICS, default=ALL_METRICS, help="the families to show")
-    report.add_argument("--lags", nargs="*", type=int, default=DEFAULT_LAGS, help="the price's delays in months")
+    report = reporting_command("report", _report)
     report.add_argument("--fetched-since", type=datetime.fromisoformat, help="ignore the responses before this time")
     screening_command("explore", _explore)
     command("export", _export).add_argument("--monthly", action="store_true", help="one row per series and month")
     command("load", _load)
     command("merge-releases", _merge_releases)
     command("refresh", _refresh).add_argument(
-        "--loaded-before", type=datetime.fromisoformat, help="count only loads before this time, which are complete"
+        "--loaded-before", type=datetime.fromisoformat, help="leave the loads from this time on to a later refresh"
     )
+    command("repair", _repair)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for new files this often, such as '10 minutes'")

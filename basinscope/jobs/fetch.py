@@ -3,10 +3,10 @@
 import logging
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinscope.operators.fetches import calls_to_repeat, market_calls
+from basinscope.operators.fetches import calls_to_repeat, follow_up_calls, market_calls
 from basinscope.sources.folders import list_names
 from basinscope.sources.responses import CALL
 from basinscope.sources.scratch import materialize
@@ -29,23 +29,32 @@ def fetch_markets(
     """Make each market's two calls, append the responses to the log and return their number.
 
     The service is slow, so the calls are made and logged in portions: a stop or a lost executor
-    costs at most one. With `resume`, only the calls that were never made, failed or were cut off
-    are made.
+    costs at most one. A production answer that is cut off at the cap is asked for again series by
+    series. With `resume`, only the calls that were never made or failed are made.
     """
     tables = Tables(spark, data_dir)
-    calls, last_id = market_calls(tables.markets), 0
-    if list_names(spark, tables.path("api_responses")):
+    log_path = tables.path("api_responses")
+    calls, last_id, logged = market_calls(tables.markets), 0, 0
+    if list_names(spark, log_path):
         last_id = tables.api_responses.agg(F.max("response_id")).first()[0] or 0
         if resume:
-            calls = calls.join(calls_to_repeat(tables.api_responses, tables.markets), list(CALL), "left_semi")
-    calls = materialize(calls, "calls")
-
-    portions, logged = math.ceil(calls.count() / calls_per_portion), 0
-    for portion in range(portions):
-        answered = service.answer(calls.where(F.pmod(F.xxhash64("market_id"), portions) == portion), access_key)
-        responses = answered.withColumn("response_id", F.col("response_id") + last_id + 1)
-        responses.write.mode("append").parquet(tables.path("api_responses"))
-        count, last_id = responses.agg(F.count("*"), F.coalesce(F.max("response_id"), F.lit(last_id))).first()
-        logged += count
-        logger.info("Logged %d responses in portion %d of %d", count, portion + 1, portions)
+            repeated = calls_to_repeat(tables.api_responses, tables.markets).where("reason <> 'capped'")
+            calls = calls.join(repeated, list(CALL), "left_semi")
+    to_follow_up = F.lit(resume) | (F.col("response_id") > last_id)
+
+    def make(calls: DataFrame) -> None:
+        nonlocal last_id, logged
+        calls = materialize(calls, "calls")
+        portions = math.ceil(calls.count() / calls_per_portion)
+        for portion in range(portions):
+            answered = service.answer(calls.where(F.pmod(F.xxhash64("market_id"), portions) == portion), access_key)
+            responses = answered.withColumn("response_id", F.col("response_id") + last_id + 1)
+            responses.write.mode("append").parquet(log_path)
+            count, last_id = responses.agg(F.count("*"), F.coalesce(F.max("response_id"), F.lit(last_id))).first()
+            logged += count
+            logger.info("Logged %d responses in portion %d of %d", count, portion + 1, portions)
+
+    make(calls)
+    if list_names(spark, log_path):
+        make(follow_up_calls(tables.api_responses.where(to_follow_up)).join(tables.markets, "market_id", "left_semi"))
     return logged

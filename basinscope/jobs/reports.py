@@ -5,40 +5,50 @@ A run publishes one version of the output folder, holding:
     production_and_share/   the yearly scorecard
     price_correlation/      the correlation with the price at each lag
     trend/                  the monthly volumes behind the trend chart
+    lagged_months/          the volumes beside the lagged prices; only in a run from the service
+    capped_markets/         the markets and series whose answer was cut off at the service's cap
     intake/                 Parquet by `outcome`: accepted and rejected records, refused responses
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinscope.errors import check_choices, refuse_any
 from basinscope.jobs.concurrency import side_by_side
-from basinscope.operators.cleaning import refuse_malformed, sort_out_responses
-from basinscope.operators.fetches import MEASURE_FIELDS, REQUEST_CURVES
+from basinscope.operators.cleaning import refuse_malformed, sort_out_records, sort_out_responses
+from basinscope.operators.fetches import FOLLOW_UP, MEASURE_FIELDS, REQUEST_CURVES
 from basinscope.operators.panel import (
     ALL_CURVES,
+    assign_curves,
     by_period,
     by_year,
     each_market,
+    folded_panel,
     market_curves,
     per_curve,
     pivot_curves,
 )
-from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags, correlation_summary, kept_months
+from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags, correlation_summary, kept_months, study_lags
 from basinscope.operators.scorecard import ALL_METRICS, measure_columns, scorecard
 from basinscope.operators.series import monthly_means
 from basinscope.sources.csv_files import ORDINAL, read_csv, write_csv
-from basinscope.sources.responses import CALL, judge_responses, newest_responses
+from basinscope.sources.outlook import OutlookSource
+from basinscope.sources.responses import CALL, RECORD_CAP, judge_responses, newest_responses
 from basinscope.sources.scratch import materialize
+from basinscope.sources.service import Service
 from basinscope.sources.tables import Tables
 from basinscope.sources.versions import VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 SCORECARD, CORRELATION, TREND = "production_and_share", "price_correlation", "trend"
 REPORTS = (SCORECARD, CORRELATION, TREND)
-INTAKE = "intake"
+DETAIL, CAPPED, INTAKE = "lagged_months", "capped_markets", "intake"
 
 
 def publish_reports(
@@ -54,8 +64,9 @@ def publish_reports(
     """Write the `reports` from each market's newest good responses, and return where they lie.
 
     The scorecard shows the `metrics`, and the correlations are for lag 0 and the `lags`. The reports
-    replace those of the previous run all at once. In `strict` mode a refused response or a malformed
-    record fails the run instead of being set aside, and the previous reports stand.
+    replace those of the previous run all at once. An answer that was cut off at the cap is used and
+    listed, unless the series has since been answered on its own. In `strict` mode such an answer, a
+    refused response or a malformed record fails the run, and the previous reports stand.
 
     With `fetched_since`, earlier responses play no part. They aren't parsed, which matters once the
     log holds many runs, and their failures don't fail a strict run.
@@ -68,28 +79,59 @@ def publish_reports(
     if fetched_since:
         responses = responses.where(F.col("fetched_at") >= F.lit(fetched_since.isoformat()).cast("timestamp_ntz"))
     with VersionedFolder(spark, output_dir).publish() as folder:
-        intake = _take_in(responses, f"{folder}/{INTAKE}")
-        if strict:
-            refuse_any(intake.where("outcome = 'refused'").select("response_id", "reason"), "refused responses")
-            refuse_malformed(intake.where("outcome = 'rejected'"))
-        panel = _folded_panel(intake.where("outcome = 'accepted'"), tables.markets)
-        if len(reports) > 1:
-            panel = materialize(panel, "panel").repartition("market_id")
-        writers = {
-            SCORECARD: lambda: _write(_numbered(scorecard(by_year(panel), metrics), "year"), f"{folder}/{SCORECARD}"),
-            CORRELATION: lambda: _write(correlation_summary(kept_months(panel), lags), f"{folder}/{CORRELATION}"),
-            TREND: lambda: _write(_numbered(by_period(panel.drop("price")), "period"), f"{folder}/{TREND}"),
-        }
-        side_by_side(spark, [writers[name] for name in REPORTS if name in reports])
+        intake = _save_intake(_sort_out_log(responses), folder, strict)
+        answers = _answers_by_curve(intake, tables.markets)
+        keys = ["response_id", "series_id"]
+        months = monthly_means(intake.where("outcome = 'accepted'"), keys).join(answers, keys)
+        panel = pivot_curves(months, "months", "vol", ALL_CURVES)
+        _write_reports(panel, answers.where("capped"), folder, strict, reports, metrics, lags)
+    return folder
+
+
+def publish_from_service(
+    service: Service,
+    markets: DataFrame,
+    output_dir: str,
+    access_key: str = "",
+    predictor: str | None = None,
+    start_year: int | None = None,
+    strict: bool = False,
+    metrics: Collection[str] = ALL_METRICS,
+    lags: Sequence[int] = DEFAULT_LAGS,
+) -> str:
+    """Ask the service for the markets' series, write all reports and the lagged months, and return where they lie.
+
+    Each series is asked for once and on its own, which keeps answers below the cap. A `predictor` replaces
+    every market's price. `start_year` trims only the lagged months. The rest is as in `publish_reports`.
+    """
+    check_choices("metrics", metrics, ALL_METRICS)
+    check_lags(lags)
+    if predictor is not None:
+        markets = markets.withColumn("price_series", F.lit(predictor))
+    curves = market_curves(markets, ALL_CURVES)
+    with VersionedFolder(markets.sparkSession, output_dir).publish() as folder:
+        scan = OutlookSource(service, curves, access_key, strict).read(markets.sparkSession)
+        refused = scan.refused.withColumn("outcome", F.lit("refused"))
+        intake = _save_intake(sort_out_records(scan.records).unionByName(refused, True), folder, strict)
+        panel = folded_panel(intake.where("outcome = 'accepted'"), markets, ALL_CURVES)
+        capped = assign_curves(scan.capped, markets, ALL_CURVES)
+        _write_reports(panel, capped, folder, strict, (*REPORTS, DETAIL), metrics, lags, start_year)
     return folder
 
 
-def read_report(spark: SparkSession, output_dir: str, name: str, metrics: Collection[str] = ALL_METRICS) -> DataFrame:
-    """A report of the newest complete run, which had these `metrics`. Ordinals count from 0 per market."""
+def read_report(
+    spark: SparkSession,
+    output_dir: str,
+    name: str,
+    metrics: Collection[str] = ALL_METRICS,
+    lags: Sequence[int] = DEFAULT_LAGS,
+) -> DataFrame:
+    """A report of the newest complete run, which had these `metrics` and `lags`. Ordinals count from 0 per market."""
     keys, measures = {
         SCORECARD: ("year int", measure_columns(metrics)),
         CORRELATION: ("lag_label string", per_curve("corr")),
         TREND: ("period date, year int", per_curve("vol")),
+        DETAIL: ("period date, year int", [*per_curve("vol"), "price", *(f"price_lag{lag}" for lag in lags)]),
     }[name]
     declared = (f"{measure} {'boolean' if measure in per_curve('flag') else 'double'}" for measure in measures)
     path = f"{VersionedFolder(spark, output_dir).current()}/{name}"
@@ -97,6 +139,11 @@ def read_report(spark: SparkSession, output_dir: str, name: str, metrics: Collec
     return rows.select("market_id", *(column for column in rows.columns if column != "market_id"))
 
 
+def read_capped(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The markets and series for which the newest complete run had only an answer that was cut off."""
+    return _read_capped(spark, VersionedFolder(spark, output_dir).current())
+
+
 def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
     """The refused responses and rejected records of the newest complete run, each with its `reason`."""
     schema = (
@@ -104,29 +151,83 @@ def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
         "reason string, outcome string"
     )
     intake = spark.read.schema(schema).parquet(f"{VersionedFolder(spark, output_dir).current()}/{INTAKE}")
-    return intake.where("outcome <> 'accepted'")
+    return intake.where("outcome IN ('refused', 'rejected')")
 
 
 def _numbered(rows: DataFrame, order: str) -> DataFrame:
     return rows.withColumn(ORDINAL, F.row_number().over(each_market().orderBy(order)) - 1)
 
 
-def _write(report: DataFrame, path: str) -> None:
-    write_csv(report.sortWithinPartitions("market_id", ORDINAL), path, indexed=True)
+def _read_capped(spark: SparkSession, folder: str) -> DataFrame:
+    return read_csv(spark, f"{folder}/{CAPPED}", "market_id bigint, curve string, series_id string, response_id bigint")
+
+
+def _write_reports(
+    panel: DataFrame,
+    capped: DataFrame,
+    folder: str,
+    strict: bool,
+    reports: Collection[str],
+    metrics: Collection[str],
+    lags: Sequence[int],
+    start_year: int | None = None,
+) -> None:
+    if len(reports) > 1:
+        panel = materialize(panel, "panel").repartition("market_id")
+    builders = {
+        SCORECARD: lambda: _numbered(scorecard(by_year(panel), metrics), "year"),
+        CORRELATION: lambda: correlation_summary(kept_months(panel), lags),
+        TREND: lambda: _numbered(by_period(panel.drop("price")), "period"),
+        DETAIL: lambda: _numbered(study_lags(kept_months(panel), lags, start_year).detail, "period"),
+    }
+
+    def write(name: str) -> None:
+        write_csv(builders[name]().sortWithinPartitions("market_id", ORDINAL), f"{folder}/{name}", indexed=True)
+
+    def list_capped() -> None:
+        write_csv(capped.select("market_id", "curve", "series_id", "response_id"), f"{folder}/{CAPPED}")
+        listed = _read_capped(panel.sparkSession, folder)
+        if strict:
+            refuse_any(listed, "answers that were cut off")
+        if count := listed.select("market_id").distinct().count():
+            logger.warning("%d markets rest on an answer cut off at %d records; see %s", count, RECORD_CAP, CAPPED)
+
+    side_by_side(panel.sparkSession, [list_capped, *(partial(write, name) for name in builders if name in reports)])
+
+
+def _save_intake(intake: DataFrame, folder: str, strict: bool) -> DataFrame:
+    intake.write.partitionBy("outcome").parquet(f"{folder}/{INTAKE}")
+    saved = intake.sparkSession.read.schema(intake.schema).parquet(f"{folder}/{INTAKE}")
+    if strict:
+        refuse_any(saved.where("outcome = 'refused'").select("response_id", "reason"), "refused responses")
+        refuse_malformed(saved.where("outcome = 'rejected'"))
+    return saved
 
 
-def _take_in(responses: DataFrame, path: str) -> DataFrame:
-    """Parse the log once, and write down the refused responses and each call's newest good one."""
-    judged = judge_responses(responses, MEASURE_FIELDS).drop("body")
+def _sort_out_log(responses: DataFrame) -> DataFrame:
+    """Parse the log once, for the refused responses and each call's newest good one."""
+    judged = judge_responses(responses, MEASURE_FIELDS).withColumns(
+        {
+            "followed_up": F.when(F.col("request_kind") == FOLLOW_UP, F.get("requested_series", 0)),
+            "capped": F.col("verdict") == "capped",
+        }
+    )
     own_group_if_refused = F.when(~F.col("accepted"), F.col("response_id"))
-    intake = sort_out_responses(newest_responses(judged, [*CALL, own_group_if_refused]))
-    intake.write.partitionBy("outcome").parquet(path)
-    return responses.sparkSession.read.schema(intake.schema).parquet(path)
+    newest = newest_responses(judged, [*CALL, "followed_up", own_group_if_refused])
+    return sort_out_responses(newest, "fetched_at", "followed_up", "capped")
 
 
-def _folded_panel(records: DataFrame, markets: DataFrame) -> DataFrame:
-    """Each market's curves, taken only from its own response of the kind that asks for them."""
+def _answers_by_curve(intake: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each curve's `response_id`: its market's own of the kind that asks for it, or a follow-up if that is `capped`."""
+    answer = F.struct("fetched_at", "response_id", "capped").alias("answer")
+    answers = intake.where("ordinal = 0 OR outcome = 'empty'").select(*CALL, "followed_up", answer)
+    follow_ups = answers.selectExpr("market_id", "followed_up AS series_id", "answer AS follow_up")
     kinds = [F.when(F.col("curve").isin(*curves), kind) for kind, curves in REQUEST_CURVES.items()]
-    curves = market_curves(markets, ALL_CURVES).withColumn("request_kind", F.coalesce(*kinds))
-    keys = [*CALL, "series_id"]
-    return pivot_curves(monthly_means(records, keys).join(curves, keys), "months", "vol", ALL_CURVES)
+    return (
+        market_curves(markets, ALL_CURVES)
+        .withColumn("request_kind", F.coalesce(*kinds))
+        .join(answers, list(CALL))
+        .join(follow_ups, ["market_id", "series_id"], "left")
+        .withColumn("answer", F.expr("if(answer.capped AND follow_up > answer, follow_up, answer)"))
+        .select("market_id", "curve", "series_id", "answer.response_id", "answer.capped")
+    )

@@ -57,21 +57,25 @@ def clean_records(raw_records: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def sort_out_responses(judged: DataFrame) -> DataFrame:
+def sort_out_records(records: DataFrame) -> DataFrame:
+    """Typed records with an `outcome`, accepted or rejected. Only the rejected ones keep their text."""
+    rejected = F.isnotnull("reason")
+    evidence = {name: F.when(rejected, F.col(name)) for name in ("period_text", "value_text")}
+    outcome = F.when(rejected, "rejected").otherwise("accepted")
+    return type_records(records).withColumns({**evidence, "outcome": outcome})
+
+
+def sort_out_responses(judged: DataFrame, *kept: str) -> DataFrame:
     """Account for judged responses in one table, so that one write keeps data and rejects in step.
 
-    `outcome` is accepted or rejected for each record of a good response, and refused for the one
-    row that stands for any other response. `reason` says why a row isn't accepted.
+    `outcome` is accepted or rejected for each record of a good response. One row stands for any other
+    response, which is empty or refused. `reason` says why a row isn't accepted.
     """
-    source = ("response_id", "market_id", "request_kind", "accepted", "verdict")
-    records = (
-        judged.where("verdict <> 'empty'")
-        .select(*source, F.posexplode_outer("records").alias("ordinal", "record"))
-        .select(*source, F.col("ordinal").cast("bigint"), "record.*")
+    source = ("response_id", "market_id", "request_kind", *kept, "accepted", "verdict")
+    records = judged.select(*source, F.posexplode_outer("records").alias("ordinal", "record")).select(
+        *source, F.col("ordinal").cast("bigint"), "record.*"
     )
-    refused = ~F.col("accepted")
-    outcome = F.when(refused, "refused").when(F.isnull("reason"), "accepted").otherwise("rejected")
-    reason = F.when(refused, F.col("verdict")).otherwise(F.col("reason"))
-    evidence = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("period_text", "value_text")}
-    labelled = type_records(records).withColumns({**evidence, "reason": reason, "outcome": outcome})
-    return labelled.drop("accepted", "verdict")
+    is_record = F.isnotnull("ordinal")
+    outcome = F.when(is_record, F.col("outcome")).when(F.col("accepted"), "empty").otherwise("refused")
+    reason = F.when(is_record, F.col("reason")).otherwise(F.col("verdict"))
+    return sort_out_records(records).withColumns({"reason": reason, "outcome": outcome}).drop("accepted", "verdict")

@@ -1,6 +1,6 @@
 """What the calls to the service brought, what they changed, and which must be made again."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinscope.functions.numeric import finite_or_null, steady_mean
@@ -13,6 +13,8 @@ from basinscope.sources.service import THROTTLED_STATUS
 
 # The two calls of a market's run, and the curves that each asks for.
 REQUEST_CURVES = {"production": CURVES, "price": ("price",)}
+# The kind of a call for one series, which follows a production answer that was cut off.
+FOLLOW_UP = "series"
 MEASURE_FIELDS = ("period", "series_id", "value")
 
 
@@ -60,6 +62,26 @@ def calls_to_repeat(responses: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def follow_up_calls(responses: DataFrame) -> DataFrame:
+    """A call for each series of each market whose newest good production answer was cut off at the cap.
+
+    Asking for all of them again would be cut off in the same place. A series that has since had a good
+    answer of its own is left out.
+    """
+    moment = F.struct("fetched_at", "response_id", "verdict", "requested_series").alias("moment")
+    good = materialize(judge_responses(responses).where("accepted").select(*CALL, moment), "verdicts")
+
+    def newest(kind: str, *per: Column) -> DataFrame:
+        latest = good.where(F.col("request_kind") == kind).groupBy("market_id", *per).agg(F.max("moment").alias(kind))
+        return latest.select("market_id", kind, F.explode(f"{kind}.requested_series").alias("code"))
+
+    cut_off = newest("production").where("production.verdict = 'capped' AND size(production.requested_series) > 1")
+    compared = cut_off.join(newest(FOLLOW_UP, F.col("moment.requested_series")), ["market_id", "code"], "left")
+    return compared.where(F.isnull(FOLLOW_UP) | (F.col(FOLLOW_UP) < F.col("production"))).select(
+        "market_id", F.lit(FOLLOW_UP).alias("request_kind"), F.array("code").alias("requested_series")
+    )
+
+
 def daily_health(responses: DataFrame) -> DataFrame:
     """Per day and kind of request, the numbers of calls, of good, throttled and capped ones, and of records."""
     return (

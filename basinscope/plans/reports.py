@@ -1,11 +1,18 @@
 """The published reports, the exploratory studies and the CSV exports, run from end to end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basinscope.jobs import exploration, exports, reports
+from basinscope.plans.prices import DETAIL_START_YEAR
+from basinscope.sources.csv_files import ORDINAL
 from basinscope.sources.scratch import scratch_path
+from basinscope.sources.service import StoredService
 from basinscope.sources.tables import Tables
 
+# The benchmark that most markets are priced by.
+COMMON_PRICE = "PXVLMR"
+
 
 def production_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main run from responses to all CSV reports; returns the yearly production and share report."""
@@ -21,6 +28,16 @@ def price_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read_report(spark, output_dir, reports.CORRELATION)
 
 
+def service_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run from the service to all reports, against one price; returns the lagged months from 2020 on."""
+    tables, output_dir = Tables(spark, data_dir), scratch_path(spark, "reports")
+    options = {"predictor": COMMON_PRICE, "start_year": DETAIL_START_YEAR}
+    reports.publish_from_service(StoredService(tables.api_responses), tables.markets, output_dir, **options)
+    capped = reports.read_capped(spark, output_dir).select("market_id", F.lit(True).alias("capped")).distinct()
+    months = reports.read_report(spark, output_dir, reports.DETAIL).drop(ORDINAL)
+    return months.join(capped, "market_id", "left").fillna(False)
+
+
 def _study(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     output_dir = scratch_path(spark, "studies")
     exploration.run_studies(spark, data_dir, output_dir, studies=[name])

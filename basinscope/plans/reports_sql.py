@@ -41,6 +41,29 @@ PRICE_CORRELATION_REPORT = statement(
         WHERE p.request_kind = 'price' AND p.series_id = price_series""",
 )
 
+SERVICE_TO_REPORTS = statement(
+    f"""
+    SELECT *, {", ".join(f"lag(price, {lag}) OVER months AS price_lag{lag}" for lag in (1, 3, 6, 12))},
+        market_id IN (
+            SELECT market_id FROM markets JOIN answers ON series_id IN (basin_a, basin_b, total_series, 'PXVLMR')
+            WHERE size >= 5000
+        ) AS capped
+    FROM kept WINDOW months AS (PARTITION BY market_id ORDER BY period) QUALIFY year >= 2020""",
+    answers="""
+        FROM (
+            SELECT response_id, fetched_at, len(elements) AS size, unnest(requested_series) AS series_id
+            FROM good_responses
+        )
+        QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, response_id DESC) = 1""",
+    answered=f"""
+        SELECT series_id, period, {mean("value")} AS value
+        FROM response_values JOIN answers USING (response_id, series_id) GROUP BY ALL""",
+    kept=f"""
+        SELECT v.*, p.value AS price
+        FROM ({pivoted("answered", "period, year(period)::INT AS year", "value")}) v
+        JOIN answered p ON p.series_id = 'PXVLMR' AND p.period = v.period""",
+)
+
 OVERLAP_SHARE_STUDY = statement(overlap_shares_of("typed_records"))
 
 OVERLAP_OUTLIER_STUDY = statement(overlap_outliers_of("typed_records"))

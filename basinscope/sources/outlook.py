@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinscope.errors import refuse_any
-from basinscope.sources.responses import RECORD_CAP, TEXT_FIELDS, judge_responses, newest_responses
+from basinscope.operators.skew import spread_join
+from basinscope.sources.responses import RECORD_CAP, TEXT_FIELDS, judge_responses, unnest_records
 from basinscope.sources.scratch import materialize
 from basinscope.sources.service import Service
 
@@ -17,11 +18,12 @@ logger = logging.getLogger(__name__)
 
 
 class SeriesScan(NamedTuple):
-    """What a read gave: the text records, and the series that are cut off or got no good answer."""
+    """What a read gave: the text records, the series that are cut off or got no good answer, and refused responses."""
 
     records: DataFrame
     capped: DataFrame
     unanswered: DataFrame
+    refused: DataFrame
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,11 @@ class OutlookSource:
     strict: bool = False
 
     def read(self, spark: SparkSession) -> SeriesScan:
-        """Ask once for each code. Its records come from the newest good response that lists it."""
+        """Ask once for each code. Its records come from the newest good response that lists it.
+
+        That response is picked by an aggregate over ids and times, and only then are its records decoded.
+        So a price that every market asks for brings no crowd of histories to one task.
+        """
         wanted = self._codes(spark).distinct()
         calls = wanted.select(
             F.lit(None).cast("bigint").alias("market_id"),
@@ -51,7 +57,10 @@ class OutlookSource:
         if not isinstance(self.series, DataFrame):
             # For a short list, most of a stored log needn't be parsed at all.
             responses = responses.where(F.exists("requested_series", lambda code: code.isin(*self.series)))
-        answers = materialize(wanted.join(_newest_answers(responses), "series_id", "left"), "answers")
+        code = F.explode("requested_series").alias("series_id")
+        judged = judge_responses(responses).select(code, "response_id", "fetched_at", "verdict", "accepted")
+        judged = materialize(judged, "verdicts")
+        answers = materialize(wanted.join(_newest_answers(judged), "series_id", "left"), "answers")
 
         capped, unanswered = F.col("verdict") == "capped", F.col("verdict").isNull()
         if self.strict:
@@ -62,9 +71,10 @@ class OutlookSource:
         if missing:
             logger.warning("%d series got no good answer", missing)
         return SeriesScan(
-            records=answers.select("response_id", F.inline("records")),
+            records=_records_of(answers, responses),
             capped=answers.where(capped).select("series_id", "response_id"),
             unanswered=answers.where(unanswered).select("series_id"),
+            refused=_refusals(judged, wanted),
         )
 
     def _codes(self, spark: SparkSession) -> DataFrame:
@@ -75,15 +85,20 @@ class OutlookSource:
         return spark.createDataFrame([(code,) for code in self.series], "series_id string")
 
 
-def _newest_answers(responses: DataFrame) -> DataFrame:
-    """Per requested code, its newest good response with only that code's records."""
+def _newest_answers(judged: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("fetched_at", "response_id", "verdict")).alias("newest")
+    return judged.where("accepted").groupBy("series_id").agg(newest).select("series_id", "newest.*")
+
+
+def _records_of(answers: DataFrame, responses: DataFrame) -> DataFrame:
+    """From each response that answers any code, the records of just those codes."""
+    answered = answers.where("response_id IS NOT NULL")
+    winners = answered.groupBy("response_id").agg(F.collect_list("series_id").alias("won"))
+    decoded = judge_responses(responses.join(winners, "response_id"), TEXT_FIELDS, verbatim=True)
+    records = unnest_records(decoded, "response_id", "won").where(F.array_contains("won", F.col("series_id")))
+    return records.select("response_id", *TEXT_FIELDS)
 
-    def answer_for(code: Column) -> Column:
-        own = F.filter("records", lambda record: record["series_id"] == code)
-        return F.struct(code.alias("series_id"), own.alias("records"))
 
-    good = judge_responses(responses, TEXT_FIELDS, verbatim=True).where("accepted")
-    per_code = good.select(
-        "response_id", "fetched_at", "verdict", F.inline(F.transform(F.array_distinct("requested_series"), answer_for))
-    )
-    return newest_responses(per_code, ["series_id"]).drop("fetched_at", "recency")
+def _refusals(judged: DataFrame, wanted: DataFrame) -> DataFrame:
+    failed = spread_join(judged.where("NOT accepted"), wanted, ["series_id"], "response_id")
+    return failed.select("response_id", F.col("verdict").alias("reason")).distinct()

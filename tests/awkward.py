@@ -125,6 +125,8 @@ def _responses(chance: random.Random, markets: list[dict], records: list[dict])
         for number, call in enumerate(calls)
     ]
     capped = envelope([record("P", "2020-01", 61.5)] * 5000)
+    common = [record("PXVLMR", f"{month('2018-06', later):%Y-%m}", 50 + later) for later in range(80) if later % 7]
+    rows.append(response(998, envelope(common), market_id=98, request_kind="price", requested_series=["PXVLMR"]))
     return [*rows, response(999, capped, market_id=5, request_kind="price", fetched_at=datetime(2026, 1, 1))]
 
 

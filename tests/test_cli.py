@@ -24,7 +24,18 @@ def test_the_docs_list_the_same_queries():
 
 @pytest.mark.parametrize(
     "command",
-    ["screen", "report", "export --monthly", "load", "merge-releases", "refresh", "stream shares", "query latest_n"],
+    [
+        "run",
+        "screen",
+        "report",
+        "export --monthly",
+        "load",
+        "merge-releases",
+        "refresh",
+        "repair",
+        "stream shares",
+        "query latest_n",
+    ],
 )
 def test_a_command_writes_its_output(spark, sample_tables, tmp_path, command):
     output = tmp_path / "output"

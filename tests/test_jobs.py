@@ -94,6 +94,15 @@ def test_bad_input_is_set_aside_or_fails_a_strict_run(spark, input_dir, output_d
     assert reports.read_report(spark, output_dir, reports.SCORECARD).count() == years
 
 
+def test_a_cut_off_answer_is_used_and_listed_or_fails_a_strict_run(spark, input_dir, output_dir):
+    add_file(Path(input_dir), "api_responses", [response(3, envelope(PRICES * 1667), request_kind="price")])
+    with pytest.raises(DataQualityError, match="cut off"):
+        reports.publish_reports(spark, input_dir, output_dir, strict=True, reports=[reports.TREND])
+    folder = reports.publish_reports(spark, input_dir, output_dir, reports=[reports.CORRELATION])
+    assert text_of(folder, reports.CAPPED).splitlines() == ["market_id,curve,series_id,response_id", "1,price,P,3"]
+    assert "0,1,Crude_Price,-1.0,,-1.0" in text_of(folder, reports.CORRELATION)
+
+
 def test_an_old_failure_does_not_fail_a_strict_run_on_recent_fetches(spark, input_dir, output_dir):
     add_file(Path(input_dir), "api_responses", [response(3, None, status=503, fetched_at=NOON - NOON.resolution)])
     reports.publish_reports(spark, input_dir, output_dir, strict=True, reports=[reports.TREND], fetched_since=NOON)

@@ -9,6 +9,11 @@ from basinscope.plans.registry import named_queries
 from tests.helpers import plan_text
 
 QUERIES = named_queries()
+ALSO_READ = {
+    "outage_recovery": ",unit:string",
+    "cumulative_output": ",unit:string",
+    "projected_outlier_years": ",loaded_at:timestamp_ntz",
+}
 
 
 @pytest.fixture
@@ -31,6 +36,7 @@ def plan_of(spark, sample_tables, settings):
         "benchmark_comparison",
         "rolling_price_correlation",
         "basin_pair_correlation",
+        "closest_basin_partner",
         "combined_basin_share",
         "dominant_basin",
         "growth_contribution",
@@ -44,11 +50,13 @@ def plan_of(spark, sample_tables, settings):
         "cumulative_output",
         "like_for_like_growth",
         "hierarchy_shares",
+        "projected_outlier_years",
+        "price_versus_maturity",
     ],
 )
 def test_the_history_is_read_once_and_stays_distributed(plan_of, name):
-    plan = plan_of(name)
-    assert re.findall(r"ReadSchema: (.*period.*)", plan) == ["struct<series_id:string,period:date,value:double>"]
+    plan, columns = plan_of(name), f"series_id:string,period:date,value:double{ALSO_READ.get(name, '')}"
+    assert re.findall(r"ReadSchema: (.*period.*)", plan) == [f"struct<{columns}>"]
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 
 
@@ -61,7 +69,7 @@ def test_work_on_whole_series_takes_two_shuffles(plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == 2
 
 
-@pytest.mark.parametrize("name", ["envelope_unnest", "fetch_diff"])
+@pytest.mark.parametrize("name", ["envelope_unnest", "fetch_diff", "series_scan"])
 def test_an_envelope_is_parsed_once(plan_of, name):
     assert len(re.findall(r"from_json\(StructField\(wrapped,ArrayType\(StructType", plan_of(name))) == 1
 
@@ -70,6 +78,14 @@ def test_older_responses_are_dropped_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 2, Partial", plan_of("fetch_diff"))
 
 
+def test_a_series_scan_shuffles_no_records_by_series(plan_of):
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan_of("series_scan"))) == {"response_id"}
+
+
+def test_seasons_need_no_python(plan_of):
+    assert not re.search("Python|Arrow|Pandas", plan_of("seasonal_profile"))
+
+
 def test_a_start_year_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(period,2020-01-01)" in plan_of("filter_start_year")
 

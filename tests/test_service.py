@@ -1,19 +1,22 @@
 """Reading series from the service. No network is used; the address and the key are made up."""
 
+import html
 import json
 from dataclasses import replace
 from types import SimpleNamespace
 from urllib.error import URLError
-from urllib.parse import parse_qs, urlsplit
+from urllib.parse import parse_qs, quote, quote_plus, urlsplit
 
 import pytest
 
+from basinscope import cli
 from basinscope.errors import DataQualityError
+from basinscope.jobs import reports
 from basinscope.jobs.fetch import fetch_markets
 from basinscope.sources.outlook import OutlookSource
-from basinscope.sources.service import LiveService, StoredService
+from basinscope.sources.service import LiveService, StoredService, hide_key
 from basinscope.sources.tables import Tables
-from tests.helpers import add_file, market, rows_of
+from tests.helpers import add_file, market, month, rows_of
 
 URL, KEY = "https://outlook.invalid/data", "made/up+key"
 
@@ -25,7 +28,7 @@ def fake_service(broken=("DOWN",)):
         query = parse_qs(urlsplit(url).query)
         codes = query["facets[seriesId][]"]
         if query["api_key"] != [KEY] or "SECRET" in codes:
-            return 403, f"Refused: {url}"
+            return 403, f"Refused: {url}, see /help?for={quote(url, safe='')}"
         if set(codes) & set(broken):
             raise URLError(f"cannot reach {url}")
         if "BUSY" in codes:
@@ -37,6 +40,21 @@ def fake_service(broken=("DOWN",)):
     return LiveService(URL, connections=2, backoff_seconds=0, transport=transport)
 
 
+def long_histories(months=2000):
+    """A service with so many months up to 2027-12, valued by their number times the code's length."""
+
+    def transport(url, timeout):
+        query = parse_qs(urlsplit(url).query)
+        data = [
+            {"period": period, "seriesId": code, "value": len(code) * (months - back)}
+            for back, period in enumerate(f"{2027 - back // 12}-{12 - back % 12:02d}" for back in range(months))
+            for code in query["facets[seriesId][]"]
+        ]
+        return 200, json.dumps({"response": {"data": data[: int(query["length"][0])]}, "request": query})
+
+    return LiveService(URL, connections=2, transport=transport)
+
+
 def calls_for(spark, *codes):
     rows = [(1, "production", [code]) for code in codes]
     return spark.createDataFrame(rows, "market_id bigint, request_kind string, requested_series array<string>")
@@ -71,6 +89,81 @@ def test_the_key_shows_nowhere(spark, caplog, capsys):
     assert "made" not in f"{source!r} {refusal.value} {caplog.text} {capsys.readouterr()} {log.collect()}"
 
 
+@pytest.mark.parametrize("key", [KEY, "madeUp0123456789", "made", "m a&é"])
+@pytest.mark.parametrize(
+    "spell",
+    [
+        str,
+        quote_plus,
+        lambda text: quote_plus(quote_plus(text)).replace("%252F", "%252f"),
+        lambda text: json.dumps(text).replace("=", r"=").replace("/", r"\/"),
+        lambda text: json.dumps(json.dumps(text.replace("=", "\n"))),
+        lambda text: "".join(rf"\u{ord(character):04X}" for character in text),
+        lambda text: html.escape(text).replace("=", "&#61;").replace("/", "&#x2F;"),
+    ],
+    ids=["plain", "url", "url twice", "json", "json twice", "all escaped", "html"],
+)
+def test_the_key_is_hidden_however_it_is_echoed(key, spell):
+    assert hide_key(spell(f"api_key={key}"), key).rstrip('\\"') == spell("api_key=").rstrip('\\"') + "***"
+
+
+def test_a_short_key_does_not_damage_the_data():
+    assert hide_key('{"value": "12.12", "seriesId": "A12", "api_key": "12"}', "12").count("***") == 1
+
+
+def test_a_cut_off_answer_is_asked_for_again_series_by_series(spark, tmp_path, caplog):
+    add_file(tmp_path, "markets", [market()])
+    folder, output = str(tmp_path), str(tmp_path / "output")
+    failing = replace(service := long_histories(), attempts=1, transport=only_without("B", service.transport))
+
+    def first_months():
+        reports.publish_reports(spark, folder, output, reports=[reports.TREND])
+        oldest = reports.read_report(spark, output, reports.TREND).selectExpr("min(a_vol)", "min(b_vol)")
+        return oldest.first(), rows_of(reports.read_capped(spark, output), "curve")
+
+    assert fetch_markets(spark, folder, failing, KEY) == 5
+    assert first_months() == ((1, 334), [("b",)])
+    assert "1 markets rest on an answer cut off at 5000 records" in caplog.text
+    assert [fetch_markets(spark, folder, service, KEY, resume=True) for _ in range(2)] == [1, 0]
+    assert first_months() == ((1, 1), [])
+
+
+def only_without(code, transport):
+    """Like `transport`, but a call for just this code fails."""
+
+    def failing(url, timeout):
+        return (500, "") if parse_qs(urlsplit(url).query)["facets[seriesId][]"] == [code] else transport(url, timeout)
+
+    return failing
+
+
+def test_one_command_goes_from_the_service_to_the_reports(spark, tmp_path, monkeypatch, stop_before_commit):
+    add_file(tmp_path, "markets", [market()])
+    monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, KEY)
+    monkeypatch.setattr(cli, "_service", lambda tables, args: long_histories())
+    output = str(tmp_path / "output")
+    command = ["run", "--input", str(tmp_path), "--output", output, "--strict", "--lags", "12", "--predictor", "OIL"]
+    assert cli.main([*command, "--start-year", "2027"], spark) == 0
+    stop_before_commit(output)
+    with pytest.raises(InterruptedError):
+        cli.main(command, spark)
+
+    detail = rows_of(reports.read_report(spark, output, reports.DETAIL, lags=[12]))
+    assert len(detail) == 12 and detail[0] == (1, 0, month("2027-01"), 2027, 1989, 1989, 1989, 3 * 1989, 3 * 1977)
+    assert [reports.read_report(spark, output, name).count() for name in reports.REPORTS] == [167, 2, 2000]
+    assert not any(b"made" in path.read_bytes() for path in tmp_path.rglob("part-*"))
+
+
+def test_a_run_from_the_service_sets_bad_input_aside_or_fails(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    reports.publish_from_service(StoredService(tables.api_responses), tables.markets, str(tmp_path))
+    reasons = rows_of(reports.read_set_aside(spark, str(tmp_path)).select("outcome", "reason").distinct())
+    assert {("refused", "http_error"), ("refused", "bad_json"), ("rejected", "bad_value")} <= set(reasons)
+    assert set(rows_of(reports.read_capped(spark, str(tmp_path)), "market_id")) == {(1,), (2,), (5,)}
+    with pytest.raises(DataQualityError):
+        reports.publish_from_service(StoredService(tables.api_responses), tables.markets, str(tmp_path), strict=True)
+
+
 def test_options_are_checked(spark):
     with pytest.raises(ValueError, match="without parameters"):
         LiveService(f"{URL}?api_key={KEY}")
