@@ -1,13 +1,12 @@
 """Every named query against the SQL beside it, on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from basinscope.plans.registry import named_queries
-from tests.helpers import assert_matches_sql, sql_of
+from tests.helpers import assert_matches_sql, checked_side_by_side, rows_of, sql_of
 
 QUERIES = named_queries()
+ON_EMPTY_TABLES = {"approx_coverage_counts": [("all", 0, 0, 0)]}
 CASES = [
     (name, tables)
     for name, query in QUERIES.items()
@@ -18,20 +17,15 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def checks(request, spark, folders):
-    """The selected cases, run a few at a time, since one query this small leaves most cores idle."""
-
     def check(name: str, tables: str) -> None:
         result = QUERIES[name](spark, folders[tables])
         if sql := sql_of(QUERIES[name]):
             compared = assert_matches_sql(result, folders[tables], sql)
             assert (compared == 0) == (tables == "empty")
         else:
-            assert result.isEmpty()
+            assert rows_of(result) == ON_EMPTY_TABLES.get(name, [])
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from checked_side_by_side(request, check)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
