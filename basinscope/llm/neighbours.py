@@ -152,7 +152,8 @@ def _search(index: VectorIndex, asked: DataFrame, k: int, visits: int) -> DataFr
     members = index.rows.select(shard.alias("shard"), "vec_id", "vector", F.array("leaf").alias("leaves"))
 
     route = partial(_route, tree=index.tree, sizes=index.sizes, shard_rows=shard_rows, visits=visits, k=k)
-    probes = asked.repartition(tasks, "vec_id").mapInArrow(route, PROBES)
+    # Queries are small but slow to route. Left partitioned by id, Spark would coalesce them into a few tasks.
+    probes = asked.repartition(tasks, F.xxhash64("vec_id")).mapInArrow(route, PROBES)
     both = members.withColumn("asks", F.lit(0)).unionByName(probes.withColumn("asks", F.lit(1)))
     shards = both.repartition(tasks, "shard").sortWithinPartitions("shard", "asks")
     found = shards.mapInArrow(partial(_search_shards, k=k), FOUND)
