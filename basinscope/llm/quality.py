@@ -38,8 +38,9 @@ RULES = (
     Rule("function_words", "n_short_words > 0.2 * n_words", "n_short_words < 0.08 * n_words"),
     Rule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.4 * n_letters"),
     Rule("shouting", "n_shouts < 0.005 * n_words", "n_shouts > 0.1 * n_words"),
-    Rule("repeated_lines", "n_lines >= 5 AND n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_words", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
+    # One repeated line is a large share of a short text, but little evidence.
+    Rule("repeated_lines", "n_lines >= 5 AND n_dup_lines < 0.1 * n_lines", "n_dup_lines > greatest(0.3 * n_lines, 2)"),
+    Rule("repeated_words", "n_repeat_words < 0.05 * n_words", "n_repeat_words > greatest(0.2 * n_words, 40)"),
     # A text's vocabulary grows as a power of its length.
     Rule("vocabulary", "n_distinct_words > pow(n_words, 0.85)", "n_distinct_words < pow(n_words, 0.65)"),
 )

@@ -53,7 +53,8 @@ def test_junk_goes_and_a_rule_that_fires_on_good_texts_is_outvoted(spark):
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
-    found = assess_quality(documents(spark, [(words, prose(words, words)) for words in range(20, 300)]))
+    signed_twice = "\n".join([prose(1, 9), prose(2, 50), prose(1, 9)])
+    found = assess_quality(documents(spark, enumerate([signed_twice, *(prose(n, n) for n in range(20, 300))])))
     assert found.where("NOT kept").isEmpty()
 
 
