@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 PROBES = "shard bigint, vec_id bigint, vector array<double>, leaves array<int>"
 FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
 MIN_SHARD_ROWS, MAX_SHARD_NUMBERS = 256, 1 << 21
+# More queries are cut into blocks, each of which meets a copy of the shards of its own.
+BLOCK_QUERIES = 200_000
 # The most scores, or numbers in probes, that a task holds at once.
 BLOCK_NUMBERS = 1 << 21
 
@@ -154,7 +156,10 @@ def _search(index: VectorIndex, asked: DataFrame, k: int, visits: int) -> DataFr
     route = partial(_route, tree=index.tree, sizes=index.sizes, shard_rows=shard_rows, visits=visits, k=k)
     # Queries are small but slow to route. Left partitioned by id, Spark would coalesce them into a few tasks.
     probes = asked.repartition(tasks, F.xxhash64("vec_id")).mapInArrow(route, PROBES)
-    both = members.withColumn("asks", F.lit(0)).unionByName(probes.withColumn("asks", F.lit(1)))
+    blocks = asked.count() // BLOCK_QUERIES + 1
+    members = members.withColumn("asks", F.lit(0)).withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
+    probes = probes.withColumns({"asks": F.lit(1), "block": F.pmod(F.hash("vec_id"), blocks) + 1})
+    both = members.unionByName(probes).withColumn("shard", F.col("shard") * blocks + F.col("block"))
     shards = both.repartition(tasks, "shard").sortWithinPartitions("shard", "asks")
     found = shards.mapInArrow(partial(_search_shards, k=k), FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

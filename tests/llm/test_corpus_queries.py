@@ -15,6 +15,11 @@ from tests.helpers import assert_rows, rows_of
 from tests.llm import brute_force
 
 
+@pytest.fixture(autouse=True)
+def no_table_counts_as_small(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="module")
 def folder(sample_tables):
     return str(sample_tables / "sf0.01")

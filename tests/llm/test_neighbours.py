@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from basinscope.llm import neighbours
 from basinscope.llm.kmeans_tree import KMeansTree
 from basinscope.llm.neighbours import build_index, calibrate, nearest_neighbours, search
 from tests.helpers import INF, NAN, assert_rows, rows_of
@@ -33,7 +34,7 @@ def test_the_walk_reaches_every_leaf_once():
     assert sorted(tree.best_bins(sample[0])) == leaves.tolist() and sizes.max() <= 30
 
 
-def test_visits_widen_until_the_recall_is_reached(spark):
+def test_visits_widen_until_the_recall_is_reached(spark, monkeypatch):
     vectors = clustered(4000)
     table = embeddings(spark, vectors.items())
     queries, expected = table.where("vec_id % 10 = 0"), exact_result(vectors, range(0, 4000, 10), 10)
@@ -44,6 +45,7 @@ def test_visits_widen_until_the_recall_is_reached(spark):
     assert loose.visits < tight.visits < np.count_nonzero(index.sizes) / 4
     found = set(rows_of(search(index, queries, 10, tight.visits), "query_id", "vec_id"))
     assert len(found) == 4000 and len(found & {(row[0], row[2]) for row in expected}) >= 0.93 * 4000
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 150)
     assert_rows(search(index, queries, 10, visits=len(index.sizes)), expected)
 
 
