@@ -25,6 +25,12 @@ def _max_lanes(rows: DataFrame) -> int:
     return 4 * shuffle_partitions(rows.sparkSession)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _deal(member: str, lanes: Column | int) -> Column:
     # Never null, but saying so keeps joins from pushing a null check on the hash down to the scan.
     return F.coalesce(F.pmod(F.xxhash64(member), lanes).cast("int"), F.lit(0))
@@ -47,7 +53,10 @@ def spread_join(
 
     Rows of crowded keys are dealt to lanes by their `member` column; other keys cost nothing
     extra. Crowding is counted in `rows`, or in a cheaper `census` with some or all key columns.
+    If either side is small enough for Spark to broadcast, no task can be crowded and nothing is counted.
     """
+    if _is_small(rows) or _is_small(details):
+        return rows.join(details, list(on), how)
     census = rows if census is None else census
     counted = [name for name in on if name in census.columns]
     needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(_max_lanes(rows))).cast("int")

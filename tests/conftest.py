@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from basinscope.session import build_session
+from basinscope.session import TUNING, build_session
 from basinscope.sources import versions
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,6 +29,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which no table counts as small, so that joins take the path for large ones."""
+    session = spark.newSession()
+    for name, value in {**TUNING, "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

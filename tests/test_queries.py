@@ -16,9 +16,9 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, folders):
+def checks(request, spark, as_if_large, folders):
     def check(name: str, tables: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
+        result = QUERIES[name](as_if_large if tables == "awkward" else spark, folders[tables])
         if sql := sql_of(QUERIES[name]):
             compared = assert_matches_sql(result, folders[tables], sql)
             assert (compared == 0) == (tables == "empty")

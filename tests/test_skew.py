@@ -17,6 +17,7 @@ from tests.helpers import (
     listed,
     market,
     monthly,
+    plan_text,
     rows_of,
     sql_of,
     table,
@@ -33,9 +34,12 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_spread_join_equals_a_plain_join(spark, lopsided, how):
+@pytest.mark.parametrize(("limit", "with_lanes"), [("100", True), ("10m", False)])
+def test_a_spread_join_equals_a_plain_join(spark, lopsided, settings, how, limit, with_lanes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     details = spark.range(60).selectExpr("id % 30 AS key", "id AS detail")
     spread = spread_join(lopsided, details, ["key"], "id", how, rows_per_lane=30)
+    assert ("lane" in plan_text(spread)) == with_lanes
     assert rows_of(spread) == rows_of(lopsided.join(details, "key", how))
 
 
