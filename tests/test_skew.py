@@ -148,14 +148,14 @@ def crowded_dir(tmp_path_factory):
         "stream_price_match",
     ],
 )
-def test_queries_on_crowded_keys(spark, crowded_dir, monkeypatch, name):
+def test_queries_on_crowded_keys(as_if_large, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 1000)
     query = named_queries()[name]
-    assert assert_matches_sql(query(spark, crowded_dir), crowded_dir, sql_of(query)) > 0
+    assert assert_matches_sql(query(as_if_large, crowded_dir), crowded_dir, sql_of(query)) > 0
 
 
 @pytest.mark.parametrize("name", ["lag_corr_matrix", "best_price_lag", "benchmark_comparison", "stream_price_match"])
-def test_queries_with_too_many_prices_to_broadcast(spark, awkward_dir, monkeypatch, name):
+def test_queries_with_too_many_prices_to_broadcast(as_if_large, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(price_joins, "MAX_BROADCAST_PRICES", 1)
     query = named_queries()[name]
-    assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_of(query)) > 0
+    assert assert_matches_sql(query(as_if_large, awkward_dir), awkward_dir, sql_of(query)) > 0
