@@ -7,7 +7,7 @@ A run publishes one version of the output folder, holding:
     trend/                  the monthly volumes behind the trend chart
     lagged_months/          the volumes beside the lagged prices; only in a run from the service
     capped_markets/         the markets and series whose answer was cut off at the service's cap
-    intake/                 Parquet by `outcome`: accepted and rejected records, refused responses
+    intake/                 Parquet by `outcome`: accepted monthly means, rejected records, refused responses
 """
 
 import logging
@@ -28,14 +28,13 @@ from basinscope.operators.panel import (
     by_period,
     by_year,
     each_market,
-    folded_panel,
     market_curves,
     per_curve,
     pivot_curves,
 )
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags, correlation_summary, kept_months, study_lags
 from basinscope.operators.scorecard import ALL_METRICS, measure_columns, scorecard
-from basinscope.operators.series import monthly_means
+from basinscope.operators.series import MONTH_MEAN, by_month
 from basinscope.sources.csv_files import ORDINAL, read_csv, write_csv
 from basinscope.sources.outlook import OutlookSource
 from basinscope.sources.responses import CALL, RECORD_CAP, judge_responses, newest_responses
@@ -81,10 +80,8 @@ def publish_reports(
     with VersionedFolder(spark, output_dir).publish() as folder:
         intake = _save_intake(_sort_out_log(responses), folder, strict)
         answers = _answers_by_curve(intake, tables.markets)
-        keys = ["response_id", "series_id"]
-        months = monthly_means(intake.where("outcome = 'accepted'"), keys).join(answers, keys)
-        panel = pivot_curves(months, "months", "vol", ALL_CURVES)
-        _write_reports(panel, answers.where("capped"), folder, strict, reports, metrics, lags)
+        assigned = _accepted_months(intake).join(answers, ["response_id", "series_id"])
+        _write_reports(assigned, answers.where("capped"), folder, strict, reports, metrics, lags)
     return folder
 
 
@@ -112,10 +109,11 @@ def publish_from_service(
     with VersionedFolder(markets.sparkSession, output_dir).publish() as folder:
         scan = OutlookSource(service, curves, access_key, strict).read(markets.sparkSession)
         refused = scan.refused.withColumn("outcome", F.lit("refused"))
-        intake = _save_intake(sort_out_records(scan.records).unionByName(refused, True), folder, strict)
-        panel = folded_panel(intake.where("outcome = 'accepted'"), markets, ALL_CURVES)
+        records = sort_out_records(scan.records.select("response_id", "ordinal", *MEASURE_FIELDS))
+        intake = _save_intake(records.unionByName(refused, allowMissingColumns=True), folder, strict)
+        assigned = assign_curves(_accepted_months(intake), markets, ALL_CURVES)
         capped = assign_curves(scan.capped, markets, ALL_CURVES)
-        _write_reports(panel, capped, folder, strict, (*REPORTS, DETAIL), metrics, lags, start_year)
+        _write_reports(assigned, capped, folder, strict, (*REPORTS, DETAIL), metrics, lags, start_year)
     return folder
 
 
@@ -163,7 +161,7 @@ def _read_capped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_reports(
-    panel: DataFrame,
+    assigned: DataFrame,
     capped: DataFrame,
     folder: str,
     strict: bool,
@@ -172,6 +170,7 @@ def _write_reports(
     lags: Sequence[int],
     start_year: int | None = None,
 ) -> None:
+    panel = pivot_curves(assigned, "months", "vol", ALL_CURVES)
     if len(reports) > 1:
         panel = materialize(panel, "panel").repartition("market_id")
     builders = {
@@ -196,14 +195,22 @@ def _write_reports(
 
 
 def _save_intake(intake: DataFrame, folder: str, strict: bool) -> DataFrame:
-    intake.write.partitionBy("outcome").parquet(f"{folder}/{INTAKE}")
-    saved = intake.sparkSession.read.schema(intake.schema).parquet(f"{folder}/{INTAKE}")
+    """Write the intake down and read it back. Accepted records are folded to a row per series and year first."""
+    apart = intake.withColumn("ordinal", F.when(F.col("outcome") != "accepted", F.col("ordinal")))
+    keys = [name for name in intake.columns if name not in ("period", "value")]
+    folded = by_month(apart, keys, keep_all=True, months=MONTH_MEAN)
+    folded.write.partitionBy("outcome").parquet(f"{folder}/{INTAKE}")
+    saved = intake.sparkSession.read.schema(folded.schema).parquet(f"{folder}/{INTAKE}")
     if strict:
         refuse_any(saved.where("outcome = 'refused'").select("response_id", "reason"), "refused responses")
         refuse_malformed(saved.where("outcome = 'rejected'"))
     return saved
 
 
+def _accepted_months(intake: DataFrame) -> DataFrame:
+    return intake.where("outcome = 'accepted'").select("response_id", "series_id", "year", "months")
+
+
 def _sort_out_log(responses: DataFrame) -> DataFrame:
     """Parse the log once, for the refused responses and each call's newest good one."""
     judged = judge_responses(responses, MEASURE_FIELDS).withColumns(
@@ -220,7 +227,7 @@ def _sort_out_log(responses: DataFrame) -> DataFrame:
 def _answers_by_curve(intake: DataFrame, markets: DataFrame) -> DataFrame:
     """Each curve's `response_id`: its market's own of the kind that asks for it, or a follow-up if that is `capped`."""
     answer = F.struct("fetched_at", "response_id", "capped").alias("answer")
-    answers = intake.where("ordinal = 0 OR outcome = 'empty'").select(*CALL, "followed_up", answer)
+    answers = intake.where("outcome <> 'refused'").select(*CALL, "followed_up", answer).distinct()
     follow_ups = answers.selectExpr("market_id", "followed_up AS series_id", "answer AS follow_up")
     kinds = [F.when(F.col("curve").isin(*curves), kind) for kind, curves in REQUEST_CURVES.items()]
     return (

@@ -31,14 +31,14 @@ def each_series() -> WindowSpec:
     return Window.partitionBy("series_id")
 
 
-def _by_year(observations: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _by_year(observations: DataFrame, keys: Sequence[str], keep_all: bool = False) -> GroupedData:
     value = finite_or_null(F.col("value")).alias("value")
     high, low = split_double(F.col("value"))
     # Left to the joins, the null checks would differ among the readers of this result, which then
     # could not share one scan.
     return (
         observations.select(*keys, F.year("period").alias("year"), F.month("period").alias("month"), value)
-        .where("series_id IS NOT NULL AND year IS NOT NULL")
+        .where("true" if keep_all else "series_id IS NOT NULL AND year IS NOT NULL")
         .withColumns({"high": high, "low": low})
         .groupBy(*keys, "year")
     )
@@ -48,10 +48,15 @@ def _each_month(aggregate: str, separator: str) -> str:
     return separator.join(aggregate.format(month=f"FILTER (WHERE month = {month})") for month in range(1, 13))
 
 
-def by_month(observations: DataFrame, keys: Sequence[str] = ("series_id",), **aggregates: str) -> DataFrame:
-    """One row per `keys` and `year`, with an array of twelve monthly results for each aggregate."""
+def by_month(
+    observations: DataFrame, keys: Sequence[str] = ("series_id",), keep_all: bool = False, **aggregates: str
+) -> DataFrame:
+    """One row per `keys` and `year`, with an array of twelve monthly results for each aggregate.
+
+    Rows without a series or a period are left out, unless `keep_all` is set.
+    """
     arrays = (F.expr(f"array({_each_month(aggregate, ', ')})").alias(name) for name, aggregate in aggregates.items())
-    return _by_year(observations, keys).agg(*arrays)
+    return _by_year(observations, keys, keep_all).agg(*arrays)
 
 
 def monthly_means(observations: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:

@@ -20,7 +20,7 @@ def series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every series that a market names, with the log standing in for the service."""
     tables = Tables(spark, data_dir)
     source = OutlookSource(StoredService(tables.api_responses), series=market_curves(tables.markets, ALL_CURVES))
-    return source.read(spark).records
+    return source.read(spark).records.drop("ordinal")
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,12 +91,12 @@ def _newest_answers(judged: DataFrame) -> DataFrame:
 
 
 def _records_of(answers: DataFrame, responses: DataFrame) -> DataFrame:
-    """From each response that answers any code, the records of just those codes."""
+    """From each response that answers any code, the records of just those codes, each with its `ordinal` there."""
     answered = answers.where("response_id IS NOT NULL")
     winners = answered.groupBy("response_id").agg(F.collect_list("series_id").alias("won"))
     decoded = judge_responses(responses.join(winners, "response_id"), TEXT_FIELDS, verbatim=True)
     records = unnest_records(decoded, "response_id", "won").where(F.array_contains("won", F.col("series_id")))
-    return records.select("response_id", *TEXT_FIELDS)
+    return records.select("response_id", F.col("ordinal").cast("bigint"), *TEXT_FIELDS)
 
 
 def _refusals(judged: DataFrame, wanted: DataFrame) -> DataFrame:
