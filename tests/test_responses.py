@@ -87,6 +87,7 @@ def test_every_record_and_refusal_is_accounted_for(spark):
         (0, 4, "rejected", "missing_value", " "),
         (0, 5, "rejected", "missing_series", "1"),
         (1, None, "refused", "bad_json", None),
+        (2, None, "empty", "empty", None),
     ]
 
 
