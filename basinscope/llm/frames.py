@@ -15,7 +15,8 @@ def document_key() -> Column:
     It depends on nothing but the row, so a task that is run again gives the same keys.
     """
     variant = F.xxhash64("text", F.isnull("text"), F.isnull("doc_id"))
-    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), variant.alias("variant"))
+    # Stored keys have nullable fields. A join would otherwise cast to that type, and shuffle once more for it.
+    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), variant).cast(KEY_TYPE)
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:

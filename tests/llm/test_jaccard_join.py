@@ -1,12 +1,14 @@
 """The n-gram Jaccard join against a comparison of all pairs."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from basinscope.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from basinscope.llm.minhash import Banding, ngram_sets
-from tests.helpers import rows_of
+from tests.helpers import plan_text, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import assert_clashes_kept, documents, edited, prose, with_clashes
 
@@ -61,3 +63,9 @@ def test_null_short_repeated_and_very_long_rows(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+
+
+def test_filtering_shuffles_the_rows_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_text(drop_near_duplicates(documents(spark, [(1, "one text"), (2, "one text")])))
+    assert len(re.findall(r"\) Exchange\nInput .*row#", plan)) == 1
