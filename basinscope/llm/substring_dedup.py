@@ -30,6 +30,8 @@ FINDINGS = f"{SPANS}, range bigint, run binary"
 WINDOW = np.dtype([("digest", "S16"), ("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("settled", "?")])
 # Small families share a shard until it is this large.
 MIN_SHARD_BYTES = 1 << 17
+# A shard's run is many times the size of its text, so a family is merged in more ranges than it has shards.
+RANGES_PER_SHARD = 8
 
 
 def find_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
@@ -154,9 +156,9 @@ def _spans(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.n
 
 
 def _cut_run(run: np.ndarray, families: np.ndarray, shards: np.ndarray, span_fields: pa.Schema) -> pa.RecordBatch:
-    """Sort a shard's windows by digest and cut each family's into as many ranges as it has shards."""
+    """Sort a shard's windows by digest and cut each family's into ranges."""
     leading = np.ascontiguousarray(run["digest"]).view(">u4")[::4]
-    keys = families ^ (leading * shards >> 32)
+    keys = families ^ (leading * shards * RANGES_PER_SHARD >> 32)
     order = np.lexsort([run["digest"], keys])
     run, keys = run[order], keys[order]
     parts = equal_runs(keys)
