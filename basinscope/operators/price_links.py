@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basinscope.functions.correlation import correlate_rows, correlate_spans
 from basinscope.functions.history import first_day, value_at
-from basinscope.functions.in_task import History, equally_long, to_histories, values_at
+from basinscope.functions.in_task import History, equally_long, map_slices, to_histories, values_at
 from basinscope.functions.numeric import percent_change, percent_of, round_half_even
 from basinscope.functions.statistics import TIE_PLACES, highest
 from basinscope.operators.price_joins import market_prices, series_prices
@@ -51,7 +51,7 @@ def _lag_correlations(
             found = {"price_lag": delays[lag], "pairs": pairs[row, lag], "r": pa.array(r[row, lag], from_pandas=True)}
             yield pa.record_batch({name: batch[name].take(row) for name in keys.names} | found)
 
-    return rows.mapInArrow(correlate, f"{keys.toDDL()}, price_lag int, pairs bigint, r double")
+    return map_slices(rows, correlate, f"{keys.toDDL()}, price_lag int, pairs bigint, r double")
 
 
 def calendar_lag_correlations(
