@@ -159,11 +159,9 @@ def rolling_correlations(priced: DataFrame, span_months: int = 36, min_pairs: in
                 found = {"month": months[kept], "pairs": pairs[kept], "r": pa.array(r[kept], from_pandas=True)}
                 yield pa.record_batch({"series_id": batch["series_id"].take(rows.repeat(kept.sum(axis=1)))} | found)
 
-    return (
-        priced.select("series_id", "history", "price")
-        .mapInArrow(roll, "series_id string, month int, pairs bigint, r double")
-        .select("series_id", first_day(F.col("month")).alias("period"), "pairs", "r")
-    )
+    schema = "series_id string, month int, pairs bigint, r double"
+    rolled = map_slices(priced.select("series_id", "history", "price"), roll, schema)
+    return rolled.select("series_id", first_day(F.col("month")).alias("period"), "pairs", "r")
 
 
 def shock_responses(

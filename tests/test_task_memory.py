@@ -78,3 +78,8 @@ def test_slices_are_small_and_keep_every_row_whole(spark, own_limit, limit):
     assert [row[:2] for row in found] == [(number, 0 if number == 7 else number * 200_000) for number in range(30)]
     assert max(row[2] for row in found) <= 4
     assert session.conf.get(in_task.BATCH_BYTES_SETTING) == limit
+
+
+def test_changes_against_one_price_are_correlated_in_little_memory(many_series, as_one_batch):
+    rows, peak = as_one_batch(price_links.change_correlations, many_series)
+    assert rows == 5 * SERIES and peak < 30
