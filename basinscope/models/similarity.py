@@ -1,12 +1,16 @@
 """Series of different markets that move almost identically, found without comparing all pairs.
 
 Pearson's r is the cosine between centred vectors, so random hyperplanes (Charikar, 2002) put
-look-alikes into the same bucket far more often than other series. Buckets are then searched
-exactly. No match is ever wrong; one is missed only if the two series share none of their buckets.
+look-alikes into the same bucket far more often than other series. A vector is shuffled once for each
+of its buckets, so a larger catalogue gets larger buckets rather than more bands. A task cuts a large
+bucket into *cells* by further hyperplanes, which moves no data, and searches those exactly.
+No match is ever wrong; one is missed only if the two series share none of their cells.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +25,15 @@ from basinscope.operators.series import histories, series_years
 from basinscope.operators.skew import split_groups, spread_join
 from basinscope.sources.scratch import materialize
 
-BLOCK_SIZE = 1_000
-# Signatures get longer as the catalogue grows, to keep an average bucket at about this size.
-BUCKET_SIZE = 256
+# A task holds about this many vectors of a bucket at most, and compares a tile of them with another at a time.
+BLOCK_SIZE = 50_000
+TILE_SIZE = 1_000
+# Signatures get longer as the catalogue grows, to keep an average cell at about this size.
+CELL_SIZE = 256
 MIN_BITS = 4
+# Only so many bits choose the bucket, until an average bucket would outgrow `BUCKET_SIZE`.
+BUCKET_BITS = 7
+BUCKET_SIZE = 16_384
 
 
 def change_vectors(observations: DataFrame, catalog: DataFrame, first: date, last: date) -> DataFrame:
@@ -58,26 +67,51 @@ def look_alikes(
     A pair right at `min_r` is found with probability `recall`, closer pairs more surely.
     `expected_series` only sizes the buckets.
     """
-    bits = max(MIN_BITS, math.ceil(math.log2(max(expected_series, 1) / BUCKET_SIZE)))
-    collision = (1 - math.acos(min_r) / math.pi) ** bits
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
+    bits = min(_bits(expected_series, CELL_SIZE), BUCKET_BITS)
+    bits = max(bits, _bits(expected_series, BUCKET_SIZE), MIN_BITS)
+    bands = _bands(min_r, bits, recall)
+    # The number of bands is rounded up, and the cells may miss only as much as that has gained.
+    cell_recall = (1 - (1 - recall) ** (1 / bands)) / _collision(min_r, bits)
+    search = partial(_search, min_r=min_r, recall=cell_recall, seed=seed)
     signed = materialize(vectors.withColumn("buckets", _buckets(bands, bits, seed)), "signatures")
     members = signed.select(*vectors.columns, F.explode("buckets").alias("bucket"))
 
+    # Each large bucket stands for over a block of vectors, so they are few enough to broadcast.
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"), "large-buckets")
+    block = F.pmod(F.xxhash64("series_id"), F.coalesce("blocks", F.lit(1)))
+    blocked = members.join(F.broadcast(large), "bucket", "left").withColumn("block", block)
+
     # Searching each block on its own settles all ordinary buckets, and any crowd of copies.
-    blocked = split_groups(members, ["bucket"], "series_id", block_size)
-    found = _search(blocked.selectExpr("*", "true AS seeks", "true AS hosts"), ["bucket", "block"], min_r)
-    crowded = blocked.where("blocks > 1").select(members.columns)
-    if not crowded.isEmpty():
-        found = materialize(found, "matches")
+    found = search(blocked.selectExpr("*", "true AS seeks", "true AS hosts"), ["bucket", "block"])
+    if not large.isEmpty():
+        found, crowded = materialize(found, "matches"), blocked.where("blocks > 1").select(members.columns)
         unmatched = crowded.join(found, "series_id", "left_anti")
-        found = found.unionByName(_search_whole_buckets(unmatched, crowded, min_r, block_size))
+        found = found.unionByName(_search_whole_buckets(unmatched, crowded, search, block_size))
 
     best = highest(F.col("r"), "match_id", "r")
     return found.groupBy("series_id").agg(best["match_id"].alias("match_id"), best["r"].alias("r"))
 
 
-def _search_whole_buckets(seekers: DataFrame, members: DataFrame, min_r: float, block_size: int) -> DataFrame:
+def _bits(vectors: int, size: int) -> int:
+    """How many hyperplanes cut so many vectors into parts of about `size`."""
+    return math.ceil(math.log2(max(vectors, 1) / size))
+
+
+def _collision(r: float, bits: int) -> float:
+    """The chance that none of `bits` hyperplanes parts two vectors with this correlation."""
+    return (1 - math.acos(r) / math.pi) ** bits
+
+
+def _bands(r: float, bits: int, recall: float) -> int:
+    """How many signatures it takes for two such vectors to share one with probability `recall`."""
+    collision = _collision(r, bits)
+    return math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
+
+
+def _search_whole_buckets(
+    seekers: DataFrame, members: DataFrame, search: Callable[[DataFrame, list[str]], DataFrame], block_size: int
+) -> DataFrame:
     """Take each seeker to every block of its bucket that may hold another market's series.
 
     A market that crowds a bucket gets a *shelf* of blocks to itself, which its own series skip.
@@ -93,25 +127,61 @@ def _search_whole_buckets(seekers: DataFrame, members: DataFrame, min_r: float,
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "true AS seeks", "false AS hosts")
     )
     meetings = visits.unionByName(hosts.selectExpr("*", "false AS seeks", "true AS hosts"))
-    return _search(meetings, ["shelf", "block"], min_r)
+    return search(meetings, ["shelf", "block"])
 
 
-def _search(rows: DataFrame, block: list[str], min_r: float) -> DataFrame:
-    """Within each block, for each row that `seeks`, the closest of another market's that `hosts`."""
+def _search(rows: DataFrame, block: list[str], min_r: float, recall: float, seed: int) -> DataFrame:
+    """Within each block, for each row that `seeks`, the closest it meets of another market's that `hosts`."""
 
     def closest_hosts(members: pa.Table) -> pa.Table:
+        members = members.sort_by("series_id")
         directions, markets = _directions(members["changes"].combine_chunks()), members["market_id"].to_numpy()
-        seekers, hosts = (np.flatnonzero(members[role].to_numpy()) for role in ("seeks", "hosts"))
-        r = np.where(markets[seekers, None] == markets[hosts], -np.inf, directions[seekers] @ directions[hosts].T)
-        closest = r.max(axis=1, initial=-np.inf).clip(max=1.0)
-        found = np.flatnonzero(closest >= min_r)
-        matches = hosts[r[found].argmax(axis=1)] if len(found) else found
-        ids = members["series_id"]
-        return pa.table({"series_id": ids.take(seekers[found]), "match_id": ids.take(matches), "r": closest[found]})
+        seeks, hosts = (members[role].to_numpy() for role in ("seeks", "hosts"))
+        closest, matches = np.full(len(members), -np.inf), np.zeros(len(members), np.int64)
+
+        def compare(seekers: np.ndarray, others: np.ndarray) -> None:
+            r = directions[seekers] @ directions[others].T
+            r[markets[seekers, None] == markets[others]] = -np.inf
+            best = r.max(axis=1, initial=-np.inf).clip(max=1.0)
+            if (closer := best > closest[seekers]).any():
+                closest[seekers[closer]], matches[seekers[closer]] = best[closer], others[r[closer].argmax(axis=1)]
+
+        chance = np.random.default_rng(np.random.SeedSequence(seed, spawn_key=[members["bucket"][0].as_py()]))
+        for cell in _cells(directions, min_r, recall, chance):
+            for tile in _tiles(cell):
+                compare(tile[seeks[tile]], tile[hosts[tile]])
+            # A crowd of copies is settled within its tiles. Only the rest has to meet the whole cell.
+            if len(cell) > TILE_SIZE:
+                for others in _tiles(cell[hosts[cell]]):
+                    for unmatched in _tiles(cell[seeks[cell] & (closest[cell] < min_r)]):
+                        compare(unmatched, others)
+        found, ids = np.flatnonzero(closest >= min_r), members["series_id"]
+        return pa.table({"series_id": ids.take(found), "match_id": ids.take(matches[found]), "r": closest[found]})
 
     return rows.groupBy(block).applyInArrow(closest_hosts, "series_id string, match_id string, r double")
 
 
+def _cells(directions: np.ndarray, min_r: float, recall: float, chance: np.random.Generator) -> Iterator[np.ndarray]:
+    """Sets of row numbers, one of which holds both of a pair at `min_r` with probability `recall`."""
+    if len(directions) <= TILE_SIZE or recall >= 1:
+        yield np.arange(len(directions))
+        return
+    bits = _bits(len(directions), CELL_SIZE)
+    for band in chance.standard_normal((_bands(min_r, bits, recall), directions.shape[1], bits)):
+        signatures = _signatures(directions, band)
+        order = signatures.argsort(kind="stable")
+        yield from np.split(order, np.flatnonzero(np.diff(signatures[order])) + 1)
+
+
+def _tiles(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / TILE_SIZE)) if len(rows) else []
+
+
+def _signatures(directions: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """For each vector, a number whose bits tell its side of each hyperplane."""
+    return (directions @ planes > 0) @ (1 << np.arange(planes.shape[1]))
+
+
 def _buckets(bands: int, bits: int, seed: int) -> Column:
     """One bucket per band for the column `changes`: its side of each of the band's hyperplanes."""
 
@@ -119,7 +189,7 @@ def _buckets(bands: int, bits: int, seed: int) -> Column:
     def sign(changes: pa.Array) -> pa.Array:
         directions = _directions(changes)
         planes = np.random.default_rng(seed).standard_normal((bands, directions.shape[1], bits))
-        signatures = np.stack([(directions @ band > 0) @ (1 << np.arange(bits)) for band in planes], axis=1)
+        signatures = np.stack([_signatures(directions, band) for band in planes], axis=1)
         return pa.array(list(signatures * bands + np.arange(bands)))
 
     return sign("changes")

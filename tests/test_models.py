@@ -1,6 +1,7 @@
 """The queries that have no SQL, against brute force or held-out accuracy."""
 
 import math
+import re
 import statistics
 from collections import defaultdict
 from datetime import date
@@ -23,6 +24,7 @@ from tests.helpers import (
     listed,
     market,
     monthly,
+    plan_text,
     rows_of,
     table,
     values_by_month,
@@ -116,6 +118,30 @@ def test_look_alikes_among_crowds_of_copies(spark):
     assert [match for code, match, _ in found if code.startswith("local")] == ["abroad"] * 150
 
 
+def test_a_larger_catalogue_shuffles_each_vector_no_more_often(as_if_large, monkeypatch):
+    chance, stored, materialize = np.random.default_rng(13), {}, similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name)))
+    rows = pa.table({"series_id": [*"ABC"], "market_id": [1, 2, 3], "changes": [*chance.normal(size=(3, 48))]})
+    for expected_series in (30_000, 2_000_000):
+        stored.clear()
+        plan = plan_text(similarity.look_alikes(as_if_large.createDataFrame(rows), expected_series))
+        assert rows_of(stored["signatures"].select(F.size("buckets"))) == [(9,)] * 3
+        assert len(re.findall(r"\) Exchange\nInput .*changes#", plan)) == 1
+
+
+def test_look_alikes_in_buckets_that_are_cut_into_cells(spark):
+    chance = np.random.default_rng(14)
+    season, local = chance.normal(size=(2, 48))
+    vectors = {f"local{n}": local for n in range(1100)} | {"abroad": local}
+    for n, shared in enumerate(season + chance.normal(0, 0.35, (2000, 48))):
+        vectors |= {f"{side}{n}": shared + chance.normal(0, 0.21, 48) for side in ("left", "right")}
+    markets = {code: -1 if code.startswith("local") else number for number, code in enumerate(vectors)}
+    rows = pa.table({"series_id": [*vectors], "market_id": [*markets.values()], "changes": [*vectors.values()]})
+    found = rows_of(similarity.look_alikes(spark.createDataFrame(rows), len(vectors)))
+    assert_look_alikes(found, vectors, markets)
+    assert [match for code, match, _ in found if code.startswith("local")] == ["abroad"] * 1100
+
+
 def test_swing_quantiles(spark, data_dir):
     by_year = defaultdict(list)
     for changes in values_by_month(data_dir, "monthly_changes").values():
