@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from basinscope.functions import in_task
+from basinscope.models import regression
 from basinscope.operators import price_links
 from tests.helpers import market, rows_of, table
 
@@ -83,3 +84,8 @@ def test_slices_are_small_and_keep_every_row_whole(spark, own_limit, limit):
 def test_changes_against_one_price_are_correlated_in_little_memory(many_series, as_one_batch):
     rows, peak = as_one_batch(price_links.change_correlations, many_series)
     assert rows == 5 * SERIES and peak < 30
+
+
+def test_price_responses_are_fitted_in_little_memory(many_series, as_one_batch):
+    rows, peak = as_one_batch(regression.price_responses, many_series)
+    assert rows == SERIES and peak < 30
