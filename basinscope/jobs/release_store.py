@@ -41,11 +41,11 @@ class OutlookHistory:
         """Fill a new table with each month's last loaded value. A table that exists is left alone."""
         if self.table.last_label():
             return
-        # The files are ordered by period, so a merge skips all but the years its releases cover.
+        # The rows come ordered by year, so a merge skips all but the years its releases cover.
         starting = last_loaded_values(observations).selectExpr(
             "*", "date(loaded_at) AS loaded_on", "date(NULL) AS release_date", "bigint(NULL) AS update_id"
         )
-        self.table.replace(starting, "history")
+        self.table.replace(starting, "history", ordered=True)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each month's latest update, unless it predates the month's load or an applied update."""

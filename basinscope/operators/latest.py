@@ -32,6 +32,7 @@ def last_loaded_values(observations: DataFrame) -> DataFrame:
     """Per series and month, the finite `value` that was loaded last, or the largest of that load.
 
     `latest_rows` would sort and shuffle every observation; this moves one row per load and year.
+    Each partition comes in the order of the years, which are sorted before they become twelve rows each.
     """
     loads = by_month(observations.where(is_finite("value")), ["series_id", "loaded_at"], largest="max(value) {month}")
 
@@ -42,4 +43,5 @@ def last_loaded_values(observations: DataFrame) -> DataFrame:
     years = loads.groupBy("series_id", "year").agg(
         each_month("max_by(largest[{}], loaded_at)").alias("value"), each_month("max(loaded_at)").alias("loaded_at")
     )
-    return unfold_months(years, "value", "loaded_at").where("value IS NOT NULL")
+    in_order = years.sortWithinPartitions("year", "series_id")
+    return unfold_months(in_order, "value", "loaded_at").where("value IS NOT NULL")

@@ -69,9 +69,9 @@ class StoredTable:
         written = next(version for version in self._folder.newest_first() if _label(version) == label)
         return self._scan([written]).where("NOT deleted").select(self._columns)
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make `rows` the whole table."""
-        self._write(self._marked(rows), _SNAPSHOT, label)
+    def replace(self, rows: DataFrame, label: str, ordered: bool = False) -> None:
+        """Make `rows` the whole table. Rows already `ordered` for skipping are sorted again only after a shuffle."""
+        self._write(self._marked(rows), _SNAPSHOT, label, ordered)
 
     def merge(self, rows: DataFrame, label: str, delete: DataFrame | None = None) -> None:
         """Drop the stored rows of the keys in `rows` or `delete`, and put `rows` in."""
@@ -156,14 +156,14 @@ class StoredTable:
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int, attempt string, bucket int")
         return reader.option("basePath", self.path).parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, ordered: bool = False) -> None:
         rows, folders = rows.select(*self._columns, "deleted"), list(self.partition_by)
         if self.buckets > 1:
             rows, folders = rows.select("*", self._bucket), [*folders, "bucket"]
         if folders:
             # Rebalancing merges small partitions and splits large ones over several tasks.
             rows = rows.hint("rebalance", *folders)
-        if self.sort_by:
+        if self.sort_by and (folders or not ordered):
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         with self._folder.publish(f"{kind}-{label}") as path:
             rows.write.parquet(path, partitionBy=folders)

@@ -1,7 +1,9 @@
 """Stored tables end up the same however their input is batched, repeated or interrupted."""
 
+import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,20 @@ def test_releases_merged_in_batches_twice_and_after_a_stop(spark, tables, tmp_pa
     assert history.table.rows_of("releases").isEmpty()
 
 
+def test_the_starting_table_is_ordered_by_year_without_sorting_its_months(spark, tmp_path, monkeypatch):
+    observations = table(spark, "observations", [row for code in "BA" for row in monthly(code, "2020-01", range(36))])
+    plans, writer = [], type(observations).write.fget
+    recording = property(lambda rows: plans.append(plan_text(rows)) or writer(rows))
+    monkeypatch.setattr(type(observations), "write", recording)
+    OutlookHistory(spark, str(tmp_path)).start_from(observations)
+    (sorted_columns,) = re.findall(r"\) Sort.*\nInput (.*)", *plans)
+    assert "year#" in sorted_columns and "period#" not in sorted_columns
+
+    files = [pq.ParquetFile(path).read()["period"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 72
+    assert all(periods == sorted(periods, key=lambda period: period.year) for periods in files)
+
+
 def test_a_mistyped_year_is_merged_like_any_other(spark, tmp_path):
     history = OutlookHistory(spark, str(tmp_path))
     history.start_from(table(spark, "observations", monthly("A", "0202-06", [1])))
