@@ -1,24 +1,25 @@
 """Does a series' age explain its growth better than the price does? One regression over all markets.
 
 The cases are reduced to sums of products per kind and age, so the calendar bounds what a kind's
-regressions are solved from.
+regressions are solved from. Tasks take those sums straight from the histories, without a row per month.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinscope.functions.history import value_at, year_of
+from basinscope.functions.in_task import History, map_slices, to_histories
 from basinscope.operators.price_lags import DEFAULT_LAGS, check_lags
-from basinscope.operators.series import unfold_history
 
 # A combination of predictors that varies by less than this share of their squares is taken to be constant.
 _DEPENDENCE = 1e-11
+_SUMS = "kind string, age int, products array<double>, lowest double, highest double"
 
 
 def price_versus_maturity(priced: DataFrame, catalog: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:
@@ -28,24 +29,59 @@ def price_versus_maturity(priced: DataFrame, catalog: DataFrame, lags: Sequence[
     calendar months earlier. The age, in years since the first positive value, enters by one constant each.
     """
     check_lags(lags)
-    history, month = F.col("history"), F.col("month")
-    first_positive = history["start"] + F.array_position(F.transform(history["values"], lambda v: v > 0), True) - 1
-    changes = {f"x{lag}": _change(F.col("price"), month - lag) for lag in (0, *lags)} | {"y": _change(history, month)}
-    series = priced.join(catalog.select("series_id", "kind"), "series_id").withColumn("born", year_of(first_positive))
-    cases = unfold_history(series).withColumns({"age": year_of(month) - F.col("born"), **changes})
-
-    products = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(["1d", *changes], 2)]
-    by_age = cases.dropna(subset=list(changes)).groupBy("kind", "age").agg(
-        F.array(*products).alias("products"), F.min("y").alias("lowest"), F.max("y").alias("highest")
+    delays = np.array([0, *lags])[:, None]
+    series = priced.join(catalog.select("series_id", "kind"), "series_id")
+    sums = map_slices(series.select("kind", "price_id", "history", "price"), partial(_sum_cases, delays=delays), _SUMS)
+    variables = len(delays) + 2
+    products = [F.sum(F.col("products")[place]) for place in range(variables * (variables + 1) // 2)]
+    by_age = sums.groupBy("kind", "age").agg(
+        F.array(*products).alias("products"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
     schema = "kind string, cases bigint, price_r2 double, maturity_r2 double, joint_r2 double"
     return by_age.groupBy("kind").applyInArrow(_compare_fits, schema)
 
 
-def _change(history: Column, month: Column) -> Column:
-    """The difference from twelve months before over the mean of the two; null unless both are positive."""
-    value, earlier = value_at(history, month), value_at(history, month - 12)
-    return F.when((value > 0) & (earlier > 0), F.try_divide(2 * (value - earlier), value + earlier))
+def _changes(history: History) -> History:
+    """The differences from twelve months before over the mean of the two; NaN unless both are positive."""
+    positive = np.where(history.values > 0, history.values, np.nan)
+    value, earlier = positive[12:], positive[:-12]
+    return History(history.start + 12, 2 * (value - earlier) / (value + earlier))
+
+
+def _cases(history: History, price_changes: History, delays: np.ndarray) -> np.ndarray:
+    """One column per case of a series: its age, a constant 1, the lagged price changes and its own change."""
+    own = _changes(history)
+    months, born = own.months(), (history.start + np.argmax(history.values > 0)) // 12
+    cases = np.vstack([months // 12 - born, np.ones(len(months)), price_changes.at(months - delays), own.at(months)])
+    return cases[:, ~np.isnan(cases).any(axis=0)]
+
+
+def _sum_cases(batches: Iterator[pa.RecordBatch], delays: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For a few hundred series at a time, the sums of products and the range of their changes per kind and age."""
+    for batch in batches:
+        price_ids, by_kind = batch["price_id"].to_pylist(), defaultdict(list)
+        prices = dict(zip(price_ids, to_histories(batch["price"])))
+        price_changes = {price_id: _changes(price) for price_id, price in prices.items()}
+        for kind, price_id, history in zip(batch["kind"].to_pylist(), price_ids, to_histories(batch["history"])):
+            if (cases := _cases(history, price_changes[price_id], delays)).size:
+                by_kind[kind].append(cases)
+        for kind, parts in by_kind.items():
+            yield _sums_by_age(kind, np.hstack(parts))
+
+
+def _sums_by_age(kind: str | None, cases: np.ndarray) -> pa.RecordBatch:
+    cases = cases[:, cases[0].argsort(kind="stable")]
+    ages, firsts = np.unique(cases[0].astype(np.int32), return_index=True)
+    upper = np.triu_indices(len(cases) - 1)
+    return pa.record_batch(
+        {
+            "kind": pa.array([kind] * len(ages), pa.string()),
+            "age": ages,
+            "products": [(part @ part.T)[upper] for part in np.hsplit(cases[1:], firsts[1:])],
+            "lowest": np.minimum.reduceat(cases[-1], firsts),
+            "highest": np.maximum.reduceat(cases[-1], firsts),
+        }
+    )
 
 
 def _compare_fits(ages: pa.Table) -> pa.Table:

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from basinscope.functions import in_task
-from basinscope.models import regression
+from basinscope.models import maturity, regression
 from basinscope.operators import price_links
-from tests.helpers import market, rows_of, table
+from tests.helpers import market, plan_text, rows_of, table
 
 SERIES, MONTHS, MB = 8000, 480, 1 << 20
 
@@ -89,3 +89,15 @@ def test_changes_against_one_price_are_correlated_in_little_memory(many_series,
 def test_price_responses_are_fitted_in_little_memory(many_series, as_one_batch):
     rows, peak = as_one_batch(regression.price_responses, many_series)
     assert rows == SERIES and peak < 30
+
+
+def test_cases_are_summed_without_a_row_per_month(spark, many_series, as_one_batch):
+    catalog = spark.range(SERIES).selectExpr("string(id) AS series_id", "if(id % 2 = 0, 'basin', NULL) AS kind")
+    rows, peak = as_one_batch(maturity.price_versus_maturity, many_series, catalog)
+    assert rows < SERIES and peak < 60
+
+    # The first two years lack a lagged change, and the gap takes two changes from each lag, one of them shared.
+    cases = (MONTHS - 24 - 9) * SERIES // 2
+    fits = maturity.price_versus_maturity(many_series, catalog)
+    assert "Generate" not in plan_text(fits)
+    assert rows_of(fits, "kind", "cases") == [(None, cases), ("basin", cases)]
