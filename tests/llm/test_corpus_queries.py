@@ -13,6 +13,7 @@ from basinscope.llm.__main__ import main
 from basinscope.llm.tables import COLUMNS
 from tests.helpers import assert_rows, rows_of
 from tests.llm import brute_force
+from tests.llm.corpus import frame, prose
 
 
 @pytest.fixture(autouse=True)
@@ -83,10 +84,32 @@ def test_repeated_substrings(spark, folder, texts):
     expected = []
     for (doc_id, text), spans in zip(texts.items(), brute_force.repeated_spans(list(texts.values()), 400)):
         size, kept = len(text.encode()), b"".join(brute_force.outside(text, spans))
-        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
+        rest = "".join(part.decode(errors="ignore") for part in brute_force.outside(text, spans))
+        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), rest))
     assert_rows(queries.repeated_substrings(spark, folder), expected)
 
 
+def test_repeated_substrings_come_with_the_text_that_is_left(spark, tmp_path):
+    # The texts are made up for the test. "é" and "è" agree in their first byte, so the repeat ends inside them.
+    passage, short = prose(1, 200)[:400], prose(2, 200)[:399]
+    texts = [f"one{passage}é two", f"six{passage}è ten", passage, f"1{short}2", f"3{short}4", "", None]
+    rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in enumerate(texts)]
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    expected = [
+        (0, 409, 401, 1, b"one\xa9 two", "one two"),
+        (1, 409, 401, 1, b"six\xa8 ten", "six ten"),
+        (2, 400, 400, 1, b"", ""),
+        (3, 401, 0, 0, texts[3].encode(), texts[3]),
+        (4, 401, 0, 0, texts[4].encode(), texts[4]),
+        (5, 0, 0, 0, b"", ""),
+        (6, 0, 0, 0, b"", None),
+    ]
+    assert_rows(found, [(*counts, sha256(kept).hexdigest(), rest) for *counts, kept, rest in expected])
+
+
 def test_near_duplicate_classes(spark, folder, texts):
     assert_rows(queries.near_duplicate_classes(spark, folder), brute_force.similarity_classes(list(texts.items())))
 
